@@ -1,0 +1,127 @@
+"""Declared column types, as ordered mappings from column name to Spark type."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+
+from touchline.errors import MissingColumnsError
+
+Schema = Mapping[str, str]
+
+# What the statistics feed says about a player in a gameweek.
+MEASURES = {
+    "event_points": "int",
+    "minutes": "int",
+    "total_points": "int",
+    "bonus": "int",
+    "bps": "int",
+    "now_cost": "double",
+    "selected_by_percent": "double",
+    "form": "double",
+    "points_per_game": "double",
+    "ep_next": "double",
+    "expected_goals_per_90": "double",
+    "expected_assists_per_90": "double",
+    "expected_goal_involvements_per_90": "double",
+    "expected_goals_conceded_per_90": "double",
+    "starts_per_90": "double",
+    "clean_sheets_per_90": "double",
+    "saves_per_90": "double",
+    "defensive_contribution_per_90": "double",
+    "corners_and_indirect_freekicks_order": "int",
+    "direct_freekicks_order": "int",
+    "penalties_order": "int",
+    "influence": "double",
+    "creativity": "double",
+    "threat": "double",
+    "ict_index": "double",
+    "chance_of_playing_next_round": "int",
+    "status": "string",
+}
+
+PICKS = "array<struct<element:bigint,slot:int,is_captain:boolean,is_vice_captain:boolean>>"
+TRANSFERS = "struct<limit:int,bank:int>"
+
+# Downloaded CSV files. Their season, and the gameweek of a fixture file, stand in the path.
+STATS_FILE = {"id": "bigint", "gw": "int", "web_name": "string", **MEASURES}
+PLAYERS_FILE = {"player_id": "bigint", "web_name": "string", "position": "string", "team_code": "bigint"}
+TEAMS_FILE = {"code": "bigint", "id": "bigint", "name": "string", "elo": "double"}
+FIXTURES_FILE = {"home_team": "bigint", "away_team": "bigint", "home_team_elo": "double", "away_team_elo": "double"}
+GAMEWEEKS_FILE = {"id": "int", "is_next": "boolean"}
+
+# Input tables.
+PLAYERSTATS = {
+    "stat_id": "bigint",
+    "season": "string",
+    **STATS_FILE,
+    "news": "string",
+    "updated_at": "timestamp_ntz",
+    "landed_at": "timestamp_ntz",
+}
+PLAYERS = {"season": "string", **PLAYERS_FILE}
+TEAMS = {"season": "string", **TEAMS_FILE}
+FIXTURES = {"fixture_seq": "bigint", "season": "string", "gw": "int", **FIXTURES_FILE}
+GAMEWEEKS = {"season": "string", **GAMEWEEKS_FILE}
+MANAGERS = {
+    "manager_id": "bigint",
+    "season": "string",
+    "picks": PICKS,
+    "transfers": TRANSFERS,
+    "fetched_at": "timestamp_ntz",
+}
+MANAGER_PREFS = {"manager_id": "bigint", "kind": "string", "player_id": "bigint", "web_name": "string"}
+SQUAD_RESPONSES = {
+    "response_id": "bigint",
+    "manager_id": "bigint",
+    "season": "string",
+    "gw": "int",
+    "http_status": "int",
+    "body": "string",
+    "fetched_at": "timestamp_ntz",
+    "landed_at": "timestamp_ntz",
+}
+SOURCE_FILES = {"file_id": "bigint", "path": "string", "content": "string"}
+
+# Published tables.
+TRAINING = {
+    "season": "string",
+    "player_id": "bigint",
+    "gw": "int",
+    **MEASURES,
+    "news": "string",
+    "web_name": "string",
+    "position": "string",
+    "team_code": "bigint",
+    "team_id": "bigint",
+    "team_name": "string",
+    "team_elo": "double",
+    "opponent_elo": "double",
+    "is_home": "boolean",
+}
+PREDICTIONS = {
+    "season": "string",
+    "gw": "int",
+    "player_id": "bigint",
+    "web_name": "string",
+    "team_name": "string",
+    "position": "string",
+    "now_cost": "double",
+    "xp": "double",
+    "defensive_bonus": "double",
+    "xp_adjusted": "double",
+    "rank": "bigint",
+}
+
+
+def ddl(schema: Schema) -> str:
+    """The schema in the form that Spark's readers take."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+
+
+def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
+    """Return the frame, or fail with the names of all the columns it lacks."""
+    present = set(frame.columns)
+    missing = [name for name in columns if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
+    return frame

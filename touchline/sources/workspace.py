@@ -1,0 +1,43 @@
+"""The shared folder for checkpoints, intermediate tables and outputs that were given no home.
+
+It is the folder that the cluster names in ``spark.checkpoint.dir``, so what is kept there outlives
+any executor. Nothing in it is removed here; give it a retention period.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def workspace_root(spark: SparkSession) -> str:
+    """The shared folder. Only a single-machine session may fall back on a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="touchline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the workspace that nothing else uses."""
+    return f"{workspace_root(spark)}/touchline/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, keeping its partitions and their row order."""
+    workspace_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a Parquet table, which can be pruned and whose true size is known."""
+    path = new_folder(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
