@@ -1,7 +1,7 @@
 """Formation rules as expressions over a squad held in one array.
 
 A squad is an array of structs with at least ``player_id``, ``position`` and ``xp``. With the 15
-players in one row, choosing and scoring an eleven needs no shuffle.
+players in one row, checking and scoring it needs no shuffle.
 """
 
 from functools import reduce
@@ -10,9 +10,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import mapped
 from touchline.functions.numbers import array_sum
-from touchline.functions.scoring import mapped
-from touchline.rules import CLUB_CAP, POSITION_LABELS, POSITIONS, ROLES, STARTERS
+from touchline.rules import CLUB_CAP, POSITIONS, POSITION_LABELS, ROLES, STARTERS
 
 
 def position_index(position: Column) -> Column:
@@ -49,38 +49,6 @@ def is_legal_squad(squad: Column) -> Column:
     return meets_quotas(squad["position"]) & (F.size(crowded_clubs(squad["team_code"])) == 0)
 
 
-def best_eleven(squad: Column) -> Column:
-    """The best legal eleven of a squad that meets the quotas, as (``xp``, ``player_id``) structs.
-
-    Every position first starts its minimum, and the best remaining outfielders fill the other
-    places. Ties go to the lower id. The captain comes first and the vice-captain second.
-    """
-    by_position = F.sort_array(
-        F.transform(
-            squad,
-            lambda player: F.struct(
-                position_index(player["position"]).alias("index"),
-                F.struct(
-                    (-player["xp"]).alias("order"), player["player_id"].alias("player_id"), player["xp"].alias("xp")
-                ).alias("player"),
-            ),
-        )
-    )["player"]
-    # The one-element transform names the sorted array, so it is built once for all its slices.
-    return F.transform(F.array(by_position), _pick_starters)[0]
-
-
-def _pick_starters(by_position: Column) -> Column:
-    certain, contenders, start = [], [], 1
-    for position in POSITIONS:
-        certain.append(F.slice(by_position, start, position.min_starters))
-        optional = position.max_starters - position.min_starters
-        contenders.append(F.slice(by_position, start + position.min_starters, optional))
-        start += position.quota
-    open_places = STARTERS - sum(position.min_starters for position in POSITIONS)
-    return F.sort_array(F.concat(*certain, F.slice(F.sort_array(F.concat(*contenders)), 1, open_places)))
-
-
 def lineup_score(starter_xp: Column, captain_xp: Column | None = None) -> Column:
     """The starters' xp plus the captain's again. The best starter captains unless one is given."""
     captain_xp = F.array_max(starter_xp) if captain_xp is None else captain_xp

@@ -5,19 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.rules import (
-    BLEND_SCHEDULE,
-    BONUS_POINTS,
-    BONUS_THRESHOLDS,
-    HIT_POINTS,
-    MAX_SAVED_TRANSFERS,
-    BlendBand,
-)
-
-
-def mapped(key: Column, values: Mapping) -> Column:
-    """The entry of a small literal mapping for ``key``; null when there is none."""
-    return F.coalesce(*[F.when(key == name, value) for name, value in values.items()], F.lit(None))
+from touchline.functions.columns import mapped
+from touchline.rules import BLEND_SCHEDULE, BONUS_POINTS, BONUS_THRESHOLDS, HIT_POINTS, MAX_SAVED_TRANSFERS, BlendBand
 
 
 def elo_diff(team_elo: Column, opponent_elo: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import NoNextGameweekError
-from touchline.functions.scoring import mapped
+from touchline.functions.columns import mapped
 from touchline.rules import HORIZON_GAMEWEEKS, LAST_GAMEWEEK
 
 

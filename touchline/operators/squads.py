@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.lineups import best_eleven, meets_quotas
+from touchline.functions.lineups import meets_quotas
 from touchline.functions.numbers import to_tenths
 from touchline.functions.picks import is_full_squad, owned_ids
 from touchline.operators.context import with_player, with_team
 from touchline.operators.joins import lookup
 from touchline.operators.versions import PLAYER, latest_per_player
-from touchline.rules import SQUAD_SIZE
+from touchline.rules import POSITIONS, SQUAD_SIZE, STARTERS
+from touchline.session import shuffle_partitions
 
 PLANNING_FIELDS = ("position", "team_code", "price", "xp")
 
@@ -54,7 +55,10 @@ def with_players(
     distinct, so no group is larger than the array it came from.
     """
     described = table.select(*keys, F.struct("player_id", *fields).alias("_player"))
-    picks = lookup(rows.withColumn("player_id", F.explode_outer(ids)), described, keys, "left")
+    # Shuffling the narrow rows first spares the grouping its shuffle, and keeps all cores busy on the arrays.
+    plain = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint", "string")]
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *plain)
+    picks = lookup(dealt.withColumn("player_id", F.explode_outer(ids)), described, keys, "left")
     return picks.groupBy(*rows.columns).agg(F.sort_array(F.collect_list("_player")).alias("squad"))
 
 
@@ -70,9 +74,34 @@ def full_squads(managers: DataFrame, pool: DataFrame, fields: Sequence[str] = PL
     return squads.where(F.size("squad") == SQUAD_SIZE)
 
 
+def with_best_eleven(squads: DataFrame, xp: Column | None = None) -> DataFrame:
+    """Add the best legal ``eleven`` of squads that meet the quotas, as structs with ``player_id`` and ``xp``.
+
+    Every position first starts its minimum, and the best remaining outfielders fill the other places.
+    Ties go to the lower id. The captain comes first and the vice-captain second. ``xp`` is an array
+    of expected points to use instead of the squad's own.
+    """
+    xp = F.col("squad.xp") if xp is None else xp
+    player = {"order": F.transform(xp, lambda points: -points), "player_id": F.col("squad.player_id"), "xp": xp}
+    by_position = F.arrays_zip(F.col("squad.position"), *[values.alias(name) for name, values in player.items()])
+    certain, contenders, start = [], [], 1
+    for position in sorted(POSITIONS):
+        optional = position.max_starters - position.min_starters
+        certain.append(F.slice("_players", start, position.min_starters))
+        contenders.append(F.slice("_players", start + position.min_starters, optional))
+        start += position.quota
+    open_places = STARTERS - sum(position.min_starters for position in POSITIONS)
+    eleven = F.concat(*certain, F.slice(F.sort_array(F.concat(*contenders)), 1, open_places))
+    return (
+        squads.withColumn("_sorted", F.sort_array(by_position))
+        .withColumn("_players", F.arrays_zip(*[F.col(f"_sorted.{name}").alias(name) for name in player]))
+        .select(*squads.columns, F.sort_array(eleven).alias("eleven"))
+    )
+
+
 def best_lineups(squads: DataFrame) -> DataFrame:
     """The squads that meet the position quotas, with their best ``eleven``."""
-    return squads.where(meets_quotas(F.col("squad.position"))).withColumn("eleven", best_eleven(F.col("squad")))
+    return with_best_eleven(squads.where(meets_quotas(F.col("squad.position"))))
 
 
 def budgets(managers: DataFrame, pool: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import metrics
-from touchline.functions.scoring import blend_weight, blended_form, mapped
+from touchline.functions.columns import mapped
+from touchline.functions.scoring import blend_weight, blended_form
 from touchline.operators.context import with_player
 from touchline.operators.form import with_prior_ppg
 from touchline.operators.predictions import LEADERBOARD_SIZE

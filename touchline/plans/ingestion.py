@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import mapped
 from touchline.functions.csv_text import split_fields
 from touchline.functions.numbers import to_millions
-from touchline.functions.scoring import mapped
 from touchline.operators.context import OPPONENT, first_fixtures, training_rows
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key

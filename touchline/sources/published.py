@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import MissingOutputError
-from touchline.functions.scoring import mapped
+from touchline.functions.columns import mapped
 from touchline.sources import filesystem, schemas
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}

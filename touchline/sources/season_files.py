@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import with_computed
 from touchline.functions.csv_text import field_text, read_as, split_fields, text_lines
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key, with_rank
@@ -101,7 +102,7 @@ def with_current_flag(files: DataFrame) -> DataFrame:
 
 def with_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its ``lines``, the ``header`` fields and the header's line number."""
-    split = files.select("*", F.explode(F.array(text_lines(F.col("content")))).alias("lines")).drop("content")
+    split = with_computed(files, lines=text_lines(F.col("content"))).drop("content")
     header_line = F.get(F.array_remove("lines", ""), 0)
     return split.withColumns(
         {

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import with_computed
 from touchline.functions.picks import is_full_squad
 from touchline.sources import schemas
 from touchline.sources.tables import manager_state
@@ -31,18 +32,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     transfer allowance. Works on streams too.
     """
     body = F.col("body")
-    # Filters are not pushed through a generator, so later conditions cannot repeat the parse.
-    parsed = responses.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.from_json(body, _DOCUMENT, _STRICT_JSON).alias("document"),
-                    _is_one_object(body).alias("well_formed"),
-                )
-            )
-        ),
-    )
+    document = F.from_json(body, _DOCUMENT, _STRICT_JSON)
+    parsed = with_computed(responses, document=document, well_formed=_is_one_object(body))
     picks, bank = F.col("document.picks"), F.col("document.transfers.bank")
     limit = F.col("document.transfers.limit")
     free_transfers = F.when(F.schema_of_variant(limit) == "BIGINT", limit.try_cast("int"))
