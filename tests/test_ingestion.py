@@ -11,7 +11,7 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.downloads import BROKEN_DOWNLOADS, BROKEN_FILES, current_files, numbered_lines, records, table_rows
 from tests.leagues import SEASON, messy_league, picks_of, write_tables
-from touchline.plans import ingestion, merges
+from touchline.plans import ingestion, merges, training
 from touchline.sources import schemas, season_files
 from touchline.sources.squad_documents import read_managers
 
@@ -171,6 +171,14 @@ def test_a_folder_of_downloads_loads_like_the_table_of_them(spark, broken_dir, t
         assert_same_rows(rows_of(load.records.select(*columns)), map(itemgetter(*columns), expected))
 
 
+def test_converted_downloads_serve_as_input_tables(spark, broken_dir, tmp_path):
+    counts = {row[:2]: row[2] for row in ingestion.convert_downloads(spark, broken_dir, tmp_path).collect()}
+    assert counts["playerstats", SEASON] == 5 and counts["gameweeks", SEASON] == 3
+    direct = ingestion.import_season_files(spark, broken_dir)
+    built = training.build_training_table(spark, tmp_path / "tables")
+    assert_same_rows(rows_of(built.select(*direct.columns)), rows_of(direct))
+
+
 def test_landed_documents_are_read_against_the_declared_schema(spark, tmp_path):
     document = {"manager_id": 4, "season": SEASON, "picks": picks_of([8, 9]), "transfers": {"limit": 2, "bank": 15}}
     (tmp_path / "landed.json").write_text(json.dumps(document) + "\nnot a document\n")

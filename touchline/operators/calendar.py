@@ -5,6 +5,8 @@ the scans as filters, which lets Spark skip the files of other seasons.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def in_seasons(rows: DataFrame, seasons: Iterable[str]) -> DataFrame:
     return rows.where(F.col("season").isin(list(seasons)))
 
 
+def in_seasons_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of the seasons that occur in another table."""
+    return in_seasons(rows, seasons_of(other))
+
+
 def preceding_season(season: Column, seasons: Iterable[str]) -> Column:
     """The latest of ``seasons`` before ``season``; null when there is none."""
     earlier = [F.when(season > label, label) for label in sorted(seasons, reverse=True)]
@@ -44,6 +51,12 @@ def with_next_gameweek(rows: DataFrame, upcoming: Mapping[str, int]) -> DataFram
     return in_seasons(rows, upcoming).withColumn("next_gw", mapped(F.col("season"), upcoming).cast("int"))
 
 
+def in_coming_gameweeks(rows: DataFrame, upcoming: Mapping[str, int], length: int = 1) -> DataFrame:
+    """The rows of the next ``length`` gameweeks of the running seasons."""
+    spans = [(F.col("season") == season) & F.col("gw").between(gw, gw + length - 1) for season, gw in upcoming.items()]
+    return rows.where(reduce(or_, spans, F.lit(False)))
+
+
 def all_gameweeks() -> Column:
     """The gameweeks of a season, as an array."""
     return F.sequence(F.lit(1), F.lit(LAST_GAMEWEEK))

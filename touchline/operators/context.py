@@ -1,12 +1,16 @@
 """Link statistics to players, clubs and opponents. Ids are dealt anew each season, so every key includes it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.calendar import in_coming_gameweeks
+from touchline.operators.joins import fits_broadcast, lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.rules import LAST_GAMEWEEK
+from touchline.sources import schemas
 
 CLUB = ["season", "team_code"]
 CLUB_WEEK = ["season", "gw", "team_id"]
@@ -19,14 +23,26 @@ def with_player(stats: DataFrame, players: DataFrame, listed_name: bool = False)
     The feed names players only in the running season. With ``listed_name`` the name comes from the
     players table instead, as history needs.
     """
-    if listed_name:
-        return stats.drop("web_name").join(players.select(*PLAYER, "web_name", "position", "team_code"), PLAYER)
-    return stats.join(players.select(*PLAYER, "position", "team_code"), PLAYER)
+    return _joined(stats, players.select(*schemas.PLAYERS), listed_name)
 
 
-def with_team(rows: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add the club's id, name and rating, and drop rows without a known club."""
-    return lookup(rows, teams, CLUB)
+def with_player_and_team(
+    stats: DataFrame, players: DataFrame, teams: DataFrame, listed_name: bool = False
+) -> DataFrame:
+    """Like ``with_player``, and also add the club's id, name and rating and drop rows without a known club.
+
+    Clubs that are too many to broadcast are joined to the players first, which spares the far larger
+    statistics a shuffle.
+    """
+    if fits_broadcast(teams):
+        return lookup(with_player(stats, players, listed_name), teams, CLUB)
+    return _joined(stats, lookup(players.select(*schemas.PLAYERS), teams, CLUB), listed_name)
+
+
+def _joined(stats: DataFrame, players: DataFrame, listed_name: bool) -> DataFrame:
+    if listed_name:
+        return stats.drop("web_name").join(players, PLAYER)
+    return stats.join(players.drop("web_name"), PLAYER)
 
 
 def fixture_sides(fixtures: DataFrame) -> DataFrame:
@@ -61,6 +77,11 @@ def with_opponent(rows: DataFrame, fixtures: DataFrame, gw: str = "gw") -> DataF
     return lookup(rows, first_fixtures(fixtures).withColumnRenamed("gw", gw), ["season", gw, "team_id"], "left")
 
 
+def with_next_opponent(rows: DataFrame, fixtures: DataFrame, upcoming: Mapping[str, int]) -> DataFrame:
+    """Add the club's opponent in ``next_gw``, whatever the row's own gameweek. Other fixtures are not read."""
+    return with_opponent(rows, in_coming_gameweeks(fixtures, upcoming), gw="next_gw")
+
+
 def loaded_gameweeks(fixtures: DataFrame) -> DataFrame:
     """The gameweeks for which any fixture is known."""
     return fixtures.where(F.col("gw").between(1, LAST_GAMEWEEK)).select(*GAMEWEEK).distinct()
@@ -72,6 +93,6 @@ def training_rows(weekly_stats: DataFrame, players: DataFrame, teams: DataFrame,
     A gameweek without any fixture failed to load and loses its rows. A club without a fixture in a
     loaded gameweek has a blank, and its rows stay with no opponent.
     """
-    linked = with_team(with_player(weekly_stats, players, listed_name=True), teams)
+    linked = with_player_and_team(weekly_stats, players, teams, listed_name=True)
     loaded = lookup(linked, loaded_gameweeks(fixtures), GAMEWEEK, "left_semi")
     return with_opponent(loaded, fixtures).drop("opponent_team_id")

@@ -17,9 +17,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     A table that really is too large is joined by shuffle, with the hot keys salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not _fits_broadcast(table) and not _is_file_scan(table):
+    if not fits_broadcast(table) and not _is_file_scan(table):
         table = stage(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
@@ -49,7 +49,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's figure for the table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(_optimized_plan(table).stats().sizeInBytes())) <= threshold
 

@@ -46,6 +46,10 @@ TEST_SHARE = 0.2
 # Fitting makes a pass per tree level, so tasks must be large enough to be worth scheduling.
 _MIN_ROWS_PER_TASK = 30_000
 _MAX_ROWS_PER_TASK = 2_000_000
+# MLlib does not shrink the values of small leaves, so a few lucky hauls would be learnt as a rule.
+# A leaf must hold this many examples, or on little data this share of them.
+_LEAF_ROWS = 100
+_LEAF_SHARE = 0.005
 _SPLIT_BUCKETS = 1_000_000
 
 
@@ -103,6 +107,7 @@ def train_points_model(examples: DataFrame, settings: TreeSettings = TreeSetting
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
+            minInstancesPerNode=max(1, min(_LEAF_ROWS, int(rows * _LEAF_SHARE))),
             seed=settings.seed,
         ),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.lineups import meets_quotas
 from touchline.functions.numbers import to_tenths
 from touchline.functions.picks import is_full_squad, owned_ids
-from touchline.operators.context import with_player, with_team
+from touchline.operators.context import with_player_and_team
 from touchline.operators.joins import lookup
 from touchline.operators.versions import PLAYER, latest_per_player
 from touchline.rules import POSITIONS, SQUAD_SIZE, STARTERS
@@ -25,7 +25,7 @@ def player_pool(
     ``forecasts`` supplies ``xp`` per season and player; without it the game's own forecast is used.
     The price always comes from the latest statistics, as it may have moved since the forecast.
     """
-    linked = with_team(with_player(latest_per_player(stats), players), teams)
+    linked = with_player_and_team(latest_per_player(stats), players, teams)
     if forecasts is None:
         return as_pool(linked.withColumn("xp", F.col("ep_next")))
     return as_pool(linked.join(forecasts.select(*PLAYER, "xp"), PLAYER))

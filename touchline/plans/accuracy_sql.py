@@ -31,7 +31,8 @@ marked AS (
            row_number() OVER (PARTITION BY season, gw ORDER BY actual DESC, player_id) <= 50 AS is_best
     FROM paired
 )
-SELECT season, gw + 1 AS gw, (count(*) FILTER (is_tip))::INT AS tipped, (count(*) FILTER (is_tip AND is_best))::INT AS hits,
+SELECT season, gw + 1 AS gw, (count(*) FILTER (is_tip))::INT AS tipped,
+       (count(*) FILTER (is_tip AND is_best))::INT AS hits,
        (sum(actual) FILTER (is_tip))::BIGINT AS tipped_points, (sum(actual) FILTER (is_best))::BIGINT AS best_points
 FROM marked GROUP BY ALL
 """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import to_millions
 from touchline.functions.picks import is_starting
 from touchline.functions.scoring import clamped_hit, linear_hit
+from touchline.operators.calendar import in_seasons_of
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import with_shared_rank
 from touchline.operators.squad_history import (
@@ -43,10 +44,11 @@ def transfer_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many managers own, buy and sell each player per gameweek. Moves across a gap are not dated."""
     squads = with_transfers(weekly_squads(Tables(spark, data_dir).responses))
     consecutive = F.col("previous_gw") + 1 == F.col("gw")
-    dated = squads.withColumns({side: F.when(consecutive, F.col(side)).otherwise(F.array()) for side in ("sold", "bought")})
+    dated = {side: F.when(consecutive, F.col(side)).otherwise(F.array()) for side in ("sold", "bought")}
     is_sold = F.array_contains("sold", F.col("player_id"))
     return (
-        dated.withColumn("player_id", F.explode(F.concat("picks.element", "sold")))
+        squads.withColumns(dated)
+        .withColumn("player_id", F.explode(F.concat("picks.element", "sold")))
         .groupBy(*GAMEWEEK, "player_id")
         .agg(
             F.count_if(~is_sold).alias("owners"),
@@ -60,9 +62,11 @@ def transfer_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each manager's transfers paid off in their first week: points in against points out, after hits."""
     tables = Tables(spark, data_dir)
+    stats = in_seasons_of(tables.stats, tables.responses)
     buys = F.size("bought")
-    moves = with_transfers(weekly_squads(tables.responses)).where((F.col("previous_gw") + 1 == F.col("gw")) & (buys > 0))
-    traded = in_played_gameweeks(moves, tables.stats).select(
+    squads = with_transfers(weekly_squads(tables.responses))
+    moves = squads.where((F.col("previous_gw") + 1 == F.col("gw")) & (buys > 0))
+    traded = in_played_gameweeks(moves, stats).select(
         *MANAGER_WEEK,
         "bought",
         F.coalesce(clamped_hit(buys, F.col("free_transfers")), F.lit(0)).alias("hit"),
@@ -70,7 +74,7 @@ def transfer_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_first, is_bought = F.col("index") == 0, F.col("index") < buys
     return (
-        with_points(traded, tables.stats)
+        with_points(traded, stats)
         .groupBy(*MANAGER_SEASON)
         .agg(
             F.count_if(is_first).alias("moves"),
@@ -86,11 +90,12 @@ def transfer_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def squad_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every fetched squad at the prices that had been published at the moment of the fetch."""
     tables = Tables(spark, data_dir)
+    stats = in_seasons_of(tables.stats, tables.responses)
     response = ["response_id", *MANAGER_WEEK]
     squads = usable_responses(tables.responses).select(*response, "fetched_at", "picks.element").distinct()
     picks = squads.select(*response, "fetched_at", F.explode("element").alias("player_id"))
     return (
-        with_price_when_fetched(picks, tables.stats)
+        with_price_when_fetched(picks, stats)
         .groupBy(*response)
         .agg(F.count("price").cast("int").alias("priced"), to_millions(F.sum("price")).alias("squad_value"))
     )
@@ -99,8 +104,9 @@ def squad_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every past line-up with real points, and rank all managers after each gameweek."""
     tables = Tables(spark, data_dir)
+    stats = in_seasons_of(tables.stats, tables.responses)
     to_date = Window.partitionBy(*MANAGER_SEASON).orderBy("gw")
-    weekly = lineup_points(weekly_squads(tables.responses), tables.stats)
+    weekly = lineup_points(weekly_squads(tables.responses), stats)
     totals = stage(weekly.withColumn("season_points", F.sum("gw_points").over(to_date)))
     return with_shared_rank(totals, GAMEWEEK, "season_points")
 
@@ -108,10 +114,11 @@ def manager_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def captaincy_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare managers' captains with the one the forecast advised and the best in hindsight, per gameweek."""
     tables = Tables(spark, data_dir)
-    squads = in_played_gameweeks(weekly_squads(tables.responses).where(F.col("gw") > 1), tables.stats)
+    stats = in_seasons_of(tables.stats, tables.responses)
+    squads = in_played_gameweeks(weekly_squads(tables.responses).where(F.col("gw") > 1), stats)
     picks = squads.select(*MANAGER_WEEK, F.inline("picks")).withColumnRenamed("element", "player_id")
-    forecasts = newest_versions(tables.stats).select(*PLAYER, (F.col("gw") + 1).alias("gw"), "ep_next")
-    starters = lookup(with_points(picks.where(is_starting(F.col("slot"))), tables.stats), forecasts, PLAYER_WEEK, "left")
+    forecasts = newest_versions(stats).select(*PLAYER, (F.col("gw") + 1).alias("gw"), "ep_next")
+    starters = lookup(with_points(picks.where(is_starting(F.col("slot"))), stats), forecasts, PLAYER_WEEK, "left")
     advice_order = F.struct(F.isnull("ep_next"), -F.col("ep_next"), "player_id")
     lineups = starters.groupBy(*MANAGER_WEEK).agg(
         F.count_if("is_captain").alias("captains"),

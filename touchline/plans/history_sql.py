@@ -71,7 +71,9 @@ weeks AS (
     SELECT manager_id, season, gw, sum(if(starts, points * if(is_captain, 2, 1), 0))::BIGINT AS gw_points
     FROM fielded_picks JOIN played USING (season, gw) GROUP BY ALL
 ),
-totals AS (SELECT *, (sum(gw_points) OVER (PARTITION BY manager_id, season ORDER BY gw))::BIGINT AS season_points FROM weeks)
+totals AS (
+    SELECT *, (sum(gw_points) OVER (PARTITION BY manager_id, season ORDER BY gw))::BIGINT AS season_points FROM weeks
+)
 SELECT *, rank() OVER (PARTITION BY season, gw ORDER BY season_points DESC) AS rank FROM totals
 """
 
@@ -88,6 +90,7 @@ starting AS (
 )
 SELECT season, gw, count(*) FILTER (is_captain) AS squads, count(*) FILTER (is_captain AND is_advised) AS followed,
        (sum(points) FILTER (is_captain))::BIGINT AS chosen_points,
-       (sum(points) FILTER (is_advised))::BIGINT AS advised_points, (sum(points) FILTER (is_best))::BIGINT AS best_points
+       (sum(points) FILTER (is_advised))::BIGINT AS advised_points,
+       (sum(points) FILTER (is_best))::BIGINT AS best_points
 FROM starting GROUP BY ALL
 """

@@ -1,6 +1,7 @@
 """Load raw downloads into typed tables. What cannot be read is set aside with a reason, never dropped."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,3 +143,39 @@ def next_fixtures_from_files(spark: SparkSession, data_dir: str, output_dir: str
     in_order = matches.withColumns({"gw": season_files.folder_gameweek(), "fixture_seq": F.col("line_no")})
     opponents = first_fixtures(in_order, "feed")
     return opponents.select(*drop, "team_id", F.col("gw").alias("next_gw"), *OPPONENT)
+
+
+def convert_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Build the five input tables about players and matches from raw season folders, and count their rows.
+
+    They are stored under ``<output_dir>/tables``, which the other jobs can then take as their ``data_dir``.
+    ``files`` replaces the ``source_files`` table, for example with ``read_download_folder``.
+    """
+    files, outputs = Tables(spark, data_dir).files if files is None else files, Outputs(spark, output_dir)
+    stats, players, teams, gameweeks = (
+        load_files(files, kind)
+        for kind in (season_files.STATS, season_files.PLAYERS, season_files.TEAMS, season_files.GAMEWEEKS)
+    )
+    fixtures = load_fixtures(files)
+    write_set_aside(outputs, "season_files", stats, players, teams, gameweeks, fixtures)
+
+    # Later files and later lines get higher numbers, which is what makes a version newer.
+    serial = F.col("file_id") * 2**31 + F.col("line_no")
+    landed = lookup(stats.records, files.select("file_id", "landed_at"), ["file_id"])
+    feed = {"stat_id": serial, "news": F.lit(None).cast("string"), "updated_at": F.col("landed_at")}
+    calendar = gameweeks.records.dropna(subset="id").groupBy("season", "id")
+    tables = {
+        "playerstats": landed.withColumns(feed).select(*schemas.PLAYERSTATS),
+        "players": players.last_per_key(),
+        "teams": teams.last_per_key().dropna(subset="id"),
+        "fixtures": fixtures.records.withColumn("fixture_seq", serial).select(*schemas.FIXTURES),
+        "gameweeks": calendar.agg(F.bool_or("is_next").alias("is_next")),
+    }
+    counts = []
+    for name, rows in tables.items():
+        path = outputs.table(f"{name}.parquet")
+        write_parquet(rows, path)
+        counts.append(spark.read.parquet(path).groupBy(F.lit(name).alias("table_name"), "season").count())
+    return reduce(DataFrame.union, counts).withColumnRenamed("count", "row_count")

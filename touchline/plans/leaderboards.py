@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.calendar import next_gameweeks, with_next_gameweek
-from touchline.operators.context import with_player, with_team
+from touchline.operators.context import with_player_and_team
 from touchline.operators.predictions import game_forecasts, leaders, leaders_by_position, rank_predictions
 from touchline.operators.versions import latest_per_player, newest_versions
 from touchline.rules import LAST_GAMEWEEK
@@ -17,7 +17,7 @@ from touchline.sources.tables import Tables
 
 def _next_forecasts(tables: Tables) -> DataFrame:
     latest = latest_per_player(with_next_gameweek(tables.stats, next_gameweeks(tables.gameweeks)))
-    linked = with_team(with_player(latest, tables.players), tables.teams)
+    linked = with_player_and_team(latest, tables.players, tables.teams)
     return game_forecasts(linked.withColumn("gw", F.col("next_gw")))
 
 
@@ -43,6 +43,6 @@ def publish_predictions(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     predicted = range(2, LAST_GAMEWEEK + 1) if gameweeks is None else gameweeks
     weekly = newest_versions(tables.stats.where(F.col("gw").isin([gw - 1 for gw in predicted])))
-    linked = with_team(with_player(weekly, tables.players, listed_name=True), tables.teams)
+    linked = with_player_and_team(weekly, tables.players, tables.teams, listed_name=True)
     write_predictions(rank_predictions(game_forecasts(linked.withColumn("gw", F.col("gw") + 1))), outputs.predictions)
     return read_predictions(spark, outputs.predictions)

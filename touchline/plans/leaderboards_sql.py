@@ -23,7 +23,8 @@ FROM forecasts"""
 TOP_PREDICTIONS = f"{_ranked('season')} QUALIFY rank <= 50"
 
 TOP_BY_POSITION = f"""{_ranked("season, position")}
-QUALIFY rank <= CASE WHEN position = 'Goalkeeper' THEN 5 WHEN position IN ('Defender', 'Midfielder', 'Forward') THEN 10 END
+QUALIFY rank <= CASE WHEN position = 'Goalkeeper' THEN 5
+                     WHEN position IN ('Defender', 'Midfielder', 'Forward') THEN 10 END
 """
 
 BONUS_RECIPIENTS = f"{_ranked('season')} QUALIFY defensive_bonus > 0"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import to_millions
 from touchline.operators import squads
-from touchline.operators.calendar import in_seasons, seasons_of
+from touchline.operators.calendar import in_seasons_of
 from touchline.operators.joins import lookup
 from touchline.operators.market import possible_sales, with_best_replacement
 from touchline.operators.ranking import with_rank
@@ -19,7 +19,7 @@ SHORTLIST_LENGTH = 3
 
 def managers_pool(tables: Tables, forecasts: DataFrame | None = None) -> DataFrame:
     """The pool of the seasons that have managers, computed once for the several joins that follow."""
-    stats = in_seasons(tables.stats, seasons_of(tables.managers))
+    stats = in_seasons_of(tables.stats, tables.managers)
     return stage(squads.player_pool(stats, tables.players, tables.teams, forecasts))
 
 

@@ -57,7 +57,8 @@ def merge_player_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     details = F.struct("web_name", "position", "team_code")
     stored = table.read_partitions(load.records).select(*PLAYER, details.alias("old"))
     action = F.when(F.isnull("old"), "inserted").when(F.col("old") != details, "updated")
-    changes = stage(load.last_per_key().join(stored, PLAYER, "left").withColumn("action", action).dropna(subset="action"))
+    compared = load.last_per_key().join(stored, PLAYER, "left")
+    changes = stage(compared.withColumn("action", action).dropna(subset="action"))
     table.upsert(changes, PLAYER)
 
     merged = table.read().join(changes.select(*PLAYER, "old", "action"), PLAYER, "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import elo_diff
-from touchline.operators.calendar import all_gameweeks, horizon, next_gameweeks, with_next_gameweek
+from touchline.operators.calendar import all_gameweeks, horizon, in_coming_gameweeks, next_gameweeks, with_next_gameweek
 from touchline.operators.context import (
     CLUB,
     CLUB_WEEK,
@@ -12,12 +12,12 @@ from touchline.operators.context import (
     club_matches,
     loaded_gameweeks,
     with_opponent,
-    with_player,
-    with_team,
+    with_player_and_team,
 )
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import with_rank
 from touchline.operators.versions import GAMEWEEK, newest_versions
+from touchline.rules import HORIZON_GAMEWEEKS
 from touchline.sources.tables import Tables
 
 ELO_BAND_WIDTH = 100
@@ -42,8 +42,9 @@ def club_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixture_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank clubs by how weak their opponents of the next five gameweeks are."""
     tables = Tables(spark, data_dir)
-    clubs = with_next_gameweek(tables.teams, next_gameweeks(tables.gameweeks))
-    weeks = with_opponent(clubs.withColumn("gw", F.explode_outer(horizon(F.col("next_gw")))), tables.fixtures)
+    upcoming = next_gameweeks(tables.gameweeks)
+    clubs = with_next_gameweek(tables.teams, upcoming).withColumn("gw", F.explode_outer(horizon(F.col("next_gw"))))
+    weeks = with_opponent(clubs, in_coming_gameweeks(tables.fixtures, upcoming, HORIZON_GAMEWEEKS))
     outlook = weeks.groupBy(*CLUB, "next_gw").agg(
         (F.count("gw") - F.count("is_home")).cast("int").alias("blanks"),
         F.count_if("is_home").cast("int").alias("home_games"),
@@ -55,7 +56,7 @@ def fixture_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_strength_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how points vary with the Elo gap to the opponent and with home advantage, per position."""
     tables = Tables(spark, data_dir)
-    linked = with_team(with_player(newest_versions(tables.stats), tables.players), tables.teams)
+    linked = with_player_and_team(newest_versions(tables.stats), tables.players, tables.teams)
     band = F.floor(elo_diff(F.col("team_elo"), F.col("opponent_elo")) / ELO_BAND_WIDTH) * ELO_BAND_WIDTH
     return (
         with_opponent(linked, tables.fixtures)

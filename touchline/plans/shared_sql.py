@@ -109,7 +109,9 @@ usable AS (
         GROUP BY response_id HAVING count(*) = 15 AND count(DISTINCT player_id) = 15
     ) USING (response_id)
 ),
-fielded AS (FROM usable QUALIFY row_number() OVER (PARTITION BY manager_id, season, gw ORDER BY response_id DESC) = 1)"""
+fielded AS (
+    FROM usable QUALIFY row_number() OVER (PARTITION BY manager_id, season, gw ORDER BY response_id DESC) = 1
+)"""
 
 
 def best_elevens(squads: str, key: str) -> str:
@@ -120,7 +122,10 @@ by_position AS (
     FROM {squads} WHERE {key} IN (SELECT {key} FROM {squads} GROUP BY {key} HAVING {MEETS_QUOTAS})
 ),
 formed AS (
-    FROM (SELECT *, unnest(['1343', '1352', '1433', '1442', '1451', '1523', '1532', '1541']) AS formation FROM by_position)
+    FROM (
+        SELECT *, unnest(['1343', '1352', '1433', '1442', '1451', '1523', '1532', '1541']) AS formation
+        FROM by_position
+    )
     WHERE depth <= formation[list_position(['Goalkeeper', 'Defender', 'Midfielder', 'Forward'], position)]::INT
 ),
 best_formation AS (

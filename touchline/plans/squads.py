@@ -15,7 +15,7 @@ from touchline.functions.lineups import (
 from touchline.functions.numbers import array_sum, to_millions
 from touchline.functions.picks import flagged_ids, holds, is_full_squad, owned_ids, starter_ids
 from touchline.operators.calendar import in_seasons, next_gameweeks, with_next_gameweek
-from touchline.operators.context import CLUB, with_opponent
+from touchline.operators.context import CLUB, with_next_opponent
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.squads import best_lineups, budgets, full_squads, with_players
@@ -156,10 +156,10 @@ def squad_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     upcoming = next_gameweeks(tables.gameweeks)
     latest = latest_per_player(with_next_gameweek(tables.stats, upcoming))
-    linked = lookup(latest.join(tables.players.select(*PLAYER, "team_code"), PLAYER, "left"), tables.teams, CLUB, "left")
-    outlook = with_opponent(linked, tables.fixtures, gw="next_gw").select(
-        *PLAYER, "team_id", "is_home", F.coalesce("chance_of_playing_next_round", F.lit(CERTAIN_TO_PLAY)).alias("chance")
-    )
+    listed = latest.join(tables.players.select(*PLAYER, "team_code"), PLAYER, "left")
+    linked = with_next_opponent(lookup(listed, tables.teams, CLUB, "left"), tables.fixtures, upcoming)
+    chance = F.coalesce("chance_of_playing_next_round", F.lit(CERTAIN_TO_PLAY))
+    outlook = linked.select(*PLAYER, "team_id", "is_home", chance.alias("chance"))
     starters = (
         in_seasons(tables.managers, upcoming)
         .withColumn("captains", flagged_ids(F.col("picks"), "is_captain"))
@@ -188,7 +188,8 @@ def approx_manager_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     score = F.round(current_team_score(F.col("squad")), 6).alias("current_score")
     scores = stage(full_squads(tables.managers, managers_pool(tables), ["xp"]).select("manager_id", "season", score))
     shares = [step / _PERCENTILE_STEPS for step in range(1, _PERCENTILE_STEPS + 1)]
-    cuts = scores.groupBy("season").agg(F.percentile_approx("current_score", shares, _PERCENTILE_ACCURACY).alias("cuts"))
+    quantiles = F.percentile_approx("current_score", shares, _PERCENTILE_ACCURACY)
+    cuts = scores.groupBy("season").agg(quantiles.alias("cuts"))
     cuts_below = F.size(F.filter("cuts", lambda cut: cut < F.col("current_score")))
     percentile = (cuts_below * 100 / _PERCENTILE_STEPS).alias("percentile")
     return lookup(scores, cuts, ["season"]).select(*scores.columns, percentile)

@@ -13,7 +13,8 @@ budgets AS (
 
 _LINEUP_CHECKS = """
 starting AS (
-    SELECT DISTINCT manager_id, season, player_id FROM stored_picks WHERE slot BETWEEN 1 AND 11 AND player_id IS NOT NULL
+    SELECT DISTINCT manager_id, season, player_id FROM stored_picks
+    WHERE slot BETWEEN 1 AND 11 AND player_id IS NOT NULL
 ),
 formations AS (
     SELECT manager_id, count(starting.player_id)::INT AS starters,
@@ -25,10 +26,12 @@ formations AS (
     GROUP BY manager_id
 ),
 captains AS (
-    SELECT manager_id, min(player_id) AS player_id FROM stored_picks WHERE is_captain GROUP BY ALL HAVING count(*) = 1
+    SELECT manager_id, min(player_id) AS player_id FROM stored_picks WHERE is_captain
+    GROUP BY ALL HAVING count(*) = 1
 ),
 vices AS (
-    SELECT manager_id, min(player_id) AS player_id FROM stored_picks WHERE is_vice_captain GROUP BY ALL HAVING count(*) = 1
+    SELECT manager_id, min(player_id) AS player_id FROM stored_picks WHERE is_vice_captain
+    GROUP BY ALL HAVING count(*) = 1
 ),
 lineup_checks AS (
     SELECT *, starters = 11 AND goalkeepers + defenders + midfielders + forwards = 11 AND goalkeepers = 1
@@ -92,7 +95,8 @@ BEST_LINEUP_SHEET = f"""
 WITH {MANAGER_TABLES}, {best_elevens("full_squads", "manager_id")},
 sheet AS (
     SELECT manager_id, player_id, web_name, position, now_cost, s.xp * if(place = 1, 2, 1) AS shown_xp,
-           CASE WHEN place = 1 THEN 'CAPTAIN' WHEN place = 2 THEN 'VICE' WHEN place > 2 THEN 'STARTER' ELSE 'Sub' END AS role
+           CASE WHEN place = 1 THEN 'CAPTAIN' WHEN place = 2 THEN 'VICE'
+                WHEN place > 2 THEN 'STARTER' ELSE 'Sub' END AS role
     FROM by_position s LEFT JOIN elevens USING (manager_id, player_id)
 )
 SELECT *, (row_number() OVER (PARTITION BY manager_id ORDER BY role DESC, player_id))::INT AS line_no FROM sheet

@@ -153,7 +153,8 @@ def training_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Superseded rows are counted as the remainder, so they are never shuffled.
     delivered = tables.stats.groupBy(*GAMEWEEK).agg(F.count("*").alias("delivered"))
-    superseded = F.struct(F.lit("superseded").alias("reason"), (F.col("delivered") - F.col("newest")).alias("row_count"))
+    remainder = F.col("delivered") - F.col("newest")
+    superseded = F.struct(F.lit("superseded").alias("reason"), remainder.alias("row_count"))
     counted = fates.join(delivered, GAMEWEEK).select(*GAMEWEEK, F.inline(F.array_append("fates", superseded)))
     return counted.where(F.col("row_count") > 0)
 

@@ -24,7 +24,8 @@ FROM training JOIN actions USING (season, gw) GROUP BY ALL
 
 GAMEWEEK_LOAD_STATUS = """
 WITH weeks AS (
-    SELECT season, unnest(range(1, 39))::INT AS gw FROM (SELECT season FROM playerstats UNION SELECT season FROM fixtures)
+    SELECT season, unnest(range(1, 39))::INT AS gw
+    FROM (SELECT season FROM playerstats UNION SELECT season FROM fixtures)
 ),
 counts AS (
     SELECT *, (SELECT count(*) FROM fixtures f WHERE f.season = w.season AND f.gw = w.gw) AS fixture_rows,

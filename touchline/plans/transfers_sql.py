@@ -11,8 +11,9 @@ RESOLVE_PREFERENCES = f"""
 WITH {MANAGER_TABLES},
 wishes AS (
     SELECT manager_id, season, kind, w.web_name,
-           coalesce(w.player_id, (SELECT min(p.player_id) FROM pool p WHERE p.season = m.season AND p.web_name = w.web_name))
-               AS player_id
+           coalesce(
+               w.player_id, (SELECT min(p.player_id) FROM pool p WHERE p.season = m.season AND p.web_name = w.web_name)
+           ) AS player_id
     FROM manager_prefs w JOIN managers m USING (manager_id) WHERE kind IN ('keep', 'sell', 'consider')
 ),
 judged AS (

@@ -40,9 +40,10 @@ def require_output(spark: SparkSession, path: str, what: str) -> str:
 
 
 def read_training(spark: SparkSession, path: str) -> DataFrame:
-    """A stored training table, its columns bound by name and cast to their declared types."""
-    text = spark.read.options(**_CSV_READ).csv(require_output(spark, path, "training table"))
-    return text.select(*[F.col(name).cast(schemas.TRAINING.get(name, "string")) for name in text.columns])
+    """A stored training table, its columns bound by name to their declared types."""
+    header = spark.read.options(**_CSV_READ).csv(require_output(spark, path, "training table")).columns
+    schema = schemas.ddl({name: schemas.TRAINING.get(name, "string") for name in header})
+    return spark.read.schema(schema).options(mode="FAILFAST", **_CSV_READ).csv(path)
 
 
 def write_predictions(predictions: DataFrame, path: str, order_by: str = "rank") -> None:

@@ -80,7 +80,7 @@ SQUAD_RESPONSES = {
     "fetched_at": "timestamp_ntz",
     "landed_at": "timestamp_ntz",
 }
-SOURCE_FILES = {"file_id": "bigint", "path": "string", "content": "string"}
+SOURCE_FILES = {"file_id": "bigint", "path": "string", "content": "string", "landed_at": "timestamp_ntz"}
 
 # Published tables.
 TRAINING = {

@@ -78,8 +78,11 @@ def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
     numbers = with_rank(found.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
     layout = r"([^/]+/[^/]+/(?:(?:playerstats|players|teams|(?:matches|By Gameweek)/GW\d+)/)?[^/]+)$"
-    return lookup(found.select("path", "content"), numbers.select("path", "file_id"), ["path"]).select(
-        "file_id", F.regexp_extract("path", layout, 1).alias("path"), F.col("content").cast("string")
+    return lookup(found, numbers.select("path", "file_id"), ["path"]).select(
+        "file_id",
+        F.regexp_extract("path", layout, 1).alias("path"),
+        F.col("content").cast("string"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
 
 

@@ -56,7 +56,7 @@ class Tables:
     @cached_property
     def managers(self) -> DataFrame:
         """Each manager's stored squad document."""
-        return manager_state(spread(self.read("managers", schemas.MANAGERS)))
+        return manager_state(self.read("managers", schemas.MANAGERS))
 
     @cached_property
     def prefs(self) -> DataFrame:

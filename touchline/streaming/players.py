@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import to_millions, to_tenths
 from touchline.operators.calendar import in_seasons, next_gameweeks, with_next_gameweek
+from touchline.operators.context import with_next_opponent
 from touchline.operators.form import scoring_rows
 from touchline.operators.joins import lookup
 from touchline.operators.model import predict_points
@@ -121,7 +122,7 @@ def stream_rescore_players(
     model, upcoming = saved_model(tables, outputs, model_path), next_gameweeks(tables.gameweeks)
 
     def store(batch: DataFrame, _: int) -> None:
-        rows = scoring_rows(with_next_gameweek(batch, upcoming), tables)
+        rows = with_next_opponent(scoring_rows(with_next_gameweek(batch, upcoming), tables), tables.fixtures, upcoming)
         table.upsert(with_adjusted_xp(predict_points(model, rows)), PLAYER)
 
     running = in_seasons(stats_feed(tables, files_per_batch), upcoming)

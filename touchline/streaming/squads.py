@@ -75,7 +75,10 @@ def _recounted(counts: DataFrame, changed: DataFrame, batch_id: int) -> DataFram
         changed.select("season", signed)
         .select("season", "sign", F.inline("squad"))
         .groupBy("season", F.col("element").alias("player_id"))
-        .agg(F.sum("sign").alias("owners_step"), F.sum(F.when(F.col("is_captain"), F.col("sign"))).alias("captains_step"))
+        .agg(
+            F.sum("sign").alias("owners_step"),
+            F.sum(F.when(F.col("is_captain"), F.col("sign"))).alias("captains_step"),
+        )
     )
     due = ~F.col("batch_id").eqNullSafe(batch_id)
     totals = [

@@ -17,6 +17,7 @@ arrived AS (
 ),
 {best_elevens("arrived", "response_id")}
 SELECT response_id, manager_id, list(player_id ORDER BY player_id) AS starters,
-       min(player_id) FILTER (place = 1) AS captain, min(player_id) FILTER (place = 2) AS vice, sum(xp) + max(xp) AS score
+       min(player_id) FILTER (place = 1) AS captain, min(player_id) FILTER (place = 2) AS vice,
+       sum(xp) + max(xp) AS score
 FROM elevens JOIN usable USING (response_id) GROUP BY ALL
 """
