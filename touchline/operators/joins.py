@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.sizing import fits_broadcast, is_file_scan
 from touchline.session import shuffle_partitions
 from touchline.sources.workspace import stage
 
@@ -17,7 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     A table that really is too large is joined by shuffle, with the hot keys salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not fits_broadcast(table) and not _is_file_scan(table):
+    if not fits_broadcast(table) and not is_file_scan(table):
         table = stage(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -47,20 +48,3 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts")).drop("_salts")
     copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's figure for the table's size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(_optimized_plan(table).stats().sizeInBytes())) <= threshold
-
-
-def _is_file_scan(table: DataFrame) -> bool:
-    plan = _optimized_plan(table)
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
-
-
-def _optimized_plan(frame: DataFrame):
-    return frame._jdf.queryExecution().optimizedPlan()

@@ -10,9 +10,9 @@ from touchline.functions.numbers import to_tenths
 from touchline.functions.picks import is_full_squad, owned_ids
 from touchline.operators.context import with_player_and_team
 from touchline.operators.joins import lookup
+from touchline.operators.sizing import task_count
 from touchline.operators.versions import PLAYER, latest_per_player
 from touchline.rules import POSITIONS, SQUAD_SIZE, STARTERS
-from touchline.session import shuffle_partitions
 
 PLANNING_FIELDS = ("position", "team_code", "price", "xp")
 
@@ -57,7 +57,7 @@ def with_players(
     described = table.select(*keys, F.struct("player_id", *fields).alias("_player"))
     # Shuffling the narrow rows first spares the grouping its shuffle, and keeps all cores busy on the arrays.
     plain = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint", "string")]
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *plain)
+    dealt = rows.repartition(task_count(rows), *plain)
     picks = lookup(dealt.withColumn("player_id", F.explode_outer(ids)), described, keys, "left")
     return picks.groupBy(*rows.columns).agg(F.sort_array(F.collect_list("_player")).alias("squad"))
 

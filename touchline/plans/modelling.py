@@ -95,12 +95,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature tracks the same week's points and the next week's. A wide gap betrays a leak."""
     examples = complete_rows(training_table(Tables(spark, data_dir))).withColumn("next_points", weeks_later(TARGET, 1))
     values = examples.unpivot([TARGET, "next_points"], list(FEATURES), "feature", "value")
-    return values.groupBy("feature").agg(
+    correlations = values.groupBy("feature").agg(
         F.count("*").alias("examples"),
         F.count("next_points").alias("pairs"),
         metrics.correlation(F.col("value"), F.col(TARGET)).alias("corr_same_week"),
         metrics.correlation(F.col("value"), F.col("next_points")).alias("corr_next_week"),
     )
+    every_feature = spark.range(1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
+    return every_feature.join(correlations, "feature", "left").fillna(0, ["examples", "pairs"])
 
 
 def score_running_season(
