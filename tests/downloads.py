@@ -13,8 +13,9 @@ BROKEN_FILES = [
     (f"north/{SEASON}/playerstats.csv", "id,gw\n99,1\n"),
     (
         f"north/{SEASON}/playerstats.csv",
-        '\N{BYTE ORDER MARK}\r\ngw,extra,id,web_name,form,bps\r\n1,x,1,"Lee, ""Ace""",2.5,3.0\r\n\r\n1,x,1, Lee ,NaN,\r\n'
-        "1,x,2,Kim,tbc,1\r\n1,x,,Kim,1,1\r\n1,x,3\r\n1,x,3,Ng,1,1,1\r\n2,x,2,NaN,1,1.5\r\n2.0,,2,NaN,1,1\r\n9,,3,,,\n3,,1,,,",
+        '\N{BYTE ORDER MARK}\r\ngw,extra,id,web_name,form,bps\r\n1,x,1,"Lee, ""Ace""",2.5,3.0\r\n\r\n'
+        "1,x,1, Lee ,NaN,\r\n1,x,2,Kim,tbc,1\r\n1,x,,Kim,1,1\r\n1,x,3\r\n1,x,3,Ng,1,1,1\r\n"
+        "2,x,2,NaN,1,1.5\r\n2.0,,2,NaN,1,1\r\n9,,3,,,\n3,,1,,,",
     ),
     ("north/2029-2030/playerstats/playerstats.csv", "now_cost,id,gw,event_points\n4.5,1,38,-1\n"),
     (f"south/{SEASON}/playerstats.csv", "id,form\n5,1.0\n"),

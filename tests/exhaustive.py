@@ -27,14 +27,15 @@ def _selections(pool: list[dict], counts):
 
 def score(squad) -> float:
     """The expected points of a squad's best formation, the best starter counted twice."""
-    lines = [sorted((player["xp"] for player in squad if player["position"] == label), reverse=True) for label in QUOTAS]
+    best_first = sorted(squad, key=lambda player: -player["xp"])
+    lines = [[player["xp"] for player in best_first if player["position"] == label] for label in QUOTAS]
     elevens = [[xp for line, count in zip(lines, formation) for xp in line[:count]] for formation in FORMATIONS]
     return max(sum(eleven) + max(eleven) for eleven in elevens)
 
 
 def best_eleven_score(pool: list[dict]) -> float | None:
     """The highest score of any legal eleven, with no bench and no budget."""
-    elevens = ([player["xp"] for player in eleven] for formation in FORMATIONS for eleven in _selections(pool, formation))
+    elevens = ([player["xp"] for player in eleven] for counts in FORMATIONS for eleven in _selections(pool, counts))
     return max((sum(eleven) + max(eleven) for eleven in elevens), default=None)
 
 

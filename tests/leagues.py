@@ -39,7 +39,7 @@ _ARROW_TYPES = {
     ),
     schemas.TRANSFERS: pa.struct({"limit": pa.int32(), "bank": pa.int32()}),
 }
-_AWKWARD_TEXTS = ("", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "Žoão", "#1", "NaN")
+_AWKWARD_TEXTS = ("", " padded ", '"quote", comma', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "Žoão", "#1", "NaN")
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
@@ -66,8 +66,8 @@ def picks_of(ids) -> list[dict]:
 
 def manager(manager_id: int, ids, limit: int | None = 1, bank: int | None = 0, season: str = SEASON) -> dict:
     """A stored squad document."""
-    transfers = {"limit": limit, "bank": bank}
-    return {"manager_id": manager_id, "season": season, "picks": picks_of(ids), "transfers": transfers, "fetched_at": START}
+    document = {"picks": picks_of(ids), "transfers": {"limit": limit, "bank": bank}}
+    return {"manager_id": manager_id, "season": season, "fetched_at": START} | document
 
 
 def pool_tables(pool: list[dict]) -> dict[str, list[dict]]:
@@ -106,9 +106,9 @@ def messy_league(seed: int) -> dict[str, list[dict]]:
 
     labels = [position.label for position in POSITIONS for _ in range(position.quota)]
     teams = [
-        {"season": season, "code": 20 + club, "id": min((club + turn) % 12, 10), "name": f"Club {club}", "elo": rating()}
+        {"season": season, "code": 20 + n, "id": min((n + turn) % 12, 10), "name": f"Club {n}", "elo": rating()}
         for turn, season in enumerate(SEASONS)
-        for club in range(12)
+        for n in range(12)
     ]
     players = [
         {
@@ -158,7 +158,8 @@ def messy_league(seed: int) -> dict[str, list[dict]]:
                     updated = moment(gw)
                     delay = timedelta(seconds=rng.choice([-0.5, 60, 3600.9, 3601, 900_000]))
                     row = {name: measure(kind) for name, kind in schemas.MEASURES.items()}
-                    row |= {"season": season, "id": player, "gw": gw, "updated_at": updated, "landed_at": updated + delay}
+                    row |= {"season": season, "id": player, "gw": gw}
+                    row |= {"updated_at": updated, "landed_at": updated + delay}
                     row["web_name"] = dirty(f"Name {player % 40}", None, *_AWKWARD_TEXTS)
                     row["news"] = dirty(None, *_AWKWARD_TEXTS, chance=0.3)
                     row["now_cost"] = dirty((40 + player + rng.randrange(3)) / 10, None, math.nan, chance=0.01)

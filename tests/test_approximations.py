@@ -59,8 +59,9 @@ def test_few_owners_are_counted_exactly(spark, data_dir):
 
 def test_many_owners_are_estimated_closely_whatever_the_order_and_repeats(spark, tmp_path):
     body = '{"picks":[' + ",".join(f'{{"element":{player}}}' for player in range(15)) + "]}"
+    answer = {"season": SEASON, "http_status": 200, "body": body}
     responses = [
-        {"response_id": 2 * number + gw, "manager_id": number, "season": SEASON, "gw": gw, "http_status": 200, "body": body}
+        answer | {"response_id": 2 * number + gw, "manager_id": number, "gw": gw}
         for gw, numbers in ((1, range(20_000)), (2, range(15_000, 30_000)))
         for number in numbers
     ]

@@ -92,12 +92,14 @@ def test_tuning_saves_the_model_that_it_calls_best(spark, messy_dir, tmp_path):
 def test_every_player_gets_a_finite_ranked_prediction(spark, messy_dir, trained):
     model_path = f"{trained[0]}/model"
     inputs = features.scoring_features(spark, messy_dir)
-    expected = rows_of(model.predict_points(model.load_model(spark, model_path), inputs).select("season", "player_id", "xp"))
+    scored = model.predict_points(model.load_model(spark, model_path), inputs)
+    expected = rows_of(scored.select("season", "player_id", "xp"))
     assert inputs.where("opponent_elo IS NULL").count() > 0 and all(math.isfinite(row[-1]) for row in expected)
 
     predictions = forecasts.predict_gameweek(spark, messy_dir, model_path=model_path).collect()
     assert_same_rows([(row.season, row.player_id, row.xp) for row in predictions], expected)
-    ranked = sorted((-(row.xp + row.defensive_bonus), row.player_id, row.rank) for row in predictions if row.season == SEASON)
+    running = [row for row in predictions if row.season == SEASON]
+    ranked = sorted((-(row.xp + row.defensive_bonus), row.player_id, row.rank) for row in running)
     assert [row[-1] for row in ranked] == list(range(1, len(ranked) + 1))
 
     outlook = forecasts.predict_upcoming_gameweeks(spark, messy_dir, model_path=model_path).collect()

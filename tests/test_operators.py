@@ -29,14 +29,15 @@ def physical_plan(frame, capsys) -> str:
 
 
 def test_blanks_keep_their_rows_and_doubles_use_the_first_fixture(spark, tmp_path):
-    matches = [(1, 2, 1900.0, 1700.0), (3, 1, 1600.0, 1905.0)]
-    columns = ("home_team", "away_team", "home_team_elo", "away_team_elo")
+    ids = range(1, 5)
+    matches = [(2, 3, 1, 1600.0, 1905.0), (1, 1, 2, 1900.0, 1700.0)]
+    columns = ("fixture_seq", "home_team", "away_team", "home_team_elo", "away_team_elo")
     data_dir = write_tables(
         tmp_path / "data",
-        playerstats=[{"season": SEASON, "id": n, "gw": gw, "stat_id": 10 * gw + n} for n in range(1, 5) for gw in (1, 2)],
-        players=[{"season": SEASON, "player_id": n, "team_code": 5 - n} for n in range(1, 5)],
-        teams=[{"season": SEASON, "code": 5 - n, "id": n} for n in range(1, 5)],
-        fixtures=[{"season": SEASON, "gw": 1, "fixture_seq": n, **dict(zip(columns, m))} for n, m in enumerate(matches)],
+        playerstats=[{"season": SEASON, "id": n, "gw": gw, "stat_id": 10 * gw + n} for n in ids for gw in (1, 2)],
+        players=[{"season": SEASON, "player_id": n, "team_code": 5 - n} for n in ids],
+        teams=[{"season": SEASON, "code": 5 - n, "id": n} for n in ids],
+        fixtures=[{"season": SEASON, "gw": 1, **dict(zip(columns, match))} for match in matches],
     )
     table = training.build_training_table(spark, data_dir, tmp_path / "out")
     assert_same_rows(
@@ -105,8 +106,9 @@ def test_shortlist_keeps_exactly_the_players_without_enough_rivals(spark):
     pool = spark.createDataFrame(players, ["season", "player_id", "position", "team_code", "price", "xp"])
     expected = []
     for _, number, _, club, price, xp in players:
-        rivals = [each[3] for each in players if each[4] <= price and (-each[5], each[4], each[1]) < (-xp, price, number)]
-        expected += [(bans, number) for bans in range(3) if len(set(rivals)) < 7 + bans and rivals.count(club) < 3 + bans]
+        no_dearer = [each for each in players if each[4] <= price]
+        rivals = [each[3] for each in no_dearer if (-each[5], each[4], each[1]) < (-xp, price, number)]
+        expected += [(n, number) for n in range(3) if len(set(rivals)) < 7 + n and rivals.count(club) < 3 + n]
     assert len(expected) < 150
     assert_same_rows(rows_of(shortlists(pool, ["season"], 2).select("banned", "player_id")), expected)
 

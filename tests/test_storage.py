@@ -69,7 +69,8 @@ def test_a_refresh_that_was_stopped_ends_in_the_table_built_at_once(spark, messy
     assert_matches_sql(resumed, training_sql.REFRESH_TRAINING_TABLE, messy_dir)
     stored = training.stored_training(spark, Outputs(spark, tmp_path)).read()
     assert_matches_sql(stored, training_sql.BUILD_TRAINING_TABLE, messy_dir)
-    assert {row.action for row in training.refresh_training_table(spark, messy_dir, tmp_path).collect()} == {"untouched"}
+    repeated = training.refresh_training_table(spark, messy_dir, tmp_path)
+    assert {row.action for row in repeated.collect()} == {"untouched"}
 
 
 def test_publishing_a_gameweek_again_leaves_the_others(spark, configure, messy_dir, tmp_path):

@@ -30,7 +30,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str = "
     """Number all rows of each group from 1. The group columns must not be null.
 
     The rows are sorted into slices across the cluster. A row's rank is its place in its slice plus
-    the size of the group's earlier slices.
+    the size of the group's earlier slices. This is meant for few, large groups such as gameweeks:
+    what is broadcast has at most one row per group plus one per slice.
     """
     sliced = checkpoint(
         _in_slices(rows, group, order)
@@ -40,7 +41,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str = "
     sizes = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     before = F.coalesce(F.sum("_size").over(_earlier_slices(group)), F.lit(0))
     shifts = sizes.select(*group, "_slice", (before - F.col("_first") + 1).alias("_shift"))
-    ranked = lookup(sliced, shifts, [*group, "_slice"])
+    ranked = sliced.join(F.broadcast(shifts), [*group, "_slice"])
     return ranked.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
@@ -56,13 +57,14 @@ def with_running_max(rows: DataFrame, group: Sequence[str], order: Order, value:
     """Replace ``value`` by its maximum over the group's rows so far. The group columns must not be null.
 
     A long group is cut into slices that run in parallel, each starting from the maximum of those before.
+    Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     """
     sliced = checkpoint(_in_slices(rows, group, order))
     peaks = sliced.groupBy(*group, "_slice").agg(F.max(value).alias("_peak"))
     carried = peaks.select(*group, "_slice", F.max("_peak").over(_earlier_slices(group)).alias("_carried"))
     so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(sliced, carried.where(F.isnotnull("_carried")), [*group, "_slice"], "left")
+        sliced.join(F.broadcast(carried.where(F.isnotnull("_carried"))), [*group, "_slice"], "left")
         .withColumn(value, F.greatest(F.max(value).over(so_far), "_carried"))
         .select(*rows.columns)
     )

@@ -34,6 +34,7 @@ from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK, weeks_later
 from touchline.plans.training import build_training_table, training_table
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_csv
+from touchline.sources.schemas import no_rows
 from touchline.sources.tables import Tables
 from touchline.sources.workspace import stage
 
@@ -41,6 +42,16 @@ RETRAIN_EVERY = 4
 TRIAL_DEPTHS = (3, 6)
 TRIAL_SIZES = (25, 50, 100)
 
+_BLOCK_ERRORS = {
+    "season": "string",
+    "first_gw": "int",
+    "train_rows": "bigint",
+    "test_rows": "bigint",
+    "baseline_rmse": "double",
+    "mae": "double",
+    "rmse": "double",
+}
+
 
 def split_examples(tables: Tables) -> DataFrame:
     """All complete training rows, a fifth of them marked ``is_test``."""
@@ -147,15 +158,10 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: TreeSett
         train = known_before(examples, season, first_gw)
         test = examples.where((F.col("season") == season) & F.col("gw").between(first_gw, first_gw + RETRAIN_EVERY - 1))
         errors = evaluate(train_points_model(train, settings), train, test)
-        return errors.select(F.lit(season), F.lit(first_gw), "train_rows", "test_rows", "baseline_rmse", "mae", "rmse")
+        return errors.withColumns({"season": F.lit(season), "first_gw": F.lit(first_gw)}).select(*_BLOCK_ERRORS)
 
-    no_blocks = spark.createDataFrame(
-        [],
-        "season string, first_gw int, train_rows bigint, test_rows bigint, "
-        "baseline_rmse double, mae double, rmse double",
-    )
     with_history = [block for block in blocks if block > weeks[0]]
-    return reduce(DataFrame.union, side_by_side(spark, test_block, with_history), no_blocks)
+    return reduce(DataFrame.union, side_by_side(spark, test_block, with_history), no_rows(spark, _BLOCK_ERRORS))
 
 
 def tune_points_model(

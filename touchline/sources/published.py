@@ -49,12 +49,11 @@ def read_training(spark: SparkSession, path: str) -> DataFrame:
 def write_predictions(predictions: DataFrame, path: str, order_by: str = "rank") -> None:
     """Publish CSV files per season and gameweek, replacing only the gameweeks that are given.
 
-    A large gameweek spans several files, which are in order when taken by name.
+    A large gameweek spans several files. Ranking leaves its rows in ascending slices, so the files
+    are in rank order when taken by name, without another shuffle.
     """
-    order = ["season", "gw", order_by]
     (
-        predictions.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        predictions.sortWithinPartitions("season", "gw", order_by)
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", **_CSV_WRITE)
         .partitionBy("season", "gw")

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.errors import MissingColumnsError
 
@@ -118,6 +119,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table, which Spark removes from any plan that it is part of."""
+    return spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]).limit(0)
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     """Return the frame, or fail with the names of all the columns it lacks."""
     present = set(frame.columns)

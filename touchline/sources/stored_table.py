@@ -42,7 +42,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The stored rows; none before the first write. The frame is valid until the next write."""
         if not self.exists():
-            return self.spark.createDataFrame([], schemas.ddl(self.schema)).limit(0)
+            return schemas.no_rows(self.spark, self.schema)
         self._finish_update()
         return self._scan(self._rows)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
-from touchline.sources import schemas
+from touchline.sources import filesystem, schemas
 
 
 class Tables:
@@ -60,7 +60,9 @@ class Tables:
 
     @cached_property
     def prefs(self) -> DataFrame:
-        """Managers' keep, sell and consider wishes."""
+        """Managers' keep, sell and consider wishes. This is the one table that may be absent."""
+        if not filesystem.exists(self.spark, self.path("manager_prefs")):
+            return schemas.no_rows(self.spark, schemas.MANAGER_PREFS)
         return self.read("manager_prefs", schemas.MANAGER_PREFS)
 
     @cached_property

@@ -59,7 +59,7 @@ def stream_ownership(
             *MANAGER_SEASON, version.alias("old_version"), F.col("picks").alias("old_picks")
         )
         is_newer = F.isnull("old_version") | (version > F.col("old_version"))
-        changed = arrived.join(live, MANAGER_SEASON, "left").where(is_newer)
+        changed = stage(arrived.join(live, MANAGER_SEASON, "left").where(is_newer))
         counts.replace_partitions(_recounted(counts.read_partitions(changed), changed, batch_id))
         squads.upsert(changed, MANAGER_SEASON)
 
