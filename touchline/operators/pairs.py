@@ -1,7 +1,5 @@
 """Players who are owned together."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +14,18 @@ _PAIR = ["season", "player_a", "player_b"]
 def frequent_pairs(holdings: DataFrame, count: int) -> DataFrame:
     """The ``count`` pairs per season that occur in the most ``owned`` arrays, with exact ``owners``.
 
-    Not all pairs are formed. Those among a few favourites set a bar that the last listed pair must
-    reach. A pair has no more owners than either of its players, so only players above the bar can
-    improve on that list, and everyone else is dropped before pairing.
+    Pairs are first formed among the most owned players only, which sets a bar that a listed pair must
+    reach. A pair has no more owners than either of its players, so nobody at or below the bar can
+    improve the list. Only if others are above it are pairs counted again, among those who are.
     """
     picks = holdings.select("manager_id", "season", F.explode("owned").alias("player_id"))
     players = stage(picks.groupBy(*PLAYER).agg(F.count("*").alias("owners")))
-    favourites = top_n(players, ["season"], [F.desc("owners"), "player_id"], 4 * math.isqrt(count))
+    favourites = top_n(players, ["season"], [F.desc("owners"), "player_id"], count + 1)
     seeds = stage(_most_owned(_pairs_among(picks, favourites), count))
     bars = seeds.groupBy("season").agg(F.when(F.count("*") == count, F.min("owners")).alias("bar"))
-    contenders = lookup(players, bars, ["season"], "left").where(F.col("owners") > F.coalesce("bar", F.lit(0)))
+    contenders = lookup(players, bars, ["season"], "left").where(F.col("owners") > F.zeroifnull("bar"))
+    if lookup(contenders, favourites, PLAYER, "left_anti").isEmpty():
+        return seeds
     return _most_owned(seeds.unionByName(_pairs_among(picks, contenders)).distinct(), count)
 
 
