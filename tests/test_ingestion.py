@@ -169,6 +169,8 @@ def test_a_folder_of_downloads_loads_like_the_table_of_them(spark, broken_dir, t
         (season_files.load_fixtures(files), fixture_records(broken_dir)),
     ):
         assert_same_rows(rows_of(load.records.select(*columns)), map(itemgetter(*columns), expected))
+    narrowed = season_files.read_download_folder(spark, str(tmp_path), "2029-2030", [season_files.TEAMS])
+    assert rows_of(narrowed.select("path")) == [("north/2029-2030/teams/teams.csv",)]
 
 
 def test_converted_downloads_serve_as_input_tables(spark, broken_dir, tmp_path):

@@ -145,15 +145,18 @@ def next_fixtures_from_files(spark: SparkSession, data_dir: str, output_dir: str
     return opponents.select(*drop, "team_id", F.col("gw").alias("next_gw"), *OPPONENT)
 
 
-def convert_downloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: DataFrame | None = None
-) -> DataFrame:
-    """Build the five input tables about players and matches from raw season folders, and count their rows.
+def convert_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the input tables about players and matches from the downloads, and count their rows per season."""
+    return convert_files(Tables(spark, data_dir).files, output_dir)
+
+
+def convert_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Turn any table of downloaded files into the five input tables that they hold, and count their rows.
 
     They are stored under ``<output_dir>/tables``, which the other jobs can then take as their ``data_dir``.
-    ``files`` replaces the ``source_files`` table, for example with ``read_download_folder``.
     """
-    files, outputs = Tables(spark, data_dir).files if files is None else files, Outputs(spark, output_dir)
+    spark = files.sparkSession
+    outputs = Outputs(spark, output_dir)
     stats, players, teams, gameweeks = (
         load_files(files, kind)
         for kind in (season_files.STATS, season_files.PLAYERS, season_files.TEAMS, season_files.GAMEWEEKS)

@@ -73,9 +73,16 @@ class Load:
         return first_per_key(self.records, ["season", *self.kind.keys], order).select("season", *self.kind.schema)
 
 
-def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files below ``root`` as a table of files, numbered from the oldest to the newest."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
+def read_download_folder(
+    spark: SparkSession, root: str, season: str = "*", kinds: Sequence[FileKind] = FILE_KINDS
+) -> DataFrame:
+    """The downloads below ``root`` as a table of files, numbered from the oldest to the newest.
+
+    Files of other seasons and kinds than those asked for are never opened.
+    """
+    names = ",".join(name for kind in kinds for name in kind.file_names)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
+    found = reader.load(f"{root}/*/{season}")
     numbers = with_rank(found.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
     layout = r"([^/]+/[^/]+/(?:(?:playerstats|players|teams|(?:matches|By Gameweek)/GW\d+)/)?[^/]+)$"
     return lookup(found, numbers.select("path", "file_id"), ["path"]).select(
