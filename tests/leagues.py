@@ -9,8 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from touchline import schemas
 from touchline.rules import POSITIONS
-from touchline.sources import schemas
 
 SEASONS = ("2030-2031", "2031-2032", "2032-2033")
 SEASON = SEASONS[-1]

@@ -11,8 +11,9 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.downloads import BROKEN_DOWNLOADS, BROKEN_FILES, current_files, numbered_lines, records, table_rows
 from tests.leagues import SEASON, messy_league, picks_of, write_tables
+from touchline import schemas
 from touchline.plans import ingestion, merges, training
-from touchline.sources import schemas, season_files
+from touchline.sources import season_files
 from touchline.sources.squad_documents import read_managers
 
 

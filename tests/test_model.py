@@ -15,8 +15,9 @@ from touchline.operators import model
 from touchline.operators.model import FEATURES, TreeSettings
 from touchline.plans import features, forecasts, modelling
 from touchline.plans.shared_sql import PLAYER_TABLES
-from touchline.sources.workspace import stage
+from touchline.sources.published import load_model
 from touchline.streaming.players import stream_rescore_players
+from touchline.workspace import stage
 
 SHORT = TreeSettings(trees=3, max_depth=4)
 
@@ -45,7 +46,7 @@ def test_the_model_beats_the_mean_on_held_out_rows(trained):
 
 
 def test_a_saved_model_knows_its_features_and_their_importance(spark, trained):
-    saved = model.load_model(spark, f"{trained[0]}/model")
+    saved = load_model(spark, f"{trained[0]}/model")
     assert model.feature_names(saved) == list(FEATURES)
     names, shares, ranks = zip(*model.feature_importances(spark, saved).collect())
     assert sorted(names) == sorted(FEATURES) and ranks == tuple(range(1, 18))
@@ -82,7 +83,7 @@ def test_tuning_saves_the_model_that_it_calls_best(spark, messy_dir, tmp_path):
     trials = modelling.tune_points_model(spark, messy_dir, tmp_path, depths=(2, 4), sizes=(1, 3)).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert len(trials) == 4 and best.test_rmse == min(trial.test_rmse for trial in trials)
-    saved = model.load_model(spark, f"{tmp_path}/model")
+    saved = load_model(spark, f"{tmp_path}/model")
     assert (saved.stages[-1].getMaxDepth(), saved.stages[-1].getNumTrees) == (best.max_depth, best.trees)
     examples = modelling.model_feature_matrix(spark, messy_dir)
     errors = model.evaluate(saved, examples.where(~F.col("is_test")), examples.where("is_test")).first()
@@ -92,7 +93,7 @@ def test_tuning_saves_the_model_that_it_calls_best(spark, messy_dir, tmp_path):
 def test_every_player_gets_a_finite_ranked_prediction(spark, messy_dir, trained):
     model_path = f"{trained[0]}/model"
     inputs = features.scoring_features(spark, messy_dir)
-    scored = model.predict_points(model.load_model(spark, model_path), inputs)
+    scored = model.predict_points(load_model(spark, model_path), inputs)
     expected = rows_of(scored.select("season", "player_id", "xp"))
     assert inputs.where("opponent_elo IS NULL").count() > 0 and all(math.isfinite(row[-1]) for row in expected)
 

@@ -17,7 +17,7 @@ from touchline.operators.ranking import with_rank, with_running_max
 from touchline.operators.versions import newest_versions
 from touchline.plans import features, leaderboards, training
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import workspace_root
+from touchline.workspace import workspace_root
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

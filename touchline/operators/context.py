@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.operators.calendar import in_coming_gameweeks
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.sizing import fits_broadcast
 from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.rules import LAST_GAMEWEEK
-from touchline.sources import schemas
 
 CLUB = ["season", "team_code"]
 CLUB_WEEK = ["season", "gw", "team_id"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.sizing import fits_broadcast, is_file_scan
 from touchline.session import shuffle_partitions
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from touchline.errors import NoTrainingDataError
 from touchline.functions import metrics
 from touchline.operators.versions import PLAYER_WEEK
-from touchline.sources.published import require_output
-from touchline.sources.schemas import require_columns
-from touchline.sources.workspace import checkpoint
+from touchline.schemas import require_columns
+from touchline.workspace import checkpoint
 
 TARGET = "event_points"
 # The model's inputs, in order: what is known about the player, then about the match.
@@ -123,16 +122,6 @@ def side_by_side[Item, Result](
         return [future.result() for future in running]
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store the model with its feature names and settings, replacing an older one."""
-    model.write().overwrite().save(path)
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a stored model."""
-    return PipelineModel.load(require_output(spark, path, "saved model"))
-
-
 def feature_names(model: PipelineModel) -> list[str]:
     """The columns that a model was fitted on, in its own order."""
     return model.stages[0].getInputCols()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_n
 from touchline.operators.versions import PLAYER
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 _PAIR = ["season", "player_a", "player_b"]
 

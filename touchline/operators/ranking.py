@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
-from touchline.sources.workspace import checkpoint
+from touchline.workspace import checkpoint
 
 Order = Sequence[Column | str]
 

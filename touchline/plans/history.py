@@ -14,15 +14,14 @@ from touchline.operators.squad_history import (
     MANAGER_WEEK,
     in_played_gameweeks,
     lineup_points,
-    weekly_squads,
     with_points,
     with_price_when_fetched,
     with_transfers,
 )
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions
-from touchline.sources.squad_documents import usable_responses
+from touchline.sources.squad_documents import usable_responses, weekly_squads
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 
 def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.columns import mapped
 from touchline.functions.csv_text import split_fields
 from touchline.functions.numbers import to_millions
@@ -13,13 +14,13 @@ from touchline.operators.context import OPPONENT, first_fixtures, training_rows
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK
-from touchline.sources import schemas, season_files
+from touchline.sources import season_files
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_training, write_csv, write_parquet
 from touchline.sources.season_files import load_files, load_fixtures, path_segment, write_set_aside
 from touchline.sources.squad_documents import OK, parse_responses
 from touchline.sources.tables import Tables, normalize_teams
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from touchline.operators.ranking import with_rank
 from touchline.operators.versions import PLAYER
 from touchline.rules import POSITION_LABELS
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 SHORTLIST_LENGTH = 3
 

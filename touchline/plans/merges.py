@@ -9,17 +9,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.numbers import to_millions
 from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER
-from touchline.sources import schemas, season_files
+from touchline.sources import season_files
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_parquet
 from touchline.sources.season_files import load_files, write_set_aside
 from touchline.sources.squad_documents import has_squad, parse_responses
 from touchline.sources.stored_table import StoredTable, bucket_of
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 
 def merge_stats_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

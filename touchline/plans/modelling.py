@@ -22,21 +22,19 @@ from touchline.operators.model import (
     evaluate,
     feature_importances,
     is_complete,
-    load_model,
     predict_points,
     rmse_by_ensemble_size,
-    save_model,
     side_by_side,
     split_train_test,
     train_points_model,
 )
 from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK, weeks_later
 from touchline.plans.training import build_training_table, training_table
+from touchline.schemas import no_rows
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import write_csv
-from touchline.sources.schemas import no_rows
+from touchline.sources.published import load_model, save_model, write_csv
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 RETRAIN_EVERY = 4
 TRIAL_DEPTHS = (3, 6)

@@ -1,7 +1,7 @@
 """DuckDB definitions that the SQL statements of the jobs share. Unused ones cost nothing."""
 
 from touchline.operators.model import FEATURES, TARGET
-from touchline.sources.schemas import MEASURES
+from touchline.schemas import MEASURES
 
 
 def finite(column: str) -> str:

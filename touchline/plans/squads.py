@@ -24,7 +24,7 @@ from touchline.plans.market import managers_pool
 from touchline.rules import POSITION_LABELS, SQUAD_SIZE
 from touchline.sources.squad_documents import usable_responses
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 CERTAIN_TO_PLAY = 100
 _PERCENTILE_STEPS = 200

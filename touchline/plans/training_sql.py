@@ -2,7 +2,7 @@
 
 from touchline.operators.model import FEATURES, TARGET
 from touchline.plans.shared_sql import IS_COMPLETE, PLAYER_TABLES
-from touchline.sources.schemas import TRAINING
+from touchline.schemas import TRAINING
 
 BUILD_TRAINING_TABLE = f"""
 WITH {PLAYER_TABLES}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from touchline.sources.workspace import new_folder
+from touchline.workspace import new_folder
 
 
 class Outputs:

@@ -11,15 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.columns import with_computed
 from touchline.functions.csv_text import field_text, read_as, split_fields, text_lines
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key, with_rank
 from touchline.rules import LAST_GAMEWEEK
-from touchline.sources import schemas
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_csv, write_parquet
-from touchline.sources.workspace import stage
+from touchline.workspace import stage
 
 
 @dataclass(frozen=True)

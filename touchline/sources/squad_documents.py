@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.columns import with_computed
 from touchline.functions.picks import is_full_squad
-from touchline.sources import schemas
+from touchline.operators.ranking import first_per_key
+from touchline.operators.squad_history import MANAGER_WEEK
 from touchline.sources.tables import manager_state
 
 OK = "ok"
@@ -66,3 +68,8 @@ def has_squad() -> Column:
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The parsed responses that hold a squad. Repeated deliveries are still there."""
     return parse_responses(responses).where(has_squad()).drop("body", "http_status", "outcome")
+
+
+def weekly_squads(responses: DataFrame) -> DataFrame:
+    """Each manager's squad per gameweek: the newest usable response."""
+    return first_per_key(usable_responses(responses), MANAGER_WEEK, [F.desc("response_id")])

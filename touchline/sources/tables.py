@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.numbers import finite
-from touchline.sources import filesystem, schemas
+from touchline.sources import filesystem
 
 
 class Tables:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.numbers import to_millions, to_tenths
 from touchline.operators.calendar import in_seasons, next_gameweeks, with_next_gameweek
 from touchline.operators.context import with_next_opponent
@@ -15,7 +16,6 @@ from touchline.operators.predictions import with_adjusted_xp
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, latest_first, newest_versions
 from touchline.plans.forecasts import saved_model
 from touchline.plans.training import training_table
-from touchline.sources import schemas
 from touchline.sources.outputs import Outputs
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
@@ -122,7 +122,8 @@ def stream_rescore_players(
     model, upcoming = saved_model(tables, outputs, model_path), next_gameweeks(tables.gameweeks)
 
     def store(batch: DataFrame, _: int) -> None:
-        rows = with_next_opponent(scoring_rows(with_next_gameweek(batch, upcoming), tables), tables.fixtures, upcoming)
+        current = scoring_rows(with_next_gameweek(batch, upcoming), tables.stats, tables.players, tables.teams)
+        rows = with_next_opponent(current, tables.fixtures, upcoming)
         table.upsert(with_adjusted_xp(predict_points(model, rows)), PLAYER)
 
     running = in_seasons(stats_feed(tables, files_per_batch), upcoming)

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.lineups import lineup_score
 from touchline.operators.ranking import first_per_key
 from touchline.operators.squad_history import MANAGER_SEASON, MANAGER_WEEK
 from touchline.operators.squads import best_lineups, player_pool, with_players
 from touchline.operators.versions import GAMEWEEK, PLAYER
-from touchline.sources import schemas
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_parquet
 from touchline.sources.squad_documents import has_squad, parse_responses, usable_responses
 from touchline.sources.stored_table import StoredTable, bucket_of
 from touchline.sources.tables import Tables
-from touchline.sources.workspace import stage
 from touchline.streaming.feeds import catch_up, response_feed
+from touchline.workspace import stage
 
 _RESPONSE = {"response_id": "bigint", "manager_id": "bigint", "season": "string", "gw": "int"}
 _LIVE_SQUADS = {**_RESPONSE, "picks": schemas.PICKS, "bucket": "int"}
