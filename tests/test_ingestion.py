@@ -98,7 +98,7 @@ def test_next_fixtures_and_the_feeds_that_lack_them(spark, broken_dir, tmp_path)
     opponents = [(1, 2, None, 1700.0, False), (7, 2, 7, 2.0, True), (3, 2, 1, 5.0, False)]
     found = ingestion.next_fixtures_from_files(spark, broken_dir, tmp_path)
     assert_same_rows(rows_of(found), [("north", SEASON, *row) for row in opponents])
-    lacking = spark.read.csv(f"{tmp_path}/summaries/feeds_without_fixtures", header=True).where(f"season = '{SEASON}'")
+    lacking = spark.read.csv(f"{tmp_path}/summaries/feeds_without_fixtures", header=True)
     assert_same_rows(
         rows_of(lacking.select("feed", "problem")), [("south", "no usable fixture file"), ("west", "no next gameweek")]
     )

@@ -38,6 +38,14 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert data_files(tmp_path / "rows" / "part=2") == untouched
 
 
+def test_upsert_does_not_read_other_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["part"])
+    table.upsert(frame(spark, (1, 1, "a"), (2, 2, "b")), ["id"])
+    (tmp_path / "rows" / "part=2" / "part-unreadable.parquet").write_text("corrupted on purpose for this test")
+    table.upsert(frame(spark, (3, 1, "c")), ["id"])
+    assert table.read().where("part = 1").count() == 2
+
+
 def test_a_stop_in_the_middle_of_an_overwrite_loses_no_rows(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["part"])
     table.upsert(frame(spark, (1, 1, "a"), (2, 1, "b")), ["id"])

@@ -136,7 +136,8 @@ def next_fixtures_from_files(spark: SparkSession, data_dir: str, output_dir: str
     )
     matches = load_files(lookup(files, upcoming, ["path"], "left_semi"), season_files.FIXTURES).records
 
-    drops = files.where(path_segment(3).isNotNull()).select(path_segment(1), path_segment(2)).toDF(*drop).distinct()
+    in_running_layout = path_segment(3).endswith(".csv") | (path_segment(3) == "By Gameweek")
+    drops = files.where(in_running_layout).select(path_segment(1), path_segment(2)).toDF(*drop).distinct()
     lacking = drops.join(upcoming, drop, "left").join(matches.select(*drop).distinct(), drop, "left_anti")
     problem = F.when(F.isnull("next_gw"), "no next gameweek").otherwise("no usable fixture file")
     write_csv(lacking.select(*drop, "next_gw", problem.alias("problem")), outputs.summary("feeds_without_fixtures"))
