@@ -15,7 +15,7 @@ from touchline.operators.market import shortlists
 from touchline.operators.pairs import frequent_pairs
 from touchline.operators.ranking import with_rank, with_running_max
 from touchline.operators.versions import newest_versions
-from touchline.plans import features, leaderboards, training
+from touchline.plans import features, leaderboards, schedule, training
 from touchline.sources.tables import Tables
 from touchline.workspace import workspace_root
 
@@ -131,6 +131,12 @@ def test_leaderboards_scan_only_the_running_season_and_needed_columns(spark, sma
     assert "EqualTo(season," in scan and "news" not in scan
 
 
+def test_salted_joins_still_prune_columns(spark, configure, small_dir, capsys):
+    configure(NO_BROADCAST)
+    plan = physical_plan(schedule.opponent_strength_effect(spark, small_dir), capsys)
+    assert "_salt" in plan and "news" not in plan
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -9,6 +9,8 @@ from touchline.operators.sizing import fits_broadcast, is_file_scan
 from touchline.session import shuffle_partitions
 from touchline.workspace import stage
 
+_IDENTIFYING = ("manager_id", "response_id", "player_id", "web_name", "stat_id", "team_code", "file_id", "line_no")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, to a ``table`` that has few rows per key.
@@ -44,7 +46,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         marked = frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
         return marked.drop("_key").fillna({"_salts": 1})
 
-    # The salt follows from the row's content, so a retried task sends every row to the same place.
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts")).drop("_salts")
+    # The salt follows from the row, so a retried task sends it to the same place. Only the columns that
+    # tell rows apart are hashed, which leaves Spark free to prune the others.
+    identity = [name for name in rows.columns if name in _IDENTIFYING and name not in keys] or rows.columns
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*identity), "_salts")).drop("_salts")
     copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
