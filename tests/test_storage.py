@@ -98,7 +98,8 @@ def test_publishing_a_gameweek_again_leaves_the_others(spark, configure, messy_d
         read_predictions(spark, str(archive), {SEASON: 30})
 
 
-def test_reports_replace_only_their_own_gameweek(spark, tmp_path):
-    for rows in ([(SEASON, 1, "old"), (SEASON, 2, "Žoão")], [(SEASON, 1, "new")]):
-        write_reports(spark.createDataFrame(rows, ["season", "gw", "report"]), str(tmp_path))
-    assert sorted(file.read_text("utf-8").strip() for file in data_files(tmp_path)) == ["new", "Žoão"]
+def test_reports_replace_only_their_own_gameweek_even_with_nothing(spark, tmp_path):
+    for gw, texts in ((1, ["old"]), (2, ["Žoão"]), (3, ["withdrawn"]), (1, ["new"]), (3, [])):
+        reports = spark.createDataFrame([(SEASON, text) for text in texts], "season string, report string")
+        write_reports(reports, str(tmp_path), {SEASON: gw})
+    assert sorted("".join(file.read_text("utf-8") for file in data_files(tmp_path)).split()) == ["new", "Žoão"]

@@ -72,15 +72,15 @@ def read_predictions(spark: SparkSession, path: str, gameweeks: Mapping[str, int
     return archive if gameweeks is None else archive.where(F.col("gw") == mapped(F.col("season"), gameweeks))
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Write UTF-8 text reports in a folder per gameweek, replacing only the gameweeks that are given."""
-    (
-        reports.select("season", "gw", F.concat("report", F.lit("\n")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season", "gw")
-        .text(path)
-    )
+def write_reports(reports: DataFrame, path: str, gameweeks: Mapping[str, int | None]) -> None:
+    """Write UTF-8 text reports into the folder of each season's gameweek, and leave other folders alone.
+
+    A folder is replaced even when there is no report for it, so outdated advice never lingers.
+    """
+    for season, gw in gameweeks.items():
+        folder = filesystem.partition_folder(reports.sparkSession, season=season, gw="unknown" if gw is None else gw)
+        texts = reports.where(F.col("season") == season).select(F.concat("report", F.lit("\n")))
+        texts.write.mode("overwrite").text(f"{path}/{folder}")
 
 
 def save_model(model: PipelineModel, path: str) -> None:
