@@ -43,7 +43,7 @@ SEED = 42
 TEST_SHARE = 0.2
 
 # Fitting makes a pass per tree level, so tasks must be large enough to be worth scheduling.
-_MIN_ROWS_PER_TASK = 30_000
+_MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 2_000_000
 # MLlib does not shrink the values of small leaves, so a few lucky hauls would be learnt as a rule.
 # A leaf must hold this many examples, or on little data this share of them.
