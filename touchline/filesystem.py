@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system a path belongs to."""
+"""Folders and small marker files on whatever file system a path belongs to."""
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made for itself."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file, or None if it was never written."""
     filesystem, location = _locate(spark, path)

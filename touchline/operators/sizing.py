@@ -21,11 +21,23 @@ def is_file_scan(table: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation"
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a frame reads."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(inputs.apply(index)) for index in range(inputs.size()))
+
+
 def task_count(rows: DataFrame) -> int:
     """Tasks for costly work on small rows: one per core at least, and more as the input grows."""
-    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(_size(inputs.apply(index)) for index in range(inputs.size()))
-    return max(spark.sparkContext.defaultParallelism, min(input_bytes // _BYTES_PER_TASK, shuffle_partitions(spark)))
+    spark = rows.sparkSession
+    by_size = min(input_bytes(rows) // _BYTES_PER_TASK, shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has few splits but costly rows. Large scans are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if input_bytes(scan) * 2 <= cores * _BYTES_PER_TASK else scan
 
 
 def _optimized_plan(frame: DataFrame):

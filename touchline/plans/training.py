@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
+from touchline import filesystem, schemas
 from touchline.operators.calendar import all_gameweeks
 from touchline.operators.context import CLUB, loaded_gameweeks, training_rows, with_opponent
 from touchline.operators.joins import lookup
 from touchline.operators.model import FEATURES, TARGET, is_complete
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions, weeks_later
-from touchline.sources import filesystem
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_training, write_csv
 from touchline.sources.stored_table import StoredTable

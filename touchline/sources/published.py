@@ -6,10 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
+from touchline import filesystem, schemas
 from touchline.errors import MissingOutputError
 from touchline.functions.columns import mapped
-from touchline.sources import filesystem
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 # Files with line breaks inside fields cannot be split when read, so they are kept moderate.

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
+from touchline import filesystem, schemas
 from touchline.operators.ranking import first_per_key
-from touchline.sources import filesystem
 
 _APPLYING = "applying"
 _SETTLED = "settled"

@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
+from touchline import filesystem, schemas
 from touchline.functions.numbers import finite
-from touchline.sources import filesystem
+from touchline.operators.sizing import spread
 
 
 class Tables:
@@ -95,9 +95,3 @@ def normalize_teams(teams: DataFrame) -> DataFrame:
 def manager_state(documents: DataFrame) -> DataFrame:
     """Add ``free_transfers`` and ``bank_tenths`` from a squad document's ``transfers``."""
     return documents.withColumns({"free_transfers": F.col("transfers.limit"), "bank_tenths": F.col("transfers.bank")})
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits but costly rows. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

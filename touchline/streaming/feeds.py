@@ -4,8 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from touchline import schemas
-from touchline.sources import filesystem
+from touchline import filesystem, schemas
 from touchline.sources.published import write_parquet
 from touchline.sources.tables import Tables, normalize_stats
 

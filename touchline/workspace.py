@@ -1,16 +1,26 @@
 """The shared folder for checkpoints, intermediate tables and outputs that were given no home.
 
 It is the folder that the cluster names in ``spark.checkpoint.dir``, so what is kept there outlives
-any executor. Nothing in it is removed here; give it a retention period.
+any executor. Loops and micro-batches remove the tables that they staged. Those that a returned frame
+still reads have to stay, so give the folder a retention period.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch_tables: ContextVar[list[DataFrame] | None] = ContextVar("scratch_tables", default=None)
+
 
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -38,6 +48,36 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a Parquet table, which can be pruned and whose true size is known."""
-    path = new_folder(frame.sparkSession, "staged")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stage(frame, _scratch_tables.get())
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned and that nothing reads any more. Other frames are left alone."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            filesystem.remove(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of the block, every table that was staged in it.
+
+    Yields a function that works like ``stage``, but whose table outlives the block.
+    """
+    outer, inner = _scratch_tables.get(), []
+    token = _scratch_tables.set(inner)
+    try:
+        yield lambda frame: _stage(frame, outer)
+    finally:
+        _scratch_tables.reset(token)
+        discard(*inner)
+
+
+def _stage(frame: DataFrame, owner: list[DataFrame] | None) -> DataFrame:
+    folder = new_folder(frame.sparkSession, "staged")
+    frame.write.parquet(folder)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _staged_folders[table] = folder
+    if owner is not None:
+        owner.append(table)
+    return table
