@@ -17,14 +17,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     The table is broadcast only if its size is within the session's broadcast threshold. Spark's
     estimate for a derived table is far too high, so such a table is first written out and measured.
-    A table that really is too large is joined by shuffle, with the hot keys salted.
+    A table that really is too large is joined by shuffle. Where ``rows`` come straight from files, a
+    scan of their keys finds the hot ones to salt. Derived rows are not computed twice for that:
+    adaptive execution measures their shuffle and splits its large partitions.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if not fits_broadcast(table) and not is_file_scan(table):
         table = stage(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    if is_file_scan(rows):
+        return salted_join(rows, table, keys, how)
+    return rows.join(table, list(keys), how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

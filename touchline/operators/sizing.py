@@ -14,11 +14,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def is_file_scan(table: DataFrame) -> bool:
-    """Whether the frame only selects from files, so that its size is known and reading it twice is cheap."""
+    """Whether the frame only selects from files or a range, so its size is known and reading it twice is cheap."""
     plan = _optimized_plan(table)
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+    return plan.nodeName() in ("LogicalRelation", "Range")
 
 
 def input_bytes(rows: DataFrame) -> int:
