@@ -35,6 +35,11 @@ def in_fold(doc_id: Column, fold: int, folds: int = 5) -> Column:
     return (F.crc32(doc_id.cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def null_safe_key(name: str) -> Column:
+    """A column's value as a text that also joins when the value is null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row even where the body uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

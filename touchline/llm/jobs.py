@@ -5,14 +5,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, mixing, quality_rules, simhash, suffix_dedup
+from touchline.llm import bpe, likelihood, mixing, permutation_index, quality_rules, ranker, simhash, suffix_dedup, warc
 from touchline.llm.bpe_vocabulary import Vocabulary
-from touchline.llm.columns import utf8
+from touchline.llm.columns import in_fold, utf8
+from touchline.llm.lattice import UnigramVocabulary
 from touchline.operators.sizing import spread
 from touchline.sources.tables import Tables
-from touchline.workspace import stage
+from touchline.workspace import new_folder, stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,9 +27,48 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, normalise the archives and read them back by their index.
+
+    Per page: the size and digest of its payload, its record's type and, for a revisit, the page that it refers to.
+    The archives stay in ``output_dir``, which should be new.
+    """
+    root = str(output_dir or new_folder(spark, "warc"))
+    written = warc.write_archives(warc.page_records(read_table(spark, data_dir, "pages")), f"{root}/whole")
+    if damaged := warc.normalise(written, f"{root}/indexed").where(F.isnotnull("error")).first():
+        raise OSError(f"{damaged.source} could not be read back: {damaged.error}")
+    records = warc.read_records(warc.read_index(spark, f"{root}/indexed"))
+    measured = stage(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload", "url"))
+    resolved = warc.resolve_revisits(measured, "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 100, the ten nearest of all others, with their exact distance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return permutation_index.search(permutation_index.build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+
+
+def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its log10 probability under the subword lattice, and under word counts from four fifths of all."""
+    vocabulary = UnigramVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return likelihood.score_documents(read_table(spark, data_dir, "documents"), vocabulary, in_fold(F.col("doc_id"), 1))
+
+
+def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a quality score from 0 to 1 and a verdict, learnt without the labels of a held-out fifth."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = ranker.fit_ranker(documents, ranker.preferences_from_labels(labels))
+    ranked = stage(ranker.with_strength(documents, model).select("doc_id", "strength"))
+    judged = ranker.with_prediction(ranked, ranker.separating_quantile(ranked, labels))
+    return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its basic counts, its probability of being good by the vote of the rules, and whether it is kept."""
-    signals = stage(quality_rules.with_signals(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    signals = stage(quality_rules.with_signals(documents).drop("text"))
     judged = quality_rules.with_verdict(signals, quality_rules.fit_label_model(signals))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import WORD, match_count, spare_name
+from touchline.llm.columns import WORD, match_count, null_safe_key, spare_name
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import with_rank
 from touchline.workspace import scratch, stage
@@ -44,17 +44,17 @@ def with_repetitions(
     ``weights`` holds (source, weight). A null source is a source like any other, and one without a positive weight or
     without words is not taken. A null text has size 0. Rows that agree in ``doc_id`` and ``text`` are drawn together.
     """
-    size = match_count("text", WORD)
+    source, size = null_safe_key("source"), match_count("text", WORD)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DIGITS * _DIGIT_BITS)
     with scratch() as keep:
-        sizes = stage(documents.select(_source_key().alias("key"), size.alias("size"), draw.alias("draw")))
-        by_key = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
+        sizes = stage(documents.select(source.alias("key"), size.alias("size"), draw.alias("draw")))
+        by_key = weights.groupBy(source.alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
         sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size")).join(by_key, "key", "left")
         plans = _with_cutoff(sizes, water_fill(stage(sources), budget_share, max_epochs))
         plans = keep(plans.select("key", F.struct("source_size", "target", "epochs", "cutoff").alias("plan")))
 
     key, plan = spare_name(documents, "key"), spare_name(documents, "plan")
-    planned = lookup(documents.withColumn(key, _source_key()), plans.toDF(key, plan), [key])
+    planned = lookup(documents.withColumn(key, source), plans.toDF(key, plan), [key])
     columns = {
         "size": size,
         "source_size": F.col(plan)["source_size"],
@@ -86,11 +86,6 @@ def water_fill(sources: DataFrame, budget_share: float, max_epochs: int) -> Data
         level, n_clamped = max(level, totals.to_share / totals.free_weight), totals.n_clamped
 
 
-def _source_key() -> Column:
-    """The source in a form that also joins when it is null."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-
-
 def _with_cutoff(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Add each source's whole ``epochs``, and the ``cutoff`` below which a draw earns one more.
 
