@@ -53,10 +53,10 @@ def test_accuracies_are_recovered_without_labels():
         truth = GOOD if rng.random() < 0.7 else BAD
         votes = (truth if rng.random() < accuracy else -truth for accuracy in accuracies)
         patterns[tuple(vote if rng.random() < 0.8 else ABSTAIN for vote in votes)] += 1
-    model = estimate_accuracies(patterns, len(accuracies), prior_share=0.001)
-    assert model.good_share == pytest.approx(0.7, abs=0.02)
-    assert model.right_on_good == pytest.approx(accuracies, abs=0.03)
-    assert model.right_on_bad == pytest.approx(accuracies, abs=0.03)
+    good, bad = estimate_accuracies(patterns, ["junk"] * len(accuracies), prior_share=0.001)
+    assert (good.share, bad.share) == pytest.approx((0.7, 0.3), abs=0.02)
+    assert [1 - rate for rate in good.bad_rates] == pytest.approx(accuracies, abs=0.03)
+    assert bad.bad_rates == pytest.approx(accuracies, abs=0.03)
 
 
 def test_other_columns_pass_through_and_a_namesake_is_replaced(spark):

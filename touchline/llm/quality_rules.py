@@ -1,14 +1,17 @@
 """Judge documents by rules that vote, instead of by rules that must all pass.
 
 Each rule looks at one signal and votes good, votes bad or abstains. No labels are needed: expectation-maximisation
-learns from the agreement between rules how often each is right about good and about bad documents (Dawid and Skene
-1979). A document's quality is its posterior probability of being good. Documents are touched by built-in functions
-only, and the fit sees nothing but a count per pattern of votes.
+learns from the agreement between rules how accurate each is on each class of documents (Dawid and Skene 1979), and a
+document's quality is its posterior probability of being good. There is a class of bad documents for each kind of flaw;
+a single one would settle on the commonest junk and learn to ignore the rules that catch the rest.
+
+Documents are touched by built-in functions only, and the fit sees nothing but a count per pattern of votes.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +26,9 @@ WINDOW_WORDS = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad or good when an SQL condition on the signals holds, and abstains when neither does."""
+    """Looks for one ``flaw``. It votes bad or good when an SQL condition on the signals holds, or else abstains."""
 
-    name: str
+    flaw: str
     bad: str
     good: str
 
@@ -35,43 +38,38 @@ class Rule:
 
 
 RULES = (
-    Rule("length", bad=f"n_words < {MIN_WORDS}", good="n_words >= 50"),
+    Rule("fragment", bad=f"n_words < {MIN_WORDS}", good="n_words >= 50"),
+    Rule("fragment", bad="n_sentence_lines < 0.3 * n_lines", good="n_sentence_lines > 0.95 * n_lines"),
+    Rule("fragment", bad="n_capitals > 0.5 * word_chars", good="n_capitals < 0.15 * word_chars"),
+    Rule("noise", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
+    Rule("noise", bad="n_non_letters > 0.3 * word_chars", good="n_non_letters < 0.1 * word_chars"),
+    Rule("noise", bad="n_letterless_words > 0.2 * n_words", good="n_letterless_words < 0.05 * n_words"),
     Rule(
-        "word_length",
+        "noise",
         bad="try_divide(word_chars, n_words) NOT BETWEEN 3 AND 10",
         good="try_divide(word_chars, n_words) BETWEEN 3.5 AND 7",
     ),
-    Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
-    Rule("letters", bad="n_non_letters > 0.3 * word_chars", good="n_non_letters < 0.1 * word_chars"),
-    Rule("real_words", bad="n_letterless_words > 0.2 * n_words", good="n_letterless_words < 0.05 * n_words"),
-    Rule("capitals", bad="n_capitals > 0.5 * word_chars", good="n_capitals < 0.15 * word_chars"),
-    Rule("sentences", bad="n_sentence_lines < 0.3 * n_lines", good="n_sentence_lines > 0.95 * n_lines"),
-    Rule("repeated_lines", bad="n_dup_lines > 0.4 * n_lines", good="n_dup_lines < 0.1 * n_lines"),
-    Rule("repeated_phrases", bad="n_repeat_words > 0.2 * n_words", good="n_repeat_words < 0.1 * n_words"),
-    Rule("stutter", bad="n_stutters > 0.3 * n_words", good="n_stutters < 0.1 * n_words"),
-    Rule("variety", bad="n_distinct_words < pow(n_words, 0.78)", good="n_distinct_words > pow(n_words, 0.88)"),
+    Rule("repetition", bad="n_dup_lines > 0.4 * n_lines", good="n_dup_lines < 0.1 * n_lines"),
+    Rule("repetition", bad="n_repeat_words > 0.2 * n_words", good="n_repeat_words < 0.1 * n_words"),
+    Rule("repetition", bad="n_stutters > 0.3 * n_words", good="n_stutters < 0.1 * n_words"),
+    Rule("repetition", bad="n_distinct_words < pow(n_words, 0.78)", good="n_distinct_words > pow(n_words, 0.88)"),
 )
 
 
 @dataclass(frozen=True)
-class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes on a good and on a bad one."""
+class DocumentClass:
+    """The share of the corpus in one class, and for each rule the share of its votes on that class that are bad."""
+
+    share: float
+    bad_rates: tuple[float, ...]
 
-    good_share: float
-    right_on_good: tuple[float, ...]
-    right_on_bad: tuple[float, ...]
+    def log_likelihoods(self) -> list[dict[int, float]]:
+        """For each rule, the log probability of each vote. Abstaining says nothing."""
+        return [{GOOD: math.log(1 - rate), ABSTAIN: 0.0, BAD: math.log(rate)} for rate in self.bad_rates]
 
-    @property
-    def prior_log_odds(self) -> float:
-        """The log odds of being good before any vote."""
-        return math.log(self.good_share / (1 - self.good_share))
 
-    def evidence(self) -> list[dict[int, float]]:
-        """For each rule, what each of its votes adds to the log odds."""
-        return [
-            {GOOD: math.log(good / (1 - bad)), ABSTAIN: 0.0, BAD: math.log((1 - good) / bad)}
-            for good, bad in zip(self.right_on_good, self.right_on_bad)
-        ]
+# The good class, followed by one class for each flaw.
+type LabelModel = Sequence[DocumentClass]
 
 
 def with_signals(documents: DataFrame) -> DataFrame:
@@ -111,42 +109,40 @@ def with_signals(documents: DataFrame) -> DataFrame:
 
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     """Fit on the votes of all documents. The driver gets one count per pattern, so 3 ** len(rules) rows at most."""
-    counts = signals.groupBy(F.array(*[rule.vote() for rule in rules]).alias("votes")).count().collect()
-    return estimate_accuracies({tuple(votes): count for votes, count in sorted(counts)}, len(rules))
+    counts = signals.groupBy(_votes(rules).alias("votes")).count().collect()
+    return estimate_accuracies({tuple(votes): count for votes, count in sorted(counts)}, [rule.flaw for rule in rules])
 
 
 def estimate_accuracies(
-    patterns: Mapping[tuple[int, ...], int], n_rules: int, prior_share: float = 0.01, max_rounds: int = 500
+    patterns: Mapping[tuple[int, ...], int], flaws: Sequence[str], prior_share: float = 0.01, max_rounds: int = 500
 ) -> LabelModel:
-    """Expectation-maximisation on counts of vote patterns.
+    """Expectation-maximisation on counts of vote patterns, given the flaw that each rule looks for.
 
-    It starts from the belief that most documents are good and most votes right. That belief stays in the estimates
-    with the weight of ``prior_share`` of the documents, and no rule may do worse than chance, so the two classes keep
-    their meaning in a corpus that holds only one of them.
+    It starts from the belief that most documents are good and that a rule mostly spots its own flaw. That belief stays
+    in the estimates with the weight of ``prior_share`` of the documents, and no rule may do worse than chance, so the
+    classes keep their meaning in a corpus that lacks some of them.
     """
-    belief = LabelModel(0.8, (0.95,) * n_rules, (0.6,) * n_rules)
-    weight = max(1.0, prior_share * sum(patterns.values()))
-
-    def estimate(right: float, wrong: float, believed: float) -> float:
-        return (right + weight * believed) / (right + wrong + weight)
-
-    model = belief
+    kinds = sorted(set(flaws))
+    beliefs = [DocumentClass(0.8, (0.02,) * len(flaws))]
+    beliefs += [DocumentClass(0.2 / len(kinds), tuple(0.7 if flaw == kind else 0.2 for flaw in flaws)) for kind in kinds]
+    total = sum(patterns.values())
+    weight = max(1.0, prior_share * total)
+
+    def refitted(belief: DocumentClass, members: Sequence[float]) -> DocumentClass:
+        tallies = [Counter() for _ in flaws]
+        for votes, size in zip(patterns, members):
+            for tally, vote in zip(tallies, votes):
+                tally[vote] += size
+        rates = ((n[BAD] + weight * rate) / (n[BAD] + n[GOOD] + weight) for n, rate in zip(tallies, belief.bad_rates))
+        return DocumentClass((sum(members) + weight * belief.share) / (total + weight), tuple(rates))
+
+    model = beliefs
     for _ in range(max_rounds):
-        evidence, good_total, bad_total = model.evidence(), 0.0, 0.0
-        on_good, on_bad = ([dict.fromkeys((GOOD, ABSTAIN, BAD), 0.0) for _ in range(n_rules)] for _ in range(2))
-        for votes, count in patterns.items():
-            log_odds = model.prior_log_odds + sum(adds[vote] for adds, vote in zip(evidence, votes))
-            good = count / (1 + math.exp(-log_odds))
-            good_total, bad_total = good_total + good, bad_total + count - good
-            for rule, vote in enumerate(votes):
-                on_good[rule][vote] += good
-                on_bad[rule][vote] += count - good
-        right_on_good = [max(0.5, estimate(n[GOOD], n[BAD], p)) for n, p in zip(on_good, belief.right_on_good)]
-        right_on_bad = [estimate(n[BAD], n[GOOD], p) for n, p in zip(on_bad, belief.right_on_bad)]
-        right_on_bad = [max(bad, 1 - good) for good, bad in zip(right_on_good, right_on_bad)]
-        moved = math.dist((*model.right_on_good, *model.right_on_bad), (*right_on_good, *right_on_bad))
-        model = LabelModel(estimate(good_total, bad_total, belief.good_share), (*right_on_good,), (*right_on_bad,))
-        if moved < 1e-7:
+        good, *flawed = map(refitted, beliefs, _expected_members(model, patterns))
+        good = replace(good, bad_rates=tuple(min(rate, 0.5) for rate in good.bad_rates))
+        flawed = [replace(each, bad_rates=tuple(map(max, each.bad_rates, good.bad_rates))) for each in flawed]
+        earlier, model = model, [good, *flawed]
+        if max(math.dist(old.bad_rates, new.bad_rates) for old, new in zip(earlier, model)) < 1e-6:
             break
     return model
 
@@ -160,15 +156,30 @@ def with_verdict(
     them in repeated windows. Any other is kept if its probability reaches ``min_probability``; a tie is kept. Repeated
     rows get equal verdicts.
     """
-    log_odds = F.lit(model.prior_log_odds)
-    for rule, adds in zip(rules, model.evidence(), strict=True):
-        log_odds += F.when(rule.vote() == GOOD, adds[GOOD]).when(rule.vote() == BAD, adds[BAD]).otherwise(0.0)
-    probability = 1 / (1 + F.exp(-log_odds))
+
+    def joint(each: DocumentClass, votes: Column) -> Column:
+        tables = [F.lit([table[BAD], table[ABSTAIN], table[GOOD]]) for table in each.log_likelihoods()]
+        return each.share * F.exp(sum(table[votes[rule] - BAD] for rule, table in enumerate(tables)))
+
+    probability = let(_votes(rules), lambda votes: joint(model[0], votes) / sum(joint(each, votes) for each in model))
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return signals.withColumns(
-        {"quality_probability": probability, "base_failed": failed, "kept": ~failed & (probability >= min_probability)}
-    )
+    judged = signals.withColumns({"quality_probability": probability, "base_failed": failed})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
+
+
+def _votes(rules: Sequence[Rule]) -> Column:
+    return F.array(*[rule.vote() for rule in rules])
+
+
+def _expected_members(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> list[list[float]]:
+    """For each class, how many of the documents of each pattern it is expected to hold."""
+    joint = []
+    for each in model:
+        tables = each.log_likelihoods()
+        joint.append([each.share * math.exp(sum(map(dict.get, tables, votes))) for votes in patterns])
+    scales = [count / sum(by_class) for count, by_class in zip(patterns.values(), zip(*joint))]
+    return [[probability * scale for probability, scale in zip(of_class, scales)] for of_class in joint]
 
 
 def _repeat_words(hashes: Column) -> Column:
