@@ -5,6 +5,7 @@ import random
 import statistics
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -29,6 +30,11 @@ def trained(spark, medium_dir, tmp_path_factory):
     return folder, modelling.train_and_evaluate(spark, medium_dir, folder, SHORT).first()
 
 
+def beats(scored, mean: float) -> bool:
+    """Whether the rows' xp has less squared error than one figure for all."""
+    return sum((row.xp - row.event_points) ** 2 - (mean - row.event_points) ** 2 for row in scored) < 0
+
+
 def test_examples_are_the_complete_rows_and_the_split_ignores_their_order(spark, messy_dir):
     matrix = stage(modelling.model_feature_matrix(spark, messy_dir))
     sql = f"WITH {PLAYER_TABLES} SELECT season, player_id, gw, {', '.join(FEATURES)}, event_points FROM examples"
@@ -45,10 +51,49 @@ def test_the_model_beats_the_mean_on_held_out_rows(trained):
     assert 0 < errors.r2 < 1
 
 
-def test_a_saved_model_knows_its_features_and_their_importance(spark, trained):
+def test_the_size_of_the_cluster_does_not_change_the_model(spark, configure, medium_dir, trained, monkeypatch):
+    folder, errors = trained
+    assert errors.train_rows > 15_000
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1 if spark.sparkContext.defaultParallelism > 1 else 4)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    retrained = modelling.full_retrain(spark, medium_dir, settings=SHORT)
+    expected = model.predict_points(load_model(spark, f"{folder}/model"), modelling.model_feature_matrix(spark, medium_dir))
+    assert_same_rows(rows_of(retrained), rows_of(expected.select(*retrained.columns)))
+
+
+def test_the_full_model_has_the_stated_settings_and_forecasts_better_than_the_mean(spark, medium_dir, monkeypatch):
+    fits = []
+
+    def watched_fit(cases, settings):
+        fits.append((cases.agg(F.avg("event_points")).first()[0], model.train_points_model(cases, settings)))
+        return fits[-1][1]
+
+    monkeypatch.setattr(modelling, "train_points_model", watched_fit)
+    forecasts_made = modelling.next_week_model(spark, medium_dir).collect()
+    ((mean, fitted),) = fits
+    trees = fitted.stages[-1]
+    settings = trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getSeed(), trees.getLossType()
+    assert settings == (100, 6, 0.1, 42, "squared")
+    assert beats(forecasts_made, mean)
+
+
+def test_the_running_season_is_scored_better_than_by_the_mean(spark, medium_dir):
+    scored = modelling.score_running_season(spark, medium_dir, settings=SHORT).where("complete").collect()
+    finished = modelling.model_feature_matrix(spark, medium_dir).where(F.col("season") < scored[0].season)
+    assert beats(scored, finished.agg(F.avg("event_points")).first()[0])
+
+
+def test_expected_points_rise_with_form(spark, medium_dir, trained):
+    scored = model.predict_points(load_model(spark, f"{trained[0]}/model"), features.scoring_features(spark, medium_dir))
+    assert scored.agg(F.corr("xp", "form")).first()[0] > 0.3
+
+
+def test_a_saved_model_knows_its_features_and_their_importance(spark, medium_dir, trained):
     saved = load_model(spark, f"{trained[0]}/model")
     assert model.feature_names(saved) == list(FEATURES)
-    names, shares, ranks = zip(*model.feature_importances(spark, saved).collect())
+    importances = modelling.feature_importance(spark, medium_dir, SHORT).collect()
+    assert_same_rows(importances, model.feature_importances(spark, saved).collect())
+    names, shares, ranks = zip(*importances)
     assert sorted(names) == sorted(FEATURES) and ranks == tuple(range(1, 18))
     assert list(shares) == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
 

@@ -45,21 +45,23 @@ TEST_SHARE = 0.2
 # Fitting makes a pass per tree level, so tasks must be large enough to be worth scheduling.
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 2_000_000
-# MLlib does not shrink the values of small leaves, so a few lucky hauls would be learnt as a rule.
-# A leaf must hold this many examples, or on little data this share of them.
-_LEAF_ROWS = 100
-_LEAF_SHARE = 0.005
+_MOST_SMALL_TASKS = 8
 _SPLIT_BUCKETS = 1_000_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size and pace of the ensemble."""
+    """The size and pace of the ensemble.
+
+    MLlib does not shrink the values of small leaves, so without ``min_leaf_rows`` a few lucky hauls
+    would be learnt as a rule.
+    """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
     seed: int = SEED
+    min_leaf_rows: int = 100
 
 
 def home_flag() -> Column:
@@ -87,13 +89,13 @@ def train_points_model(examples: DataFrame, settings: TreeSettings = TreeSetting
     """Fit the model. It remembers its feature names, and training means to stand in for missing values.
 
     MLlib samples rows by partition to place its split points. The examples are laid out by key
-    first, so the same examples give the same model however they arrived.
+    first, in a way that follows from their number alone. So the same examples give the same model
+    however they arrived and whatever the size of the cluster.
     """
     rows = examples.count()
     if rows == 0:
         raise NoTrainingDataError("there are no complete training rows to fit on")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), max(cores, math.ceil(rows / _MAX_ROWS_PER_TASK)))
+    tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), max(_MOST_SMALL_TASKS, math.ceil(rows / _MAX_ROWS_PER_TASK)))
     laid_out = examples.repartition(tasks, *PLAYER_WEEK).sortWithinPartitions(*PLAYER_WEEK)
     filled = [f"{name}_filled" for name in FEATURES]
     stages = [
@@ -106,7 +108,7 @@ def train_points_model(examples: DataFrame, settings: TreeSettings = TreeSetting
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
-            minInstancesPerNode=max(1, min(_LEAF_ROWS, int(rows * _LEAF_SHARE))),
+            minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         ),
     ]
@@ -114,7 +116,7 @@ def train_points_model(examples: DataFrame, settings: TreeSettings = TreeSetting
 
 
 def side_by_side[Item, Result](
-    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item], at_once: int = 4
+    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item], at_once: int = 8
 ) -> list[Result]:
     """Run several fits at once. One fit is a long chain of short jobs that leaves a cluster half idle."""
     with ThreadPoolExecutor(at_once) as threads:

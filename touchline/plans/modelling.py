@@ -34,7 +34,7 @@ from touchline.schemas import no_rows
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import load_model, save_model, write_csv
 from touchline.sources.tables import Tables
-from touchline.workspace import stage
+from touchline.workspace import discard, stage
 
 RETRAIN_EVERY = 4
 TRIAL_DEPTHS = (3, 6)
@@ -76,7 +76,9 @@ def train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fit the model on four fifths of the examples, save it, and return its errors on the rest."""
-    _, errors = fit_and_store(stage(split_examples(Tables(spark, data_dir))), Outputs(spark, output_dir), settings)
+    examples = stage(split_examples(Tables(spark, data_dir)))
+    _, errors = fit_and_store(examples, Outputs(spark, output_dir), settings)
+    discard(examples)
     return errors
 
 
@@ -88,7 +90,8 @@ def full_retrain(
     examples = stage(split_train_test(complete_rows(build_training_table(spark, data_dir, outputs.root))))
     model, _ = fit_and_store(examples, outputs, settings)
     before_saving = predict_points(model, examples).withColumnRenamed("xp", "fitted_xp")
-    scored = predict_points(load_model(spark, outputs.model), before_saving)
+    scored = stage(predict_points(load_model(spark, outputs.model), before_saving).drop(*FEATURES))
+    discard(examples)
     if not scored.where(F.col("xp") != F.col("fitted_xp")).isEmpty():
         raise RuntimeError(f"the model at {outputs.model} does not score as it did before it was saved")
     return scored.select(*PLAYER_WEEK, TARGET, "is_test", "xp")
@@ -135,9 +138,9 @@ def next_week_model(spark: SparkSession, data_dir: str, settings: TreeSettings =
     return predict_points(model, cases.where(unseen)).select(*PLAYER_WEEK, TARGET, "xp")
 
 
-def block_start(gw: int, block_length: int = RETRAIN_EVERY) -> int:
+def block_start(gw: int) -> int:
     """The first gameweek of the block of gameweeks that shares one model."""
-    return gw - (gw - 1) % block_length
+    return gw - (gw - 1) % RETRAIN_EVERY
 
 
 def known_before(examples: DataFrame, season: str, gw: int) -> DataFrame:
