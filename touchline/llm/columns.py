@@ -20,6 +20,11 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text as 32 bytes, by which verdicts on texts are joined back to their rows."""
+    return F.unhex(F.sha2(utf8(text), 256))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text; none for null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

@@ -16,7 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import SPACES, let, match_count, or_empty, with_fields, words
+from touchline.llm.columns import SPACES, digest, let, match_count, or_empty, with_fields, words
+from touchline.workspace import scratch, stage
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 10
@@ -168,6 +169,15 @@ def with_verdict(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
 
 
+def kept_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows that ``with_verdict`` keeps under a model fitted on all of them, with their own columns only."""
+    with scratch() as keep:
+        signals = stage(with_signals(documents.select(digest("text").alias("digest"), "text")).drop("text"))
+        judged = with_verdict(signals, fit_label_model(signals, rules), rules)
+        rejected = keep(judged.where(~F.col("kept")).select("digest").distinct())
+    return documents.join(rejected, digest("text") == rejected["digest"], "left_anti")
+
+
 def _votes(rules: Sequence[Rule]) -> Column:
     return F.array(*[rule.vote() for rule in rules])
 

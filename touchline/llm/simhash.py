@@ -19,9 +19,10 @@ from xxhash import xxh64_intdigest
 
 from touchline.llm.batches import run_starts
 from touchline.llm.bit_planes import BITS, close_pairs
-from touchline.llm.columns import spare_name, utf8
+from touchline.llm.columns import SetAside, digest, null_safe_key, spare_name, utf8
 from touchline.llm.components import component_roots, merge_labels
 from touchline.operators.joins import lookup
+from touchline.operators.ranking import first_per_key
 from touchline.workspace import scratch, stage
 
 SHINGLE_WORDS = 4
@@ -73,6 +74,19 @@ def with_component(documents: DataFrame, radius: int = MAX_BIT_DISTANCE, tile_si
     return grouped.withColumns(added).drop(row, key, first)
 
 
+def first_of_each_group(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BIT_DISTANCE
+) -> DataFrame:
+    """One row of each group of near duplicates, one with the smallest ``doc_id``, with its own columns only."""
+    aside = SetAside(documents, "doc_id", "text")
+    keyed = aside.rows.withColumn("identity", F.concat(digest("text"), utf8(null_safe_key("doc_id"))))
+    with scratch() as keep:
+        fingerprinted = with_fingerprint(keyed, shingle_words).select("identity", "doc_id", "fingerprint")
+        firsts = keep(with_component(fingerprinted, radius).where("is_first").select("identity"))
+    once_each = first_per_key(keyed, ["identity"], [F.to_json(F.struct(*keyed.drop("text", "identity").columns))])
+    return aside.restore(once_each.join(firsts, "identity"))
+
+
 def spanning_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pairs of distinct ``fingerprint`` values that connect the same groups as all pairs within the radius do."""
     masks = bucket_masks(fingerprints.count(), radius, tile_size)

@@ -19,7 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import let, spare_name, utf8
+from touchline.llm.columns import digest, let, spare_name, utf8
 from touchline.llm.phrases import SUFFIXES, WINDOW_RUNS, Phrasing
 from touchline.session import configured
 from touchline.workspace import discard, scratch, stage
@@ -52,10 +52,9 @@ def with_repeated_spans(
         spans = keep(_spans_by_text(repeats, segments, length))
 
     documents = documents.drop("repeated_spans")
-    digest = spare_name(documents, "digest")
-    keyed = documents.withColumn(digest, _digest(utf8("text")))
-    marked = keyed.join(spans.toDF(digest, "repeated_spans"), digest, "left")
-    return marked.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array().cast(_SPANS))).drop(digest)
+    key = spare_name(documents, "key")
+    marked = documents.withColumn(key, digest("text")).join(spans.toDF(key, "repeated_spans"), key, "left")
+    return marked.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array().cast(_SPANS))).drop(key)
 
 
 def remaining_bytes(text: Column | str, spans: Column) -> Column:
@@ -73,16 +72,12 @@ def remaining_text(text: Column | str, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(utf8(text), whole_characters)).otherwise(F.coalesce(text))
 
 
-def _digest(data: Column) -> Column:
-    return F.unhex(F.sha2(data, 256))
-
-
 def _segments(documents: DataFrame, length: int, segment_bytes: int) -> DataFrame:
     """The distinct texts in pieces that overlap just enough for each window to lie in exactly one."""
     texts = (
-        documents.select(utf8("text").alias("data"))
+        documents.select(digest("text").alias("digest"), utf8("text").alias("data"))
         .where(F.length("data") >= length)
-        .groupBy(_digest(F.col("data")).alias("digest"))
+        .groupBy("digest")
         .agg(F.first("data").alias("data"), (F.count("*") > 1).alias("copied"))
     )
 
