@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from touchline.llm import bpe, jobs, mixing, quality_rules, simhash, suffix_dedup
 from touchline.llm.bpe_vocabulary import Vocabulary
 from touchline.llm.columns import SetAside
-from touchline.workspace import discard, scratch, stage
+from touchline.workspace import discard, scratch
+
+# About fifty short words.
+MIN_PASSAGE_BYTES = 250
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the vote of the quality rules rejects, null and empty ones among them."""
-    aside = SetAside(docs, "text")
-    signals = stage(quality_rules.with_signals(aside.rows))
-    return aside.restore(quality_rules.with_verdict(signals, quality_rules.fit_label_model(signals)).where("kept"))
+    return quality_rules.kept_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id. Texts without words are one group."""
-    aside = SetAside(docs, "doc_id", "text")
-    return aside.restore(simhash.with_component(simhash.with_fingerprint(aside.rows)).where("is_first"))
+    """Keep the document with the smallest id of each group of near duplicates. Texts without words are one group."""
+    return simhash.first_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     aside = SetAside(docs, "text", "n_chars")
     spans, was_cut = F.col("repeated_spans"), F.size("repeated_spans") > 0
-    cut = suffix_dedup.with_repeated_spans(aside.rows).withColumn("text", suffix_dedup.remaining_text("text", spans))
+    marked = suffix_dedup.with_repeated_spans(aside.rows, MIN_PASSAGE_BYTES)
+    cut = marked.withColumn("text", suffix_dedup.remaining_text("text", spans))
     if "n_chars" in cut.columns:
         cut = cut.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
     return aside.restore(cut.where(~was_cut | (F.col("text") != "")))
