@@ -13,5 +13,9 @@ class NoTrainingDataError(ValueError):
     """There are no complete examples to fit a model on."""
 
 
+class StalledSearchError(RuntimeError):
+    """The squad search has an open problem that no further pass could change."""
+
+
 class MissingOutputError(FileNotFoundError):
     """A stage needs the stored output of an earlier stage, and it is not there."""
