@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.downloads import BROKEN_DOWNLOADS, BROKEN_FILES, current_files, numbered_lines, records, table_rows
 from tests.leagues import SEASON, messy_league, picks_of, write_tables
 from touchline import schemas
-from touchline.plans import ingestion, merges, training
+from touchline.plans import downloads, ingestion, merges, training
 from touchline.sources import season_files
 from touchline.sources.squad_documents import read_managers
 
@@ -175,7 +175,7 @@ def test_a_folder_of_downloads_loads_like_the_table_of_them(spark, broken_dir, t
 
 
 def test_converted_downloads_serve_as_input_tables(spark, broken_dir, tmp_path):
-    counts = {row[:2]: row[2] for row in ingestion.convert_downloads(spark, broken_dir, tmp_path).collect()}
+    counts = {row[:2]: row[2] for row in downloads.convert_downloads(spark, broken_dir, tmp_path).collect()}
     assert counts["playerstats", SEASON] == 5 and counts["gameweeks", SEASON] == 3
     direct = ingestion.import_season_files(spark, broken_dir)
     built = training.build_training_table(spark, tmp_path / "tables")

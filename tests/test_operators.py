@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.leagues import SEASON, messy_league, write_tables
+from touchline import workspace
 from touchline.errors import MissingColumnsError, NoNextGameweekError
 from touchline.operators.joins import lookup, salted_join
 from touchline.operators.market import shortlists
@@ -54,6 +55,18 @@ def test_missing_columns_are_named(spark, small_dir, tmp_path):
         training.build_training_table(spark, tmp_path)
 
 
+def test_a_job_needs_only_the_statistics_that_it_reads(spark, messy_dir, tmp_path):
+    tables = messy_league(seed=1)
+    del tables["playerstats"]
+    data_dir = write_tables(tmp_path, **tables)
+    stats = spark.read.parquet(f"{messy_dir}/playerstats.parquet")
+    stats.drop("news", "defensive_contribution_per_90").write.parquet(f"{data_dir}/playerstats.parquet")
+    assert {row.defensive_bonus for row in leaderboards.top_predictions(spark, data_dir).collect()} == {0.0}
+    assert rows_of(training.build_training_table(spark, data_dir).select("news").distinct()) == [(None,)]
+    with pytest.raises(MissingColumnsError, match="defensive_contribution_per_90"):
+        features.feature_snapshot(spark, data_dir)
+
+
 def test_no_next_gameweek_is_an_error_only_where_one_is_needed(spark, tmp_path):
     data_dir = write_tables(tmp_path, **messy_league(seed=2) | {"gameweeks": [{"season": SEASON, "id": 1}]})
     with pytest.raises(NoNextGameweekError):
@@ -137,6 +150,24 @@ def test_salted_joins_still_prune_columns(spark, configure, small_dir, capsys):
     assert "_salt" in plan and "news" not in plan
 
 
+def test_the_training_table_reads_the_statistics_once_without_broadcasts(spark, configure, small_dir, capsys, monkeypatch):
+    configure(NO_BROADCAST)
+    store, inputs = workspace._stage, []
+    monkeypatch.setattr(workspace, "_stage", lambda frame, owner: inputs.extend(frame.inputFiles()) or store(frame, owner))
+    plan = physical_plan(training.training_table(Tables(spark, small_dir)), capsys)
+    assert inputs and not any("playerstats" in file for file in inputs)
+    assert plan.count("playerstats.parquet") == 1
+
+
+def test_a_hot_key_of_derived_rows_is_split_by_adaptive_execution(spark, configure, skewed):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure(NO_BROADCAST | UNCOALESCED | {f"spark.sql.adaptive.{name}": "1k" for name in sizes})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    joined = lookup(skewed.repartition(8), spark.range(400).selectExpr("id AS key", "id AS value"), ["key"], "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("id"), F.max("value"))
+    assert max(row[1] for row in tasks.collect()) < 6_000 / 6
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -5,14 +5,18 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.leagues import SEASON
+from touchline import filesystem
 from touchline.errors import MissingOutputError
 from touchline.plans import leaderboards, training, training_sql
+from touchline.sources.keyed_table import MAX_DELTAS, KeyedTable
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_predictions, write_reports
 from touchline.sources.stored_table import StoredTable
+from touchline.workspace import discard, scratch, stage
 
 SCHEMA = {"id": "int", "part": "int", "value": "string"}
 
@@ -61,6 +65,47 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_no_rows(spark, tmp_path, mon
     assert_same_rows(rows_of(reopened.read()), [(1, 1, "a"), (2, 1, "new")])
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    def rows(ids, version):
+        return ids.selectExpr("id", f"{version} AS part", "sha1(string(id)) AS value")
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], [F.desc("part")])
+    table.upsert(rows(spark.range(20_000), 0))
+    base = data_files(tmp_path)
+    for version in (*range(1, 2 * MAX_DELTAS), 2):
+        table.upsert(rows(spark.range(version % 3, version % 3 + 1, numPartitions=1), version))
+    assert base < data_files(tmp_path) and len(list(tmp_path.iterdir())) <= MAX_DELTAS + 1
+    assert table.read().count() == 20_000
+    changed = table.read_matching(spark.range(4), ["id"]).select("id", "part")
+    assert_same_rows(rows_of(changed), [(0, 15), (1, 13), (2, 14), (3, 0)])
+
+
+def test_an_upsert_that_is_stopped_before_its_marker_never_happened(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(frame(spark, (1, 1, "a"), (2, 1, "b")))
+
+    def write_half_and_stop(_, path, text):
+        Path(path).write_text(text[:2])
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(filesystem, "write_marker", write_half_and_stop)
+        table.upsert(frame(spark, (1, 1, "lost")))
+    table.upsert(frame(spark, (2, 1, None)))
+    assert_same_rows(rows_of(table.read()), [(1, 1, "a"), (2, 1, None)])
+
+
+def test_only_tables_staged_for_a_block_are_removed_with_it(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    with scratch() as keep:
+        step = stage(given)
+        result = keep(step)
+    discard(given)
+    assert not any(filesystem.exists(spark, file) for file in step.inputFiles())
+    assert result.count() == given.count() == 3
+
+
 def test_a_refresh_that_was_stopped_ends_in_the_table_built_at_once(spark, messy_dir, tmp_path, monkeypatch):
     store = StoredTable.replace_partitions
 

@@ -1,14 +1,18 @@
 """Streams end in the batch result, whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
 from tests.leagues import messy_league, write_rows, write_tables
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.stored_table import StoredTable
 from touchline.streaming import players, players_sql, squads, squads_sql
+from touchline.workspace import workspace_root
 
 # Each job with its feed, its SQL, and the number of table writes after which it is killed.
 CASES = [
@@ -37,20 +41,50 @@ def test_shuffled_arrivals_and_a_killed_batch_change_nothing(spark, tmp_path, mo
 
     land(1)
     land(2)
-    store, written = StoredTable.replace_partitions, []
+    written = []
 
-    def store_then_die(table, rows):
-        store(table, rows)
-        written.append(table)
-        if len(written) == writes:
-            raise RuntimeError("killed")
+    def dying_after(store):
+        def store_then_die(table, rows):
+            store(table, rows)
+            written.append(table)
+            if len(written) == writes:
+                raise RuntimeError("killed")
+
+        return store_then_die
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(StoredTable, "replace_partitions", store_then_die)
+        patch.setattr(StoredTable, "replace_partitions", dying_after(StoredTable.replace_partitions))
+        patch.setattr(KeyedTable, "upsert", dying_after(KeyedTable.upsert))
         job(spark, data_dir, output_dir, files_per_batch=1)
     assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), sql, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "serial", "most_rows"),
+    [
+        (players.stream_latest_player_state, "playerstats", "stat_id", 1),
+        (players.stream_price_changes, "playerstats", "stat_id", 2),
+        (squads.stream_ownership, "squad_responses", "response_id", 1 + 2 * 15),
+    ],
+)
+def test_one_new_row_writes_few_rows_and_leaves_no_staged_table(spark, small_dir, tmp_path, job, feed, serial, most_rows):
+    def stored_files() -> set[Path]:
+        return set((tmp_path / "out" / "tables").rglob("part-*"))
+
+    history = pq.read_table(f"{small_dir}/{feed}.parquet").to_pylist()
+    write_rows(tmp_path / f"{feed}.parquet" / "0.parquet", feed, history)
+    job(spark, tmp_path, tmp_path / "out")
+    before, staged = stored_files(), set(Path(workspace_root(spark).removeprefix("file:")).glob("touchline/staged-*"))
+
+    good = next(row for row in history if row.get("http_status", 200) == 200)
+    newest = good | {serial: max(row[serial] for row in history) + 1, "gw": 38}
+    write_rows(tmp_path / f"{feed}.parquet" / "1.parquet", feed, [newest])
+    job(spark, tmp_path, tmp_path / "out")
+    assert before < stored_files()
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in stored_files() - before) <= most_rows
+    assert set(Path(workspace_root(spark).removeprefix("file:")).glob("touchline/staged-*")) == staged
+
+
 def test_a_single_file_streams_and_days_ignore_the_session_zone(spark, configure, small_dir):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
     assert_matches_sql(players.stream_feed_health(spark, small_dir), players_sql.STREAM_FEED_HEALTH, small_dir)

@@ -3,27 +3,50 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
+from touchline import schemas
 from touchline.errors import MissingOutputError
-from touchline.plans.weekly import weekly_run
+from touchline.plans.weekly import store_inputs, weekly_run
 from touchline.session import build_session
+from touchline.sources.outputs import Outputs
+from touchline.sources.season_files import read_download_folder
+from touchline.sources.squad_documents import read_managers
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen stages. They always run in the order retrain, predict, suggest."""
     parser = argparse.ArgumentParser(prog="touchline", description=main.__doc__)
-    parser.add_argument("data_dir", help="folder of the input tables")
+    parser.add_argument("data_dir", help="folder of the input tables, or with --downloads of <feed>/<season> folders")
     parser.add_argument("output_dir", help="folder for the training table, model, predictions, plans and reports")
     parser.add_argument("--retrain", action="store_true", help="rebuild the training table and fit the model")
     parser.add_argument("--predict", action="store_true", help="publish predictions for the next gameweek")
     parser.add_argument("--suggest", action="store_true", help="plan transfers and write a report per manager")
+    parser.add_argument("--downloads", action="store_true", help="first build the input tables from CSV downloads")
+    parser.add_argument("--squads", help="with --downloads: JSON lines of squad documents")
+    parser.add_argument("--wishes", help="with --downloads: JSON lines of keep, sell and consider wishes")
     options = parser.parse_args(arguments)
     if not (options.retrain or options.predict or options.suggest):
         parser.error("choose at least one of --retrain, --predict and --suggest")
+    if (options.squads or options.wishes) and not options.downloads:
+        parser.error("--squads and --wishes go with --downloads")
+    if options.downloads and options.suggest and not options.squads:
+        parser.error("--suggest from downloads needs --squads")
+
+    spark = build_session()
+    data_dir = _tables_from_downloads(spark, options) if options.downloads else options.data_dir
     try:
-        weekly_run(build_session(), **vars(options))
+        weekly_run(spark, data_dir, options.output_dir, options.retrain, options.predict, options.suggest)
     except MissingOutputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _tables_from_downloads(spark: SparkSession, options: argparse.Namespace) -> str:
+    outputs, wishes = Outputs(spark, options.output_dir), spark.read.schema(schemas.ddl(schemas.MANAGER_PREFS))
+    managers = read_managers(spark, options.squads, outputs.quarantine("squads")) if options.squads else None
+    prefs = wishes.json(options.wishes, mode="FAILFAST") if options.wishes else None
+    return store_inputs(read_download_folder(spark, options.data_dir), managers, prefs, outputs).data_dir
+
+
 if __name__ == "__main__":
     main()

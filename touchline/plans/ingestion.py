@@ -1,7 +1,6 @@
 """Load raw downloads into typed tables. What cannot be read is set aside with a reason, never dropped."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK
 from touchline.sources import season_files
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import read_training, write_csv, write_parquet
+from touchline.sources.published import read_training, write_csv, write_parquet, write_training
 from touchline.sources.season_files import load_files, load_fixtures, path_segment, write_set_aside
 from touchline.sources.squad_documents import OK, parse_responses
 from touchline.sources.tables import Tables, normalize_teams
@@ -72,14 +71,20 @@ def ingest_fixtures(
     return typed
 
 
+def store_responses(responses: DataFrame, outputs: Outputs) -> DataFrame:
+    """Parse each distinct response, store the good ones and quarantine the others. Returns all with their outcome."""
+    ok = F.col("outcome") == OK
+    parsed = parse_responses(responses).withColumn("body", F.when(~ok, F.col("body")))
+    distinct = stage(first_per_key(parsed, ["response_id"], ["landed_at"]))
+    write_parquet(distinct.where(ok).drop("http_status", "body", "outcome"), outputs.table("squad_documents"))
+    write_parquet(distinct.where(~ok).select(*schemas.SQUAD_RESPONSES, "outcome"), outputs.quarantine("responses"))
+    return distinct
+
+
 def ingest_squad_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse landed squad documents into picks, free transfers and bank, and say why each unusable one failed."""
-    outputs = Outputs(spark, output_dir)
+    responses = store_responses(Tables(spark, data_dir).responses, Outputs(spark, output_dir))
     ok = F.col("outcome") == OK
-    parsed = parse_responses(Tables(spark, data_dir).responses).withColumn("body", F.when(~ok, F.col("body")))
-    responses = stage(first_per_key(parsed, ["response_id"], ["landed_at"]))
-    write_parquet(responses.where(ok).drop("http_status", "body", "outcome"), outputs.table("squad_documents"))
-    write_parquet(responses.where(~ok).select(*schemas.SQUAD_RESPONSES, "outcome"), outputs.quarantine("responses"))
     return responses.select(
         "response_id",
         "manager_id",
@@ -92,11 +97,10 @@ def ingest_squad_responses(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from raw season folders straight to a stored training table, and return its main columns."""
+    """Go from raw season folders straight to a stored training table of all their statistics; return its main columns."""
     files, outputs = Tables(spark, data_dir).files, Outputs(spark, output_dir)
-    stats, players, teams = (
-        load_files(files, kind) for kind in (season_files.STATS, season_files.PLAYERS, season_files.TEAMS)
-    )
+    stats = load_files(files, season_files.STATS, keep_unknown=True)
+    players, teams = (load_files(files, kind) for kind in (season_files.PLAYERS, season_files.TEAMS))
     fixtures = load_fixtures(files)
     write_set_aside(outputs, "season_files", stats, players, teams, fixtures)
     training = training_rows(
@@ -105,7 +109,7 @@ def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | No
         normalize_teams(teams.last_per_key()),
         fixtures.records.withColumn("fixture_seq", F.struct("file_id", "line_no")),
     )
-    write_csv(training.select(*[name for name in schemas.TRAINING if name in training.columns]), outputs.training)
+    write_training(training, outputs.training)
     return read_training(spark, outputs.training).select(
         *PLAYER_WEEK,
         "event_points",
@@ -145,42 +149,3 @@ def next_fixtures_from_files(spark: SparkSession, data_dir: str, output_dir: str
     in_order = matches.withColumns({"gw": season_files.folder_gameweek(), "fixture_seq": F.col("line_no")})
     opponents = first_fixtures(in_order, "feed")
     return opponents.select(*drop, "team_id", F.col("gw").alias("next_gw"), *OPPONENT)
-
-
-def convert_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the input tables about players and matches from the downloads, and count their rows per season."""
-    return convert_files(Tables(spark, data_dir).files, output_dir)
-
-
-def convert_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Turn any table of downloaded files into the five input tables that they hold, and count their rows.
-
-    They are stored under ``<output_dir>/tables``, which the other jobs can then take as their ``data_dir``.
-    """
-    spark = files.sparkSession
-    outputs = Outputs(spark, output_dir)
-    stats, players, teams, gameweeks = (
-        load_files(files, kind)
-        for kind in (season_files.STATS, season_files.PLAYERS, season_files.TEAMS, season_files.GAMEWEEKS)
-    )
-    fixtures = load_fixtures(files)
-    write_set_aside(outputs, "season_files", stats, players, teams, gameweeks, fixtures)
-
-    # Later files and later lines get higher numbers, which is what makes a version newer.
-    serial = F.col("file_id") * 2**31 + F.col("line_no")
-    landed = lookup(stats.records, files.select("file_id", "landed_at"), ["file_id"])
-    feed = {"stat_id": serial, "news": F.lit(None).cast("string"), "updated_at": F.col("landed_at")}
-    calendar = gameweeks.records.dropna(subset="id").groupBy("season", "id")
-    tables = {
-        "playerstats": landed.withColumns(feed).select(*schemas.PLAYERSTATS),
-        "players": players.last_per_key(),
-        "teams": teams.last_per_key().dropna(subset="id"),
-        "fixtures": fixtures.records.withColumn("fixture_seq", serial).select(*schemas.FIXTURES),
-        "gameweeks": calendar.agg(F.bool_or("is_next").alias("is_next")),
-    }
-    counts = []
-    for name, rows in tables.items():
-        path = outputs.table(f"{name}.parquet")
-        write_parquet(rows, path)
-        counts.append(spark.read.parquet(path).groupBy(F.lit(name).alias("table_name"), "season").count())
-    return reduce(DataFrame.union, counts).withColumnRenamed("count", "row_count")

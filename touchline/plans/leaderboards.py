@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.calendar import next_gameweeks, with_next_gameweek
 from touchline.operators.context import with_player_and_team
-from touchline.operators.predictions import game_forecasts, leaders, leaders_by_position, rank_predictions
+from touchline.operators.predictions import bonus_earners, game_forecasts, leaders, leaders_by_position, rank_predictions
 from touchline.operators.versions import latest_per_player, newest_versions
 from touchline.rules import LAST_GAMEWEEK
 from touchline.sources.outputs import Outputs
@@ -16,7 +16,8 @@ from touchline.sources.tables import Tables
 
 
 def _next_forecasts(tables: Tables) -> DataFrame:
-    latest = latest_per_player(with_next_gameweek(tables.stats, next_gameweeks(tables.gameweeks)))
+    stats = tables.stats_with("web_name", "now_cost", "ep_next")
+    latest = latest_per_player(with_next_gameweek(stats, next_gameweeks(tables.gameweeks)))
     linked = with_player_and_team(latest, tables.players, tables.teams)
     return game_forecasts(linked.withColumn("gw", F.col("next_gw")))
 
@@ -33,7 +34,7 @@ def top_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bonus_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who receives the defensive bonus for the next gameweek, and where that puts them among all players."""
-    return rank_predictions(_next_forecasts(Tables(spark, data_dir))).where(F.col("defensive_bonus") > 0).drop("gw")
+    return bonus_earners(rank_predictions(_next_forecasts(Tables(spark, data_dir)))).drop("gw")
 
 
 def publish_predictions(

@@ -1,11 +1,9 @@
 """Upsert new downloads into stored tables.
 
-Each job seeds its stored table from the input table on the first run. After that it rewrites only
-the partitions that have updates, and merging the same downloads again changes nothing.
+Each job seeds its stored table from the input table on the first run. After that it writes only
+the partitions or rows that have updates, and merging the same downloads again changes nothing.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,13 @@ from touchline.functions.numbers import to_millions
 from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.sources import season_files
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_parquet
 from touchline.sources.season_files import load_files, write_set_aside
-from touchline.sources.squad_documents import has_squad, parse_responses
-from touchline.sources.stored_table import StoredTable, bucket_of
-from touchline.sources.tables import Tables
+from touchline.sources.squad_documents import has_squad, latest_documents, parse_responses
+from touchline.sources.stored_table import StoredTable
+from touchline.sources.tables import STATS_KEYS, Tables
 from touchline.workspace import stage
 
 
@@ -30,7 +29,8 @@ def merge_stats_files(spark: SparkSession, data_dir: str, output_dir: str | None
     columns = {"season": "string", **schemas.STATS_FILE, "news": "string"}
     table = StoredTable(spark, outputs.table("playerstats"), columns, GAMEWEEK)
     if not table.exists():
-        newest = first_per_key(tables.read("playerstats", schemas.PLAYERSTATS), keys, [F.desc("stat_id")])
+        newest = first_per_key(tables.read("playerstats", STATS_KEYS), keys, [F.desc("stat_id")])
+        newest = schemas.conform(newest, columns)
         doubles = [name for name, data_type in columns.items() if data_type == "double"]
         table.replace_partitions(newest.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles}))
 
@@ -52,8 +52,7 @@ def merge_player_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     if not table.exists():
         table.replace_partitions(tables.players)
 
-    # A record replaces the stored row whole, so a file that lacks a column would blank it.
-    load = load_files(tables.files, replace(season_files.PLAYERS, needed=season_files.PLAYERS.expected))
+    load = load_files(tables.files, season_files.WHOLE_PLAYERS)
     write_set_aside(outputs, "players", load)
     details = F.struct("web_name", "position", "team_code")
     stored = table.read_partitions(load.records).select(*PLAYER, details.alias("old"))
@@ -73,25 +72,20 @@ def merge_player_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def merge_squad_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge fetched squad documents into the stored managers. Failed or stale fetches never overwrite good data."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    bucket = bucket_of("manager_id")
-    table = StoredTable(spark, outputs.table("managers"), {**schemas.MANAGERS, "bucket": "int"}, ["bucket"])
+    table = KeyedTable(spark, outputs.table("managers"), schemas.MANAGERS, ["manager_id"])
     if not table.exists():
-        table.replace_partitions(tables.managers.withColumn("bucket", bucket))
+        table.upsert(tables.managers)
 
     usable = has_squad() & F.isnotnull("bank_tenths")
     responses = stage(parse_responses(tables.responses).withColumn("body", F.when(~usable, F.col("body"))))
     unusable = responses.where(~usable).select(*schemas.SQUAD_RESPONSES, "outcome").distinct()
     write_parquet(unusable, outputs.quarantine("responses"))
 
-    newest = first_per_key(responses.where(usable), ["manager_id"], [F.desc("fetched_at"), F.desc("response_id")])
-    transfers = F.struct(F.col("free_transfers").alias("limit"), F.col("bank_tenths").alias("bank"))
-    stored = table.read().select("manager_id", F.col("fetched_at").alias("stored_at"))
+    stored = table.read_matching(responses, ["manager_id"]).select("manager_id", F.col("fetched_at").alias("stored_at"))
     action = F.when(F.isnull("stored_at"), "inserted").when(F.col("fetched_at") > F.col("stored_at"), "updated")
-    compared = newest.join(stored, "manager_id", "left")
-    changes = stage(
-        compared.withColumns({"transfers": transfers, "bucket": bucket, "action": action}).dropna(subset="action")
-    )
-    table.upsert(changes, ["manager_id"])
+    compared = latest_documents(responses.where(usable)).join(stored, "manager_id", "left")
+    changes = stage(compared.withColumn("action", action).dropna(subset="action"))
+    table.upsert(changes)
 
     merged = table.read().join(changes.select("manager_id", "action", "response_id"), "manager_id", "left")
     return merged.select(

@@ -10,17 +10,17 @@ from touchline.operators.joins import lookup
 from touchline.operators.model import FEATURES, TARGET, is_complete
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions, weeks_later
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import read_training, write_csv
+from touchline.sources.published import read_training, write_csv, write_training
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
-from touchline.workspace import stage
+from touchline.workspace import scratch, stage
 
 _FEED_COLUMNS = ("stat_id", "updated_at", "landed_at")
 
 
 def training_table(tables: Tables, stats: DataFrame | None = None) -> DataFrame:
     """One row per player and gameweek with club and opponent strength, from all statistics or the given ones."""
-    weekly = newest_versions(tables.stats if stats is None else stats)
+    weekly = newest_versions(tables.stats_with(*FEATURES, TARGET) if stats is None else stats)
     return training_rows(weekly, tables.players, tables.teams, tables.fixtures)
 
 
@@ -30,9 +30,8 @@ def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | N
     Gameweeks that had statistics but no fixtures are left out and listed in a summary.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    training = training_table(tables).drop(*_FEED_COLUMNS)
-    further = [name for name in training.columns if name not in schemas.TRAINING]
-    write_csv(training.select(*schemas.TRAINING, *further), outputs.training)
+    with scratch():
+        write_training(training_table(tables).drop(*_FEED_COLUMNS), outputs.training)
     published = tables.stats.select(*GAMEWEEK).distinct()
     skipped = published.join(loaded_gameweeks(tables.fixtures), GAMEWEEK, "left_anti")
     write_csv(skipped, outputs.summary("skipped_gameweeks"))
@@ -54,7 +53,7 @@ def update_training_table(tables: Tables, outputs: Outputs, up_to: str) -> DataF
         .dropna()
     )
     rebuilt = training_table(tables, lookup(landed, touched, GAMEWEEK, "left_semi"))
-    stored_training(tables.spark, outputs).replace_partitions(rebuilt)
+    stored_training(tables.spark, outputs).replace_partitions(schemas.conform(rebuilt, schemas.TRAINING))
     filesystem.write_marker(tables.spark, outputs.progress("training"), up_to)
     return touched
 

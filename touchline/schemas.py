@@ -124,6 +124,12 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]).limit(0)
 
 
+def conform(frame: DataFrame, schema: Schema, *further: str) -> DataFrame:
+    """The declared columns of a frame, null where it lacks them, followed by any ``further`` ones."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in schema.items() if name not in frame.columns}
+    return frame.withColumns(absent).select(*schema, *further)
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     """Return the frame, or fail with the names of all the columns it lacks."""
     present = set(frame.columns)

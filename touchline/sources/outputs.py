@@ -10,6 +10,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
+        self.tables = f"{self.root}/tables"
         self.training = f"{self.root}/training"
         self.model = f"{self.root}/model"
         self.predictions = f"{self.root}/predictions"
@@ -19,7 +20,7 @@ class Outputs:
 
     def table(self, name: str) -> str:
         """A typed table that a load or a stream maintains."""
-        return f"{self.root}/tables/{name}"
+        return f"{self.tables}/{name}"
 
     def quarantine(self, name: str) -> str:
         """Records that were set aside, each with its reason."""

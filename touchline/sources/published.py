@@ -40,6 +40,12 @@ def require_output(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def write_training(training: DataFrame, path: str) -> None:
+    """Replace a stored training table: the declared columns, null where the feed lacks them, and then all others."""
+    further = [name for name in training.columns if name not in schemas.TRAINING]
+    write_csv(schemas.conform(training, schemas.TRAINING, *further), path)
+
+
 def read_training(spark: SparkSession, path: str) -> DataFrame:
     """A stored training table, its columns bound by name to their declared types."""
     header = spark.read.options(**_CSV_READ).csv(require_output(spark, path, "training table")).columns

@@ -4,8 +4,9 @@ A path is ``<feed>/<season>/...``. Finished and running seasons lay their folder
 but the last segment always says what a file holds, so both layouts load the same way.
 """
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ class FileKind:
     """What one kind of file is called and holds.
 
     ``expected`` are the columns that make it fit for use, ``needed`` those without which it is not
-    read at all, and ``keys`` those that no record may leave empty.
+    read at all. No record may leave its ``keys`` empty, or the further columns that must be ``filled``.
     """
 
     name: str
@@ -36,6 +37,7 @@ class FileKind:
     expected: tuple[str, ...]
     needed: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
+    filled: tuple[str, ...] = ()
 
 
 STATS = FileKind(
@@ -56,6 +58,17 @@ FIXTURES = FileKind(
 )
 GAMEWEEKS = FileKind("gameweeks", ("gameweek_summaries.csv",), schemas.GAMEWEEKS_FILE, tuple(schemas.GAMEWEEKS_FILE))
 FILE_KINDS = (STATS, PLAYERS, TEAMS, FIXTURES, GAMEWEEKS)
+# For updates: a record replaces the stored row whole, so a file that lacks a column would blank it.
+WHOLE_PLAYERS = replace(PLAYERS, needed=PLAYERS.expected)
+
+# Columns that loading and linking add to a file's own.
+_ADDED_COLUMNS = {
+    *("file_id", "file_no", "path", "feed", "line_no", "opponent_team_id", "next_gw", "is_test", "features", "price"),
+    *("prior_season", "prior_player_id", "namesakes", "ppg_last_season", "defaulted"),
+    *schemas.PLAYERSTATS,
+    *schemas.TRAINING,
+    *schemas.PREDICTIONS,
+} - {"news"}
 
 
 @dataclass(frozen=True)
@@ -127,8 +140,11 @@ def missing_columns(wanted: Column) -> Column:
     return F.sort_array(F.array_except(wanted.cast("array<string>"), F.col("header")))
 
 
-def load_files(files: DataFrame, kind: FileKind) -> Load:
-    """Parse the newest copy of every file of one kind. Bad lines and files never stop the load."""
+def load_files(files: DataFrame, kind: FileKind, keep_unknown: bool = False) -> Load:
+    """Parse the newest copy of every file of one kind. Bad lines and files never stop the load.
+
+    With ``keep_unknown``, columns that the kind does not declare are kept as text and added to its schema.
+    """
     of_kind = files.where(F.col("path").contains("/") & path_segment(-1).isin(*kind.file_names))
     missing = missing_columns(F.lit(list(kind.needed)))
     opened = with_lines(with_current_flag(of_kind).where("is_current")).withColumns(
@@ -141,22 +157,44 @@ def load_files(files: DataFrame, kind: FileKind) -> Load:
         }
     )
     failed = F.col("reason").isNotNull()
-    lines = stage(_typed_lines(opened.where(~failed), kind))
-    return Load(
+    typed = _typed_lines(opened.where(~failed), kind)
+    lines = stage(typed if keep_unknown else typed.drop("unknown"))
+    load = Load(
         kind,
         records=lines.where(~failed).drop("reason", "line"),
         rejected=lines.where(failed).select("file_id", "path", "line_no", "line", "reason"),
         skipped=opened.where(failed).select("file_id", "path", "reason"),
     )
+    return _with_unknown_columns(load) if keep_unknown else load
+
+
+def _with_unknown_columns(load: Load) -> Load:
+    """Make a column of each header in the records' ``unknown`` maps, under a plain name that nothing else has."""
+    headers, taken = {}, set(_ADDED_COLUMNS)
+    for (header,) in sorted(load.records.select(F.explode(F.map_keys("unknown"))).distinct().collect()):
+        name = re.sub(r"\W+", "_", header).strip("_").lower() or "unnamed"
+        while name in taken:
+            name += "_in_file"
+        headers[name] = header
+        taken.add(name)
+    declared = load.records.drop("unknown").columns
+    records = load.records.select(*declared, *[F.col("unknown")[key].alias(name) for name, key in headers.items()])
+    kind = replace(load.kind, schema={**load.kind.schema, **dict.fromkeys(headers, "string")})
+    return replace(load, kind=kind, records=records)
 
 
 def _typed_lines(opened: DataFrame, kind: FileKind) -> DataFrame:
     """One row per record, with its typed values or else the reason to reject it."""
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+
     origin = ["file_id", "path", "feed", "season"]
-    places = F.transform(F.lit(list(kind.schema)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    others = F.array_except("header", F.lit(list(kind.schema)))
+    layout = {"places": places(F.lit(list(kind.schema))), "others": F.map_from_arrays(others, places(others))}
     lines = (
-        opened.select(*origin, "lines", "header_no", F.size("header").alias("width"), places.alias("places"))
-        .select(*origin, "header_no", "width", "places", F.posexplode("lines").alias("index", "line"))
+        opened.withColumns({"width": F.size("header"), **layout})
+        .select(*origin, "header_no", "width", *layout, F.posexplode("lines").alias("index", "line"))
         .where((F.col("index") >= F.col("header_no")) & (F.col("line") != ""))
         .withColumns({"line_no": F.col("index") + 1, "fields": split_fields(F.col("line"))})
     )
@@ -167,14 +205,15 @@ def _typed_lines(opened: DataFrame, kind: FileKind) -> DataFrame:
     reason = F.coalesce(
         F.when(F.size("fields") != F.col("width"), "wrong field count"),
         *[F.when(F.isnull(name) & F.isnotnull(text), f"unreadable {name}") for name, text in texts.items()],
-        *[F.when(F.isnull(key), f"missing {key}") for key in kind.keys],
+        *[F.when(F.isnull(key), f"missing {key}") for key in (*kind.keys, *kind.filled)],
     )
     values = [
         F.nanvl(name, F.lit(None)).alias(name) if data_type == "double" else name
         for name, data_type in kind.schema.items()
     ]
+    unknown = F.transform_values("others", lambda _, place: field_text(F.get("fields", place))).alias("unknown")
     return typed.withColumn("reason", reason).select(
-        *origin, "line_no", *values, "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+        *origin, "line_no", *values, unknown, "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line")
     )
 
 

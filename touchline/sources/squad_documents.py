@@ -8,6 +8,7 @@ from touchline.functions.columns import with_computed
 from touchline.functions.picks import is_full_squad
 from touchline.operators.ranking import first_per_key
 from touchline.operators.squad_history import MANAGER_WEEK
+from touchline.sources.published import write_parquet
 from touchline.sources.tables import manager_state
 
 OK = "ok"
@@ -21,10 +22,18 @@ _DOCUMENT = f"struct<picks:{schemas.PICKS},transfers:struct<limit:variant,bank:i
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_managers(spark: SparkSession, path: str) -> DataFrame:
-    """Load a folder of JSON lines, one manager's document each. Unreadable fields become null."""
-    documents = spark.read.schema(schemas.ddl(schemas.MANAGERS)).json(path)
-    return manager_state(documents.where(F.col("manager_id").isNotNull()))
+def read_managers(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Load a folder of JSON lines, one manager's document each, keeping each manager's latest.
+
+    Unreadable fields become null. Lines that name no manager or no season are written to ``quarantine``.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    parsed = lines.where(F.trim("line") != "").withColumn("document", F.from_json("line", schemas.ddl(schemas.MANAGERS)))
+    reason = F.coalesce(*[F.when(F.isnull(f"document.{key}"), f"missing {key}") for key in ("manager_id", "season")])
+    if quarantine:
+        write_parquet(parsed.select("path", "line", reason.alias("reason")).dropna(), quarantine)
+    documents = parsed.where(reason.isNull()).select("document.*", "line")
+    return manager_state(first_per_key(documents, ["manager_id"], [F.desc("fetched_at"), "line"]).drop("line"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -53,11 +62,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def _is_one_object(body: Column) -> Column:
-    """Spark stops reading after the first value, so a marker is put behind the body and must be reached."""
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"end_of_body":"yes"}]'))
+    """Spark stops reading after the first value, so a marker is put behind the body and must be reached.
+
+    The marker is a hash of the body, which the body cannot hold itself.
+    """
+    marker = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"end_of_body":"'), marker, F.lit('"}]'))
     items = F.from_json(wrapped, "array<struct<end_of_body:string>>", _STRICT_JSON)
-    expected = F.array(*[F.struct(F.lit(text).cast("string").alias("end_of_body")) for text in (None, "yes")])
-    return items.eqNullSafe(expected)
+    is_marker = F.transform(items, lambda item: F.when(item.isNotNull(), item["end_of_body"].eqNullSafe(marker)))
+    return is_marker.eqNullSafe(F.lit([False, True]))
 
 
 def has_squad() -> Column:
@@ -70,6 +83,13 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).where(has_squad()).drop("body", "http_status", "outcome")
 
 
+def latest_documents(parsed: DataFrame) -> DataFrame:
+    """Each manager's last fetched of some parsed responses, as a row of ``managers`` with its ``response_id``."""
+    latest = first_per_key(parsed, ["manager_id"], [F.desc("fetched_at"), F.desc("response_id")])
+    transfers = F.struct(F.col("free_transfers").alias("limit"), F.col("bank_tenths").alias("bank"))
+    return latest.withColumn("transfers", transfers).select(*schemas.MANAGERS, "response_id")
+
+
 def weekly_squads(responses: DataFrame) -> DataFrame:
     """Each manager's squad per gameweek: the newest usable response."""
     return first_per_key(usable_responses(responses), MANAGER_WEEK, [F.desc("response_id")])

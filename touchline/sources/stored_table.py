@@ -1,4 +1,7 @@
-"""A partitioned Parquet table that can be updated in place and survives a stop at any point."""
+"""A partitioned Parquet table that can be updated in place and survives a stop at any point.
+
+It suits updates that fill whole partitions, such as a gameweek. For scattered keys there is ``keyed_table``.
+"""
 
 from collections.abc import Sequence
 
@@ -11,13 +14,6 @@ from touchline.operators.ranking import first_per_key
 _APPLYING = "applying"
 _SETTLED = "settled"
 
-BUCKETS = 16
-
-
-def bucket_of(key: str) -> Column:
-    """A partition value for tables whose key has no natural one."""
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
-
 
 class StoredTable:
     """Plain Parquet under ``<path>/rows``, for one writer at a time.

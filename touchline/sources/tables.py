@@ -1,5 +1,6 @@
 """The input tables, checked and given the column names that the operators use."""
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from touchline import filesystem, schemas
 from touchline.functions.numbers import finite
 from touchline.operators.sizing import spread
 
+STATS_KEYS = ("stat_id", "season", "id", "gw")
+
 
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``.
 
     A table is opened on first use and fails there if it lacks a declared column. Further columns
-    pass through.
+    pass through. Feeds differ in their statistics, so of those a job needs only the ones it reads.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -25,14 +28,19 @@ class Tables:
         """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
-    def read(self, name: str, schema: schemas.Schema) -> DataFrame:
+    def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
         """A table exactly as it is stored."""
-        return schemas.require_columns(self.spark.read.parquet(self.path(name)), schema, name)
+        return schemas.require_columns(self.spark.read.parquet(self.path(name)), required, name)
 
     @cached_property
     def stats(self) -> DataFrame:
         """Every published version of every player's gameweek."""
-        return normalize_stats(self.read("playerstats", schemas.PLAYERSTATS))
+        return normalize_stats(self.read("playerstats", STATS_KEYS))
+
+    def stats_with(self, *required: str) -> DataFrame:
+        """The statistics, for a job that cannot do without certain columns."""
+        in_declared_order = [name for name in schemas.PLAYERSTATS if name in required]
+        return schemas.require_columns(self.stats, in_declared_order, "playerstats")
 
     @cached_property
     def players(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from touchline import filesystem, schemas
 from touchline.sources.published import write_parquet
 from touchline.sources.tables import Tables, normalize_stats
+from touchline.workspace import scratch
 
 
 def stats_feed(tables: Tables, files_per_batch: int | None = None) -> DataFrame:
@@ -32,13 +33,14 @@ def catch_up(stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, i
     """Hand ``store`` every batch that has not been processed yet, with its number, and wait for the last.
 
     A batch is first written out. ``store`` can then read it several times, with adaptive execution,
-    without the source or the state being evaluated again.
+    without the source being evaluated again. Whatever it stages is removed when it is done.
     """
     spark, batch_path = stream.sparkSession, f"{progress_dir}/batch"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, batch_path)
-        store(spark.read.schema(batch.schema).parquet(batch_path), batch_id)
+        with scratch():
+            store(spark.read.schema(batch.schema).parquet(batch_path), batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{progress_dir}/checkpoint")
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()

@@ -1,25 +1,27 @@
 """Tables that follow the statistics feed."""
 
-from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions.numbers import to_millions, to_tenths
-from touchline.operators.calendar import in_seasons, next_gameweeks, with_next_gameweek
-from touchline.operators.context import with_next_opponent
-from touchline.operators.form import scoring_rows
+from touchline.operators.calendar import in_coming_gameweeks, in_seasons, next_gameweeks, with_next_gameweek
+from touchline.operators.context import with_opponent
+from touchline.operators.form import past_seasons, scoring_rows
 from touchline.operators.joins import lookup
 from touchline.operators.model import predict_points
 from touchline.operators.predictions import with_adjusted_xp
-from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, latest_first, newest_versions
+from touchline.operators.versions import PLAYER, PLAYER_WEEK, latest_first, latest_per_player, newest_versions
 from touchline.plans.forecasts import saved_model
 from touchline.plans.training import training_table
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 from touchline.streaming.feeds import catch_up, stats_feed
+from touchline.workspace import scratch, stage
 
 LATE_AFTER_SECONDS = 3600
 
@@ -39,6 +41,7 @@ _LIVE_PREDICTIONS = {
     "season": "string",
     "player_id": "bigint",
     "next_gw": "int",
+    "gw": "int",
     "stat_id": "bigint",
     "xp": "double",
     "defensive_bonus": "double",
@@ -66,21 +69,14 @@ _DAILY_HEALTH = {
 }
 
 
-def latest_states(stats: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """A stream of the current row of every player who got news. Spark's state holds one row per player."""
-    details = [name for name in columns if name not in PLAYER]
-    states = stats.groupBy(*PLAYER).agg(F.max_by(F.struct(*details), F.struct("gw", "stat_id")).alias("latest"))
-    return states.select(*PLAYER, "latest.*")
-
-
 def stream_latest_player_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each player's current price, form and availability up to date."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    table = StoredTable(spark, outputs.table("player_state"), _PLAYER_STATE, ["season"])
-    states = latest_states(stats_feed(tables, files_per_batch), _PLAYER_STATE)
-    catch_up(states, outputs.progress("player_state"), lambda batch, _: table.upsert(batch, PLAYER, latest_first()))
+    table = KeyedTable(spark, outputs.table("player_state"), _PLAYER_STATE, PLAYER, latest_first())
+    news = stats_feed(tables, files_per_batch).select(*_PLAYER_STATE)
+    catch_up(news, outputs.progress("player_state"), lambda batch, _: table.upsert(latest_per_player(batch)))
     return table.read()
 
 
@@ -89,10 +85,11 @@ def stream_training_rows(
 ) -> DataFrame:
     """Grow the training table continuously, letting corrections replace earlier versions."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    table = StoredTable(spark, outputs.table("live_training"), {**_VERSION, **schemas.TRAINING}, GAMEWEEK)
+    columns = _VERSION | schemas.TRAINING
+    table = KeyedTable(spark, outputs.table("live_training"), columns, PLAYER_WEEK, [F.desc("stat_id")])
 
     def store(batch: DataFrame, _: int) -> None:
-        table.upsert(training_table(tables, batch), PLAYER_WEEK, [F.desc("stat_id")])
+        table.upsert(training_table(tables, batch))
 
     catch_up(stats_feed(tables, files_per_batch), outputs.progress("live_training"), store)
     return table.read().select(
@@ -118,18 +115,20 @@ def stream_rescore_players(
 ) -> DataFrame:
     """Refresh a player's prediction with the saved model whenever statistics for them arrive."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    table = StoredTable(spark, outputs.table("live_predictions"), _LIVE_PREDICTIONS, ["season"])
+    table = KeyedTable(spark, outputs.table("live_predictions"), _LIVE_PREDICTIONS, PLAYER, latest_first())
     model, upcoming = saved_model(tables, outputs, model_path), next_gameweeks(tables.gameweeks)
+    running = in_seasons(stats_feed(tables, files_per_batch), upcoming).select(*_VERSION, "web_name", *schemas.MEASURES)
+    with scratch():
+        past = past_seasons(tables.stats, tables.players, upcoming)
+        past, fixtures = replace(past, ppg=stage(past.ppg)), stage(in_coming_gameweeks(tables.fixtures, upcoming))
 
-    def store(batch: DataFrame, _: int) -> None:
-        current = scoring_rows(with_next_gameweek(batch, upcoming), tables.stats, tables.players, tables.teams)
-        rows = with_next_opponent(current, tables.fixtures, upcoming)
-        table.upsert(with_adjusted_xp(predict_points(model, rows)), PLAYER)
+        def store(batch: DataFrame, _: int) -> None:
+            latest = with_next_gameweek(latest_per_player(batch), upcoming)
+            rows = with_opponent(scoring_rows(latest, past, tables.players, tables.teams), fixtures, gw="next_gw")
+            table.upsert(with_adjusted_xp(predict_points(model, rows)))
 
-    running = in_seasons(stats_feed(tables, files_per_batch), upcoming)
-    states = latest_states(running, [*_VERSION, "web_name", *schemas.MEASURES])
-    catch_up(states, outputs.progress("live_predictions"), store)
-    return table.read()
+        catch_up(running, outputs.progress("live_predictions"), store)
+    return table.read().drop("gw")
 
 
 def stream_price_changes(
@@ -137,11 +136,11 @@ def stream_price_changes(
 ) -> DataFrame:
     """Maintain the list of weekly price rises and falls, revising it when late or corrected rows arrive.
 
-    Every weekly price is stored beside the one before it. A new row can only affect its own gameweek
-    and later ones, so earlier gameweeks are not rewritten.
+    Every weekly price is stored beside the one before it. A batch revises only the players whom it
+    names, and writes only the rows that this changes.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    table = StoredTable(spark, outputs.table("weekly_prices"), _WEEKLY_PRICES, GAMEWEEK)
+    table = KeyedTable(spark, outputs.table("weekly_prices"), _WEEKLY_PRICES, PLAYER_WEEK)
     earlier = Window.partitionBy(*PLAYER).orderBy("gw").rowsBetween(Window.unboundedPreceding, -1)
     previous = {
         "previous_gw": F.max(F.when(F.isnotnull("price"), F.col("gw"))).over(earlier),
@@ -149,10 +148,9 @@ def stream_price_changes(
     }
 
     def store(batch: DataFrame, _: int) -> None:
-        reach = batch.groupBy("season").agg(F.min("gw").alias("from_gw"))
-        prices = newest_versions(batch.unionByName(table.read_partitions(reach).select(*batch.columns)))
-        revised = lookup(prices.withColumns(previous), reach, ["season"]).where(F.col("gw") >= F.col("from_gw"))
-        table.replace_partitions(revised)
+        stored = stage(table.read_matching(batch, PLAYER))
+        revised = newest_versions(batch.unionByName(stored.select(*batch.columns))).withColumns(previous)
+        table.upsert(revised.select(*_WEEKLY_PRICES).exceptAll(stored))
 
     quotes = stats_feed(tables, files_per_batch).select(*_VERSION, to_tenths(F.col("now_cost")).alias("price"))
     catch_up(quotes, outputs.progress("weekly_prices"), store)

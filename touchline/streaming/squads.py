@@ -9,16 +9,17 @@ from touchline.operators.ranking import first_per_key
 from touchline.operators.squad_history import MANAGER_SEASON, MANAGER_WEEK
 from touchline.operators.squads import best_lineups, player_pool, with_players
 from touchline.operators.versions import GAMEWEEK, PLAYER
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_parquet
 from touchline.sources.squad_documents import has_squad, parse_responses, usable_responses
-from touchline.sources.stored_table import StoredTable, bucket_of
+from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 from touchline.streaming.feeds import catch_up, response_feed
-from touchline.workspace import stage
+from touchline.workspace import discard, stage
 
 _RESPONSE = {"response_id": "bigint", "manager_id": "bigint", "season": "string", "gw": "int"}
-_LIVE_SQUADS = {**_RESPONSE, "picks": schemas.PICKS, "bucket": "int"}
+_LIVE_SQUADS = {**_RESPONSE, "picks": schemas.PICKS}
 _OWNER_COUNTS = {
     "season": "string",
     "player_id": "bigint",
@@ -45,33 +46,32 @@ def stream_ownership(
     either finds its changes counted already or finds no changes at all.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    squads = StoredTable(spark, outputs.table("live_squads"), _LIVE_SQUADS, ["season", "bucket"])
-    counts = StoredTable(spark, outputs.table("live_ownership"), _OWNER_COUNTS, ["season"])
+    squads = KeyedTable(spark, outputs.table("live_squads"), _LIVE_SQUADS, MANAGER_SEASON)
+    counts = KeyedTable(spark, outputs.table("live_ownership"), _OWNER_COUNTS, PLAYER)
     version = F.struct("gw", "response_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unusable = batch.where(~has_squad()).select(*schemas.SQUAD_RESPONSES, "outcome").distinct()
         write_parquet(unusable, f"{outputs.quarantine('live_responses')}/batch_id={batch_id}")
 
-        newest = first_per_key(batch.where(has_squad()), MANAGER_SEASON, [version.desc()])
-        arrived = newest.withColumn("bucket", bucket_of("manager_id"))
-        live = squads.read_partitions(arrived).select(
+        arrived = first_per_key(batch.where(has_squad()), MANAGER_SEASON, [version.desc()])
+        live = squads.read_matching(batch, MANAGER_SEASON).select(
             *MANAGER_SEASON, version.alias("old_version"), F.col("picks").alias("old_picks")
         )
         is_newer = F.isnull("old_version") | (version > F.col("old_version"))
         changed = stage(arrived.join(live, MANAGER_SEASON, "left").where(is_newer))
-        counts.replace_partitions(_recounted(counts.read_partitions(changed), changed, batch_id))
-        squads.upsert(changed, MANAGER_SEASON)
+        counts.upsert(_recounted(counts, changed, batch_id))
+        squads.upsert(changed)
 
     parsed = parse_responses(response_feed(tables, files_per_batch))
     catch_up(parsed.withColumn("body", F.when(~has_squad(), F.col("body"))), outputs.progress("live_ownership"), store)
     return counts.read().where(F.col("owners") > 0).drop("batch_id")
 
 
-def _recounted(counts: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
-    """The counts after adding the ``picks`` of the changed squads and taking back their ``old_picks``."""
+def _recounted(counts: KeyedTable, changed: DataFrame, batch_id: int) -> DataFrame:
+    """The counts that move when the changed squads' ``picks`` are added and their ``old_picks`` taken back."""
     signed = F.explode(F.create_map(F.lit(1), F.col("picks"), F.lit(-1), F.col("old_picks"))).alias("sign", "squad")
-    steps = (
+    steps = stage(
         changed.select("season", signed)
         .select("season", "sign", F.inline("squad"))
         .groupBy("season", F.col("element").alias("player_id"))
@@ -79,13 +79,15 @@ def _recounted(counts: DataFrame, changed: DataFrame, batch_id: int) -> DataFram
             F.sum("sign").alias("owners_step"),
             F.sum(F.when(F.col("is_captain"), F.col("sign"))).alias("captains_step"),
         )
+        .where("owners_step != 0 OR captains_step != 0")
     )
     due = ~F.col("batch_id").eqNullSafe(batch_id)
     totals = [
         (F.zeroifnull(name) + F.zeroifnull(F.when(due, F.col(f"{name}_step")))).alias(name)
         for name in ("owners", "captains")
     ]
-    return counts.join(steps, PLAYER, "full").select(*PLAYER, *totals, F.lit(batch_id).alias("batch_id"))
+    before = counts.read_matching(steps, PLAYER)
+    return steps.join(before, PLAYER, "left").select(*PLAYER, *totals, F.lit(batch_id).alias("batch_id"))
 
 
 def stream_lineup_advice(
@@ -114,4 +116,5 @@ def stream_lineup_advice(
     usable = usable_responses(response_feed(tables, files_per_batch))
     documents = usable.select("response_id", *MANAGER_WEEK, F.col("picks.element").alias("owned"))
     catch_up(documents, outputs.progress("lineup_advice"), store)
+    discard(pool)
     return table.read().drop(*GAMEWEEK, "batch_id")
