@@ -1,6 +1,6 @@
 """Order rows within groups without sending a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,18 +54,35 @@ def with_shared_rank(rows: DataFrame, group: Sequence[str], score: str, name: st
 
 
 def with_running_max(rows: DataFrame, group: Sequence[str], order: Order, value: str) -> DataFrame:
-    """Replace ``value`` by its maximum over the group's rows so far. The group columns must not be null.
+    """Replace ``value`` by its maximum over the group's rows so far. The group columns must not be null."""
+    return _running(rows, group, order, [value], F.max, F.greatest)
+
+
+def with_running_sums(rows: DataFrame, group: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the group's rows so far. No group or value may be null."""
+    return _running(rows, group, order, values, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+
+def _running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    values: Sequence[str],
+    total: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """A long group is cut into slices that run in parallel, each starting from the total of those before.
 
-    A long group is cut into slices that run in parallel, each starting from the maximum of those before.
     Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     """
-    sliced = checkpoint(_in_slices(rows, group, order))
-    peaks = sliced.groupBy(*group, "_slice").agg(F.max(value).alias("_peak"))
-    carried = peaks.select(*group, "_slice", F.max("_peak").over(_earlier_slices(group)).alias("_carried"))
+    sliced, earlier = checkpoint(_in_slices(rows, group, order)), _earlier_slices(group)
+    per_slice = sliced.groupBy(*group, "_slice").agg(*[total(name).alias(name) for name in values])
+    before = F.when(F.count("*").over(earlier) > 0, F.struct(*[total(name).over(earlier).alias(name) for name in values]))
+    carried = per_slice.select(*group, "_slice", before.alias("_carried")).where(F.isnotnull("_carried"))
     so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(F.broadcast(carried.where(F.isnotnull("_carried"))), [*group, "_slice"], "left")
-        .withColumn(value, F.greatest(F.max(value).over(so_far), "_carried"))
+        sliced.join(F.broadcast(carried), [*group, "_slice"], "left")
+        .withColumns({name: combine(total(name).over(so_far), F.col("_carried")[name]) for name in values})
         .select(*rows.columns)
     )
 
