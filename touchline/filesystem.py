@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it, spelt out with its file system so that other libraries find the same place."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made for itself."""
     filesystem, location = _locate(spark, path)
