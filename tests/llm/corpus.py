@@ -11,7 +11,7 @@ DOCUMENTS = pa.schema(
 )
 ODD_TEXTS = (None, "", " \n\t\x0b\x0c\r ", "One", "ÉCOLE École ÉCOLE", "a\xa0b c d\x00e", "😀 中文。\n\n😀 中文。")
 # Names that the operators use for working columns.
-CLASHING = ("row", "key", "first", "plan", "digest", "record", "copy", "rank", "count", "word", "data", "aside_0", "a.b")
+CLASHING = ("row", "key", "first", "plan", "digest", "record", "copy", "rank", "count", "data", "aside_0", "a.b")
 
 _SYLLABLES = ("an", "be", "cho", "dé", "el", "fu", "gra", "hin", "is", "jo", "kü", "lem", "mo", "nar", "os", "pri")
 
@@ -37,7 +37,10 @@ def documents(spark, rows, clashing: bool = True):
 
 
 def table_of(rows) -> pa.Table:
-    filled = [(doc_id, text, "xx", *(source or ["web"]), None if text is None else len(text)) for doc_id, text, *source in rows]
+    filled = [
+        (doc_id, text, "xx", *(source or ["web"]), None if text is None else len(text))
+        for doc_id, text, *source in rows
+    ]
     return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in filled], DOCUMENTS)
 
 

@@ -38,7 +38,8 @@ def test_the_job_matches_the_library_and_decodes_to_the_text(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         ids = encode(text or "")
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(rows_of(jobs.bpe_round_trip(spark, write_documents(tmp_path, rows))), expected)
 

@@ -54,7 +54,8 @@ def test_scores_match_plain_counting_whether_words_are_broadcast_or_joined(spark
     texts = [*[prose(rng, 60) for _ in range(30)], *ODD_TEXTS * 2, prose(rng, 30_000), "w" * 5000]
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     vocabulary = UnigramVocabulary.load(jobs.tokenizer_file(jobs.PIECE_MODEL))
-    assert_same_rows(rows_of(jobs.lattice_scores(spark, write_documents(tmp_path, rows))), plain_scores(rows, vocabulary))
+    scored = jobs.lattice_scores(spark, write_documents(tmp_path, rows))
+    assert_same_rows(rows_of(scored), plain_scores(rows, vocabulary))
     mostly_joined = score_documents(documents(spark, rows), TINY, in_fold(F.col("doc_id"), 1), broadcast_words=20)
     assert_same_rows(rows_of(mostly_joined), plain_scores(rows, TINY))
 

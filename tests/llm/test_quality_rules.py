@@ -31,8 +31,8 @@ def test_counts_are_exact_and_votes_keep_prose_and_reject_junk(spark, tmp_path):
     junk = [spoil.join(words_of(prose(rng, 80))) for spoil in (" | ", "### ", "$$$ ") for _ in range(4)]
     junk += [" ".join(word for word in words_of(prose(rng, 8)) for _ in range(5)) for _ in range(4)]
     borderline = [" ".join(["a b c d e", *map(str, range(n)), "a b c d e"]) for n in (39, 40)]
-    rows = [*enumerate([*clean, *flawed, *junk, *borderline, *ODD_TEXTS, "x\n x\nx\n\n\nx", "a " * 7]), (None, clean[0])]
-    rows.append(rows[0])
+    rows = [*enumerate([*clean, *flawed, *junk, *borderline, *ODD_TEXTS, "x\n x\nx\n\n\nx", "a " * 7])]
+    rows += [(None, clean[0]), rows[0]]
 
     result = jobs.quality_votes(spark, write_documents(tmp_path, rows)).collect()
     assert_same_rows([row[:7] for row in result], [(doc_id, *plain_counts(text)) for doc_id, text in rows])

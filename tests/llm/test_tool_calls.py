@@ -13,7 +13,7 @@ TOOLS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type
 
 def linked(spark, rows, **options):
     schema = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
-    messages = spark.createDataFrame(rows, schema).selectExpr("*", "1 AS place", "2 AS kind", "3 AS `order`", "4 AS row")
+    messages = spark.createDataFrame(rows, schema).selectExpr("*", "1 AS place", "2 AS kind", "3 AS row")
     return sorted(link_tool_calls(messages, TOOLS, **options).collect(), key=lambda row: (row.conv_id or 0, row.step))
 
 
@@ -63,7 +63,9 @@ def test_random_dependencies_are_honoured_across_blocks_and_cycles_are_found(spa
     for conv in range(1, 25):
         for call in range(7):
             needs[conv, str(call)] = [str(other) for other in range(7) if rng.random() < 0.12]
-    rows = [(conv, int(call) // 2, "assistant", "", [(call, "noop", "{}", on)], None) for (conv, call), on in needs.items()]
+    rows = [
+        (conv, int(call) // 2, "assistant", "", [(call, "noop", "{}", on)], None) for (conv, call), on in needs.items()
+    ]
     can_run = set()
     for _ in range(7):
         can_run |= {key for key, on in needs.items() if all((key[0], other) in can_run for other in on)}
@@ -79,7 +81,9 @@ def test_no_messages_give_no_rows(spark):
     assert linked(spark, []) == []
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[1,]", pytest.param("[" * 10**5, id="deep")])
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[1,]", pytest.param("[" * 10**5, id="deep")]
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
@@ -91,7 +95,8 @@ def test_json_without_a_canonical_form_is_refused(text):
         (True, {"type": "integer"}, ["$: type"]),
         (None, {"type": ["string", "null"]}, []),
         (True, {"enum": [1, "a"]}, ["$: enum"]),
-        ([0, 9.5], {"maxItems": 1, "items": {"minimum": 1, "maximum": 9}}, ["$: maxItems", "$[0]: minimum", "$[1]: maximum"]),
+        ([0, 9.5], {"items": {"minimum": 1, "maximum": 9}}, ["$[0]: minimum", "$[1]: maximum"]),
+        ([1, 2], {"maxItems": 1}, ["$: maxItems"]),
         ("ab", {"minLength": 3, "pattern": "^b"}, ["$: minLength", "$: pattern"]),
         ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$.a: required", "$.b: not allowed"]),
         (3, {"anyOf": [{"type": "string"}, {"maximum": 2}]}, ["$: anyOf"]),

@@ -4,7 +4,7 @@ Fingerprints are stored vertically: word ``k`` of plane ``b`` holds bit ``b`` of
 per lane. Their distances to a query are kept the same way, as the planes of a binary counter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,10 +17,14 @@ _PLANES_PER_CHECK = 8
 _QUERIES_PER_PASS = 256
 
 
+def bit_rows(words: Sequence[int] | np.ndarray) -> np.ndarray:
+    """A row of 64 bits, lowest first, for each unsigned word."""
+    return np.unpackbits(np.asarray(words, "<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
+
+
 def to_planes(fingerprints: np.ndarray) -> np.ndarray:
     """The bit planes of unsigned fingerprints: a row per bit and a column per block."""
-    padded = np.pad(fingerprints.astype("<u8"), (0, -len(fingerprints) % LANES))
-    bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(-1, BITS)
+    bits = bit_rows(np.pad(fingerprints, (0, -len(fingerprints) % LANES)))
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
 
 
@@ -33,7 +37,7 @@ def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> Iter
         first_block = (queries + 1) // LANES
         which, blocks = spread_ranges(first_block, (ends[queries] - 1) // LANES - first_block + 1)
         survivors, close = _close_lanes(planes, fingerprints[queries[which]], blocks, radius)
-        hits, lanes = np.nonzero(np.unpackbits(close.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, LANES))
+        hits, lanes = np.nonzero(bit_rows(close))
         left, right = queries[which[survivors[hits]]], blocks[survivors[hits]] * LANES + lanes
         wanted = (left < right) & (right < ends[left])
         yield left[wanted], right[wanted]

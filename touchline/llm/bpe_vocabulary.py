@@ -120,7 +120,7 @@ class PrefixTable:
             at = len(table)
             state = vocabulary.next_state(state, self.data[at])
             token = vocabulary.longest.item(state)
-            while (before := at - vocabulary.sizes.item(token)) >= 0 and not vocabulary.can_follow(table[before], token):
+            while (size := vocabulary.sizes.item(token)) <= at and not vocabulary.can_follow(table[at - size], token):
                 token = vocabulary.shorter.item(token)
             table.append(token)
             past_edit = at - start - len(data)

@@ -66,7 +66,7 @@ def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its basic counts, its probability of being good by the vote of the rules, and whether it is kept."""
+    """Per document: its basic counts, its probability of being good by the rules' votes, and whether it is kept."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     signals = stage(quality_rules.with_signals(documents).drop("text"))
     judged = quality_rules.with_verdict(signals, quality_rules.fit_label_model(signals))
@@ -82,7 +82,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many bytes lie in strings of 400 that occur twice, in how many spans, and a digest of the rest."""
+    """Per document: how many bytes lie in repeated strings of 400, in how many spans, and a digest of the rest."""
     marked = suffix_dedup.with_repeated_spans(read_table(spark, data_dir, "documents"))
     spans = F.col("repeated_spans")
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

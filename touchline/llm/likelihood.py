@@ -78,9 +78,8 @@ def _word_table(texts: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     counts = texts.select("held_out", "text").mapInArrow(_count_words, "word binary, uses long, count long")
     words = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
     count = F.col("count")
-    return words.withColumns(
-        {"known": (count > 0).cast("double"), "log_count": F.log10(count + SMOOTHING), "log_marginal": log_marginal("word")}
-    )
+    per_use = ((count > 0).cast("double"), F.log10(count + SMOOTHING), log_marginal("word"))
+    return words.withColumns(dict(zip(_SUMS, per_use)))
 
 
 def _common_words(words: DataFrame, at_most: int) -> pa.Table:

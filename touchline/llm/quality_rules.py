@@ -125,7 +125,8 @@ def estimate_accuracies(
     """
     kinds = sorted(set(flaws))
     beliefs = [DocumentClass(0.8, (0.02,) * len(flaws))]
-    beliefs += [DocumentClass(0.2 / len(kinds), tuple(0.7 if flaw == kind else 0.2 for flaw in flaws)) for kind in kinds]
+    for kind in kinds:
+        beliefs.append(DocumentClass(0.2 / len(kinds), tuple(0.7 if flaw == kind else 0.2 for flaw in flaws)))
     total = sum(patterns.values())
     weight = max(1.0, prior_share * total)
 

@@ -73,7 +73,9 @@ def preferences_from_labels(
     return labels.sparkSession.createDataFrame(pa.table(pairs))
 
 
-def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, ridge: float = 0.003) -> Ranker:
+def fit_ranker(
+    documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, ridge: float = 0.003
+) -> Ranker:
     """Minimise the logistic loss on the feature differences of up to ``max_pairs`` distinct (winner, loser) pairs.
 
     Pairs that name an unknown document are ignored. An id that several rows share stands for the least of their

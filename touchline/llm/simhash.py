@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from touchline.llm.batches import run_starts
-from touchline.llm.bit_planes import BITS, close_pairs
+from touchline.llm.bit_planes import BITS, bit_rows, close_pairs
 from touchline.llm.columns import SetAside, digest, null_safe_key, spare_name, utf8
 from touchline.llm.components import component_roots, merge_labels
 from touchline.operators.joins import lookup
@@ -61,7 +61,7 @@ def with_component(documents: DataFrame, radius: int = MAX_BIT_DISTANCE, tile_si
     numbered = stage(
         documents.withColumns({key: F.coalesce("fingerprint", F.lit(0)), row: F.monotonically_increasing_id()})
     )
-    order = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.col(key).alias("key"), F.col(row).alias("row"))
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col(key).alias("key"), F.col(row).alias("row"))
     with scratch() as keep:
         distinct = stage(numbered.groupBy(F.col(key).alias("node")).agg(F.min(order).alias("first")))
         roots = component_roots(spanning_links(distinct.select(F.col("node").alias("fingerprint")), radius, tile_size))
@@ -124,8 +124,7 @@ def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
     shingles = map(b" ".join, zip(*[islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]))
     set_bits, total = np.zeros(BITS, np.int64), 0
     for hashes in batched(map(xxh64_intdigest, shingles, repeat(seed)), _SHINGLES_PER_PASS):
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
-        set_bits += bits.sum(axis=0, dtype=np.uint16)
+        set_bits += bit_rows(hashes).sum(axis=0, dtype=np.uint16)
         total += len(hashes)
     return np.packbits(2 * set_bits > total, bitorder="little").view("<i8")[0]
 

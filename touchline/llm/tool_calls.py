@@ -1,8 +1,8 @@
 """Format chats that use tools: link calls to results, order them by their dependencies, check them, write JSON.
 
-A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may hold ``tool_calls``, an array of (id, name, arguments,
-depends_on), or be the result of one, which its ``tool_call_id`` names. Ids hold within one conversation. The output has
-a row per entry and not per conversation, so a conversation may be of any length.
+A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may hold ``tool_calls``, an array of (id, name,
+arguments, depends_on), or be the result of one, which its ``tool_call_id`` names. Ids hold within one conversation. The
+output has a row per entry and not per conversation, so a conversation may be of any length.
 """
 
 from collections.abc import Mapping
@@ -30,10 +30,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], block_tur
     without a ``conv_id`` are one conversation. A message that only holds calls has no entry of its own. Null and empty
     texts are written as they are, and other columns are ignored.
 
-    Nothing is dropped. ``problems`` lists what is wrong: ``duplicate_id`` for all but the first call or result of an id,
-    as in repeated rows, ``missing_result``, ``orphan_result``, ``unknown_dependency``, ``cyclic_dependency`` for calls
-    in or behind a cycle, which stay in place, ``unknown_tool``, ``malformed_arguments``, and each way in which the
-    arguments break the JSON Schema that ``tools`` has for the name.
+    Nothing is dropped. ``problems`` lists what is wrong: ``duplicate_id`` for all but the first call or result of an
+    id, as in repeated rows, ``missing_result``, ``orphan_result``, ``unknown_dependency``, ``cyclic_dependency`` for
+    calls in or behind a cycle, which stay in place, ``unknown_tool``, ``malformed_arguments``, and each way in which
+    the arguments break the JSON Schema that ``tools`` has for the name.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
@@ -98,9 +98,10 @@ def _links(entries: DataFrame, block_turns: int) -> DataFrame:
     edges = stage(needs.join(calls.drop("depends_on").toDF("conv", "needs", "needs_place"), ["conv", "needs"], "left"))
     unknown = edges.where(F.isnull("needs_place")).select(*CALL, F.lit(True).alias("needs_unknown")).distinct()
     slots = delayed_slots(edges.where(F.isnotnull("needs_place")), block_turns).withColumn("is_stuck", F.isnull("slot"))
+    described = calls.select(*CALL, F.col("place").alias("call_place"))
+    described = described.join(unknown, CALL, "left").join(slots, CALL, "left")
     # Both sides hold one row per id, so no key of the hash join can be hot.
-    paired = calls.select(*CALL, F.col("place").alias("call_place")).join(unknown, CALL, "left").join(slots, CALL, "left")
-    return paired.join(results.hint("shuffle_hash"), CALL, "full")
+    return described.join(results.hint("shuffle_hash"), CALL, "full")
 
 
 def _with_step(entries: DataFrame, block_turns: int) -> DataFrame:

@@ -4,7 +4,7 @@ An archive that is one gzip stream can only be read from its start, by one task.
 every record as a gzip member of its own, and lists the members' offsets in a sidecar file. From then on any record can
 be fetched alone, and one archive can be read by many tasks.
 
-Tasks stream their files through ``pyarrow.fs``, so a folder must be a path or URI that all executors can reach. A file
+Tasks stream their files through ``pyarrow.fs``, so a folder must lie on a file system that it knows. A file
 gets its final name only when it is whole, and a task that runs again writes the same name.
 """
 
@@ -13,6 +13,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from touchline.filesystem import full_uri
 from touchline.llm.columns import utf8
 from touchline.llm.warc_format import GZIP_WBITS, as_members, format_record, parse_record, payload_digest
 from touchline.operators.joins import lookup
@@ -64,7 +66,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(records: DataFrame, folder: str, date: str = UNKNOWN_DATE, level: int = 1) -> DataFrame:
-    """Write each partition of ``page_records`` as one gzip stream. Returns the path of each ``archive``."""
+    """Write each partition of ``page_records`` as one gzip stream. Returns the URI of each ``archive``."""
+    folder = full_uri(records.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -79,12 +82,13 @@ def write_archives(records: DataFrame, folder: str, date: str = UNKNOWN_DATE, le
 
 
 def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
-    """Rewrite each ``archive`` into ``folder`` with a gzip member per record, beside an index of JSON lines.
+    """Rewrite each ``archive`` URI into ``folder`` with a gzip member per record, beside an index of JSON lines.
 
     An archive may be one gzip stream, several, or not compressed. Memory holds one compressed record at a time. Returns
     (source, archive, records, error); of a damaged or missing source the whole records are kept and the error is told.
     Null paths are skipped and repeated ones count once.
     """
+    folder = full_uri(archives.sparkSession, folder)
     filesystem, location = fs.FileSystem.from_uri(folder)
     filesystem.create_dir(location)
     sources = archives.select("archive").dropna().distinct()
@@ -100,7 +104,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a folder of normalised archives: where each record lies, and its type, id and url."""
     entries = spark.read.schema(_INDEX).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
-    return entries.withColumn("archive", F.concat(F.lit(f"{folder}/"), "file")).drop("file")
+    return entries.withColumn("archive", F.concat(F.lit(f"{full_uri(spark, folder)}/"), "file")).drop("file")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def _record_id(digest: str, page_id: int | None) -> str:
 
 
 def _normalise_file(source: str, folder: str, level: int) -> dict:
-    stem = posixpath.basename(source).removesuffix(".gz").removesuffix(".warc").lstrip("._")
+    stem = re.sub("[^A-Za-z0-9]+", "-", posixpath.basename(source).removesuffix(".gz").removesuffix(".warc"))
     name = f"{stem}-{hashlib.sha1(source.encode()).hexdigest()[:12]}.warc.gz"
     outcome, offset = {"source": source, "archive": f"{folder}/{name}", "records": 0, "error": None}, 0
 
