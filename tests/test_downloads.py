@@ -38,9 +38,9 @@ def week(spark, tmp_path_factory):
     league, folder = messy_league(seed=8), tmp_path_factory.mktemp("downloads")
     stats = [row | {"Tackles won": 7, "position": "shadowed"} for row in league["playerstats"]]
     stats.sort(key=lambda row: row["stat_id"])
-    unused = ("ep_next", "status", "minutes")
+    used = [name for name in schemas.STATS_FILE if name not in ("ep_next", "status", "minutes")]
     files = {
-        "playerstats.csv": as_csv(stats, [*(n for n in schemas.STATS_FILE if n not in unused), "Tackles won", "position"]),
+        "playerstats.csv": as_csv(stats, [*used, "Tackles won", "position"]),
         "players.csv": as_csv(league["players"], schemas.PLAYERS_FILE),
         "teams.csv": as_csv(league["teams"], schemas.TEAMS_FILE) + "20,,No id,1500\n",
         "gameweek_summaries.csv": "id,is_next\n7,True\n6,true\n,True\n",
@@ -74,7 +74,8 @@ def test_each_manager_is_advised_from_their_last_good_document(week):
 def test_the_week_keeps_unknown_columns_quarantines_records_and_lists_the_bonus(spark, week):
     _, output, _, _ = week
     training = read_training(spark, f"{output}/training")
-    assert rows_of(training.select("tackles_won", "position_in_file", "minutes").distinct()) == [("7", "shadowed", None)]
+    unusual = training.select("tackles_won", "position_in_file", "minutes").distinct()
+    assert rows_of(unusual) == [("7", "shadowed", None)]
     rejected = spark.read.parquet(f"{output}/quarantine/season_files").select("line", "reason")
     assert_same_rows(rows_of(rejected), [("20,,No id,1500", "missing id"), (",True", "missing id")])
     earners = read_predictions(spark, f"{output}/predictions").where("defensive_bonus = 2").collect()

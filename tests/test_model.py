@@ -57,7 +57,8 @@ def test_the_size_of_the_cluster_does_not_change_the_model(spark, configure, med
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1 if spark.sparkContext.defaultParallelism > 1 else 4)
     configure({"spark.sql.shuffle.partitions": "3"})
     retrained = modelling.full_retrain(spark, medium_dir, settings=SHORT)
-    expected = model.predict_points(load_model(spark, f"{folder}/model"), modelling.model_feature_matrix(spark, medium_dir))
+    examples = modelling.model_feature_matrix(spark, medium_dir)
+    expected = model.predict_points(load_model(spark, f"{folder}/model"), examples)
     assert_same_rows(rows_of(retrained), rows_of(expected.select(*retrained.columns)))
 
 
@@ -84,7 +85,8 @@ def test_the_running_season_is_scored_better_than_by_the_mean(spark, medium_dir)
 
 
 def test_expected_points_rise_with_form(spark, medium_dir, trained):
-    scored = model.predict_points(load_model(spark, f"{trained[0]}/model"), features.scoring_features(spark, medium_dir))
+    inputs = features.scoring_features(spark, medium_dir)
+    scored = model.predict_points(load_model(spark, f"{trained[0]}/model"), inputs)
     assert scored.agg(F.corr("xp", "form")).first()[0] > 0.3
 
 

@@ -150,10 +150,15 @@ def test_salted_joins_still_prune_columns(spark, configure, small_dir, capsys):
     assert "_salt" in plan and "news" not in plan
 
 
-def test_the_training_table_reads_the_statistics_once_without_broadcasts(spark, configure, small_dir, capsys, monkeypatch):
+def test_statistics_are_read_once_without_broadcasts(spark, configure, small_dir, capsys, monkeypatch):
     configure(NO_BROADCAST)
     store, inputs = workspace._stage, []
-    monkeypatch.setattr(workspace, "_stage", lambda frame, owner: inputs.extend(frame.inputFiles()) or store(frame, owner))
+
+    def watched_store(frame, owner):
+        inputs.extend(frame.inputFiles())
+        return store(frame, owner)
+
+    monkeypatch.setattr(workspace, "_stage", watched_store)
     plan = physical_plan(training.training_table(Tables(spark, small_dir)), capsys)
     assert inputs and not any("playerstats" in file for file in inputs)
     assert plan.count("playerstats.parquet") == 1
@@ -164,8 +169,8 @@ def test_a_hot_key_of_derived_rows_is_split_by_adaptive_execution(spark, configu
     configure(NO_BROADCAST | UNCOALESCED | {f"spark.sql.adaptive.{name}": "1k" for name in sizes})
     configure({"spark.sql.shuffle.partitions": "32"})
     joined = lookup(skewed.repartition(8), spark.range(400).selectExpr("id AS key", "id AS value"), ["key"], "left")
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("id"), F.max("value"))
-    assert max(row[1] for row in tasks.collect()) < 6_000 / 6
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    assert max(row[1] for row in tasks.agg(F.count("*"), F.max("id"), F.max("value")).collect()) < 6_000 / 6
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

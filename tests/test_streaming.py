@@ -67,7 +67,7 @@ def test_shuffled_arrivals_and_a_killed_batch_change_nothing(spark, tmp_path, mo
         (squads.stream_ownership, "squad_responses", "response_id", 1 + 2 * 15),
     ],
 )
-def test_one_new_row_writes_few_rows_and_leaves_no_staged_table(spark, small_dir, tmp_path, job, feed, serial, most_rows):
+def test_one_new_row_writes_little_and_leaves_nothing_staged(spark, small_dir, tmp_path, job, feed, serial, most_rows):
     def stored_files() -> set[Path]:
         return set((tmp_path / "out" / "tables").rglob("part-*"))
 

@@ -102,7 +102,7 @@ def test_job_gives_the_figures_worked_out_by_hand(spark, data_dir, job):
         (stream_ownership, "live_responses", False),
     ],
 )
-def test_just_the_unusable_responses_are_quarantined_once_with_their_body(spark, data_dir, tmp_path, job, folder, needs_bank):
+def test_unusable_responses_are_quarantined_once_with_their_body(spark, data_dir, tmp_path, job, folder, needs_bank):
     job(spark, data_dir, tmp_path)
     quarantined = sorted(spark.read.parquet(f"{tmp_path}/quarantine/{folder}").collect())
     expected = [(4, "bad_transfers")] * needs_bank + [(5, "http_error"), (6, "bad_picks"), (7, "bad_json")]

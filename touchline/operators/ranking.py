@@ -77,7 +77,8 @@ def _running(
     """
     sliced, earlier = checkpoint(_in_slices(rows, group, order)), _earlier_slices(group)
     per_slice = sliced.groupBy(*group, "_slice").agg(*[total(name).alias(name) for name in values])
-    before = F.when(F.count("*").over(earlier) > 0, F.struct(*[total(name).over(earlier).alias(name) for name in values]))
+    totals = F.struct(*[total(name).over(earlier).alias(name) for name in values])
+    before = F.when(F.count("*").over(earlier) > 0, totals)
     carried = per_slice.select(*group, "_slice", before.alias("_carried")).where(F.isnotnull("_carried"))
     so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -97,7 +97,7 @@ def ingest_squad_responses(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from raw season folders straight to a stored training table of all their statistics; return its main columns."""
+    """Go from raw season folders to a stored training table of all their statistics, and return its main columns."""
     files, outputs = Tables(spark, data_dir).files, Outputs(spark, output_dir)
     stats = load_files(files, season_files.STATS, keep_unknown=True)
     players, teams = (load_files(files, kind) for kind in (season_files.PLAYERS, season_files.TEAMS))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from touchline.operators.calendar import next_gameweeks, with_next_gameweek
 from touchline.operators.context import with_player_and_team
-from touchline.operators.predictions import bonus_earners, game_forecasts, leaders, leaders_by_position, rank_predictions
+from touchline.operators.predictions import (
+    bonus_earners,
+    game_forecasts,
+    leaders,
+    leaders_by_position,
+    rank_predictions,
+)
 from touchline.operators.versions import latest_per_player, newest_versions
 from touchline.rules import LAST_GAMEWEEK
 from touchline.sources.outputs import Outputs

@@ -28,7 +28,8 @@ def read_managers(spark: SparkSession, path: str, quarantine: str | None = None)
     Unreadable fields become null. Lines that name no manager or no season are written to ``quarantine``.
     """
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    parsed = lines.where(F.trim("line") != "").withColumn("document", F.from_json("line", schemas.ddl(schemas.MANAGERS)))
+    document = F.from_json("line", schemas.ddl(schemas.MANAGERS))
+    parsed = with_computed(lines.where(F.trim("line") != ""), document=document)
     reason = F.coalesce(*[F.when(F.isnull(f"document.{key}"), f"missing {key}") for key in ("manager_id", "season")])
     if quarantine:
         write_parquet(parsed.select("path", "line", reason.alias("reason")).dropna(), quarantine)
