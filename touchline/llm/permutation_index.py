@@ -24,10 +24,11 @@ N_PIVOTS = 1024
 PREFIX_LENGTH = 128
 SHARD_ROWS = 4096
 QUERY_BLOCK_ROWS = 1024
-RERANK_SHARE = 0.05
+RERANK_SHARE = 0.1
 
 _ENTRIES = "shard long, vec_id long, vector array<double>, pivot int, members array<int>, places array<short>"
 _RERANK_PER_NEIGHBOUR = 16
+_SAMPLE_PER_PIVOT = 4
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,14 @@ def build_index(
     shard_rows: int = SHARD_ROWS,
     seed: int = 42,
 ) -> PermutationIndex:
-    """Index every usable vector of the commonest length. The pivots are a seeded sample of ``n_pivots`` of them."""
+    """Index every usable vector of the commonest length. Pivots come from a seeded sample of four times as many."""
     with scratch() as keep:
         vectors = stage(usable_vectors(embeddings))
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         vectors = vectors.where(F.size("vector") == length)
-        sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(n_pivots).toArrow()
-        pivots = np.unique(_matrix(sample["vector"], length), axis=0)
+        sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
+        pivots = _spread_out(_matrix(sample["vector"], length), n_pivots, seed)
         prefix_length, n_shards = min(prefix_length, len(pivots)), max(1, math.ceil(n_vectors / shard_rows))
 
         def with_inverted_files(shard: pa.Table) -> pa.Table:
@@ -97,7 +98,8 @@ def search(
     """The ``k`` nearest vectors found for each usable query, as (query_id, rank, vec_id, score).
 
     The score is the exact Euclidean distance, and ties go to the smaller id. A vector with the query's own id is no
-    candidate. ``rerank_share`` of each shard, and at least 16 ``k`` vectors, are measured; at 1 the search is exact.
+    candidate. The best ``rerank_share`` of each shard by footrule, and at least 16 ``k`` vectors, are measured, along
+    with all that the footrule can hardly tell from the last of those, such as near copies. At 1 the search is exact.
     """
     pivots, prefix_length, length = index.pivots, index.prefix_length, index.pivots.shape[1]
     asked = usable_vectors(queries).where(F.size("vector") == length)
@@ -110,10 +112,10 @@ def search(
             ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vector"], length)
             points = _matrix(block["vector"], length)
             footrules = _footrules(_invert(points, pivots, prefix_length), files, (len(block), len(ids)), prefix_length)
-            depth = max(math.ceil(rerank_share * len(ids)), _RERANK_PER_NEIGHBOUR * k)
+            depth = min(max(math.ceil(rerank_share * len(ids)), _RERANK_PER_NEIGHBOUR * k), len(ids) - 1)
             for query_id, point, footrule in zip(block["vec_id"].to_numpy(), points, footrules):
-                ranked = np.argsort(footrule, kind="stable")
-                candidates = ranked[ids[ranked] != query_id][:depth]
+                worst = np.partition(footrule, depth)[depth] + prefix_length
+                candidates = np.flatnonzero((footrule <= worst) & (ids != query_id))
                 distances = np.sqrt(np.square(vectors[candidates] - point).sum(axis=1))
                 nearest = np.lexsort((candidates, distances))[:k]
                 found["query_id"].append(np.full(len(nearest), query_id))
@@ -146,6 +148,15 @@ def _matrix(vectors: pa.ChunkedArray, length: int) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), length)
 
 
+def _spread_out(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Draw vectors by their squared distance from those drawn before, as near copies would crowd out every prefix."""
+    random, chosen, gaps = np.random.default_rng(seed), [], np.full(len(sample), np.inf)
+    while len(chosen) < count and gaps.any():
+        chosen.append(np.argmax(gaps / random.exponential(size=len(sample))))
+        gaps = np.minimum(gaps, np.square(sample - sample[chosen[-1]]).sum(axis=1))
+    return sample[np.array(chosen, int)]
+
+
 def _invert(vectors: np.ndarray, pivots: np.ndarray, prefix_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Post vectors under their nearest pivots. Returns the offsets of the pivots' files, their members and places."""
     # Leaving out a vector's own squared length does not change its order of the pivots.
