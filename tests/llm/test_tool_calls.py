@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from touchline.llm import json_values
+from touchline.llm import call_order, json_values
 from touchline.llm.tool_calls import TOOL_CALLS, link_tool_calls
 
 TOOLS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}, "noop": {}}
@@ -66,9 +66,16 @@ def test_random_dependencies_are_honoured_across_blocks_and_cycles_are_found(spa
     rows = [
         (conv, int(call) // 2, "assistant", "", [(call, "noop", "{}", on)], None) for (conv, call), on in needs.items()
     ]
+    spans = [(conv, int(call) // 2, int(other) // 2) for (conv, call), on in needs.items() for other in on]
+    tied = {(conv, turn) for conv, first, last in spans for turn in range(first, last)}
+
+    def in_one_episode(conv, call, other):
+        return all((conv, turn) in tied for turn in range(int(other) // 2, int(call) // 2))
+
     can_run = set()
-    for _ in range(7):
-        can_run |= {key for key, on in needs.items() if all((key[0], other) in can_run for other in on)}
+    for (conv, call), on in list(needs.items()) * 7:
+        if all((conv, other) in can_run for other in on if in_one_episode(conv, call, other)):
+            can_run.add((conv, call))
 
     result = {(row.conv_id, row.call_id): row for row in linked(spark, rows, block_turns=2)}
     assert 0 < len(can_run) < len(needs) == len(result)
@@ -77,6 +84,17 @@ def test_random_dependencies_are_honoured_across_blocks_and_cycles_are_found(spa
     assert [row.step for row in result.values()] == [1, 2, 3, 4, 5, 6, 7] * 24
 
 
+def test_one_long_chain_of_swapped_calls_is_ordered_in_a_single_round(spark, monkeypatch):
+    def calls(turn):
+        return [(f"{2 * turn + n}", "noop", "", [f"{2 * turn + n - 1}"]) for n in (1, 0)]
+
+    rounds = []
+    monkeypatch.setattr(call_order, "discard", rounds.append)
+    result = linked(spark, [(1, turn, "assistant", "", calls(turn), None) for turn in range(1000)], block_turns=8)
+    assert [(row.step, row.call_id) for row in result] == [(number + 1, f"{number}") for number in range(2000)]
+    assert len(rounds) == 1
+
+
 def test_no_messages_give_no_rows(spark):
     assert linked(spark, []) == []
 

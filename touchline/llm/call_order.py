@@ -2,6 +2,9 @@
 
 A call's *slot* is the latest place among itself and all calls that it needs, followed by how many calls of that chain
 wait for the one at that place. Sorting by slot puts every call after those that it needs and moves no other.
+
+A call that needs a later one ties the turns between them into an *episode*. No call ever moves out of its episode, so
+episodes are ordered independently, however long the conversation and its chains of calls.
 """
 
 from collections import Counter, defaultdict
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from touchline.operators.ranking import with_running_max
 from touchline.workspace import discard, stage
 
 CALL = ["conv", "call_id"]
@@ -27,19 +31,17 @@ def own_slot(place: str) -> Column:
 
 
 def block_of(place: str, block_turns: int) -> Column:
-    """The stretch of a conversation in which a place or slot lies."""
+    """The block of turns in which a place or slot lies."""
     return F.floor(F.col(place)[0] / block_turns)
 
 
 def delayed_slots(edges: DataFrame, block_turns: int) -> DataFrame:
     """From (conv, call_id, place, needs, needs_place), the ``slot`` of every call that may have to move.
 
-    It is null for calls in or behind a cycle. All that precedes a conversation's first forward reference is in order
-    already. The rest is sorted by Kahn's method in stretches of ``block_turns`` turns, which tell each other their
-    slots in rounds, so that no task holds a whole conversation.
+    It is null for calls in a cycle, or behind one in the same episode. Episodes are sorted by Kahn's method in blocks
+    of ``block_turns`` turns, which tell each other their slots in rounds, so that no task holds a long one whole.
     """
-    first_forward = edges.where("needs_place >= place").groupBy("conv").agg(F.min("place").alias("from_place"))
-    suspect = stage(edges.join(first_forward, "conv").where("place >= from_place"))
+    suspect = stage(_within_episodes(edges))
     unsettled = suspect.select("conv", F.col("call_id").alias("needs"), F.lit(True).alias("unsettled")).distinct()
     known = F.when(F.isnull("unsettled"), own_slot("needs_place"))
     pending = suspect.join(unsettled, ["conv", "needs"], "left").select(
@@ -59,6 +61,20 @@ def delayed_slots(edges: DataFrame, block_turns: int) -> DataFrame:
             return reduce(DataFrame.unionByName, rounds, stuck)
 
 
+def _within_episodes(edges: DataFrame) -> DataFrame:
+    """The edges that stay inside one episode, in the conversations where some call needs a later one."""
+    out_of_order = edges.where("needs_place >= place").select("conv").distinct()
+    turns = {"turn": F.col("place")[0], "reach": F.col("needs_place")[0]}
+    edges = edges.join(out_of_order, "conv", "left_semi").withColumns(turns)
+    # Each turn is listed twice, so that its first row learns how far the turns before it reach.
+    marks = edges.groupBy("conv", "turn").agg(F.max("reach").alias("reach"))
+    marks = marks.select("conv", "turn", F.posexplode(F.array(F.lit(None), "reach")).alias("mark", "reach"))
+    reached = with_running_max(marks, ["conv"], ["turn", "mark"], "reach").where("mark = 0")
+    opens = F.when(F.isnull("reach") | (F.col("reach") < F.col("turn")), F.col("turn"))
+    episodes = with_running_max(reached.select("conv", "turn", opens.alias("start")), ["conv"], ["turn"], "start")
+    return edges.join(episodes, ["conv", "turn"]).where("reach >= start")
+
+
 def _settle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = (edge for batch in batches for edge in batch.to_pylist())
     settled = (

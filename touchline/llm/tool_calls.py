@@ -32,7 +32,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], block_tur
 
     Nothing is dropped. ``problems`` lists what is wrong: ``duplicate_id`` for all but the first call or result of an
     id, as in repeated rows, ``missing_result``, ``orphan_result``, ``unknown_dependency``, ``cyclic_dependency`` for
-    calls in or behind a cycle, which stay in place, ``unknown_tool``, ``malformed_arguments``, and each way in which
+    calls that a cycle holds up, which stay in place, ``unknown_tool``, ``malformed_arguments``, and each way in which
     the arguments break the JSON Schema that ``tools`` has for the name.
     """
     for schema in tools.values():
@@ -105,7 +105,7 @@ def _links(entries: DataFrame, block_turns: int) -> DataFrame:
 
 
 def _with_step(entries: DataFrame, block_turns: int) -> DataFrame:
-    """Number a conversation's entries by ``order``: within each stretch of turns, after those of earlier stretches."""
+    """Number a conversation's entries by ``order``: within each block of turns, after those of earlier blocks."""
     blocked = entries.withColumn("block", block_of("order", block_turns))
     before = F.sum("count").over(Window.partitionBy("conv").orderBy("block")) - F.col("count")
     starts = blocked.groupBy("conv", "block").count().select("conv", "block", before.alias("before"))
