@@ -1,6 +1,7 @@
 """Link statistics to players, clubs and opponents. Ids are dealt anew each season, so every key includes it."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from touchline.operators.ranking import first_per_key
 from touchline.operators.sizing import fits_broadcast
 from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.rules import LAST_GAMEWEEK
+from touchline.workspace import stage
 
 CLUB = ["season", "team_code"]
 CLUB_WEEK = ["season", "gw", "team_id"]
@@ -75,7 +77,7 @@ def club_matches(fixtures: DataFrame) -> DataFrame:
 
 def with_opponent(rows: DataFrame, fixtures: DataFrame, gw: str = "gw") -> DataFrame:
     """Add the club's opponent in the gameweek held by column ``gw``. A club without a match gets nulls."""
-    return lookup(rows, first_fixtures(fixtures).withColumnRenamed("gw", gw), ["season", gw, "team_id"], "left")
+    return Schedule.of(fixtures).with_opponent(rows, gw)
 
 
 def with_next_opponent(rows: DataFrame, fixtures: DataFrame, upcoming: Mapping[str, int]) -> DataFrame:
@@ -88,12 +90,32 @@ def loaded_gameweeks(fixtures: DataFrame) -> DataFrame:
     return fixtures.where(F.col("gw").between(1, LAST_GAMEWEEK)).select(*GAMEWEEK).distinct()
 
 
-def training_rows(weekly_stats: DataFrame, players: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Schedule:
+    """What the fixtures say about statistics rows: the ``loaded_gameweeks`` and the clubs' ``first_fixtures``."""
+
+    loaded: DataFrame
+    opponents: DataFrame
+
+    @classmethod
+    def of(cls, fixtures: DataFrame) -> "Schedule":
+        """The schedule of some fixtures, not yet computed."""
+        return cls(loaded_gameweeks(fixtures), first_fixtures(fixtures))
+
+    def staged(self) -> "Schedule":
+        """The same, computed once for the many batches of a stream."""
+        return Schedule(stage(self.loaded), stage(self.opponents))
+
+    def with_opponent(self, rows: DataFrame, gw: str = "gw") -> DataFrame:
+        """Add the club's opponent in the gameweek held by column ``gw``."""
+        return lookup(rows, self.opponents.withColumnRenamed("gw", gw), ["season", gw, "team_id"], "left")
+
+
+def training_rows(weekly_stats: DataFrame, players: DataFrame, teams: DataFrame, schedule: Schedule) -> DataFrame:
     """Give statistics with one row per player and gameweek their club and opponent.
 
     A gameweek without any fixture failed to load and loses its rows. A club without a fixture in a
     loaded gameweek has a blank, and its rows stay with no opponent.
     """
     linked = with_player_and_team(weekly_stats, players, teams, listed_name=True)
-    loaded = lookup(linked, loaded_gameweeks(fixtures), GAMEWEEK, "left_semi")
-    return with_opponent(loaded, fixtures).drop("opponent_team_id")
+    return schedule.with_opponent(lookup(linked, schedule.loaded, GAMEWEEK, "left_semi")).drop("opponent_team_id")

@@ -9,7 +9,7 @@ from touchline import schemas
 from touchline.functions.columns import mapped
 from touchline.functions.csv_text import split_fields
 from touchline.functions.numbers import to_millions
-from touchline.operators.context import OPPONENT, first_fixtures, training_rows
+from touchline.operators.context import OPPONENT, Schedule, first_fixtures, training_rows
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK
@@ -107,7 +107,7 @@ def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | No
         stats.last_per_key().withColumnRenamed("id", "player_id"),
         players.last_per_key(),
         normalize_teams(teams.last_per_key()),
-        fixtures.records.withColumn("fixture_seq", F.struct("file_id", "line_no")),
+        Schedule.of(fixtures.records.withColumn("fixture_seq", F.struct("file_id", "line_no"))),
     )
     write_training(training, outputs.training)
     return read_training(spark, outputs.training).select(

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.numbers import to_millions, to_tenths
 from touchline.operators.calendar import in_coming_gameweeks, in_seasons, next_gameweeks, with_next_gameweek
-from touchline.operators.context import with_opponent
+from touchline.operators.context import Schedule, training_rows
 from touchline.operators.form import past_seasons, scoring_rows
 from touchline.operators.joins import lookup
 from touchline.operators.model import predict_points
 from touchline.operators.predictions import with_adjusted_xp
 from touchline.operators.versions import PLAYER, PLAYER_WEEK, latest_first, latest_per_player, newest_versions
 from touchline.plans.forecasts import saved_model
-from touchline.plans.training import training_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
 from touchline.sources.stored_table import StoredTable
@@ -87,11 +86,13 @@ def stream_training_rows(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     columns = _VERSION | schemas.TRAINING
     table = KeyedTable(spark, outputs.table("live_training"), columns, PLAYER_WEEK, [F.desc("stat_id")])
+    with scratch():
+        schedule = Schedule.of(tables.fixtures).staged()
 
-    def store(batch: DataFrame, _: int) -> None:
-        table.upsert(training_table(tables, batch))
+        def store(batch: DataFrame, _: int) -> None:
+            table.upsert(training_rows(newest_versions(batch), tables.players, tables.teams, schedule))
 
-    catch_up(stats_feed(tables, files_per_batch), outputs.progress("live_training"), store)
+        catch_up(stats_feed(tables, files_per_batch), outputs.progress("live_training"), store)
     return table.read().select(
         *_VERSION,
         "event_points",
@@ -120,11 +121,12 @@ def stream_rescore_players(
     running = in_seasons(stats_feed(tables, files_per_batch), upcoming).select(*_VERSION, "web_name", *schemas.MEASURES)
     with scratch():
         past = past_seasons(tables.stats, tables.players, upcoming)
-        past, fixtures = replace(past, ppg=stage(past.ppg)), stage(in_coming_gameweeks(tables.fixtures, upcoming))
+        past = replace(past, ppg=stage(past.ppg))
+        schedule = Schedule.of(in_coming_gameweeks(tables.fixtures, upcoming)).staged()
 
         def store(batch: DataFrame, _: int) -> None:
             latest = with_next_gameweek(latest_per_player(batch), upcoming)
-            rows = with_opponent(scoring_rows(latest, past, tables.players, tables.teams), fixtures, gw="next_gw")
+            rows = schedule.with_opponent(scoring_rows(latest, past, tables.players, tables.teams), gw="next_gw")
             table.upsert(with_adjusted_xp(predict_points(model, rows)))
 
         catch_up(running, outputs.progress("live_predictions"), store)
