@@ -7,7 +7,7 @@ from touchline.functions import metrics
 from touchline.functions.columns import mapped
 from touchline.functions.scoring import blend_weight, blended_form
 from touchline.operators.context import with_player
-from touchline.operators.form import with_prior_ppg
+from touchline.operators.form import past_seasons, with_prior_ppg
 from touchline.operators.predictions import LEADERBOARD_SIZE
 from touchline.operators.ranking import top_n
 from touchline.operators.versions import GAMEWEEK, PLAYER, forecast_pairs, newest_versions, weeks_later
@@ -62,7 +62,7 @@ def blend_weight_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     weekly = newest_versions(tables.stats).withColumn("actual", weeks_later("event_points", 1))
     named = with_player(weekly.dropna(subset=["form", "actual"]), tables.players, listed_name=True)
-    cases = with_prior_ppg(named, tables.stats, tables.players).where(F.isnotnull("prior_season"))
+    cases = with_prior_ppg(named, past_seasons(tables.stats, tables.players)).where(F.isnotnull("prior_season"))
     weight = F.col("weight_pct") / 100
     blend = blended_form(F.col("ppg_last_season"), F.col("form"), weight)
     return (
