@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from touchline.operators.joins import lookup
 from touchline.operators.ranking import with_running_max
 from touchline.workspace import discard, stage
 
@@ -44,7 +45,7 @@ def delayed_slots(edges: DataFrame, block_turns: int) -> DataFrame:
     suspect = stage(_within_episodes(edges))
     unsettled = suspect.select("conv", F.col("call_id").alias("needs"), F.lit(True).alias("unsettled")).distinct()
     known = F.when(F.isnull("unsettled"), own_slot("needs_place"))
-    pending = suspect.join(unsettled, ["conv", "needs"], "left").select(
+    pending = lookup(suspect, unsettled, ["conv", "needs"], "left").select(
         *CALL, block_of("place", block_turns).alias("block"), "place", "needs", known.alias("needs_slot")
     )
     pending, rounds = stage(pending), []
@@ -65,7 +66,7 @@ def _within_episodes(edges: DataFrame) -> DataFrame:
     """The edges that stay inside one episode, in the conversations where some call needs a later one."""
     out_of_order = edges.where("needs_place >= place").select("conv").distinct()
     turns = {"turn": F.col("place")[0], "reach": F.col("needs_place")[0]}
-    edges = edges.join(out_of_order, "conv", "left_semi").withColumns(turns)
+    edges = lookup(edges, out_of_order, ["conv"], "left_semi").withColumns(turns)
     # Each turn is listed twice, so that its first row learns how far the turns before it reach.
     marks = edges.groupBy("conv", "turn").agg(F.max("reach").alias("reach"))
     marks = marks.select("conv", "turn", F.posexplode(F.array(F.lit(None), "reach")).alias("mark", "reach"))
