@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_array, offsets_of
+from touchline.llm.sampling import seeded_sample
 from touchline.operators.ranking import top_n
 from touchline.workspace import scratch, stage
 
@@ -68,7 +69,7 @@ def build_index(
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         vectors = vectors.where(F.size("vector") == length)
-        sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
+        sample = seeded_sample(vectors, ["vec_id"], _SAMPLE_PER_PIVOT * n_pivots, seed)
         pivots = _spread_out(_matrix(sample["vector"], length), n_pivots, seed)
         prefix_length, n_shards = min(prefix_length, len(pivots)), max(1, math.ceil(n_vectors / shard_rows))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_array
 from touchline.llm.columns import utf8
+from touchline.llm.sampling import seeded_sample
 
 MAX_LABELLED_PER_CLASS = 5_000
 MAX_PAIRS = 20_000
@@ -64,7 +65,7 @@ def preferences_from_labels(
 
     def sample(quality: int) -> pa.ChunkedArray:
         ids = labels.where(F.col("quality") == quality).select("doc_id").dropna().distinct()
-        return ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_per_class).toArrow()["doc_id"]
+        return seeded_sample(ids, ["doc_id"], max_per_class, seed)["doc_id"]
 
     sides = {"winner": sample(1), "loser": sample(0)}
     if not all(map(len, sides.values())):
@@ -74,15 +75,15 @@ def preferences_from_labels(
 
 
 def fit_ranker(
-    documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, ridge: float = 0.003
+    documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, ridge: float = 0.003, seed: int = 42
 ) -> Ranker:
     """Minimise the logistic loss on the feature differences of up to ``max_pairs`` distinct (winner, loser) pairs.
 
     Pairs that name an unknown document are ignored. An id that several rows share stands for the least of their
     feature vectors. Without pairs, all documents are equally strong.
     """
-    pairs = preferences.select("winner", "loser").dropna().distinct()
-    pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs).collect()
+    distinct = preferences.select("winner", "loser").dropna().distinct()
+    pairs = list(zip(*seeded_sample(distinct, distinct.columns, max_pairs, seed).to_pydict().values()))
     ids = pa.table({"doc_id": sorted({doc_id for pair in pairs for doc_id in pair})})
 
     @F.arrow_udf("array<double>")
