@@ -109,7 +109,7 @@ def with_signals(documents: DataFrame) -> DataFrame:
 
 
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Fit on the votes of all documents. The driver gets one count per pattern, so 3 ** len(rules) rows at most."""
+    """Fit on the votes of all documents. One count per pattern is fetched, so 3 ** len(rules) rows at most."""
     counts = signals.groupBy(_votes(rules).alias("votes")).count().collect()
     return estimate_accuracies({tuple(votes): count for votes, count in sorted(counts)}, [rule.flaw for rule in rules])
 
