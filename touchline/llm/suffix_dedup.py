@@ -31,7 +31,10 @@ _SPANS = "array<struct<start: int, end: int>>"
 _PAIR = ["rank", "next_rank", "step"]
 _RUN = ["segment", "cut", "first", "last"]
 # Every step ends in a written table, so its shuffle files can go at once.
-_SAVE_DISK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAVE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def with_repeated_spans(
@@ -136,22 +139,23 @@ def _repeated_windows(runs: DataFrame, segments: DataFrame, phrasing: Phrasing)
     that open, one run of each context is split and looked at again, down to single windows.
     """
     texts = stage(segments.select("segment", "data").join(runs.select("segment").distinct(), "segment", "left_semi"))
-    repeats, earlier = [], runs
+    repeats, earlier, is_shared = [], runs, F.col("count") > 1
     for width in sorted({phrasing.choices, round(phrasing.choices**0.5), 1}, reverse=True):
         by_segment = runs.groupBy("segment").agg(F.collect_list(F.struct("rank", "cut", "first", "last")).alias("runs"))
         split = partial(phrasing.window_runs, width=width)
         parts = stage(texts.join(by_segment, "segment").mapInArrow(split, WINDOW_RUNS))
         discard(earlier)
 
+        # A single window is its own context. Counts are staged, as only then can Spark split a hot key's join.
         keys = ["rank", "context"] if width > 1 else ["rank"]
         counted = parts.groupBy(*keys).agg(F.count("*").alias("count"), *[F.first(name).alias(name) for name in _RUN])
-        contexts = earlier = stage(counted) if width > 1 else counted
-        repeated = parts.join(contexts.where(F.col("count") > 1).select(*keys), keys, "left_semi")
+        contexts = earlier = stage(counted if width > 1 else counted.where(is_shared).select("rank", "count"))
+        repeated = parts.join(contexts.where(is_shared).select(*keys), keys, "left_semi")
         repeats.append(stage(repeated.select("segment", "first", "last")))
         discard(parts)
-
-        ranks = contexts.groupBy("rank").agg(((F.count("*") > 1) & (F.min("count") == 1)).alias("open"))
-        runs = contexts.join(ranks.where("open"), "rank", "left_semi")
+        if width > 1:
+            ranks = contexts.groupBy("rank").agg(((F.count("*") > 1) & ~F.bool_and(is_shared)).alias("open"))
+            runs = contexts.join(stage(ranks.where("open")), "rank", "left_semi")
     return reduce(DataFrame.unionByName, repeats)
 
 
