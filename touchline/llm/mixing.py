@@ -22,7 +22,7 @@ WEIGHT_CYCLE = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
-_DIGIT_BITS, _DIGITS = 12, 3
+_DIGIT_BITS, _DIGITS = 8, 5
 
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
