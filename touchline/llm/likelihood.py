@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import offsets_of, size_slices
 from touchline.llm.columns import or_empty
 from touchline.llm.lattice import UnigramVocabulary
+from touchline.session import configured
 from touchline.workspace import scratch, stage
 
 SMOOTHING = 0.5
@@ -25,6 +26,7 @@ BROADCAST_WORDS = 2**18
 
 _BROADCAST_WORD_BYTES = 64
 _SLICE_BYTES = 4 * 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES)}
 _SUMS = ("known", "log_count", "log_marginal")
 _PARTIAL_SUMS = "n_words long, known double, log_count double, log_marginal double, rare_words array<binary>"
 
@@ -40,7 +42,7 @@ def score_documents(
     rows counting each time. ``n_known`` of the ``n_tokens`` were seen in training.
     """
     texts = documents.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), or_empty("text").alias("text"))
-    with scratch() as keep:
+    with configured(documents.sparkSession, _SMALL_BATCHES), scratch() as keep:
         words = stage(_word_table(texts, vocabulary))
         n_words, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
         add_common = partial(_add_common_words, common=_common_words(words, broadcast_words))
