@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.columns import digest, let, spare_name, utf8
 from touchline.llm.phrases import SUFFIXES, WINDOW_RUNS, Phrasing
-from touchline.session import configured
+from touchline.llm.working_tables import compact_scratch
 from touchline.workspace import discard, scratch, stage
 
 MIN_REPEAT_BYTES = 400
@@ -30,11 +30,6 @@ SEGMENT_BYTES = 2**20
 _SPANS = "array<struct<start: int, end: int>>"
 _PAIR = ["rank", "next_rank", "step"]
 _RUN = ["segment", "cut", "first", "last"]
-# Every step ends in a written table, so its shuffle files can go at once.
-_SAVE_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
 
 
 def with_repeated_spans(
@@ -48,7 +43,7 @@ def with_repeated_spans(
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
-    with configured(documents.sparkSession, _SAVE_DISK), scratch() as keep:
+    with compact_scratch(documents.sparkSession) as keep:
         segments = stage(_segments(documents, length, segment_bytes))
         phrasing = Phrasing(length)
         repeats = _repeated_windows(_tied_suffixes(segments, phrasing), segments, phrasing)
