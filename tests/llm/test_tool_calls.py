@@ -118,12 +118,35 @@ def test_json_without_a_canonical_form_is_refused(text):
         ("ab", {"minLength": 3, "pattern": "^b"}, ["$: minLength", "$: pattern"]),
         ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$.a: required", "$.b: not allowed"]),
         (3, {"anyOf": [{"type": "string"}, {"maximum": 2}]}, ["$: anyOf"]),
+        (3, {"oneOf": [{"type": "integer"}, {"minimum": 2}]}, ["$: oneOf"]),
+        (1, {"oneOf": [{"type": "integer"}, {"minimum": 2}]}, []),
+        (3, {"allOf": [{"maximum": 2}, {"not": {"const": 3}}]}, ["$: maximum", "$: not"]),
+        (False, {"const": 0, "minimum": 1, "multipleOf": 7}, ["$: const"]),
+        (0, {"exclusiveMinimum": 0, "exclusiveMaximum": 1}, ["$: exclusiveMinimum"]),
+        ([0.3, 0.35], {"items": {"multipleOf": 0.1}}, ["$[1]: multipleOf"]),
+        ([1, True, [1]], {"uniqueItems": True}, []),
+        ([{"a": 1, "b": 2}, {"b": 2, "a": 1}], {"uniqueItems": True}, ["$: uniqueItems"]),
+        ([1, 2], {"prefixItems": [{"type": "string"}], "items": False}, ["$[0]: type", "$[1]: not allowed"]),
+        ({}, {"minProperties": 1}, ["$: minProperties"]),
+        ([1, "a"], {"$defs": {"id": {"type": "integer"}}, "items": {"$ref": "#/$defs/id"}}, ["$[1]: type"]),
+        ([[], [[1]]], {"type": "array", "items": {"$ref": "#"}}, ["$[1][0][0]: type"]),
+        (1, {"$ref": "#"}, ["$: nested too deeply"]),
     ],
 )
 def test_schema_keywords(value, schema, expected):
-    assert list(json_values.violations(value, schema)) == expected
+    json_values.require_supported(schema)
+    assert json_values.violations(value, schema) == expected
 
 
-def test_a_schema_that_cannot_be_enforced_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        json_values.require_supported({"properties": {"a": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    "part, named",
+    [
+        ({"oneOf": [{"patternProperties": {}}]}, "patternProperties"),
+        ({"$ref": "#/$defs/absent"}, "absent"),
+        ({"$ref": "https://example.com/schema"}, "example.com"),
+        ({"items": [{}]}, "not a JSON Schema"),
+    ],
+)
+def test_a_schema_that_cannot_be_enforced_is_refused(part, named):
+    with pytest.raises(ValueError, match=named):
+        json_values.require_supported({"properties": {"a": part}})

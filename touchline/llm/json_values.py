@@ -3,6 +3,11 @@
 import json
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import chain, repeat
+from operator import ge, gt, le, lt
+
+Schema = Mapping | bool
 
 _TYPES = {
     "null": (type(None),),
@@ -13,15 +18,21 @@ _TYPES = {
     "array": (list,),
     "object": (dict,),
 }
-# The JSON Schema keywords that are checked, and those that only describe.
-_CHECKED = {"type", "enum", "required", "properties", "additionalProperties", "items", "anyOf", "pattern"}
-_BOUNDS = {
-    int: ("minimum", "maximum"),
-    float: ("minimum", "maximum"),
-    str: ("minLength", "maxLength"),
-    list: ("minItems", "maxItems"),
+# The JSON Schema keywords: those that limit a size, hold other schemas, check something else, or only describe.
+_NUMBER_LIMITS = {"minimum": ge, "maximum": le, "exclusiveMinimum": gt, "exclusiveMaximum": lt}
+_LIMITS = {
+    int: _NUMBER_LIMITS,
+    float: _NUMBER_LIMITS,
+    str: {"minLength": ge, "maxLength": le},
+    list: {"minItems": ge, "maxItems": le},
+    dict: {"minProperties": ge, "maxProperties": le},
 }
-_DESCRIPTIVE = {"$schema", "title", "description", "default", "examples", "format"}
+_ONE_SCHEMA = ("items", "additionalProperties", "not")
+_LISTED_SCHEMAS = ("allOf", "anyOf", "oneOf", "prefixItems")
+_NAMED_SCHEMAS = ("properties", "$defs", "definitions")
+_OTHER_CHECKS = ("$ref", "type", "enum", "const", "required", "pattern", "multipleOf", "uniqueItems")
+_DESCRIPTIVE = ("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated")
+_KEYWORDS = set(_DESCRIPTIVE).union(_ONE_SCHEMA, _LISTED_SCHEMAS, _NAMED_SCHEMAS, _OTHER_CHECKS, *_LIMITS.values())
 
 
 def parse(text: str) -> object:
@@ -49,44 +60,91 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def require_supported(schema: Mapping | bool) -> None:
-    """Raise ValueError if a schema uses a keyword that ``violations`` would not enforce."""
-    if isinstance(schema, bool):
-        return
-    if unknown := set(schema) - _CHECKED - _DESCRIPTIVE - {name for pair in _BOUNDS.values() for name in pair}:
-        raise ValueError(f"unsupported JSON Schema keywords: {', '.join(sorted(unknown))}")
-    single = [schema[name] for name in ("items", "additionalProperties") if name in schema]
-    for part in (*schema.get("properties", {}).values(), *schema.get("anyOf", ()), *single):
-        require_supported(part)
+def require_supported(schema: Schema) -> None:
+    """Raise ValueError if a schema uses a keyword or a reference that ``violations`` would not enforce."""
+    parts = [schema]
+    for part in parts:
+        if isinstance(part, bool):
+            continue
+        if not isinstance(part, Mapping):
+            raise ValueError(f"not a JSON Schema: {part!r}")
+        if unknown := set(part) - _KEYWORDS:
+            raise ValueError(f"unsupported JSON Schema keywords: {', '.join(sorted(unknown))}")
+        if "$ref" in part:
+            _referenced(part["$ref"], schema)
+        parts += [part[name] for name in _ONE_SCHEMA if name in part]
+        parts += [each for name in _LISTED_SCHEMAS for each in part.get(name, ())]
+        parts += [each for name in _NAMED_SCHEMAS for each in part.get(name, {}).values()]
 
 
-def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
+def violations(value: object, schema: Schema) -> list[str]:
     """Where a parsed value breaks a JSON Schema, each as the path and the keyword."""
+    try:
+        return list(_violations(value, schema, schema, "$"))
+    except RecursionError:
+        return ["$: nested too deeply"]
+
+
+def _referenced(reference: str, root: Schema) -> Schema:
+    """The schema itself, or one of its own definitions. Nothing is ever fetched."""
+    match reference.split("/"):
+        case ["#"]:
+            return root
+        case ["#", "$defs" | "definitions" as section, name] if name in root.get(section, {}):
+            return root[section][name]
+    raise ValueError(f"unsupported JSON Schema reference: {reference}")
+
+
+def _violations(value: object, schema: Schema, root: Schema, path: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield from () if schema else (f"{path}: not allowed",)
         return
-    kinds = schema.get("type", list(_TYPES))
+    kinds = schema.get("type", _TYPES)
     if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
         yield f"{path}: type"
         return
-    is_flag = isinstance(value, bool)
-    if "enum" in schema and not any(value == each and is_flag == isinstance(each, bool) for each in schema["enum"]):
-        yield f"{path}: enum"
-    if "anyOf" in schema and all(any(violations(value, option, path)) for option in schema["anyOf"]):
-        yield f"{path}: anyOf"
-    if type(value) in _BOUNDS:
-        (least, most), size = _BOUNDS[type(value)], len(value) if isinstance(value, str | list) else value
-        if size < schema.get(least, size):
-            yield f"{path}: {least}"
-        if size > schema.get(most, size):
-            yield f"{path}: {most}"
-    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{path}: pattern"
+    yield from (f"{path}: {keyword}" for keyword, term in schema.items() if not _holds(value, keyword, term, root))
+    if "$ref" in schema:
+        yield from _violations(value, _referenced(schema["$ref"], root), root, path)
+    for part in schema.get("allOf", ()):
+        yield from _violations(value, part, root, path)
     if isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
+        parts = chain(schema.get("prefixItems", ()), repeat(schema.get("items", True)))
+        for place, (item, part) in enumerate(zip(value, parts)):
+            yield from _violations(item, part, root, f"{path}[{place}]")
     if isinstance(value, dict):
         yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
         for name in sorted(value):
             part = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], part, f"{path}.{name}")
+            yield from _violations(value[name], part, root, f"{path}.{name}")
+
+
+def _holds(value: object, keyword: str, term: object, root: Schema) -> bool:
+    """Whether a value as a whole meets one keyword. Those that are about its parts or other types hold."""
+
+    def equals(other: object) -> bool:
+        return value == other and isinstance(value, bool) == isinstance(other, bool)
+
+    def fits(schema: Schema) -> bool:
+        return not any(_violations(value, schema, root, "$"))
+
+    if within := _LIMITS.get(type(value), {}).get(keyword):
+        return within(value if isinstance(value, int | float) else len(value), term)
+    match keyword:
+        case "const":
+            return equals(term)
+        case "enum":
+            return any(map(equals, term))
+        case "anyOf":
+            return any(map(fits, term))
+        case "oneOf":
+            return sum(map(fits, term)) == 1
+        case "not":
+            return not fits(term)
+        case "pattern" if isinstance(value, str):
+            return re.search(term, value) is not None
+        case "multipleOf" if type(value) in _TYPES["number"]:
+            return Fraction(str(value)) % Fraction(str(term)) == 0
+        case "uniqueItems" if term and isinstance(value, list):
+            return len(set(map(canonical, value))) == len(value)
+    return True
