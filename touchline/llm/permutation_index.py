@@ -9,6 +9,7 @@ large task. Queries visit the shards in blocks, and only each shard's nearest fe
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import list_array, offsets_of
+from touchline.llm.batches import binary_array, flat_bytes, offsets_of
 from touchline.llm.sampling import seeded_sample
+from touchline.llm.working_tables import compact_scratch
 from touchline.operators.ranking import top_n
-from touchline.workspace import scratch, stage
+from touchline.workspace import stage
 
 N_PIVOTS = 1024
 PREFIX_LENGTH = 128
 SHARD_ROWS = 4096
-QUERY_BLOCK_ROWS = 1024
+# Each block is sent to every shard and each shard to every block, which costs least when they are about equally large.
+QUERY_BLOCK_ROWS = 8192
 RERANK_SHARE = 0.1
 
-_ENTRIES = "shard long, vec_id long, vector array<double>, pivot int, members array<int>, places array<short>"
+_INVERTED_FILE = "pivot int, members binary, places binary"
 _RERANK_PER_NEIGHBOUR = 16
 _SAMPLE_PER_PIVOT = 4
 
@@ -36,7 +39,8 @@ _SAMPLE_PER_PIVOT = 4
 class PermutationIndex:
     """The pivots and the stored ``entries``: for each shard a row per vector and a row per inverted file.
 
-    An inverted file lists its ``members`` by their place among the shard's sorted ids.
+    An inverted file lists its ``members`` by their number among the shard's sorted ids, and the ``places`` that they
+    give its pivot. Both are packed as the narrowest little-endian integers that can hold them.
     """
 
     pivots: np.ndarray
@@ -46,12 +50,14 @@ class PermutationIndex:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, vector) in double precision, from rows of ``vec_id`` and ``embedding``. Other columns are ignored.
+    """(vec_id, vector) from rows of ``vec_id`` and ``embedding``. Other columns are ignored.
 
     A row takes no part if its id is null, or its vector null, empty, zero or with a null or non-finite component. Of
-    rows that share an id, the least vector counts.
+    rows that share an id, the least vector counts. Single precision is widened only inside tasks.
     """
-    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    if ("vector", "array<float>") not in vectors.dtypes:
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
     return vectors.where(F.isnotnull("vec_id") & usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
@@ -64,7 +70,7 @@ def build_index(
     seed: int = 42,
 ) -> PermutationIndex:
     """Index every usable vector of the commonest length. Pivots come from a seeded sample of four times as many."""
-    with scratch() as keep:
+    with compact_scratch(embeddings.sparkSession) as keep:
         vectors = stage(usable_vectors(embeddings))
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
@@ -75,17 +81,13 @@ def build_index(
 
         def with_inverted_files(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("vec_id")
-            offsets, members, places = _invert(_matrix(shard["vector"], length), pivots, prefix_length)
-            files = {
-                "shard": np.full(len(pivots), shard["shard"][0].as_py()),
-                "pivot": np.arange(len(pivots), dtype=np.int32),
-                "members": list_array(members, offsets),
-                "places": list_array(places, offsets),
-            }
-            return pa.concat_tables([shard, pa.table(files)], promote_options="default")
-
-        shards = vectors.withColumn("shard", _part_of(n_shards)).groupBy("shard")
-        entries = keep(shards.applyInArrow(with_inverted_files, _ENTRIES))
+            files = _inverted_files(_prefixes(_matrix(shard["vector"], length), pivots, prefix_length), len(pivots))
+            files = files.append_column("shard", pa.repeat(shard["shard"][0], len(files)))
+            return pa.concat_tables([shard, files], promote_options="default")
+
+        sharded = vectors.withColumn("shard", _part_of(n_shards))
+        schema = f"{sharded.schema.toNullable().toDDL()}, {_INVERTED_FILE}"
+        entries = keep(sharded.groupBy("shard").applyInArrow(with_inverted_files, schema))
     return PermutationIndex(pivots, prefix_length, n_shards, entries)
 
 
@@ -112,7 +114,7 @@ def search(
         if len(block) and len(stored):
             ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vector"], length)
             points = _matrix(block["vector"], length)
-            footrules = _footrules(_invert(points, pivots, prefix_length), files, (len(block), len(ids)), prefix_length)
+            footrules = _footrules(_prefixes(points, pivots, prefix_length), files, len(ids))
             depth = min(max(math.ceil(rerank_share * len(ids)), _RERANK_PER_NEIGHBOUR * k), len(ids) - 1)
             for query_id, point, footrule in zip(block["vec_id"].to_numpy(), points, footrules):
                 worst = np.partition(footrule, depth)[depth] + prefix_length
@@ -146,7 +148,7 @@ def _each_of(n_parts: int) -> Column:
 
 
 def _matrix(vectors: pa.ChunkedArray, length: int) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), length)
+    return vectors.combine_chunks().flatten().to_numpy().astype(float).reshape(len(vectors), length)
 
 
 def _spread_out(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -158,21 +160,43 @@ def _spread_out(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     return sample[np.array(chosen, int)]
 
 
-def _invert(vectors: np.ndarray, pivots: np.ndarray, prefix_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Post vectors under their nearest pivots. Returns the offsets of the pivots' files, their members and places."""
+def _prefixes(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    """For each vector the numbers of its ``length`` nearest pivots, nearest first."""
     # Leaving out a vector's own squared length does not change its order of the pivots.
-    distances = np.square(pivots).sum(axis=1) - 2 * vectors @ pivots.T
-    posted = np.argsort(distances, axis=1)[:, :prefix_length].ravel()
-    members, places = np.divmod(np.argsort(posted, kind="stable"), prefix_length)
-    return offsets_of(np.bincount(posted, minlength=len(pivots))), members.astype(np.int32), places.astype(np.int16)
-
-
-def _footrules(queries: tuple[np.ndarray, ...], files: pa.Table, shape: tuple[int, int], length: int) -> np.ndarray:
-    """The footrule between each query and vector, where a pivot that a prefix lacks has the place just after it."""
-    offsets, askers, asked_places = queries
-    footrules = np.full(shape, length * (length + 1), np.int32)
-    for pivot in np.flatnonzero(np.diff(offsets)):
-        reading = slice(offsets[pivot], offsets[pivot + 1])
-        members, places = (files[name][pivot].values.to_numpy() for name in ("members", "places"))
-        footrules[np.ix_(askers[reading], members)] -= 2 * (length - np.maximum.outer(asked_places[reading], places))
-    return footrules
+    distances = vectors @ (-2 * pivots.T)
+    distances += np.square(pivots).sum(axis=1)
+    nearest = np.argpartition(distances, length - 1, axis=1)[:, :length].astype(_holding(len(pivots)))
+    return np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, 1), axis=1), 1)
+
+
+def _inverted_files(prefixes: np.ndarray, n_pivots: int) -> pa.Table:
+    """Post every vector of a shard under each pivot of its prefix."""
+    n_vectors, length = prefixes.shape
+    members, places = np.divmod(np.argsort(prefixes.ravel(), kind="stable"), length)
+    offsets = offsets_of(np.bincount(prefixes.ravel(), minlength=n_pivots))
+    postings = {"members": members.astype(_holding(n_vectors)), "places": places.astype(_holding(length))}
+    packed = {name: binary_array(values, offsets * values.itemsize) for name, values in postings.items()}
+    return pa.table({"pivot": np.arange(n_pivots, dtype=np.int32)} | packed)
+
+
+def _footrules(prefixes: np.ndarray, files: pa.Table, n_vectors: int) -> Iterator[np.ndarray]:
+    """For each query's prefix, its footrule to every vector. A pivot that a prefix lacks has the place just after it.
+
+    A pivot's *lead* is how far it stands before that place. Against two prefixes with nothing in common, each shared
+    pivot saves twice the smaller of its leads, so a query reads the files of its own pivots only.
+    """
+    length, member_type = prefixes.shape[1], _holding(n_vectors)
+    (members, borders), (places, _) = (flat_bytes(files[name].combine_chunks()) for name in ("members", "places"))
+    posted_under = np.repeat(files["pivot"].to_numpy(), np.diff(borders) // member_type.itemsize)
+    farthest = length * (length + 1)
+    leads = np.zeros((len(files), n_vectors), _holding(farthest))
+    leads[posted_under, members.view(member_type)] = length - places.view(_holding(length))
+    own_leads = np.arange(length, 0, -1, dtype=leads.dtype)[:, None].repeat(n_vectors, axis=1)
+    for prefix in prefixes:
+        shared = leads[prefix]
+        yield farthest - 2 * np.minimum(shared, own_leads, out=shared).sum(axis=0, dtype=leads.dtype).astype(np.int32)
+
+
+def _holding(largest: int) -> np.dtype:
+    """The narrowest unsigned type for numbers up to ``largest``."""
+    return np.min_scalar_type(largest).newbyteorder("<")
