@@ -95,6 +95,17 @@ def test_one_long_chain_of_swapped_calls_is_ordered_in_a_single_round(spark, mon
     assert len(rounds) == 1
 
 
+def test_bytes_that_are_not_utf8_are_written_as_replacement_characters(spark):
+    # The broken byte is made up for the test.
+    broken = "CAST(X'61FF' AS STRING)"
+    calls = f"CAST(array(struct({broken}, 'noop', '', array({broken} || 'b'))) AS {TOOL_CALLS}) AS tool_calls"
+    texts = (f"{broken} AS role", f"{broken} AS text", "CAST(NULL AS STRING) AS tool_call_id")
+    messages = spark.range(1).selectExpr("id AS conv_id", "id AS turn", *texts, calls)
+    said, call = (json.loads(row.json) for row in sorted(link_tool_calls(messages, TOOLS).collect()))
+    assert said == {"type": "message", "role": "a\ufffd", "content": "a\ufffd"}
+    assert (call["id"], call["depends_on"]) == ("a\ufffd", ["a\ufffdb"])
+
+
 def test_no_messages_give_no_rows(spark):
     assert linked(spark, []) == []
 

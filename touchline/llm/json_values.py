@@ -33,22 +33,24 @@ _NAMED_SCHEMAS = ("properties", "$defs", "definitions")
 _OTHER_CHECKS = ("$ref", "type", "enum", "const", "required", "pattern", "multipleOf", "uniqueItems")
 _DESCRIPTIVE = ("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated")
 _KEYWORDS = set(_DESCRIPTIVE).union(_ONE_SCHEMA, _LISTED_SCHEMAS, _NAMED_SCHEMAS, _OTHER_CHECKS, *_LIMITS.values())
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def parse(text: str) -> object:
-    """The value of a JSON text, with whole numbers as integers. Raises ValueError unless it has a canonical form."""
+def _number(digits: str) -> float | int:
+    value = float(digits)
+    return int(value) if value.is_integer() and abs(value) < 2**53 else value
+
 
-    def number(digits: str) -> float | int:
-        value = float(digits)
-        return int(value) if value.is_integer() and abs(value) < 2**53 else value
+def _members(pairs: list[tuple[str, object]]) -> dict:
+    if len(found := dict(pairs)) < len(pairs):
+        raise ValueError("an object repeats a key")
+    return found
 
-    def members(pairs: list[tuple[str, object]]) -> dict:
-        if len(found := dict(pairs)) < len(pairs):
-            raise ValueError("an object repeats a key")
-        return found
 
+def parse(text: str) -> object:
+    """The value of a JSON text, with whole numbers as integers. Raises ValueError unless it has a canonical form."""
     try:
-        value = json.loads(text, parse_float=number, object_pairs_hook=members)
+        value = json.loads(text, parse_float=_number, object_pairs_hook=_members)
         canonical(value).encode()
     except RecursionError as error:
         raise ValueError("the value is nested too deeply") from error
@@ -57,7 +59,7 @@ def parse(text: str) -> object:
 
 def canonical(value: object) -> str:
     """JSON with sorted keys, no white space and no needless escapes, so that equal values are equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _ENCODER.encode(value)
 
 
 def require_supported(schema: Schema) -> None:

@@ -5,7 +5,8 @@ arguments, depends_on), or be the result of one, which its ``tool_call_id`` name
 output has a row per entry and not per conversation, so a conversation may be of any length.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from touchline.llm import json_values
 from touchline.llm.call_order import CALL, block_of, delayed_slots, own_slot
 from touchline.llm.columns import null_safe_key
-from touchline.workspace import scratch, stage
+from touchline.llm.working_tables import compact_scratch
+from touchline.workspace import stage
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 BLOCK_TURNS = 1024
@@ -22,6 +24,18 @@ BLOCK_TURNS = 1024
 _RENDERED = pa.struct({"json": pa.string(), "problems": pa.list_(pa.string())})
 
 
+class _Entry(NamedTuple):
+    """What is written of a message, call or result."""
+
+    kind: str
+    role: str | None
+    text: str | None
+    call_id: str | None
+    name: str | None
+    arguments: str | None
+    depends_on: Iterable[str | None] | None
+
+
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Every message, call and result as (conv_id, step, turn, kind, call_id, problems, json).
 
@@ -37,8 +51,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], block_tur
     """
     for schema in tools.values():
         json_values.require_supported(schema)
-    entries = stage(_entries(messages))
-    with scratch() as keep:
+    with compact_scratch(messages.sparkSession) as keep:
+        entries = keep(_entries(messages))
         links = keep(_links(entries, block_turns))
 
     has_id = F.isnotnull("call_id")
@@ -116,27 +130,29 @@ def _with_step(entries: DataFrame, block_turns: int) -> DataFrame:
 def _rendered(tools: Mapping[str, Mapping]) -> Column:
     @F.arrow_udf("json string, problems array<string>")
     def render(entries: pa.Array) -> pa.Array:
-        return pa.array([_render(entry.as_py(), tools) for entry in entries], _RENDERED)
+        fields = [field.to_numpy(zero_copy_only=False) for field in entries.flatten()]
+        return pa.array([_render(entry, tools) for entry in map(_Entry, *fields)], _RENDERED)
 
-    texts = [F.make_valid_utf8(name).alias(name) for name in ("kind", "role", "text", "call_id", "name", "arguments")]
-    return render(F.struct(*texts, "depends_on"))
+    texts = [F.make_valid_utf8(name).alias(name) for name in _Entry._fields[:-1]]
+    return render(F.struct(*texts, F.transform("depends_on", lambda needed: F.make_valid_utf8(needed))))
 
 
-def _render(entry: dict, tools: Mapping[str, Mapping]) -> dict:
-    value, problems = {"type": entry["kind"], "role": entry["role"]}, []
-    if entry["kind"] != "message":
-        value["id"] = entry["call_id"]
-    if entry["kind"] != "call":
-        value["content"] = entry["text"]
+def _render(entry: _Entry, tools: Mapping[str, Mapping]) -> tuple[str, list[str]]:
+    value, problems = {"type": entry.kind, "role": entry.role}, []
+    if entry.kind != "message":
+        value["id"] = entry.call_id
+    if entry.kind != "call":
+        value["content"] = entry.text
     else:
-        value |= {"name": entry["name"], "depends_on": sorted(set(entry["depends_on"] or ()) - {None})}
-        if entry["name"] not in tools:
+        needs = set() if entry.depends_on is None else set(entry.depends_on) - {None}
+        value |= {"name": entry.name, "depends_on": sorted(needs)}
+        if entry.name not in tools:
             problems.append("unknown_tool")
         try:
-            value["arguments"] = json_values.parse(entry["arguments"] or "{}")
+            value["arguments"] = json_values.parse(entry.arguments or "{}")
         except ValueError:
-            value["raw_arguments"] = entry["arguments"]
+            value["raw_arguments"] = entry.arguments
             problems.append("malformed_arguments")
         else:
-            problems += json_values.violations(value["arguments"], tools.get(entry["name"], True))
-    return {"json": json_values.canonical(value), "problems": problems}
+            problems += json_values.violations(value["arguments"], tools.get(entry.name, True))
+    return json_values.canonical(value), problems
