@@ -66,16 +66,9 @@ def test_random_dependencies_are_honoured_across_blocks_and_cycles_are_found(spa
     rows = [
         (conv, int(call) // 2, "assistant", "", [(call, "noop", "{}", on)], None) for (conv, call), on in needs.items()
     ]
-    spans = [(conv, int(call) // 2, int(other) // 2) for (conv, call), on in needs.items() for other in on]
-    tied = {(conv, turn) for conv, first, last in spans for turn in range(first, last)}
-
-    def in_one_episode(conv, call, other):
-        return all((conv, turn) in tied for turn in range(int(other) // 2, int(call) // 2))
-
     can_run = set()
-    for (conv, call), on in list(needs.items()) * 7:
-        if all((conv, other) in can_run for other in on if in_one_episode(conv, call, other)):
-            can_run.add((conv, call))
+    for _ in range(7):
+        can_run |= {key for key, on in needs.items() if all((key[0], other) in can_run for other in on)}
 
     result = {(row.conv_id, row.call_id): row for row in linked(spark, rows, block_turns=2)}
     assert 0 < len(can_run) < len(needs) == len(result)
@@ -95,6 +88,29 @@ def test_one_long_chain_of_swapped_calls_is_ordered_in_a_single_round(spark, mon
     assert len(rounds) == 1
 
 
+def test_a_cycle_holds_up_calls_of_later_turns_which_stay_in_place(spark):
+    turns = [{"a": ["b"], "b": ["a"]}, {"d": ["c"], "c": ["a"], "y": ["x"], "x": []}, {"e": ["d", "y"], "z": ["y"]}]
+    rows = [
+        (1, turn, "assistant", "", [(call, "noop", "", on) for call, on in calls.items()], None)
+        for turn, calls in enumerate(turns)
+    ]
+    result = linked(spark, rows)
+    assert [row.call_id for row in result if "cyclic_dependency" in row.problems] == list("abdce")
+    assert [row.call_id for row in result] == list("abdcxyez")
+
+
+def test_a_long_chain_behind_a_cycle_is_held_up_in_fewer_passes_than_it_has_blocks(spark, monkeypatch):
+    def calls(turn):
+        free = [f"free{turn - 1}"] if turn else []
+        return [(f"held{turn}", "noop", "", [f"held{max(turn - 1, 0)}"]), (f"free{turn}", "noop", "", free)]
+
+    passes = []
+    monkeypatch.setattr(call_order, "discard", lambda *tables: passes.append(tables))
+    result = linked(spark, [(1, turn, "assistant", "", calls(turn), None) for turn in range(64)], block_turns=2)
+    assert [row.call_id for row in result if "cyclic_dependency" in row.problems] == [f"held{n}" for n in range(64)]
+    assert len(result) == 128 and len(passes) <= 8
+
+
 def test_bytes_that_are_not_utf8_are_written_as_replacement_characters(spark):
     # The broken byte is made up for the test.
     broken = "CAST(X'61FF' AS STRING)"

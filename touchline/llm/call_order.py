@@ -4,7 +4,8 @@ A call's *slot* is the latest place among itself and all calls that it needs, fo
 wait for the one at that place. Sorting by slot puts every call after those that it needs and moves no other.
 
 A call that needs a later one ties the turns between them into an *episode*. No call ever moves out of its episode, so
-episodes are ordered independently, however long the conversation and its chains of calls.
+episodes are ordered independently, however long the conversation and its chains of calls. Every cycle lies within one
+episode, but the calls that it holds up may lie in any later one, so they are sought over all dependencies.
 """
 
 from collections import Counter, defaultdict
@@ -23,6 +24,7 @@ from touchline.workspace import discard, stage
 
 CALL = ["conv", "call_id"]
 
+_CALLS = pa.schema({"conv": pa.string(), "call_id": pa.string()})
 _SLOTS = pa.schema({"conv": pa.string(), "call_id": pa.string(), "slot": pa.list_(pa.int64())})
 
 
@@ -39,9 +41,18 @@ def block_of(place: str, block_turns: int) -> Column:
 def delayed_slots(edges: DataFrame, block_turns: int) -> DataFrame:
     """From (conv, call_id, place, needs, needs_place), the ``slot`` of every call that may have to move.
 
-    It is null for calls in a cycle, or behind one in the same episode. Episodes are sorted by Kahn's method in blocks
-    of ``block_turns`` turns, which tell each other their slots in rounds, so that no task holds a long one whole.
+    It is null for calls in a cycle or behind one, however far. Episodes are sorted by Kahn's method in blocks of
+    ``block_turns`` turns, which tell each other their slots pass by pass, so that no task holds a long one whole.
     """
+    slots, stuck = _sorted_episodes(edges, block_turns)
+    if not stuck.isEmpty():
+        stuck = _held_up(edges, stuck, block_turns)
+        slots = slots.join(stuck, CALL, "left_anti")
+    return slots.unionByName(stuck, allowMissingColumns=True)
+
+
+def _sorted_episodes(edges: DataFrame, block_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The slots that calls have within their episodes, and the calls that a cycle of their own episode holds up."""
     suspect = stage(_within_episodes(edges))
     unsettled = suspect.select("conv", F.col("call_id").alias("needs"), F.lit(True).alias("unsettled")).distinct()
     known = F.when(F.isnull("unsettled"), own_slot("needs_place"))
@@ -58,8 +69,7 @@ def delayed_slots(edges: DataFrame, block_turns: int) -> DataFrame:
         earlier, pending = pending, stage(told.withColumn("needs_slot", F.coalesce("needs_slot", "news")))
         discard(earlier)
         if pending.where(F.isnotnull("news")).count() == 0:
-            stuck = pending.select(*CALL).distinct().withColumn("slot", F.lit(None).cast("array<long>"))
-            return reduce(DataFrame.unionByName, rounds, stuck)
+            return reduce(DataFrame.unionByName, rounds), stage(pending.select(*CALL).distinct())
 
 
 def _within_episodes(edges: DataFrame) -> DataFrame:
@@ -76,11 +86,72 @@ def _within_episodes(edges: DataFrame) -> DataFrame:
     return edges.join(episodes, ["conv", "turn"]).where("reach >= start")
 
 
-def _settle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _held_up(edges: DataFrame, stuck: DataFrame, block_turns: int) -> DataFrame:
+    """Every call that needs a ``stuck`` one, directly or not. Each stuck call is among them, as it needs another.
+
+    A pass follows all edges within blocks and one across them, until none leads on. Each call also has a shortcut along
+    its latest needs, which doubles in every pass, so the passes for a chain grow with the logarithm of its length.
+    """
+    block = block_of("place", block_turns)
+
+    def edges_of(conversations: DataFrame) -> DataFrame:
+        return lookup(edges, conversations, ["conv"], "left_semi").withColumn("block", block)
+
+    cyclic = stuck.select("conv").distinct()
+    found = [_followers(edges_of(cyclic), stuck)]
+    crossing = edges.where(block != block_of("needs_place", block_turns)).select("conv").distinct()
+    pending = stage(edges_of(crossing.join(cyclic, "conv")).join(found[0], CALL, "left_anti"))
+    shortcuts = pending.groupBy(*CALL, "block").agg(F.max_by("needs", "needs_place").alias("needs"))
+    while pending.join(found[-1].toDF("conv", "needs"), ["conv", "needs"], "left_semi").count():
+        found.append(_followers(pending.select(*shortcuts.columns).union(shortcuts), found[-1]))
+        earlier = pending, shortcuts
+        pending = stage(pending.join(found[-1], CALL, "left_anti"))
+        shortcuts = stage(_doubled(shortcuts.join(found[-1], CALL, "left_anti")))
+        discard(*earlier)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _followers(edges: DataFrame, stuck: DataFrame) -> DataFrame:
+    """The calls that need a ``stuck`` one, directly or through calls of their own block."""
+    marks = stuck.toDF("conv", "needs").withColumn("needs_stuck", F.lit(True))
+    told = edges.select(*CALL, "block", "needs").join(marks, ["conv", "needs"], "left")
+    blocks = told.repartition("conv", "block").sortWithinPartitions("conv", "block")
+    return stage(blocks.mapInArrow(_follow_blocks, from_arrow_schema(_CALLS)))
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Lengthen each shortcut by that of the call at which it ends."""
+    onward = shortcuts.select(*CALL, "needs").toDF("conv", "needs", "onward")
+    joined = shortcuts.join(onward, ["conv", "needs"], "left")
+    return joined.select(*CALL, "block", F.coalesce("onward", "needs").alias("needs"))
+
+
+def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = ({"conv": conv, "call_id": call} for (conv, _), block in _blocks(batches) for call in _follow(block))
+    for rows in batched(held, 10_000):
+        yield pa.RecordBatch.from_pylist(list(rows), _CALLS)
+
+
+def _follow(edges: Iterable[dict]) -> set[str]:
+    """The calls from which these edges lead to a stuck one."""
+    held, reached, needed_by = set(), [], defaultdict(list)
+    for edge in edges:
+        (reached if edge["needs_stuck"] else needed_by[edge["needs"]]).append(edge["call_id"])
+    for call in reached:
+        held.add(call)
+        reached.extend(needed_by.pop(call, ()))
+    return held
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[dict]]]:
     edges = (edge for batch in batches for edge in batch.to_pylist())
+    return groupby(edges, key=lambda edge: (edge["conv"], edge["block"]))
+
+
+def _settle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     settled = (
         {"conv": conv, "call_id": call, "slot": slot}
-        for (conv, _), block in groupby(edges, key=lambda edge: (edge["conv"], edge["block"]))
+        for (conv, _), block in _blocks(batches)
         for call, slot in _settle(block)
     )
     for rows in batched(settled, 10_000):
