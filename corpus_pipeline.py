@@ -12,8 +12,9 @@ from touchline.llm.bpe_vocabulary import Vocabulary
 from touchline.llm.columns import SetAside
 from touchline.workspace import discard, scratch
 
-# About fifty short words.
+# A passage is long if it reaches either of these.
 MIN_PASSAGE_BYTES = 250
+MIN_PASSAGE_WORDS = 51
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     aside = SetAside(docs, "text", "n_chars")
     spans, was_cut = F.col("repeated_spans"), F.size("repeated_spans") > 0
-    marked = suffix_dedup.with_repeated_spans(aside.rows, MIN_PASSAGE_BYTES)
+    marked = suffix_dedup.with_repeated_spans(aside.rows, MIN_PASSAGE_BYTES, words=MIN_PASSAGE_WORDS)
     cut = marked.withColumn("text", suffix_dedup.remaining_text("text", spans))
     if "n_chars" in cut.columns:
         cut = cut.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))

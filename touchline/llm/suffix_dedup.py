@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.columns import digest, let, spare_name, utf8
 from touchline.llm.phrases import SUFFIXES, WINDOW_RUNS, Phrasing
+from touchline.llm.word_repeats import short_repeats
 from touchline.llm.working_tables import compact_scratch
 from touchline.workspace import discard, scratch, stage
 
@@ -33,21 +34,29 @@ _RUN = ["segment", "cut", "first", "last"]
 
 
 def with_repeated_spans(
-    documents: DataFrame, length: int = MIN_REPEAT_BYTES, segment_bytes: int = SEGMENT_BYTES
+    documents: DataFrame, length: int = MIN_REPEAT_BYTES, segment_bytes: int = SEGMENT_BYTES, words: int | None = None
 ) -> DataFrame:
     """Add ``repeated_spans``: the longest byte ranges ``[start, end)`` of ``text`` that repeated strings cover.
 
     A string of ``length`` UTF-8 bytes is repeated if it also starts at any other place, in the same text or another,
     overlapping or not. Every occurrence is marked. Null, empty and shorter texts have no spans. Repeated rows are
     copies of each other and so are covered whole. No column but ``text`` is read.
+
+    If ``words`` is given, a repeated string of fewer bytes counts too, also in a shorter text, when ASCII white space
+    splits it into at least that many words. Like any repeat, it may begin and end inside a word of the text.
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
+    if words is not None and words < 2:
+        raise ValueError("repeats must be at least 2 words long")
     with compact_scratch(documents.sparkSession) as keep:
         segments = stage(_segments(documents, length, segment_bytes))
         phrasing = Phrasing(length)
         repeats = _repeated_windows(_tied_suffixes(segments, phrasing), segments, phrasing)
-        spans = keep(_spans_by_text(repeats, segments, length))
+        ranges = _covered_ranges(repeats, segments, length)
+        if words is not None:
+            ranges = ranges.unionByName(short_repeats(documents, words, length))
+        spans = keep(_spans_by_text(ranges))
 
     documents = documents.drop("repeated_spans")
     key = spare_name(documents, "key")
@@ -154,14 +163,19 @@ def _repeated_windows(runs: DataFrame, segments: DataFrame, phrasing: Phrasing)
     return reduce(DataFrame.unionByName, repeats)
 
 
-def _spans_by_text(repeats: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """Merge the bytes of repeated windows, and of texts that have copies, into sorted spans per text."""
+def _covered_ranges(repeats: DataFrame, segments: DataFrame, length: int) -> DataFrame:
+    """The bytes of repeated windows, and of texts that have copies, as (digest, start, end)."""
     offset = F.col("offset")
     windows = repeats.join(segments.where(~F.col("copied")).select("segment", "digest", "offset"), "segment").select(
         "digest", (offset + F.col("first")).alias("start"), (offset + F.col("last") + length).alias("end")
     )
     copies = segments.where("copied").select("digest", offset.alias("start"), (offset + F.col("size")).alias("end"))
-    borders = windows.unionByName(copies).groupBy("digest").agg(
+    return windows.unionByName(copies)
+
+
+def _spans_by_text(ranges: DataFrame) -> DataFrame:
+    """Merge byte ranges into sorted spans per text."""
+    borders = ranges.groupBy("digest").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )
     # With starts and ends sorted apart, there is a gap exactly where a start lies beyond the end before it.
