@@ -1,7 +1,7 @@
 """Scratch space for operators whose working tables are about as large as their input."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,3 +20,12 @@ def compact_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
     """Like ``scratch``, but tables are compressed harder and no shuffle file outlives the step that wrote it."""
     with configured(spark, _SAVE_DISK), scratch() as keep:
         yield keep
+
+
+def small_batches(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[None]:
+    """For the length of a block, read few rows at a time and send Python about ``batch_bytes`` of them at once."""
+    limits = {
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes),
+    }
+    return configured(spark, limits)
