@@ -6,12 +6,16 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from touchline.llm import jobs, jobs_sql
 
+DOCUMENTS = ("documents", "doc_id", "text")
+
 
 @pytest.mark.parametrize(
     "job, sql, table, key, content",
     [
         pytest.param(jobs.warc_round_trip, jobs_sql.WARC_ROUND_TRIP, "pages", "page_id", "html", id="archives"),
-        pytest.param(jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES, "documents", "doc_id", "text", id="passages"),
+        pytest.param(jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES, *DOCUMENTS, id="passages"),
+        pytest.param(jobs.benchmark_contamination, jobs_sql.BENCHMARK_CONTAMINATION, *DOCUMENTS, id="contamination"),
+        pytest.param(jobs.source_divergence, jobs_sql.SOURCE_DIVERGENCE, *DOCUMENTS, id="divergence"),
     ],
 )
 def test_a_job_equals_its_sql(spark, small_dir, tmp_path, job, sql, table, key, content):
@@ -24,7 +28,9 @@ def test_a_job_equals_its_sql(spark, small_dir, tmp_path, job, sql, table, key,
         UNION ALL SELECT * REPLACE (-{key} AS {key}) FROM given WHERE {key} IN (4, 5)
         UNION ALL BY NAME FROM (VALUES (NULL, NULL), (-1, '')) AS blank({key}, {content})
     """)
-    database.table(table).write_parquet(f"{tmp_path}/{table}.parquet")
+    database.sql(f"CREATE TABLE benchmark AS FROM '{small_dir}/benchmark.parquet'")
+    for name in (table, "benchmark"):
+        database.table(name).write_parquet(f"{tmp_path}/{name}.parquet")
     found, expected = job(spark, str(tmp_path)), database.sql(sql)
     assert found.columns == expected.columns
     assert_same_rows(rows_of(found), expected.fetchall())

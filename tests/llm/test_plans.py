@@ -34,11 +34,14 @@ def plans_of(spark, small_dir, capsys, monkeypatch):
         (jobs.simhash_groups, True),
         (jobs.lattice_scores, True),
         (jobs.quality_ranking, True),
+        (jobs.tokenizer_alignment, True),
+        (jobs.benchmark_contamination, False),
+        (jobs.source_divergence, True),
     ],
 )
 def test_no_text_is_shuffled_and_python_runs_only_where_stated(plans_of, job, uses_python):
     plans = plans_of(job)
-    assert not re.search(r"Exchange\nInput .*\btext#", plans)
+    assert not re.search(r"Exchange\nInput .*\b(text|words|data)#|CartesianProduct|NestedLoop", plans)
     assert bool(re.search(r"\) \w*(Python|Pandas|Arrow)", plans)) == uses_python
 
 

@@ -5,16 +5,35 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, likelihood, mixing, permutation_index, quality_rules, ranker, simhash, suffix_dedup, warc
+from touchline.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    likelihood,
+    mixing,
+    permutation_index,
+    quality_rules,
+    ranker,
+    simhash,
+    suffix_dedup,
+    token_alignment,
+    warc,
+)
 from touchline.llm.bpe_vocabulary import Vocabulary
 from touchline.llm.columns import in_fold, utf8
 from touchline.llm.lattice import UnigramVocabulary
+from touchline.llm.tokenizer_pair import TokenizerPair
+from touchline.llm.working_tables import compact_scratch, small_batches
 from touchline.operators.sizing import spread
 from touchline.sources.tables import Tables
 from touchline.workspace import new_folder, stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
+BENCHMARK_WINDOW_WORDS = 10
+
+_ALIGNMENT_BATCH_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +132,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2("tokens.packed", 256).alias("ids_sha256"),
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two tokenizers line up, and how usual its links are in the corpus."""
+    tokenizers = TokenizerPair.load(*[tokenizer_file(name, tokenizer_dir) for name in (BYTE_MODEL, PIECE_MODEL)])
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with small_batches(spark, _ALIGNMENT_BATCH_BYTES), compact_scratch(spark) as keep:
+        stored = stage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+        scored = token_alignment.score_links(stored, token_alignment.count_links(stored, tokenizers))
+        return keep(scored.select(*scored.drop("groups_sha256").columns, "groups_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in a run of ten words of a benchmark item, and of which items."""
+    passages = decontamination.item_passages(read_table(spark, data_dir, "benchmark"), BENCHMARK_WINDOW_WORDS)
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"), passages, min_containment=1.0)
+    return decontamination.contamination(found.documents, found.matches.where("verbatim"), passages).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far each other source lies from it, and the 200 terms that most set it apart."""
+    terms = divergence.count_terms(read_table(spark, data_dir, "documents"))
+    pairs = divergence.source_divergences(terms).withColumn("part", F.lit("pair"))
+    both = pairs.unionByName(divergence.telling_terms(terms).withColumn("part", F.lit("term")))
+    return both.select("lang", "source", "part", "item", "value", "rank")

@@ -46,3 +46,71 @@ SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER
 FROM texts LEFT JOIN bytes USING (text_no)
 GROUP BY text_no, doc_id, n_bytes
 """
+
+_LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_TERMS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')"
+
+# Every run of a document's words that is as long as some window.
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_no, doc_id, {_WORDS} AS words FROM documents
+), windows AS MATERIALIZED (
+    SELECT item_id::VARCHAR AS item_id, size, words[first + 1 : first + size] AS run
+    FROM (
+        SELECT *, unnest(range(len(words) - size + 1)) AS first
+        FROM (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark) WHERE size > 0
+    )
+), runs AS (
+    SELECT text_no, place, size, ahead[:size] AS run
+    FROM (
+        SELECT text_no, place, list(word) OVER (in_text ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        FROM (SELECT text_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+        WINDOW in_text AS (PARTITION BY text_no ORDER BY place)
+    ), (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT text_no, item_id, unnest(range(place, place + size)) AS word FROM runs JOIN windows USING (size, run)
+)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT text_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (text_no)
+GROUP BY text_no, doc_id, n_words
+"""
+
+# Every kept term in every group, and then in every two.
+SOURCE_DIVERGENCE = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           {_TERMS} AS terms
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT text_no, lang, source, unnest(terms) AS term FROM texts
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT text_no) >= 3
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (
+        SELECT lang, source, term, count(text_no)::HUGEINT AS n
+        FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+    )
+), overall AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM shares GROUP BY lang, term
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS gap
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(gap, 0) AS gap
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN gaps USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares JOIN overall USING (lang, term)
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, gap::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY gap DESC, encode(item)))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
