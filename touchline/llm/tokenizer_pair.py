@@ -1,11 +1,10 @@
 """Two tokenizers that spell the same bytes: A, a byte-level BPE, and B, a SentencePiece model that adds a space.
 
-Neither lets a token reach from a word into the space after it. A task therefore sends each distinct word through the
-two libraries once, and looks the others up.
+Neither lets a token reach from a word into the space after it. A task therefore encodes each distinct word once, and
+looks the others up.
 """
 
 import json
-import os
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,24 +12,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from touchline.llm.batches import binary_array, flat_bytes, offsets_of
+from touchline.llm.bpe import encode_batch
+from touchline.llm.bpe_vocabulary import BatchEncoder, Vocabulary
 
 NO_TWIN = -1
 
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _REMEMBERED_WORDS = 2**19
 _REMEMBERED_BYTES = 2**26
-_WORDS_PER_CALL = 2**14
-_IDS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """The two model files and the bytes of each id. ``twins`` gives each A id the B id of the same bytes, if any."""
+    """The two models and the bytes of each id. ``twins`` gives each A id the B id of the same bytes, if any."""
 
-    a_model: str
+    a_model: Vocabulary
     b_model: bytes
     a_bytes: pa.BinaryArray
     b_bytes: pa.BinaryArray
@@ -39,29 +37,23 @@ class TokenizerPair:
     @classmethod
     def load(cls, a_path: str, b_path: str) -> "TokenizerPair":
         """Read a ``tokenizers`` JSON file and a SentencePiece model."""
-        a_model, b_model = Path(a_path).read_text("utf-8"), Path(b_path).read_bytes()
-        description, pieces = json.loads(a_model), SentencePieceProcessor(model_proto=b_model)
-        splitter = description["pre_tokenizer"] or {}
-        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
-            raise ValueError(f"{a_path} is not a byte-level tokenizer that splits words")
-        a_bytes, b_bytes = _entry_bytes(description["model"]["vocab"]), _piece_bytes(pieces)
+        ranks, b_model = _ranks(json.loads(Path(a_path).read_bytes())), Path(b_path).read_bytes()
+        pieces = SentencePieceProcessor(model_proto=b_model)
+        a_bytes, b_bytes = sorted(ranks, key=ranks.get), _piece_bytes(pieces)
         if any(b" " in piece.lstrip(b" ") for piece in b_bytes):
             raise ValueError(f"{b_path} has pieces that span words")
         # A byte with a piece of its own is never spelt by its fallback, so the proper piece is the twin.
         by_bytes = {b_bytes[each]: each for each in sorted(range(len(b_bytes)), key=pieces.is_byte, reverse=True)}
         twins = np.array([by_bytes.get(entry, NO_TWIN) for entry in a_bytes], np.int32)
-        return cls(a_model, b_model, pa.array(a_bytes, pa.binary()), pa.array(b_bytes, pa.binary()), twins)
+        return cls(Vocabulary(ranks), b_model, pa.array(a_bytes, pa.binary()), pa.array(b_bytes, pa.binary()), twins)
 
 
 class PairEncoder:
     """Encodes the texts of one task, and remembers a bounded number of their words."""
 
     def __init__(self, pair: TokenizerPair):
-        # A task has one core, but the library would start a thread for each core of the machine.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._pair = pair
-        self._a, self._b = Tokenizer.from_str(pair.a_model), SentencePieceProcessor(model_proto=pair.b_model)
-        self._a.encode_special_tokens = True
+        self._a, self._b = BatchEncoder(pair.a_model), SentencePieceProcessor(model_proto=pair.b_model)
         self._final_space = self._b.encode("a ")[len(self._b.encode("a")) :]
         self._known = self._nothing_known()
 
@@ -88,31 +80,33 @@ class PairEncoder:
         places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        encoded = [self._encoded(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
-        self._known = pa.concat_batches([self._known, *encoded])
+        self._known = pa.concat_batches([self._known, self._encoded(new)])
         return places
 
     def _nothing_known(self) -> pa.RecordBatch:
         return self._encoded(pa.array([], pa.binary()))
 
     def _encoded(self, words: pa.BinaryArray) -> pa.RecordBatch:
-        texts = words.cast(pa.string()).to_pylist()
-        a = pa.array([each.ids for each in self._a.encode_batch_fast(texts, add_special_tokens=False)], _IDS)
-        pieces = self._b.encode([text[1:] for text in texts], num_threads=1) if texts else []
-        b = pa.array([ids or self._final_space for ids in pieces], _IDS)
+        bare = [word[1:] for word in words.cast(pa.string()).to_pylist()]
+        pieces = self._b.encode(bare, num_threads=1) if bare else []
+        a = encode_batch(words, self._a)
+        b = pa.array([ids or self._final_space for ids in pieces], pa.list_(pa.int32()))
         wrong = [pc.not_equal(_spelt(*side), words) for side in ((a, self._pair.a_bytes), (b, self._pair.b_bytes))]
         return pa.record_batch({"word": words, "a": a, "b": b, "misspelt": pc.or_(*wrong)})
 
 
-def _entry_bytes(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes of each id. In an entry a visible Latin-1 character is itself, and other bytes follow from U+0100."""
+def _ranks(description: dict) -> dict[bytes, int]:
+    """The id of each ordinary token of a tokenizer file. The ids must be those of the bytes and then of the merges."""
+    model, splitter = description["model"], description["pre_tokenizer"] or {}
+    splitting = splitter.get("type"), splitter.get("use_regex", True), description["normalizer"]
+    merged = [model["vocab"].get("".join(parts).replace(" ", "")) for parts in model["merges"]]
+    if splitting != ("ByteLevel", True, None) or merged != list(range(256, 256 + len(merged))):
+        raise ValueError("A must be a plain byte-level BPE whose ids follow the order of its merges")
+    # In an entry a visible Latin-1 character is itself, and the other bytes follow from U+0100.
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]
     byte_of = {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-    entries = [b""] * (max(vocabulary.values()) + 1)
-    for entry, number in vocabulary.items():
-        entries[number] = bytes(map(byte_of.__getitem__, entry))
-    return entries
+    return {bytes(map(byte_of.get, entry)): rank for entry, rank in model["vocab"].items() if rank < 256 + len(merged)}
 
 
 def _piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
