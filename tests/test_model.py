@@ -62,6 +62,33 @@ def test_the_size_of_the_cluster_does_not_change_the_model(spark, configure, med
     assert_same_rows(rows_of(retrained), rows_of(expected.select(*retrained.columns)))
 
 
+def test_fits_on_any_number_of_partitions_score_alike(spark, medium_dir, trained):
+    examples = stage(modelling.model_feature_matrix(spark, medium_dir))
+    train, saved = examples.where(~F.col("is_test")), load_model(spark, f"{trained[0]}/model")
+
+    def scores(fitted):
+        return rows_of(model.predict_points(fitted, examples).select("season", "player_id", "gw", "xp"))
+
+    expected = scores(saved)
+    for tasks in (1, 2, 16):
+        assert_same_rows(scores(model.train_points_model(train.repartition(tasks), SHORT, tasks)), expected)
+
+
+def test_missing_values_are_scored_as_the_exact_medians_of_the_fitted_rows(spark, medium_dir, trained):
+    train = modelling.model_feature_matrix(spark, medium_dir).where(~F.col("is_test")).toArrow()
+    medians = {name: statistics.median_low(train[name].to_pylist()) for name in FEATURES}
+    saved = load_model(spark, f"{trained[0]}/model")
+    assert saved.stages[0].surrogateDF.first().asDict() == medians
+    columns = {name: F.when(F.col("id") == 0, median) for name, median in (medians | {"is_home": 0}).items()}
+    typical, blank = model.predict_points(saved, spark.range(2).withColumns(columns)).collect()
+    assert typical.xp == blank.xp
+
+
+def test_the_tasks_of_a_fit_follow_the_cluster():
+    assert [model.fitting_tasks(20_000_000, cores) for cores in (4, 64, 4000)] == [10, 64, 400]
+    assert model.fitting_tasks(1, 4000) == 1 and model.fitting_tasks(10**9, 4000) == 4000
+
+
 def test_the_full_model_has_the_stated_settings_and_forecasts_better_than_the_mean(spark, medium_dir, monkeypatch):
     fits = []
 
@@ -92,7 +119,7 @@ def test_expected_points_rise_with_form(spark, medium_dir, trained):
 
 def test_a_saved_model_knows_its_features_and_their_importance(spark, medium_dir, trained):
     saved = load_model(spark, f"{trained[0]}/model")
-    assert model.feature_names(saved) == list(FEATURES)
+    assert model.feature_names(saved) == list(FEATURES) and " in {" not in saved.stages[-1].toDebugString
     importances = modelling.feature_importance(spark, medium_dir, SHORT).collect()
     assert_same_rows(importances, model.feature_importances(spark, saved).collect())
     names, shares, ranks = zip(*importances)

@@ -1,19 +1,22 @@
 """The expected-points model: gradient-boosted regression trees from MLlib."""
 
 import math
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer, Imputer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import NoTrainingDataError
 from touchline.functions import metrics
+from touchline.operators.quantiles import Distribution, distributions
 from touchline.operators.versions import PLAYER_WEEK
 from touchline.schemas import require_columns
 from touchline.workspace import checkpoint
@@ -43,9 +46,8 @@ SEED = 42
 TEST_SHARE = 0.2
 
 # Fitting makes a pass per tree level, so tasks must be large enough to be worth scheduling.
-_MIN_ROWS_PER_TASK = 15_000
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
-_MOST_SMALL_TASKS = 8
 _SPLIT_BUCKETS = 1_000_000
 
 
@@ -54,7 +56,7 @@ class TreeSettings:
     """The size and pace of the ensemble.
 
     MLlib does not shrink the values of small leaves, so without ``min_leaf_rows`` a few lucky hauls
-    would be learnt as a rule.
+    would be learnt as a rule. A feature can be split only between its at most ``bins`` bins.
     """
 
     trees: int = 100
@@ -62,6 +64,7 @@ class TreeSettings:
     learning_rate: float = 0.1
     seed: int = SEED
     min_leaf_rows: int = 100
+    bins: int = 32
 
 
 def home_flag() -> Column:
@@ -85,34 +88,53 @@ def split_train_test(examples: DataFrame, test_share: float = TEST_SHARE, seed:
     return examples.withColumn("is_test", bucket < test_share * _SPLIT_BUCKETS)
 
 
-def train_points_model(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit the model. It remembers its feature names, and training means to stand in for missing values.
+def fitting_tasks(rows: int, cores: int) -> int:
+    """A task per core as soon as each has enough rows to be worth it, and more where they would not fit in memory."""
+    return max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
 
-    MLlib samples rows by partition to place its split points. The examples are laid out by key
-    first, in a way that follows from their number alone. So the same examples give the same model
-    however they arrived and whatever the size of the cluster.
+
+def train_points_model(
+    examples: DataFrame, settings: TreeSettings = TreeSettings(), tasks: int | None = None
+) -> PipelineModel:
+    """Fit the model. It remembers its feature names, and exact lower medians to stand in for missing values.
+
+    Left alone, MLlib would place its split points by a sample of each partition. Here the features are first cut into
+    bins at exact quantiles, each bin too full for that sample to miss. So the same examples give the same model, up to
+    the rounding of sums, however they arrived and on any number of ``tasks``. By default these follow the cluster.
     """
-    rows = examples.count()
+    spark, rows = examples.sparkSession, examples.count()
     if rows == 0:
         raise NoTrainingDataError("there are no complete training rows to fit on")
-    tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), max(_MOST_SMALL_TASKS, math.ceil(rows / _MAX_ROWS_PER_TASK)))
-    laid_out = examples.repartition(tasks, *PLAYER_WEEK).sortWithinPartitions(*PLAYER_WEEK)
-    filled = [f"{name}_filled" for name in FEATURES]
-    stages = [
-        Imputer(inputCols=list(FEATURES), outputCols=filled, strategy="mean"),
-        VectorAssembler(inputCols=filled, outputCol="features"),
-        GBTRegressor(
-            labelCol=TARGET,
-            predictionCol="xp",
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed,
-        ),
+    preparation = _preparation(spark, distributions(examples, FEATURES, settings.bins))
+    trees = GBTRegressor(
+        labelCol=TARGET,
+        predictionCol="xp",
+        lossType="squared",
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.bins + 1,
+        stepSize=settings.learning_rate,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+    )
+    dealt = examples.repartition(tasks or fitting_tasks(rows, spark.sparkContext.defaultParallelism), *PLAYER_WEEK)
+    binned = PipelineModel(preparation).transform(dealt.sortWithinPartitions(*PLAYER_WEEK))
+    # The metadata calls the bins categories, and trees would then split them in any order.
+    ordered = binned.select("features", TARGET).withMetadata("features", {})
+    return PipelineModel([*preparation, trees.fit(checkpoint(ordered))])
+
+
+def _preparation(spark: SparkSession, found: Mapping[str, Distribution]) -> list[Transformer]:
+    """The stages that fill missing values and turn each feature into the number of its bin."""
+    filled, binned = ([f"{name}_{step}" for name in FEATURES] for step in ("filled", "bin"))
+    medians = spark.range(1, numPartitions=1).select(*[F.lit(found[name].median).alias(name) for name in FEATURES])
+    # MLlib does not count zeros in its sample but estimates them, so bin 0 is left empty.
+    splits = [[-math.inf, -sys.float_info.max, *found[name].borders, math.inf] for name in FEATURES]
+    return [
+        Imputer(inputCols=list(FEATURES), outputCols=filled).fit(medians),
+        Bucketizer(splitsArray=splits, inputCols=filled, outputCols=binned),
+        VectorAssembler(inputCols=binned, outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(checkpoint(laid_out.select(*FEATURES, TARGET)))
 
 
 def side_by_side[Item, Result](
@@ -131,8 +153,17 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 def predict_points(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``xp`` to every row, even one with missing features. ``is_home`` comes back as 0 or 1."""
+    return _transformed(model, rows).select(*rows.columns, "xp")
+
+
+def predict_with_bins(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Like ``predict_points``, and also add the ``bins`` of the features, which are all that the trees see."""
+    return _transformed(model, rows).select(*rows.columns, "xp", vector_to_array(F.col("features")).alias("bins"))
+
+
+def _transformed(model: PipelineModel, rows: DataFrame) -> DataFrame:
     require_columns(rows, feature_names(model), "the input of the model")
-    return model.transform(rows.withColumn("is_home", home_flag())).select(*rows.columns, "xp")
+    return model.transform(rows.withColumn("is_home", home_flag()))
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
