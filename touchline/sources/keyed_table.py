@@ -1,7 +1,8 @@
 """A Parquet table of one row per key, in which an upsert writes only its own rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from touchline import filesystem, schemas
 from touchline.operators.joins import lookup
-from touchline.operators.ranking import first_per_key
+from touchline.operators.ranking import first_per_key, with_running_max
 from touchline.operators.sizing import input_bytes
 
 MAX_DELTAS = 8
+ROWS_PER_FILE = 250_000
 
 
 class _Delta(NamedTuple):
@@ -22,6 +24,11 @@ class _Delta(NamedTuple):
     last: int
     folder: str
 
+    @property
+    def ranges(self) -> str:
+        """The table of the lowest and highest key in each file. A scan of the folder does not see it."""
+        return f"{self.folder}/_index/ranges"
+
 
 class KeyedTable:
     """Each upsert adds a delta under ``path``, and reading takes the newest row of each key. One writer at a time.
@@ -30,6 +37,8 @@ class KeyedTable:
     too many deltas the newest are merged, and an older one joins them only once they have half its size. So a large
     table is rewritten after many small upserts, not by each.
 
+    A delta is sorted by key and knows the range of each of its files, so looking up a few keys opens a few files.
+
     A delta counts from the moment that its marker is written, so a stop at any point loses nothing. The folders of
     merged deltas are used again.
     """
@@ -41,8 +50,9 @@ class KeyedTable:
         schema: schemas.Schema,
         keys: Sequence[str],
         newest_first: Sequence[Column] = (),
+        rows_per_file: int = ROWS_PER_FILE,
     ):
-        self.spark, self.schema = spark, schema
+        self.spark, self.schema, self._rows_per_file = spark, schema, rows_per_file
         self._keys, self._newest_first = list(keys), list(newest_first)
         self._folders = [f"{path}/delta-{number}" for number in range(MAX_DELTAS + 1)]
 
@@ -57,8 +67,15 @@ class KeyedTable:
         return self._newest(rows) if len(deltas) > 1 else rows.drop("_upsert")
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in some key columns. Others are dropped at the scan."""
-        return self._newest(lookup(self._scan(self._deltas()), wanted.select(*keys).distinct(), keys, "left_semi"))
+        """The current rows that agree with a row of ``wanted`` in some key columns.
+
+        Files are skipped by as many of the table's leading key columns as are among ``keys``.
+        """
+        deltas, wanted = self._deltas(), wanted.select(*keys).distinct()
+        rows, leading = self._scan(deltas), list(takewhile(lambda name: name in keys, self._keys))
+        if leading and len(rows.inputFiles()) > len(deltas):
+            rows = self._scan(deltas, self._files_holding(deltas, wanted.select(*leading)))
+        return self._newest(lookup(rows, wanted, keys, "left_semi"))
 
     def upsert(self, updates: DataFrame) -> None:
         """Insert or replace rows, of which there must be one per key. Applying them again changes nothing."""
@@ -69,8 +86,12 @@ class KeyedTable:
         if merged:
             rows = self._newest(rows.withColumn("_upsert", F.lit(number)).union(self._scan(merged)))
         folder = min(set(self._folders) - {delta.folder for delta in deltas})
-        rows.write.mode("overwrite").parquet(folder)
-        filesystem.write_marker(self.spark, f"{folder}/_upserts", f"{merged[0].first if merged else number} {number}\n")
+        delta = _Delta(merged[0].first if merged else number, number, folder)
+        rows.orderBy(*self._keys).write.option("maxRecordsPerFile", self._rows_per_file).parquet(folder, "overwrite")
+        key, by_file = F.struct(*self._keys), self._read(folder).groupBy(F.col("_metadata.file_name").alias("file"))
+        ranges = by_file.agg(F.lit(number).alias("upsert"), F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        ranges.write.parquet(delta.ranges)
+        filesystem.write_marker(self.spark, f"{folder}/_upserts", f"{delta.first} {delta.last}\n")
 
     def _deltas(self) -> list[_Delta]:
         """The complete deltas that have not been merged into another, oldest first."""
@@ -87,9 +108,30 @@ class KeyedTable:
             start -= 1
         return deltas[start:]
 
-    def _scan(self, deltas: list[_Delta]) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(self.schema))
-        scans = [reader.parquet(delta.folder).withColumn("_upsert", F.lit(delta.last)) for delta in deltas]
+    def _files_holding(self, deltas: list[_Delta], wanted: DataFrame) -> dict[int, list[str]]:
+        """By upsert, the files whose range holds a wanted key.
+
+        Keys and the ends of ranges are sorted together, so that no key is compared with every file: a file is needed if
+        the last key before its end is not before its start.
+        """
+
+        def key(of: str) -> Column:
+            return F.struct(*[F.col(of)[name].alias(name) for name in wanted.columns])
+
+        ranges = self.spark.read.parquet(*[delta.ranges for delta in deltas])
+        ends = ranges.select("upsert", "file", key("lowest").alias("lowest"), key("highest").alias("key"))
+        asked = wanted.select(*[F.struct(*wanted.columns).alias(name) for name in ("key", "asked")])
+        swept = with_running_max(asked.unionByName(ends, allowMissingColumns=True), [], ["key", "file"], "asked")
+        return dict(swept.where("asked >= lowest").groupBy("upsert").agg(F.collect_list("file")).collect())
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(self.schema)).parquet(*paths)
+
+    def _scan(self, deltas: list[_Delta], files: Mapping[int, list[str]] | None = None) -> DataFrame:
+        def paths(delta: _Delta) -> list[str]:
+            return [delta.folder] if files is None else [f"{delta.folder}/{name}" for name in files.get(delta.last, ())]
+
+        scans = [self._read(*paths(delta)).withColumn("_upsert", F.lit(delta.last)) for delta in deltas if paths(delta)]
         return reduce(DataFrame.union, scans or [schemas.no_rows(self.spark, {**self.schema, "_upsert": "int"})])
 
     def _newest(self, rows: DataFrame) -> DataFrame:

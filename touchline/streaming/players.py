@@ -14,6 +14,7 @@ from touchline.operators.joins import lookup
 from touchline.operators.model import predict_points
 from touchline.operators.predictions import with_adjusted_xp
 from touchline.operators.versions import PLAYER, PLAYER_WEEK, latest_first, latest_per_player, newest_versions
+from touchline.operators.wishes import CONSIDER
 from touchline.plans.forecasts import saved_model
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
@@ -68,15 +69,34 @@ _DAILY_HEALTH = {
 }
 
 
+def current_player_state(tables: Tables, outputs: Outputs, files_per_batch: int | None = None) -> KeyedTable:
+    """The stored state of all players, once it has caught up with the feed."""
+    table = KeyedTable(tables.spark, outputs.table("player_state"), _PLAYER_STATE, PLAYER, latest_first())
+    news = stats_feed(tables, files_per_batch).select(*_PLAYER_STATE)
+    catch_up(news, outputs.progress("player_state"), lambda batch, _: table.upsert(latest_per_player(batch)))
+    return table
+
+
 def stream_latest_player_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each player's current price, form and availability up to date."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    table = KeyedTable(spark, outputs.table("player_state"), _PLAYER_STATE, PLAYER, latest_first())
-    news = stats_feed(tables, files_per_batch).select(*_PLAYER_STATE)
-    catch_up(news, outputs.progress("player_state"), lambda batch, _: table.upsert(latest_per_player(batch)))
-    return table.read()
+    return current_player_state(Tables(spark, data_dir), Outputs(spark, output_dir), files_per_batch).read()
+
+
+def watchlist_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The current state of the players whom managers consider by id, with the number of such ``watchers``.
+
+    It is looked up by key in the stored state, so the files of other seasons and players stay closed.
+    """
+    tables = Tables(spark, data_dir)
+    wishes = tables.prefs.where(F.col("kind") == CONSIDER).select("manager_id", "player_id").dropna().distinct()
+    dated = lookup(wishes, tables.managers.select("manager_id", "season"), ["manager_id"])
+    watched = stage(dated.groupBy(*PLAYER).agg(F.count("*").alias("watchers")))
+    state = current_player_state(tables, Outputs(spark, output_dir), files_per_batch)
+    return state.read_matching(watched, PLAYER).join(watched, PLAYER)
 
 
 def stream_training_rows(

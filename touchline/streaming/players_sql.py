@@ -33,3 +33,11 @@ SELECT updated_at::DATE AS update_day, count(*) AS deliveries, count(DISTINCT st
 FROM (SELECT *, floor((epoch_us(landed_at) - epoch_us(updated_at)) / 1000000)::BIGINT AS delay FROM playerstats)
 GROUP BY ALL
 """
+
+WATCHLIST_STATE = f"""
+SELECT * FROM ({STREAM_LATEST_PLAYER_STATE})
+JOIN (
+    SELECT season, player_id, count(DISTINCT manager_id) AS watchers
+    FROM manager_prefs JOIN managers USING (manager_id) WHERE kind = 'consider' GROUP BY season, player_id
+) USING (season, player_id)
+"""
