@@ -45,7 +45,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     document = F.from_json(body, _DOCUMENT, _STRICT_JSON)
-    parsed = with_computed(responses, document=document, well_formed=_is_one_object(body))
+    marked = responses.withColumn("marker", F.xxhash64(body).cast("string"))
+    parsed = with_computed(marked, document=document, well_formed=_is_one_object(body, F.col("marker")))
     picks, bank = F.col("document.picks"), F.col("document.transfers.bank")
     limit = F.col("document.transfers.limit")
     free_transfers = F.when(F.schema_of_variant(limit) == "BIGINT", limit.try_cast("int"))
@@ -59,15 +60,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     return parsed.withColumns(
         {"picks": picks, "free_transfers": free_transfers, "bank_tenths": bank, "outcome": outcome}
-    ).drop("document", "well_formed")
+    ).drop("document", "well_formed", "marker")
 
 
-def _is_one_object(body: Column) -> Column:
+def _is_one_object(body: Column, marker: Column) -> Column:
     """Spark stops reading after the first value, so a marker is put behind the body and must be reached.
 
     The marker is a hash of the body, which the body cannot hold itself.
     """
-    marker = F.xxhash64(body).cast("string")
     wrapped = F.concat(F.lit("["), body, F.lit(',{"end_of_body":"'), marker, F.lit('"}]'))
     items = F.from_json(wrapped, "array<struct<end_of_body:string>>", _STRICT_JSON)
     is_marker = F.transform(items, lambda item: F.when(item.isNotNull(), item["end_of_body"].eqNullSafe(marker)))
