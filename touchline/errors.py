@@ -19,3 +19,7 @@ class StalledSearchError(RuntimeError):
 
 class MissingOutputError(FileNotFoundError):
     """A stage needs the stored output of an earlier stage, and it is not there."""
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another job published under the same root while this one was writing, so nothing of this one counts."""

@@ -1,5 +1,8 @@
 """Folders and small marker files on whatever file system a path belongs to."""
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,24 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path that Spark's readers take in any working folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString().rstrip("/")
+
+
+def literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if there is no such folder."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made for itself."""
     filesystem, location = _locate(spark, path)
@@ -54,6 +75,17 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file that no reader can see half written. Returns False if the path is taken."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    write_marker(spark, unfinished, text)
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location) and filesystem.rename(_locate(spark, unfinished)[1], location):
+        return True
+    remove(spark, unfinished)
+    return False
+
+
 def partition_folder(spark: SparkSession, **values: object) -> str:
     """The relative folder in which Spark keeps a partition, special characters escaped."""
     naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

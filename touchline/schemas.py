@@ -119,6 +119,12 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def wider_type(one: str, other: str) -> str:
+    """The type for the values of two different types: the wider of two kinds of number, or else text."""
+    numbers = ["int", "bigint", "double"]
+    return max(one, other, key=numbers.index) if one in numbers and other in numbers else "string"
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which Spark removes from any plan that it is part of."""
     return spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]).limit(0)
