@@ -12,9 +12,14 @@ _DECIMAL_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan
 _NULL_TEXTS = ("", "NaN")
 
 
+def without_marks(text: Column) -> Column:
+    """The text without byte-order marks and carriage returns."""
+    return F.regexp_replace(text, "[\N{BYTE ORDER MARK}\r]", "")
+
+
 def text_lines(content: Column) -> Column:
-    """All lines, empty ones included, without byte-order marks and carriage returns."""
-    return F.split(F.regexp_replace(F.coalesce(content, F.lit("")), "[\N{BYTE ORDER MARK}\r]", ""), "\n")
+    """All lines, empty ones included, ``without_marks``."""
+    return F.split(without_marks(F.coalesce(content, F.lit(""))), "\n")
 
 
 def split_fields(line: Column) -> Column:

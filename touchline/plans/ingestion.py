@@ -14,9 +14,10 @@ from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK
 from touchline.sources import season_files
+from touchline.sources.csv_lines import HeldFiles
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_training, write_csv, write_parquet, write_training
-from touchline.sources.season_files import load_files, load_fixtures, path_segment, write_set_aside
+from touchline.sources.season_files import Load, load_files, load_fixtures, path_segment, write_set_aside
 from touchline.sources.squad_documents import OK, parse_responses
 from touchline.sources.tables import Tables, normalize_teams
 from touchline.workspace import stage
@@ -26,7 +27,7 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every download before loading: its kind, whether it is superseded, and what is wrong with it."""
     kinds = {name: kind.name for kind in season_files.FILE_KINDS for name in kind.file_names}
     expected = {kind.name: F.lit(list(kind.expected)) for kind in season_files.FILE_KINDS}
-    opened = season_files.with_lines(season_files.with_current_flag(Tables(spark, data_dir).files)).withColumns(
+    opened = HeldFiles(season_files.with_current_flag(Tables(spark, data_dir).files)).heads.withColumns(
         {
             "kind": F.coalesce(mapped(path_segment(-1), kinds), F.lit("other")),
             "widths": F.transform(F.array_remove("lines", ""), lambda line: F.size(split_fields(line))),
@@ -96,10 +97,8 @@ def ingest_squad_responses(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from raw season folders to a stored training table of all their statistics, and return its main columns."""
-    files, outputs = Tables(spark, data_dir).files, Outputs(spark, output_dir)
-    stats = load_files(files, season_files.STATS, keep_unknown=True)
+def store_training_from_files(files: DataFrame, stats: Load, outputs: Outputs) -> None:
+    """Link loaded statistics to the players, clubs and fixtures among the files, and store the training table."""
     players, teams = (load_files(files, kind) for kind in (season_files.PLAYERS, season_files.TEAMS))
     fixtures = load_fixtures(files)
     write_set_aside(outputs, "season_files", stats, players, teams, fixtures)
@@ -110,6 +109,12 @@ def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | No
         Schedule.of(fixtures.records.withColumn("fixture_seq", F.struct("file_id", "line_no"))),
     )
     write_training(training, outputs.training)
+
+
+def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from raw season folders to a stored training table of all their statistics, and return its main columns."""
+    files, outputs = Tables(spark, data_dir).files, Outputs(spark, output_dir)
+    store_training_from_files(files, load_files(files, season_files.STATS, keep_unknown=True), outputs)
     return read_training(spark, outputs.training).select(
         *PLAYER_WEEK,
         "event_points",

@@ -1,11 +1,10 @@
-"""Downloaded season folders, held as a table of whole files: ``file_id``, ``path`` and ``content``.
+"""Downloaded season folders, as a table of files: ``file_id``, ``path``, and either ``content`` or ``location``.
 
 A path is ``<feed>/<season>/...``. Finished and running seasons lay their folders out differently,
 but the last segment always says what a file holds, so both layouts load the same way.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -13,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.functions.columns import with_computed
-from touchline.functions.csv_text import field_text, read_as, split_fields, text_lines
+from touchline.functions.csv_text import field_text, read_as, split_fields
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key, with_rank
 from touchline.rules import LAST_GAMEWEEK
+from touchline.sources.csv_lines import HeldFiles, ScannedFiles, open_files
+from touchline.sources.inferred_columns import column_types, profile_columns, with_typed_columns
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import write_csv, write_parquet
+from touchline.sources.snapshots import VERSION_COLUMN
 from touchline.workspace import stage
 
 
@@ -64,7 +65,7 @@ WHOLE_PLAYERS = replace(PLAYERS, needed=PLAYERS.expected)
 # Columns that loading and linking add to a file's own.
 _ADDED_COLUMNS = {
     *("file_id", "file_no", "path", "feed", "line_no", "opponent_team_id", "next_gw", "is_test", "features", "price"),
-    *("prior_season", "prior_player_id", "namesakes", "ppg_last_season", "defaulted"),
+    *("prior_season", "prior_player_id", "namesakes", "ppg_last_season", "defaulted", "bins", VERSION_COLUMN),
     *schemas.PLAYERSTATS,
     *schemas.TRAINING,
     *schemas.PREDICTIONS,
@@ -87,23 +88,27 @@ class Load:
 
 
 def read_download_folder(
-    spark: SparkSession, root: str, season: str = "*", kinds: Sequence[FileKind] = FILE_KINDS
+    spark: SparkSession,
+    root: str,
+    season: str = "*",
+    kinds: Sequence[FileKind] = FILE_KINDS,
+    gameweeks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The downloads below ``root`` as a table of files, numbered from the oldest to the newest.
+    """List the downloads below ``root``, numbered from the oldest to the newest. ``gameweeks`` narrows fixture files.
 
-    Files of other seasons and kinds than those asked for are never opened.
+    Nothing is opened yet. A load opens only the files that are still in the list by then.
     """
     names = ",".join(name for kind in kinds for name in kind.file_names)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
-    found = reader.load(f"{root}/*/{season}")
-    numbers = with_rank(found.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
     layout = r"([^/]+/[^/]+/(?:(?:playerstats|players|teams|(?:matches|By Gameweek)/GW\d+)/)?[^/]+)$"
-    return lookup(found, numbers.select("path", "file_id"), ["path"]).select(
-        "file_id",
+    found = reader.load(f"{root}/*/{season}").select(
         F.regexp_extract("path", layout, 1).alias("path"),
-        F.col("content").cast("string"),
+        F.col("_metadata.file_path").alias("location"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
+    if gameweeks is not None:
+        found = found.where(folder_gameweek().isNull() | folder_gameweek().isin(list(gameweeks)))
+    return stage(with_rank(found, [], ["landed_at", "location"], "file_id"))
 
 
 def path_segment(number: int) -> Column:
@@ -123,80 +128,63 @@ def with_current_flag(files: DataFrame) -> DataFrame:
     return lookup(files, flags, ["file_id"], "left").fillna({"is_current": False})
 
 
-def with_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``lines``, the ``header`` fields and the header's line number."""
-    split = with_computed(files, lines=text_lines(F.col("content"))).drop("content")
-    header_line = F.get(F.array_remove("lines", ""), 0)
-    return split.withColumns(
-        {
-            "header": F.coalesce(split_fields(header_line), F.array()),
-            "header_no": F.array_position("lines", header_line),
-        }
-    )
-
-
 def missing_columns(wanted: Column) -> Column:
     """The wanted columns that ``header`` lacks, sorted."""
     return F.sort_array(F.array_except(wanted.cast("array<string>"), F.col("header")))
 
 
-def load_files(files: DataFrame, kind: FileKind, keep_unknown: bool = False) -> Load:
+def load_files(files: DataFrame, kind: FileKind, keep_unknown: bool = False, keep_texts: bool = False) -> Load:
     """Parse the newest copy of every file of one kind. Bad lines and files never stop the load.
 
-    With ``keep_unknown``, columns that the kind does not declare are kept as text and added to its schema.
+    With ``keep_unknown``, columns that the kind does not declare are added to its schema under inferred types. With
+    ``keep_texts`` instead, records keep a map of the ``texts`` of all their file's columns.
     """
     of_kind = files.where(F.col("path").contains("/") & path_segment(-1).isin(*kind.file_names))
     missing = missing_columns(F.lit(list(kind.needed)))
-    opened = with_lines(with_current_flag(of_kind).where("is_current")).withColumns(
+    opened = open_files(with_current_flag(of_kind).where("is_current"))
+    heads = opened.heads.withColumns(
         {
             "feed": path_segment(1),
             "season": path_segment(2),
             "reason": F.when(F.col("header_no").isNull(), "no content")
             .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-            .when(F.size(F.array_remove("lines", "")) == 1, "no records"),
+            .when(F.col("n_lines") == 1, "no records"),
         }
     )
     failed = F.col("reason").isNotNull()
-    typed = _typed_lines(opened.where(~failed), kind)
-    lines = stage(typed if keep_unknown else typed.drop("unknown"))
+    typed = _typed_lines(opened, heads.where(~failed), kind, without_text=() if keep_texts else kind.schema)
+    lines = stage(typed if keep_unknown or keep_texts else typed.drop("texts"))
     load = Load(
         kind,
         records=lines.where(~failed).drop("reason", "line"),
         rejected=lines.where(failed).select("file_id", "path", "line_no", "line", "reason"),
-        skipped=opened.where(failed).select("file_id", "path", "reason"),
+        skipped=heads.where(failed).select("file_id", "path", "reason"),
     )
-    return _with_unknown_columns(load) if keep_unknown else load
+    return with_unknown_columns(load, column_types(profile_columns(load.records))) if keep_unknown else load
 
 
-def _with_unknown_columns(load: Load) -> Load:
-    """Make a column of each header in the records' ``unknown`` maps, under a plain name that nothing else has."""
-    headers, taken = {}, set(_ADDED_COLUMNS)
-    for (header,) in sorted(load.records.select(F.explode(F.map_keys("unknown"))).distinct().collect()):
-        name = re.sub(r"\W+", "_", header).strip("_").lower() or "unnamed"
-        while name in taken:
-            name += "_in_file"
-        headers[name] = header
-        taken.add(name)
-    declared = load.records.drop("unknown").columns
-    records = load.records.select(*declared, *[F.col("unknown")[key].alias(name) for name, key in headers.items()])
-    kind = replace(load.kind, schema={**load.kind.schema, **dict.fromkeys(headers, "string")})
-    return replace(load, kind=kind, records=records)
+def with_unknown_columns(load: Load, types: DataFrame) -> Load:
+    """Turn the ``texts`` of the columns that a load's kind does not declare into columns of the given types."""
+    unknown = types.where(~F.col("column_name").isin(*load.kind.schema))
+    records, schema = with_typed_columns(load.records, unknown, _ADDED_COLUMNS)
+    return replace(load, kind=replace(load.kind, schema={**load.kind.schema, **schema}), records=records)
 
 
-def _typed_lines(opened: DataFrame, kind: FileKind) -> DataFrame:
-    """One row per record, with its typed values or else the reason to reject it."""
+def _typed_lines(
+    opened: HeldFiles | ScannedFiles, heads: DataFrame, kind: FileKind, without_text: Collection[str]
+) -> DataFrame:
+    """One row per record, with its typed values or else the reason to reject it. Of equal names the first counts."""
 
     def places(names: Column) -> Column:
         return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
     origin = ["file_id", "path", "feed", "season"]
-    others = F.array_except("header", F.lit(list(kind.schema)))
+    others = F.array_except("header", F.lit(["", *without_text]))
     layout = {"places": places(F.lit(list(kind.schema))), "others": F.map_from_arrays(others, places(others))}
     lines = (
-        opened.withColumns({"width": F.size("header"), **layout})
-        .select(*origin, "header_no", "width", *layout, F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") >= F.col("header_no")) & (F.col("line") != ""))
-        .withColumns({"line_no": F.col("index") + 1, "fields": split_fields(F.col("line"))})
+        opened.lines(heads.withColumns({"width": F.size("header"), **layout}), *origin, "header_no", "width", *layout)
+        .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
+        .withColumn("fields", split_fields(F.col("line")))
     )
     texts = {name: f"{name}_text" for name in kind.schema}
     typed = lines.withColumns(
@@ -211,9 +199,9 @@ def _typed_lines(opened: DataFrame, kind: FileKind) -> DataFrame:
         F.nanvl(name, F.lit(None)).alias(name) if data_type == "double" else name
         for name, data_type in kind.schema.items()
     ]
-    unknown = F.transform_values("others", lambda _, place: field_text(F.get("fields", place))).alias("unknown")
+    kept = F.transform_values("others", lambda _, place: field_text(F.get("fields", place))).alias("texts")
     return typed.withColumn("reason", reason).select(
-        *origin, "line_no", *values, unknown, "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+        *origin, "line_no", *values, kept, "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line")
     )
 
 
