@@ -3,6 +3,7 @@
 import csv
 import re
 from decimal import Decimal, InvalidOperation
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -45,6 +46,19 @@ BROKEN_DOWNLOADS = [
 ]
 
 
+def downloads(files: dict[str, str]) -> list[dict]:
+    """Rows of ``source_files`` for some texts by path."""
+    return [{"file_id": 2**40 + n, "path": path, "content": text} for n, (path, text) in enumerate(files.items())]
+
+
+def write_folder(root: Path, files: dict[str, str]) -> str:
+    """Write some texts by path below a folder, and return it."""
+    for path, text in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(text.encode())
+    return str(root)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """An input table as dictionaries."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

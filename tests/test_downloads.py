@@ -9,6 +9,7 @@ import shutil
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.downloads import downloads, write_folder
 from tests.leagues import SEASON, START, messy_league, picks_of, write_tables
 from tests.test_weekly import SHORT
 from touchline import schemas
@@ -16,14 +17,11 @@ from touchline.__main__ import main
 from touchline.plans.downloads import apply_weekly_downloads
 from touchline.plans.weekly import weekly_run_from_downloads
 from touchline.sources.published import read_predictions, read_training
+from touchline.sources.snapshots import current
 
 SIDES = "home_team,away_team,home_team_elo,away_team_elo\n"
 
 
-def downloads(files: dict[str, str]) -> list[dict]:
-    return [{"file_id": 2**40 + n, "path": path, "content": text} for n, (path, text) in enumerate(files.items())]
-
-
 def as_csv(rows: list[dict], columns) -> str:
     text = io.StringIO()
     writer = csv.DictWriter(text, columns, extrasaction="ignore")
@@ -75,22 +73,20 @@ def test_the_week_keeps_unknown_columns_quarantines_records_and_lists_the_bonus(
     _, output, _, _ = week
     training = read_training(spark, f"{output}/training")
     unusual = training.select("tackles_won", "position_in_file", "minutes").distinct()
-    assert rows_of(unusual) == [("7", "shadowed", None)]
+    assert rows_of(unusual) == [(7, "shadowed", None)]
     rejected = spark.read.parquet(f"{output}/quarantine/season_files").select("line", "reason")
     assert_same_rows(rows_of(rejected), [("20,,No id,1500", "missing id"), (",True", "missing id")])
     earners = read_predictions(spark, f"{output}/predictions").where("defensive_bonus = 2").collect()
-    listed = spark.read.csv(f"{output}/summaries/bonus_recipients", header=True).collect()
-    assert sorted(int(row.player_id) for row in listed) == sorted(row.player_id for row in earners) != []
+    listed = current(spark, output).read("bonus_recipients").collect()
+    assert sorted(row.player_id for row in listed) == sorted(row.player_id for row in earners) != []
 
 
 def test_the_command_line_gives_the_same_advice_from_folders(spark, week, tmp_path):
     files, output, (advised, _), _ = week
     document = {"manager_id": 1, "season": SEASON, "picks": picks_of(range(15)), "transfers": {"limit": 1, "bank": 20}}
-    for path, text in {f"files/{path}": text for path, text in files.items()}.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_text(text, "utf-8")
+    write_folder(tmp_path / "files", files)
     (tmp_path / "squads.json").write_text(json.dumps(document) + "\nnot a document\n")
-    shutil.copytree(output / "model", tmp_path / "out" / "model")
+    shutil.copytree(next((output / "model").iterdir()), tmp_path / "out" / "model")
 
     stages = ["--predict", "--suggest", "--downloads", "--squads", f"{tmp_path}/squads.json"]
     main([f"{tmp_path}/files", f"{tmp_path}/out", *stages])
@@ -141,10 +137,11 @@ def test_a_week_of_downloads_moves_the_tables_on_once(spark, tmp_path):
     )
 
     def stored():
-        return {path.name: sorted(map(repr, rows_of(spark.read.parquet(str(path))))) for path in tables.iterdir()}
+        snapshot = current(spark, tables)
+        return {name: sorted(map(repr, rows_of(snapshot.read(name)))) for name in snapshot.outputs}
 
     tables = tmp_path / "out" / "tables"
     shutil.copy(f"{data_dir}/source_files.parquet", tables)
     once = stored()
     apply_weekly_downloads(spark, tables, tmp_path / "out")
-    assert stored() == once
+    assert len(once) == 5 and stored() == once

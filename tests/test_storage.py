@@ -16,6 +16,7 @@ from touchline.sources.keyed_table import MAX_DELTAS, KeyedTable
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_predictions, write_reports
 from touchline.sources.stored_table import StoredTable
+from touchline.streaming import players, players_sql
 from touchline.workspace import discard, scratch, stage
 
 SCHEMA = {"id": "int", "part": "int", "value": "string"}
@@ -80,6 +81,30 @@ def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert_same_rows(rows_of(changed), [(0, 15), (1, 13), (2, 14), (3, 0)])
 
 
+def test_a_lookup_opens_only_the_files_whose_range_holds_a_key(spark, tmp_path):
+    def rows(ids, value):
+        return ids.selectExpr("int(id % 500) AS id", "int(id div 500) AS part", f"'{value}' AS value")
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], rows_per_file=100)
+    table.upsert(rows(spark.range(2000).repartition(3), "old"))
+    table.upsert(rows(spark.range(0, 2000, 2), "new"))
+    assert len(table.read().inputFiles()) == 30
+
+    def found(keys, *wanted):
+        matching = table.read_matching(frame(spark, *[(*key, None) for key in wanted]), keys)
+        return sum("delta-" in file for file in matching.inputFiles()), sorted(rows_of(matching))
+
+    assert found(["id", "part"], (250, 1)) == (2, [(250, 1, "new")])
+    assert found(["id", "part"], (199, 0), (0, 3), (7, 9), (None, 1)) == (4, [(0, 3, "new"), (199, 0, "old")])
+    assert found(["id", "part"], (0, -1)) == (0, [])
+    by_one_column = [found([name], (0, 2)) for name in ("part", "id")]
+    assert [(files, len(matches)) for files, matches in by_one_column] == [(8, 500), (30, 4)]
+
+
+def test_watched_players_are_looked_up_in_the_stored_state(spark, messy_dir):
+    assert_matches_sql(players.watchlist_state(spark, messy_dir), players_sql.WATCHLIST_STATE, messy_dir)
+
+
 def test_an_upsert_that_is_stopped_before_its_marker_never_happened(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(frame(spark, (1, 1, "a"), (2, 1, "b")))
@@ -135,7 +160,7 @@ def test_publishing_a_gameweek_again_leaves_the_others(spark, configure, messy_d
     assert {file.parent.name for file in before ^ data_files(archive)} == {"gw=5"}
 
     ranks = []
-    for file in sorted(data_files(archive / f"season={SEASON}" / "gw=5")):
+    for file in sorted(data_files(max(archive.iterdir()) / f"season={SEASON}" / "gw=5")):
         with file.open(newline="", encoding="utf-8") as text:
             ranks += [int(record["rank"]) for record in csv.DictReader(text)]
     assert ranks == list(range(1, read_predictions(spark, str(archive), {SEASON: 5}).count() + 1))

@@ -1,26 +1,35 @@
 """Turn a table of downloaded files into the input tables, or apply it to the tables that there are."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.functions.columns import mapped
+from touchline.operators.calendar import next_gameweeks
 from touchline.operators.context import CLUB, CLUB_WEEK, fixture_sides, with_player
 from touchline.operators.joins import lookup
-from touchline.operators.ranking import first_per_key, with_rank
+from touchline.operators.ranking import with_rank
 from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.plans.schedule import club_schedule
 from touchline.sources import season_files
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import write_parquet
 from touchline.sources.season_files import FileKind, Load, load_files, load_fixtures, write_set_aside
+from touchline.sources.snapshots import commit
+from touchline.sources.table_store import STATS_KEY, newest_stats, store_table
 from touchline.sources.tables import STATS_KEYS, Tables
 from touchline.workspace import scratch, stage
 
-_STATS_KEY = ["season", "id", "gw"]
+
+class _Update(NamedTuple):
+    """All ``rows`` of a table after the downloads, and a condition that holds in the partitions that ``changed``."""
+
+    rows: DataFrame
+    changed: Column
 
 
 @dataclass(frozen=True)
@@ -42,7 +51,8 @@ class _Downloads:
     def stats_feed(self, after: int = 0) -> DataFrame:
         """Statistics records as rows of ``playerstats``, with any further columns of their files."""
         feed = self.numbered(self.stats.records, "stat_id", after).withColumn("updated_at", F.col("landed_at"))
-        return schemas.conform(feed, schemas.PLAYERSTATS | self.stats.kind.schema)
+        rows = schemas.conform(feed, schemas.PLAYERSTATS | self.stats.kind.schema)
+        return rows.withColumn("news", F.col("news").cast("string"))
 
     def fixture_list(self, after: int = 0) -> DataFrame:
         """Fixture records as rows of ``fixtures``."""
@@ -57,11 +67,11 @@ def convert_downloads(spark: SparkSession, data_dir: str, output_dir: str | None
 def convert_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Turn any table of downloaded files into the five input tables that they hold, and count their rows.
 
-    They are stored under ``<output_dir>/tables``, which the other jobs can then take as their ``data_dir``. Statistics
-    keep every column of their files. Rejected records are quarantined and skipped files listed.
+    They are committed together under ``<output_dir>/tables``, which the other jobs can then take as their ``data_dir``.
+    Statistics keep every column of their files. Rejected records are quarantined and skipped files listed.
     """
     outputs = Outputs(files.sparkSession, output_dir)
-    with scratch():
+    with scratch(), commit(files.sparkSession, outputs.tables) as draft:
         new = _load(files, outputs, season_files.PLAYERS)
         tables = {
             "playerstats": new.stats_feed(),
@@ -70,32 +80,34 @@ def convert_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
             "fixtures": new.fixture_list(),
             "gameweeks": new.gameweeks.records.groupBy("season", "id").agg(F.bool_or("is_next").alias("is_next")),
         }
-        stored = _store(tables, outputs)
+        for name, rows in tables.items():
+            store_table(draft, name, rows)
+    stored = Tables(files.sparkSession, outputs.tables)
     counts = [stored.read(name).groupBy(F.lit(name).alias("table_name"), "season").count() for name in tables]
     return reduce(DataFrame.union, counts).withColumnRenamed("count", "row_count")
 
 
-def apply_weekly_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_weekly_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, downloads_dir: str | None = None
+) -> DataFrame:
     """Move the five tables on by a week's downloads, and describe every club's gameweeks as they then stand.
 
     A downloaded statistics row, player or club replaces the stored one whole. A feed's fixture file replaces that
     gameweek's fixtures of the feed's clubs, and a downloaded next gameweek becomes its season's only one. A failed
-    download removes nothing, and applying the same downloads to the result changes nothing. The updated tables are
-    stored under ``<output_dir>/tables``.
+    download removes nothing, and applying the same downloads to the result changes nothing. The files are those below
+    ``downloads_dir``, or else ``source_files``.
+
+    The tables change in one commit under ``<output_dir>/tables``, so a stop at any point loses nothing. When that is
+    also the ``data_dir``, only the gameweeks and seasons that the downloads touch are rewritten.
     """
     old, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    with scratch():
-        new = _load(old.files, outputs, season_files.WHOLE_PLAYERS)
-        tables = {
-            "playerstats": _updated_stats(old.read("playerstats", STATS_KEYS), new),
-            "players": _replaced(old.players, new.players.last_per_key(), PLAYER),
-            "teams": _replaced(old.read("teams", schemas.TEAMS), new.teams.last_per_key(), ["season", "code"]),
-            "fixtures": _updated_fixtures(old.read("fixtures", schemas.FIXTURES), new),
-            "gameweeks": _updated_gameweeks(old.gameweeks, new),
-        }
-        # All are computed before any is stored, as the output may be the very folder that was read.
-        updated = _store({name: stage(rows) for name, rows in tables.items()}, outputs)
+    with scratch(), commit(spark, outputs.tables) as draft:
+        new = _load(old.downloads(downloads_dir), outputs, season_files.WHOLE_PLAYERS)
+        for name, (rows, changed) in _updates(old, new).items():
+            kept = newest_stats(rows) if name == "playerstats" else rows
+            store_table(draft, name, kept, changed if old.is_stored_in(draft, name) else None)
 
+    updated = Tables(spark, outputs.tables)
     scores = with_player(updated.stats, updated.players).groupBy(*CLUB, "gw")
     scores = scores.agg(F.count("*").alias("player_rows"), F.sum("event_points").alias("points"))
     flagged = updated.gameweeks.where("is_next").select("season", F.col("id").alias("gw"), "is_next")
@@ -107,26 +119,52 @@ def apply_weekly_downloads(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def _load(files: DataFrame, outputs: Outputs, players: FileKind) -> _Downloads:
+def tables_for_prediction(old: Tables, files: DataFrame, outputs: Outputs) -> Tables:
+    """The tables as the downloads would leave them, without storing any.
+
+    Of the fixture files only those of each season's next gameweek are opened, as a prediction needs no others.
+    """
+    new = _load(files, outputs, season_files.WHOLE_PLAYERS, only_next_of=old.gameweeks)
+    return Tables(old.spark, old.data_dir, {name: update.rows for name, update in _updates(old, new).items()})
+
+
+def _load(files: DataFrame, outputs: Outputs, players: FileKind, only_next_of: DataFrame | None = None) -> _Downloads:
+    calendars, fixture_files = load_files(files, replace(season_files.GAMEWEEKS, filled=("id",))), files
+    if only_next_of is not None:
+        upcoming = next_gameweeks(_updated_gameweeks(only_next_of, calendars))
+        fixture_files = files.where(season_files.folder_gameweek() == mapped(season_files.path_segment(2), upcoming))
     loads = (
         load_files(files, season_files.STATS, keep_unknown=True),
         load_files(files, players),
         load_files(files, replace(season_files.TEAMS, filled=("id",))),
-        load_files(files, replace(season_files.GAMEWEEKS, filled=("id",))),
-        load_fixtures(files),
+        calendars,
+        load_fixtures(fixture_files),
     )
     write_set_aside(outputs, "season_files", *loads)
     return _Downloads(*loads, stage(with_rank(files.select("file_id", "landed_at"), [], ["file_id"], "file_no")))
 
 
-def _store(tables: Mapping[str, DataFrame], outputs: Outputs) -> Tables:
-    stored = Tables(tables["players"].sparkSession, outputs.tables)
-    for name, rows in tables.items():
-        write_parquet(rows, stored.path(name))
-    return stored
+def _updates(old: Tables, new: _Downloads) -> dict[str, _Update]:
+    def by_season(rows: DataFrame, load: Load) -> _Update:
+        return _Update(rows, _shares_partition(load.records, ["season"]))
+
+    return {
+        "playerstats": _updated_stats(old.read("playerstats", STATS_KEYS), new),
+        "players": by_season(_replaced(old.players, new.players, PLAYER), new.players),
+        "teams": by_season(_replaced(old.read("teams", schemas.TEAMS), new.teams, ["season", "code"]), new.teams),
+        "fixtures": by_season(_updated_fixtures(old.read("fixtures", schemas.FIXTURES), new), new.fixtures),
+        "gameweeks": by_season(_updated_gameweeks(old.gameweeks, new.gameweeks), new.gameweeks),
+    }
+
+
+def _shares_partition(records: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row is of the same season or gameweek as any of the records. As a list of literals it prunes scans."""
+    partition = F.concat_ws("/", *columns)
+    return partition.isin([row[0] for row in records.select(partition).distinct().collect()])
 
 
-def _replaced(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+def _replaced(stored: DataFrame, load: Load, keys: list[str]) -> DataFrame:
+    updates = load.last_per_key()
     return stored.join(updates, keys, "left_anti").unionByName(updates, allowMissingColumns=True)
 
 
@@ -134,10 +172,22 @@ def _highest(rows: DataFrame, name: str) -> int:
     return rows.agg(F.max(name)).first()[0] or 0
 
 
-def _updated_stats(stored: DataFrame, new: _Downloads) -> DataFrame:
-    untouched = lookup(stored, new.stats.records.select(*_STATS_KEY).distinct(), _STATS_KEY, "left_anti")
-    updates = new.stats_feed(after=_highest(untouched, "stat_id"))
-    return first_per_key(untouched.unionByName(updates, allowMissingColumns=True), _STATS_KEY, [F.desc("stat_id")])
+def _updated_stats(stored: DataFrame, new: _Downloads) -> _Update:
+    changed, keys = _shares_partition(new.stats.records, GAMEWEEK), new.stats.records.select(*STATS_KEY).distinct()
+    untouched = stored.where(~changed).unionByName(lookup(stored.where(changed), keys, STATS_KEY, "left_anti"))
+    return _Update(_union_widened(untouched, new.stats_feed(after=_highest(untouched, "stat_id"))), changed)
+
+
+def _union_widened(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Append by name. A column whose new values do not have its stored type gets one that holds both."""
+    old, new = dict(stored.dtypes), dict(updates.dtypes)
+    differing = [name for name in new if old.get(name, new[name]) != new[name]]
+    has_values = updates.agg(*map(F.count, differing)).first() if differing else ()
+    casts = {
+        name: F.col(name).cast(schemas.wider_type(old[name], new[name]) if filled else old[name])
+        for name, filled in zip(differing, has_values)
+    }
+    return stored.withColumns(casts).unionByName(updates.withColumns(casts), allowMissingColumns=True)
 
 
 def _updated_fixtures(stored: DataFrame, new: _Downloads) -> DataFrame:
@@ -147,15 +197,14 @@ def _updated_fixtures(stored: DataFrame, new: _Downloads) -> DataFrame:
     for side in ("home_team", "away_team"):
         stored = lookup(stored, covered.withColumnRenamed("team_id", side), [*GAMEWEEK, side], "left_anti")
 
-    def whole(rows: DataFrame) -> Column:
-        return F.struct(*[rows[name] for name in (*GAMEWEEK, *schemas.FIXTURES_FILE)])
-
     # A match without any known side involves no club, so only its own copy can replace it.
-    kept = stage(stored.join(matches, whole(stored) == whole(matches), "left_anti"))
+    whole = F.struct(*GAMEWEEK, *schemas.FIXTURES_FILE)
+    listed = matches.select(whole.alias("match"))
+    kept = stored.join(listed, whole == listed["match"], "left_anti")
     return kept.unionByName(new.fixture_list(after=_highest(kept, "fixture_seq")), allowMissingColumns=True)
 
 
-def _updated_gameweeks(stored: DataFrame, new: _Downloads) -> DataFrame:
-    upcoming = new.gameweeks.records.where("is_next").groupBy("season").agg(F.min("id").alias("id"))
+def _updated_gameweeks(stored: DataFrame, calendars: Load) -> DataFrame:
+    upcoming = calendars.records.where("is_next").groupBy("season").agg(F.min("id").alias("id"))
     weeks = stored.join(upcoming, ["season", "id"], "full").join(upcoming.toDF("season", "next_gw"), "season", "left")
     return weeks.withColumn("is_next", F.coalesce(F.col("id") == F.col("next_gw"), "is_next")).drop("next_gw")

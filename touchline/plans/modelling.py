@@ -32,7 +32,8 @@ from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK, weeks_later
 from touchline.plans.training import build_training_table, training_table
 from touchline.schemas import no_rows
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import load_model, save_model, write_csv
+from touchline.sources.published import CSV, load_model, save_model
+from touchline.sources.snapshots import commit
 from touchline.sources.tables import Tables
 from touchline.workspace import discard, stage
 
@@ -57,13 +58,14 @@ def split_examples(tables: Tables) -> DataFrame:
 
 
 def fit_and_store(examples: DataFrame, outputs: Outputs, settings: TreeSettings) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the rows that are not held out, and store that very model with its errors and importances."""
+    """Fit on the rows that are not held out, and commit that very model with its errors and importances."""
     train, test = examples.where(~F.col("is_test")), examples.where("is_test")
     model = train_points_model(train, settings)
-    save_model(model, outputs.model)
     errors = stage(evaluate(model, train, test))
-    write_csv(errors, outputs.summary("model_errors"))
-    write_csv(feature_importances(examples.sparkSession, model), outputs.summary("feature_importances"))
+    with commit(examples.sparkSession, outputs.root) as draft:
+        save_model(model, outputs.model)
+        draft.replace("model_errors", errors, CSV)
+        draft.replace("feature_importances", feature_importances(examples.sparkSession, model), CSV)
     return model, errors
 
 
@@ -85,15 +87,19 @@ def train_and_evaluate(
 def full_retrain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Store a new training table, fit on what was stored, and score every example with the reloaded model."""
+    """Store a new training table, fit on what was stored, and score every example with the reloaded model.
+
+    Table and model are committed together, and only once the reloaded model has been found to score as it should.
+    """
     outputs = Outputs(spark, output_dir)
-    examples = stage(split_train_test(complete_rows(build_training_table(spark, data_dir, outputs.root))))
-    model, _ = fit_and_store(examples, outputs, settings)
-    before_saving = predict_points(model, examples).withColumnRenamed("xp", "fitted_xp")
-    scored = stage(predict_points(load_model(spark, outputs.model), before_saving).drop(*FEATURES))
-    discard(examples)
-    if not scored.where(F.col("xp") != F.col("fitted_xp")).isEmpty():
-        raise RuntimeError(f"the model at {outputs.model} does not score as it did before it was saved")
+    with commit(spark, outputs.root):
+        examples = stage(split_train_test(complete_rows(build_training_table(spark, data_dir, outputs.root))))
+        model, _ = fit_and_store(examples, outputs, settings)
+        before_saving = predict_points(model, examples).withColumnRenamed("xp", "fitted_xp")
+        scored = stage(predict_points(load_model(spark, outputs.model), before_saving).drop(*FEATURES))
+        discard(examples)
+        if not scored.where(F.col("xp") != F.col("fitted_xp")).isEmpty():
+            raise RuntimeError(f"the model for {outputs.model} does not score as it did before it was saved")
     return scored.select(*PLAYER_WEEK, TARGET, "is_test", "xp")
 
 

@@ -1,5 +1,10 @@
-"""The files that jobs hand to people and to each other."""
+"""The files that jobs hand to people and to each other.
 
+The training table, the model and the predictions are each ``<root>/<name>`` and are published as ``snapshots`` of their
+root. Written inside one ``commit``, they change together.
+"""
+
+import posixpath
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
@@ -9,22 +14,16 @@ from pyspark.sql import functions as F
 from touchline import filesystem, schemas
 from touchline.errors import MissingOutputError
 from touchline.functions.columns import mapped
+from touchline.sources.formats import WRITE_OPTIONS
+from touchline.sources.snapshots import Layout, Snapshot, commit, current
 
-_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
-# Files with line breaks inside fields cannot be split when read, so they are kept moderate.
-_CSV_WRITE = {
-    **_CSV,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 500_000,
-}
-# With a null marker that never occurs, a bare empty field is null and a quoted one is empty text.
-_CSV_READ = {**_CSV, "multiLine": True, "nullValue": "\0"}
+CSV = Layout("csv")
+CSV_BY_GAMEWEEK = Layout("csv", ["season", "gw"])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at ``path``. Text survives unchanged, line breaks and quotes included."""
-    rows.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS["csv"]).csv(path)
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> None:
@@ -33,24 +32,18 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str, keep_others: b
     rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(path)
 
 
-def require_output(spark: SparkSession, path: str, what: str) -> str:
-    """Return the path, or say which earlier output is missing."""
-    if not filesystem.exists(spark, path):
-        raise MissingOutputError(f"no {what} at {path}; run the stage that stores it first")
-    return path
-
-
 def write_training(training: DataFrame, path: str) -> None:
     """Replace a stored training table: the declared columns, null where the feed lacks them, and then all others."""
-    further = [name for name in training.columns if name not in schemas.TRAINING]
-    write_csv(schemas.conform(training, schemas.TRAINING, *further), path)
+    further, (root, name) = training.drop(*schemas.TRAINING).columns, _root_and_name(path)
+    declared = {column: F.col(column).cast(data_type) for column, data_type in schemas.TRAINING.items()}
+    with commit(training.sparkSession, root) as draft:
+        draft.replace(name, schemas.conform(training, schemas.TRAINING, *further).withColumns(declared), CSV)
 
 
 def read_training(spark: SparkSession, path: str) -> DataFrame:
-    """A stored training table, its columns bound by name to their declared types."""
-    header = spark.read.options(**_CSV_READ).csv(require_output(spark, path, "training table")).columns
-    schema = schemas.ddl({name: schemas.TRAINING.get(name, "string") for name in header})
-    return spark.read.schema(schema).options(mode="FAILFAST", **_CSV_READ).csv(path)
+    """A stored training table, every column with the type that it was written with."""
+    snapshot, name = _published(spark, path, "training table")
+    return snapshot.read(name)
 
 
 def write_predictions(predictions: DataFrame, path: str, order_by: str = "rank") -> None:
@@ -59,21 +52,18 @@ def write_predictions(predictions: DataFrame, path: str, order_by: str = "rank")
     A large gameweek spans several files. Ranking leaves its rows in ascending slices, so the files
     are in rank order when taken by name, without another shuffle.
     """
-    (
-        predictions.sortWithinPartitions("season", "gw", order_by)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_CSV_WRITE)
-        .partitionBy("season", "gw")
-        .csv(path)
-    )
+    root, name = _root_and_name(path)
+    with commit(predictions.sparkSession, root) as draft:
+        draft.replace_partitions(name, predictions.sortWithinPartitions("season", "gw", order_by), CSV_BY_GAMEWEEK)
 
 
 def read_predictions(spark: SparkSession, path: str, gameweeks: Mapping[str, int] | None = None) -> DataFrame:
     """All published predictions, or those of one chosen gameweek per season, which must exist."""
+    snapshot, name = _published(spark, path, "predictions")
     for season, gw in (gameweeks or {}).items():
-        require_output(spark, f"{path}/{filesystem.partition_folder(spark, season=season, gw=gw)}", "predictions")
-    reader = spark.read.schema(schemas.ddl(schemas.PREDICTIONS)).options(enforceSchema=False, **_CSV_READ)
-    archive = reader.csv(require_output(spark, path, "predictions")).select(*schemas.PREDICTIONS)
+        if filesystem.partition_folder(spark, season=season, gw=gw) not in snapshot.folders(name):
+            raise _missing(f"predictions for gameweek {gw} of {season}", path)
+    archive = snapshot.read(name)
     return archive if gameweeks is None else archive.where(F.col("gw") == mapped(F.col("season"), gameweeks))
 
 
@@ -90,9 +80,37 @@ def write_reports(reports: DataFrame, path: str, gameweeks: Mapping[str, int | N
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store the model with its feature names and settings, replacing an older one."""
-    model.write().overwrite().save(path)
+    root, name = _root_and_name(path)
+    with commit(SparkSession.active(), root) as draft:
+        draft.replace_files(name, model.save)
+
+
+def model_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the model that is published at ``path`` or lies there itself; None if there is none."""
+    root, name = _root_and_name(path)
+    if name in (snapshot := current(spark, root)):
+        return snapshot.folder(name)
+    return str(path) if filesystem.exists(spark, f"{path}/metadata") else None
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a stored model."""
-    return PipelineModel.load(require_output(spark, path, "saved model"))
+    if folder := model_folder(spark, path):
+        return PipelineModel.load(folder)
+    raise _missing("saved model", path)
+
+
+def _root_and_name(path: str) -> tuple[str, str]:
+    root, name = posixpath.split(str(path).rstrip("/"))
+    return root or ".", name
+
+
+def _published(spark: SparkSession, path: str, what: str) -> tuple[Snapshot, str]:
+    root, name = _root_and_name(path)
+    if name not in (snapshot := current(spark, root)):
+        raise _missing(what, path)
+    return snapshot, name
+
+
+def _missing(what: str, path: str) -> MissingOutputError:
+    return MissingOutputError(f"no {what} at {path}; run the stage that stores it first")

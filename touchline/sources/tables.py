@@ -1,6 +1,6 @@
 """The input tables, checked and given the column names that the operators use."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,28 +9,51 @@ from pyspark.sql import functions as F
 from touchline import filesystem, schemas
 from touchline.functions.numbers import finite
 from touchline.operators.sizing import spread
+from touchline.sources.season_files import read_download_folder
+from touchline.sources.snapshots import Snapshot, current
 
 STATS_KEYS = ("stat_id", "season", "id", "gw")
 
 
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``.
+    """A folder that holds each input table as ``<name>.parquet``, or in a snapshot, which then takes precedence.
 
     A table is opened on first use and fails there if it lacks a declared column. Further columns
     pass through. Feeds differ in their statistics, so of those a job needs only the ones it reads.
+    Any frames given ``instead`` stand in for the tables of their names.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, instead: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._instead = instead or {}
+
+    @cached_property
+    def snapshot(self) -> Snapshot:
+        """The one commit that all tables are read from, whatever is committed while a job runs."""
+        return current(self.spark, self.data_dir)
+
+    @property
+    def has_bucketed_stats(self) -> bool:
+        """Whether each player's statistics are read by one task."""
+        stored = self.snapshot.outputs.get("playerstats")
+        return "playerstats" not in self._instead and stored is not None and stored.layout.bucket_by == "id"
+
+    def is_stored_in(self, snapshot: Snapshot, name: str) -> bool:
+        """Whether a snapshot holds the very files that a table is read from."""
+        return name in self.snapshot and name in snapshot and self.snapshot.folders(name) == snapshot.folders(name)
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
+        """Where a table lies if no snapshot holds it."""
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
         """A table exactly as it is stored."""
-        return schemas.require_columns(self.spark.read.parquet(self.path(name)), required, name)
+        if name in self._instead:
+            rows = self._instead[name]
+        else:
+            rows = self.snapshot.read(name) if name in self.snapshot else self.spark.read.parquet(self.path(name))
+        return schemas.require_columns(rows, required, name)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -70,7 +93,7 @@ class Tables:
     @cached_property
     def prefs(self) -> DataFrame:
         """Managers' keep, sell and consider wishes. This is the one table that may be absent."""
-        if not filesystem.exists(self.spark, self.path("manager_prefs")):
+        if "manager_prefs" not in self.snapshot and not filesystem.exists(self.spark, self.path("manager_prefs")):
             return schemas.no_rows(self.spark, schemas.MANAGER_PREFS)
         return self.read("manager_prefs", schemas.MANAGER_PREFS)
 
@@ -84,6 +107,10 @@ class Tables:
         """Downloaded CSV files, one per row."""
         return spread(self.read("source_files", schemas.SOURCE_FILES))
 
+    def downloads(self, folder: str | None = None) -> DataFrame:
+        """The downloads below a folder of feeds and seasons, or without one the table of them."""
+        return read_download_folder(self.spark, str(folder)) if folder else self.files
+
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinities into nulls in every double column."""

@@ -24,6 +24,8 @@ def _open(tables: Tables, name: str, schema: schemas.Schema, files_per_batch: in
     reader = tables.spark.readStream.schema(schemas.ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if name in tables.snapshot:
+        return tables.snapshot.stream(name, reader)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     is_file = filesystem.is_file(tables.spark, tables.path(name))
     return reader.parquet(tables.path(f"{{{name}}}" if is_file else name))
