@@ -57,6 +57,12 @@ def in_coming_gameweeks(rows: DataFrame, upcoming: Mapping[str, int], length: in
     return rows.where(reduce(or_, spans, F.lit(False)))
 
 
+def in_gameweeks(rows: DataFrame, gameweeks: Mapping[str, Iterable[int]]) -> DataFrame:
+    """The rows of the given gameweeks of each season."""
+    chosen = [(F.col("season") == season) & F.col("gw").isin(sorted(weeks)) for season, weeks in gameweeks.items()]
+    return rows.where(reduce(or_, chosen, F.lit(False)))
+
+
 def all_gameweeks() -> Column:
     """The gameweeks of a season, as an array."""
     return F.sequence(F.lit(1), F.lit(LAST_GAMEWEEK))

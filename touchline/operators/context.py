@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.calendar import in_coming_gameweeks
+from touchline.operators.calendar import all_gameweeks, in_coming_gameweeks, in_gameweeks
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.sizing import fits_broadcast
-from touchline.operators.versions import GAMEWEEK, PLAYER
+from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK
 from touchline.rules import LAST_GAMEWEEK
 from touchline.workspace import stage
 
@@ -119,3 +119,31 @@ def training_rows(weekly_stats: DataFrame, players: DataFrame, teams: DataFrame,
     """
     linked = with_player_and_team(weekly_stats, players, teams, listed_name=True)
     return schedule.with_opponent(lookup(linked, schedule.loaded, GAMEWEEK, "left_semi")).drop("opponent_team_id")
+
+
+def training_rows_in_place(
+    weekly_stats: DataFrame, players: DataFrame, teams: DataFrame, schedule: Schedule, bucketed: bool
+) -> DataFrame:
+    """The same rows as ``training_rows``, with no shuffle of the statistics even when nothing can be broadcast.
+
+    Club and opponents are first gathered on each player, so that one join is left. It is made on the key that the
+    statistics already lie by: the player if they are ``bucketed``, or else the player's gameweek, where finding the
+    newest versions has put them. At most 38 loaded gameweeks per season are fetched.
+    """
+    loaded = dict(schedule.loaded.groupBy("season").agg(F.collect_list("gw")).collect())
+    facts, club = ["opponent_elo", "is_home"], ["season", "team_id"]
+    by_gameweek = F.map_from_entries(F.collect_list(F.struct("gw", F.struct(*facts)))).alias("_matches")
+    calendars = in_gameweeks(schedule.opponents, loaded).groupBy(*club).agg(by_gameweek)
+    context = lookup(players.select(*schemas.PLAYERS), teams.join(calendars, club, "left"), CLUB)
+
+    def with_match(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.try_element_at("_matches", "gw")[name] for name in facts}).drop("_matches")
+
+    stats = in_gameweeks(weekly_stats, loaded).drop("web_name")
+    if not bucketed:
+        weeks = in_gameweeks(context.withColumn("gw", F.explode(all_gameweeks())), loaded)
+        return stats.join(with_match(weeks), PLAYER_WEEK)
+    # Spark would shuffle again for an equality on more than the bucket key, so the season is matched as a range.
+    same = (F.col("player_id") == F.col("_player")) & F.col("season").between(F.col("_season"), F.col("_season"))
+    joined = stats.join(context.withColumnsRenamed({"player_id": "_player", "season": "_season"}), same)
+    return with_match(joined.drop("_player", "_season"))

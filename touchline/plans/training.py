@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from touchline import filesystem, schemas
 from touchline.operators.calendar import all_gameweeks
-from touchline.operators.context import CLUB, Schedule, loaded_gameweeks, training_rows, with_opponent
+from touchline.operators.context import (
+    CLUB,
+    Schedule,
+    loaded_gameweeks,
+    training_rows,
+    training_rows_in_place,
+    with_opponent,
+)
 from touchline.operators.joins import lookup
 from touchline.operators.model import FEATURES, TARGET, is_complete
+from touchline.operators.sizing import fits_broadcast
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions, weeks_later
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_training, write_csv, write_training
@@ -21,7 +29,10 @@ _FEED_COLUMNS = ("stat_id", "updated_at", "landed_at")
 def training_table(tables: Tables, stats: DataFrame | None = None) -> DataFrame:
     """One row per player and gameweek with club and opponent strength, from all statistics or the given ones."""
     weekly = newest_versions(tables.stats_with(*FEATURES, TARGET) if stats is None else stats)
-    return training_rows(weekly, tables.players, tables.teams, Schedule.of(tables.fixtures))
+    context = tables.players, tables.teams, Schedule.of(tables.fixtures)
+    if stats is not None or all(map(fits_broadcast, (tables.players, tables.teams, tables.fixtures))):
+        return training_rows(weekly, *context)
+    return training_rows_in_place(weekly, *context, bucketed=tables.has_bucketed_stats)
 
 
 def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
