@@ -37,7 +37,7 @@ class KeyedTable:
     too many deltas the newest are merged, and an older one joins them only once they have half its size. So a large
     table is rewritten after many small upserts, not by each.
 
-    A delta is sorted by key and knows the range of each of its files, so looking up a few keys opens a few files.
+    A delta is sorted by key and, if it has several files, knows the range of each. So a few keys open a few files.
 
     A delta counts from the moment that its marker is written, so a stop at any point loses nothing. The folders of
     merged deltas are used again.
@@ -72,10 +72,10 @@ class KeyedTable:
         Files are skipped by as many of the table's leading key columns as are among ``keys``.
         """
         deltas, wanted = self._deltas(), wanted.select(*keys).distinct()
-        rows, leading = self._scan(deltas), list(takewhile(lambda name: name in keys, self._keys))
-        if leading and len(rows.inputFiles()) > len(deltas):
-            rows = self._scan(deltas, self._files_holding(deltas, wanted.select(*leading)))
-        return self._newest(lookup(rows, wanted, keys, "left_semi"))
+        leading = list(takewhile(lambda name: name in keys, self._keys))
+        indexed = [delta for delta in deltas if leading and filesystem.exists(self.spark, delta.ranges)]
+        files = self._files_holding(indexed, wanted.select(*leading)) if indexed else {}
+        return self._newest(lookup(self._scan(deltas, files), wanted, keys, "left_semi"))
 
     def upsert(self, updates: DataFrame) -> None:
         """Insert or replace rows, of which there must be one per key. Applying them again changes nothing."""
@@ -88,9 +88,7 @@ class KeyedTable:
         folder = min(set(self._folders) - {delta.folder for delta in deltas})
         delta = _Delta(merged[0].first if merged else number, number, folder)
         rows.orderBy(*self._keys).write.option("maxRecordsPerFile", self._rows_per_file).parquet(folder, "overwrite")
-        key, by_file = F.struct(*self._keys), self._read(folder).groupBy(F.col("_metadata.file_name").alias("file"))
-        ranges = by_file.agg(F.lit(number).alias("upsert"), F.min(key).alias("lowest"), F.max(key).alias("highest"))
-        ranges.write.parquet(delta.ranges)
+        self._index(delta)
         filesystem.write_marker(self.spark, f"{folder}/_upserts", f"{delta.first} {delta.last}\n")
 
     def _deltas(self) -> list[_Delta]:
@@ -108,6 +106,12 @@ class KeyedTable:
             start -= 1
         return deltas[start:]
 
+    def _index(self, delta: _Delta) -> None:
+        rows, key = self._read(delta.folder), F.struct(*self._keys)
+        if len(rows.inputFiles()) > 1:
+            ends = F.lit(delta.last).alias("upsert"), F.min(key).alias("lowest"), F.max(key).alias("highest")
+            rows.groupBy(F.col("_metadata.file_name").alias("file")).agg(*ends).write.parquet(delta.ranges)
+
     def _files_holding(self, deltas: list[_Delta], wanted: DataFrame) -> dict[int, list[str]]:
         """By upsert, the files whose range holds a wanted key.
 
@@ -122,14 +126,16 @@ class KeyedTable:
         ends = ranges.select("upsert", "file", key("lowest").alias("lowest"), key("highest").alias("key"))
         asked = wanted.select(*[F.struct(*wanted.columns).alias(name) for name in ("key", "asked")])
         swept = with_running_max(asked.unionByName(ends, allowMissingColumns=True), [], ["key", "file"], "asked")
-        return dict(swept.where("asked >= lowest").groupBy("upsert").agg(F.collect_list("file")).collect())
+        needed = swept.where("asked >= lowest").groupBy("upsert").agg(F.collect_list("file"))
+        return {delta.last: [] for delta in deltas} | dict(needed.collect())
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(self.schema)).parquet(*paths)
 
     def _scan(self, deltas: list[_Delta], files: Mapping[int, list[str]] | None = None) -> DataFrame:
         def paths(delta: _Delta) -> list[str]:
-            return [delta.folder] if files is None else [f"{delta.folder}/{name}" for name in files.get(delta.last, ())]
+            chosen = (files or {}).get(delta.last)
+            return [delta.folder] if chosen is None else [f"{delta.folder}/{name}" for name in chosen]
 
         scans = [self._read(*paths(delta)).withColumn("_upsert", F.lit(delta.last)) for delta in deltas if paths(delta)]
         return reduce(DataFrame.union, scans or [schemas.no_rows(self.spark, {**self.schema, "_upsert": "int"})])
