@@ -67,3 +67,15 @@ def test_other_columns_pass_through_and_a_namesake_is_replaced(spark):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert rows_of(jobs.quality_votes(spark, write_documents(tmp_path, []))) == []
+
+
+def test_a_line_ends_a_sentence_if_no_letter_or_digit_follows_its_last_mark(spark):
+    ending = ["It ends.", "It ends." + " " * 8, 'Really?!")' + "-" * 50_000, "好。\r", "." * 200_000]
+    going_on = ["т.е. нет", "pi is 3.14", "no mark", "." * 200_000 + "x", "-" * 200_000]
+    counted = with_signals(documents(spark, enumerate(ending + going_on))).orderBy("doc_id").select("n_sentence_lines")
+    assert [count for (count,) in counted.collect()] == [1] * len(ending) + [0] * len(going_on)
+
+
+def test_a_fit_that_runs_out_of_rounds_says_so(caplog):
+    estimate_accuracies({(GOOD, GOOD): 50, (BAD, BAD): 50}, ["junk", "junk"], max_rounds=1)
+    assert "not settled" in caplog.text

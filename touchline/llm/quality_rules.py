@@ -8,6 +8,7 @@ a single one would settle on the commonest junk and learn to ignore the rules th
 Documents are touched by built-in functions only, and the fit sees nothing but a count per pattern of votes.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,11 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
+# A closing mark that no letter or digit follows. The pattern jumps to the end of the line and works backwards.
+_SENTENCE_END = r"(?s)\A(?>.*[.!?。！？\p{L}\p{N}])(?<=[.!?。！？])"
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -78,7 +84,8 @@ def with_signals(documents: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points in words, ``n_lines`` lines with a word, ``n_dup_lines`` those equal to an earlier
     one, ``n_sentence_lines`` those that end a sentence, ``n_stutters`` words equal to the word before, and
-    ``n_repeat_words`` words in five-word windows that occur twice or more.
+    ``n_repeat_words`` words in five-word windows that occur twice or more. Texts of any length are read whole, and no
+    documents give no rows.
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
@@ -92,7 +99,7 @@ def with_signals(documents: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(filled) - F.size(F.array_distinct(filled)),
             "n_repeat_words": _repeat_words(hashes),
             "n_lines": F.size(filled),
-            "n_sentence_lines": F.size(F.filter(filled, lambda line: F.substring(line, -8, 8).rlike(r"[.!?。！？]\W*$"))),
+            "n_sentence_lines": F.size(F.filter(filled, lambda line: line.rlike(_SENTENCE_END))),
             "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_stutters": F.size(F.filter(F.zip_with(hashes, previous, lambda a, b: a == b), lambda same: same)),
             "n_letterless_words": match_count(text, rf"(?<![^{SPACES}])[^{SPACES}\p{{L}}]++(?![^{SPACES}])"),
@@ -145,7 +152,8 @@ def estimate_accuracies(
         flawed = [replace(each, bad_rates=tuple(map(max, each.bad_rates, good.bad_rates))) for each in flawed]
         earlier, model = model, [good, *flawed]
         if max(math.dist(old.bad_rates, new.bad_rates) for old, new in zip(earlier, model)) < 1e-6:
-            break
+            return model
+    _log.warning("the accuracies of the rules had not settled after %d rounds", max_rounds)
     return model
 
 
