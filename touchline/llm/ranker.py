@@ -5,18 +5,21 @@ of the difference in strength. The weights are fitted on a bounded sample of pre
 cover all documents, and no text is ever shuffled.
 """
 
+import logging
 import math
 import operator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_array
 from touchline.llm.columns import utf8
 from touchline.llm.sampling import seeded_sample
+from touchline.operators.ranking import with_running_sums
+from touchline.workspace import scratch, stage
 
 MAX_LABELLED_PER_CLASS = 5_000
 MAX_PAIRS = 20_000
@@ -25,7 +28,8 @@ CUTOFF = 0.3
 _N_FEATURES = 256 + 8
 # Added to each feature's spread before scaling, so that a byte which the sample hardly holds cannot dominate.
 _MIN_SPREAD = 0.05
-_BAR_WIDTH, _MAX_STRENGTH = 0.01, 100.0
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -122,39 +126,35 @@ def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     Without a label of 0 it is 0.
     """
     votes = labels.groupBy("doc_id").agg(*[F.count_if(F.col("quality") == n).alias(f"labelled_{n}") for n in (0, 1)])
-    labelled = ranked.select("doc_id", "strength").join(votes, "doc_id", "left")
-    _, sizes, bad, good = _histogram(labelled, *[F.coalesce(F.sum(f"labelled_{n}"), F.lit(0)) for n in (0, 1)])
-    if not bad.any():
-        return 0.0
-    errors = np.cumsum(np.append(0, good - bad))
-    best = np.flatnonzero(errors == errors.min())
-    return float(sizes[: best[len(best) // 2]].sum() / sizes.sum())
+    labelled = ranked.select("doc_id", "strength").join(votes, "doc_id", "left").fillna(0, ["labelled_0", "labelled_1"])
+    sums = F.count("*"), F.sum("labelled_0"), F.sum(F.col("labelled_1") - F.col("labelled_0"))
+    with scratch():
+        levels = stage(labelled.groupBy("strength").agg(*sums).toDF("strength", "cut", "bad", "more_errors"))
+        total, bad = levels.agg(F.sum("cut"), F.sum("bad")).first()
+        if not bad:
+            return 0.0
+        cuts = with_running_sums(levels, [], ["strength"], ["cut", "more_errors"]).select("cut", "more_errors")
+    cuts = cuts.union(ranked.sparkSession.range(1).select(F.lit(0), F.lit(0)))
+    fewest, middle = cuts.groupBy("more_errors").avg("cut").orderBy("more_errors").first()
+    return cuts.where(F.col("more_errors") == fewest).orderBy(F.abs(F.col("cut") - middle), "cut").first().cut / total
 
 
 def with_prediction(ranked: DataFrame, quantile: float, cutoff: float = CUTOFF) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if the score reaches ``cutoff``, else 0.
 
-    The score is the probability of being preferred to a document just so strong that the cutoff falls on the given
-    quantile of all strengths. Those within a hundredth may count as tied, and ties at the quantile are all kept.
+    The score is the probability of being preferred to a document just so strong that the cutoff falls on the exact
+    quantile of all strengths. Ties at the quantile are all kept, and no documents give no rows.
     """
-    bars, sizes = _histogram(ranked)
-    cut = np.searchsorted(np.cumsum(sizes), round(quantile * sizes.sum()), side="right")
-    edges = np.concatenate(([bars.min(initial=0) - 2], bars, [bars.max(initial=0) + 2]))
-    threshold = float((edges[cut] + 1 + edges[cut + 1]) / 2 * _BAR_WIDTH)
-    score = 1 / (1 + F.exp(threshold - _bounded_strength()) * (1 - cutoff) / cutoff)
+    with scratch():
+        levels = stage(ranked.groupBy("strength").agg(F.count("*").alias("weaker")))
+        is_cut = F.col("weaker") <= round(quantile * (levels.agg(F.sum("weaker")).first()[0] or 0))
+        sides = F.max(F.when(is_cut, F.col("strength"))), F.min(F.when(~is_cut, F.col("strength")))
+        between = F.coalesce((sides[0] + sides[1]) / 2, sides[0] + 1, sides[1] - 1, F.lit(0.0))
+        threshold = with_running_sums(levels, [], ["strength"], ["weaker"]).agg(between).first()[0]
+    score = 1 / (1 + F.exp(threshold - F.col("strength")) * (1 - cutoff) / cutoff)
     return ranked.withColumns({"score": score, "predicted": (score >= cutoff).cast("int")})
 
 
-def _bounded_strength() -> Column:
-    return F.greatest(F.least("strength", F.lit(_MAX_STRENGTH)), F.lit(-_MAX_STRENGTH))
-
-
-def _histogram(ranked: DataFrame, *more: Column) -> np.ndarray:
-    """The numbers of the filled bars of strength, at most 20,001, then their sizes and any further sums."""
-    bars = ranked.groupBy(F.floor(_bounded_strength() / _BAR_WIDTH)).agg(F.count("*"), *more).collect()
-    return np.array(sorted(bars), np.int64).reshape(-1, 2 + len(more)).T
-
-
 def _newton(differences: np.ndarray, ridge: float, max_steps: int = 50) -> np.ndarray:
     """The weights that minimise the mean of log(1 + exp(-difference . weights)) plus a ridge penalty."""
     n_pairs, n_features = differences.shape
@@ -169,8 +169,9 @@ def _newton(differences: np.ndarray, ridge: float, max_steps: int = 50) -> np.nd
         curvature = (differences.T * (upset * (1 - upset))) @ differences / n_pairs + ridge * np.eye(n_features)
         step = np.linalg.solve(curvature, gradient)
         if step @ gradient < 1e-12:
-            break
+            return weights
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
+    _log.warning("the weights of the ranker had not settled after %d steps", max_steps)
     return weights
