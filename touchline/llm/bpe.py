@@ -23,8 +23,8 @@ _ROWS_PER_DECODE = 64
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, however long.
 
-    A null or empty text has none. There are no special tokens, so their spellings are ordinary text. Bytes that are
-    not UTF-8 are read as U+FFFD. Each row is encoded alone, so repeated rows get equal ids.
+    A null or empty text has none. There are no special tokens, so their spellings are ordinary text. Bytes that are not
+    UTF-8 are read as U+FFFD. Each row is encoded alone, so repeated rows get equal ids, and no documents give no rows.
     """
 
     @F.arrow_udf("array<int>")

@@ -39,7 +39,8 @@ def score_documents(
     The tokens of a text are its words, with A-Z in lower case, and one end; a null or empty text has only the end.
     ``score`` is their log10 probability over all segmentations into the vocabulary's pieces. ``base_score`` is that
     under word counts plus one half, learnt from the ``train_tokens`` of the rows that are not ``held_out``, repeated
-    rows counting each time. ``n_known`` of the ``n_tokens`` were seen in training.
+    rows counting each time. ``n_known`` of the ``n_tokens`` were seen in training. A text of any length is scored
+    whole, and no documents give no rows.
     """
     texts = documents.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), or_empty("text").alias("text"))
     with configured(documents.sparkSession, _SMALL_BATCHES), scratch() as keep:

@@ -42,7 +42,8 @@ def with_repetitions(
 
     The budget is ``budget_share`` of all words; if the caps allow less, every source with a weight is at its cap.
     ``weights`` holds (source, weight). A null source is a source like any other, and one without a positive weight or
-    without words is not taken. A null text has size 0. Rows that agree in ``doc_id`` and ``text`` are drawn together.
+    without words is not taken. A null text has size 0. Rows that agree in ``doc_id`` and ``text`` are drawn together. A
+    text of any length is counted and taken whole, and no documents give no rows.
     """
     source, size = null_safe_key("source"), match_count("text", WORD)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DIGITS * _DIGIT_BITS)

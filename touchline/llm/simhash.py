@@ -37,7 +37,8 @@ def with_fingerprint(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     """Add the 64 bits of each ``text``'s ``fingerprint`` as a long.
 
     A bit is set if it is set in the XXH64 hashes of over half the word shingles, repeats included and A-Z in lower
-    case. A text with too few words is one shingle. A null text, or one without words, has the fingerprint 0.
+    case. A text with too few words is one shingle. A null text, or one without words, has the fingerprint 0. A text of
+    any length is read whole, and no documents give no rows.
     """
 
     @F.arrow_udf("long")

@@ -42,7 +42,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], block_tur
     ``step`` counts from 1 in transcript order, except that a call waits for the calls that it depends on and a result
     directly follows its call. A null turn comes first, equal turns are ordered by a hash of their content, and rows
     without a ``conv_id`` are one conversation. A message that only holds calls has no entry of its own. Null and empty
-    texts are written as they are, and other columns are ignored.
+    texts and very long ones are written as they are, other columns are ignored, and no messages give no rows.
 
     Nothing is dropped. ``problems`` lists what is wrong: ``duplicate_id`` for all but the first call or result of an
     id, as in repeated rows, ``missing_result``, ``orphan_result``, ``unknown_dependency``, ``cyclic_dependency`` for
