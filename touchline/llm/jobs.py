@@ -24,6 +24,7 @@ from touchline.llm.columns import in_fold, utf8
 from touchline.llm.lattice import UnigramVocabulary
 from touchline.llm.tokenizer_pair import TokenizerPair
 from touchline.llm.working_tables import compact_scratch, small_batches
+from touchline.operators.joins import lookup
 from touchline.operators.sizing import spread
 from touchline.sources.tables import Tables
 from touchline.workspace import new_folder, stage
@@ -50,13 +51,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages, normalise the archives and read them back by their index.
 
     Per page: the size and digest of its payload, its record's type and, for a revisit, the page that it refers to.
-    The archives stay in ``output_dir``, which should be new.
+    The archives stay in ``output_dir``; any that an earlier run left there are not read.
     """
     root = str(output_dir or new_folder(spark, "warc"))
     written = warc.write_archives(warc.page_records(read_table(spark, data_dir, "pages")), f"{root}/whole")
-    if damaged := warc.normalise(written, f"{root}/indexed").where(F.isnotnull("error")).first():
+    normalised = warc.normalise(written, f"{root}/indexed")
+    if damaged := normalised.where(F.isnotnull("error")).first():
         raise OSError(f"{damaged.source} could not be read back: {damaged.error}")
-    records = warc.read_records(warc.read_index(spark, f"{root}/indexed"))
+    index = lookup(warc.read_index(spark, f"{root}/indexed"), normalised.select("archive"), ["archive"], "left_semi")
+    records = warc.read_records(index)
     measured = stage(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload", "url"))
     resolved = warc.resolve_revisits(measured, "payload_bytes", "payload_digest")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -65,7 +68,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is a multiple of 100, the ten nearest of all others, with their exact distance."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return permutation_index.search(permutation_index.build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+    return permutation_index.search_all_lengths(embeddings, embeddings.where("vec_id % 100 = 0"))
 
 
 def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ large task. Queries visit the shards in blocks, and only each shard's nearest fe
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +70,12 @@ def build_index(
     shard_rows: int = SHARD_ROWS,
     seed: int = 42,
 ) -> PermutationIndex:
-    """Index every usable vector of the commonest length. Pivots come from a seeded sample of four times as many."""
+    """Index every usable vector. They must be equally long. Pivots come from a seeded sample of four times as many."""
     with compact_scratch(embeddings.sparkSession) as keep:
         vectors = stage(usable_vectors(embeddings))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        vectors = vectors.where(F.size("vector") == length)
+        (length, n_vectors), *others = vectors.groupBy(F.size("vector")).count().take(2) or [(0, 0)]
+        if others:
+            raise ValueError("vectors of different lengths need an index each; see search_all_lengths")
         sample = seeded_sample(vectors, ["vec_id"], _SAMPLE_PER_PIVOT * n_pivots, seed)
         pivots = _spread_out(_matrix(sample["vector"], length), n_pivots, seed)
         prefix_length, n_shards = min(prefix_length, len(pivots)), max(1, math.ceil(n_vectors / shard_rows))
@@ -98,7 +99,7 @@ def search(
     rerank_share: float = RERANK_SHARE,
     block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each usable query, as (query_id, rank, vec_id, score).
+    """The ``k`` nearest vectors found for each usable query of the index's length, as (query_id, rank, vec_id, score).
 
     The score is the exact Euclidean distance, and ties go to the smaller id. A vector with the query's own id is no
     candidate. The best ``rerank_share`` of each shard by footrule, and at least 16 ``k`` vectors, are measured, along
@@ -133,6 +134,17 @@ def search(
     return top_n(near, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
+def search_all_lengths(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Answer every usable query from an index of the vectors of its length, as no others have a distance to it.
+
+    Without queries or vectors there are no rows.
+    """
+    size = F.size("embedding")
+    lengths = [length for (length,) in queries.where(size > 0).select(size).distinct().collect()] or [0]
+    indexes = [build_index(embeddings.where(size == length)) for length in lengths]
+    return reduce(DataFrame.union, [search(index, queries, k) for index in indexes])
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that a search found; 1 if there are none."""
     hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")

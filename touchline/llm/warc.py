@@ -54,7 +54,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """One record to write per row of (page_id, url, html). Other columns are ignored.
 
     The payload is the html in UTF-8, empty for null. Among equal payloads of at least ``min_revisit_bytes`` the
-    smallest id, null last, is the response, also in rows that repeat it. The others have it as their ``original``.
+    smallest id, null last, is the response, also in rows that repeat it. The others have it as their ``original``. A
+    page of any length is one record, and no pages give no records.
     """
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("key", F.sha2("payload", 256))
     page = F.struct(F.isnull("page_id").alias("no_id"), "page_id", "url")
@@ -89,7 +90,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
     Null paths are skipped and repeated ones count once.
     """
     folder = full_uri(archives.sparkSession, folder)
-    filesystem, location = fs.FileSystem.from_uri(folder)
+    filesystem, location = _locate(folder)
     filesystem.create_dir(location)
     sources = archives.select("archive").dropna().distinct()
 
@@ -130,14 +131,19 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop has several schemes of its own for S3, and PyArrow knows only the plain one."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def _open(path: str) -> pa.NativeFile:
-    filesystem, location = fs.FileSystem.from_uri(path)
+    filesystem, location = _locate(path)
     return filesystem.open_input_file(location)
 
 
 @contextmanager
 def _create(path: str) -> Iterator[pa.NativeFile]:
-    filesystem, location = fs.FileSystem.from_uri(path)
+    filesystem, location = _locate(path)
     parent, name = posixpath.split(location)
     filesystem.create_dir(parent)
     unfinished = f"{parent}/.{name}.{uuid.uuid4().hex}"
