@@ -4,7 +4,7 @@ Ranking all suffixes would shuffle some forty bytes per byte of text in each rou
 holds the suffixes that start at the cuts of ``phrases``, and its letters are whole phrases. No repeat is lost by
 this, as equal strings are cut alike.
 
-1. Copies of one text are ranked once, and long texts are split into overlapping segments.
+1. Long texts are split into overlapping segments. Equal segments, as of copies or a periodic run, are ranked once.
 2. Prefix doubling (Manber and Myers 1993) pairs each suffix's rank with the rank 1, 2, 4, ... phrases further on,
    sorts the pairs and ranks them anew. A suffix leaves once it is unique, or ranked as deep as its core.
 3. Suffixes that still tie share their core. The bytes on either side of it then say, for ever shorter runs of
@@ -26,7 +26,11 @@ from touchline.llm.working_tables import compact_scratch
 from touchline.workspace import discard, scratch, stage
 
 MIN_REPEAT_BYTES = 400
-SEGMENT_BYTES = 2**20
+# A passage is long if it reaches either of these.
+MIN_PASSAGE_BYTES = 250
+MIN_PASSAGE_WORDS = 51
+# A segment has at most a suffix per byte, so this also bounds what is gathered in one row.
+SEGMENT_BYTES = 2**16
 
 _SPANS = "array<struct<start: int, end: int>>"
 _PAIR = ["rank", "next_rank", "step"]
@@ -34,29 +38,40 @@ _RUN = ["segment", "cut", "first", "last"]
 
 
 def with_repeated_spans(
-    documents: DataFrame, length: int = MIN_REPEAT_BYTES, segment_bytes: int = SEGMENT_BYTES, words: int | None = None
+    documents: DataFrame,
+    length: int = MIN_REPEAT_BYTES,
+    segment_bytes: int = SEGMENT_BYTES,
+    words: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``: the longest byte ranges ``[start, end)`` of ``text`` that repeated strings cover.
 
     A string of ``length`` UTF-8 bytes is repeated if it also starts at any other place, in the same text or another,
     overlapping or not. Every occurrence is marked. Null, empty and shorter texts have no spans. Repeated rows are
-    copies of each other and so are covered whole. No column but ``text`` is read.
+    copies of each other and so are covered whole. Texts of any length are searched whole, and no documents give no
+    rows.
 
     If ``words`` is given, a repeated string of fewer bytes counts too, also in a shorter text, when ASCII white space
     splits it into at least that many words. Like any repeat, it may begin and end inside a word of the text.
+
+    ``within`` may name a column with the spans found for a shorter length. Every longer repeat lies inside those, so
+    only they are searched.
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
     if words is not None and words < 2:
         raise ValueError("repeats must be at least 2 words long")
     with compact_scratch(documents.sparkSession) as keep:
-        segments = stage(_segments(documents, length, segment_bytes))
-        phrasing = Phrasing(length)
-        repeats = _repeated_windows(_tied_suffixes(segments, phrasing), segments, phrasing)
-        ranges = _covered_ranges(repeats, segments, length)
+        pieces, phrasing = _pieces(documents, length, segment_bytes, within), Phrasing(length)
+        with scratch() as keep_merged:
+            segments = stage(_segments(pieces))
+            repeats = _repeated_windows(_tied_suffixes(segments, phrasing), segments, phrasing)
+            in_pieces = keep_merged(_merged(_covered_ranges(repeats, segments, length), "piece"))
+        placed = pieces.drop("data").distinct().join(in_pieces, "piece").select("digest", "offset", F.inline("spans"))
+        ranges = placed.select("digest", *[(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")])
         if words is not None:
             ranges = ranges.unionByName(short_repeats(documents, words, length))
-        spans = keep(_spans_by_text(ranges))
+        spans = keep(_merged(ranges, "digest"))
 
     documents = documents.drop("repeated_spans")
     key = spare_name(documents, "key")
@@ -79,23 +94,34 @@ def remaining_text(text: Column | str, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(utf8(text), whole_characters)).otherwise(F.coalesce(text))
 
 
-def _segments(documents: DataFrame, length: int, segment_bytes: int) -> DataFrame:
-    """The distinct texts in pieces that overlap just enough for each window to lie in exactly one."""
-    texts = (
-        documents.select(digest("text").alias("digest"), utf8("text").alias("data"))
-        .where(F.length("data") >= length)
-        .groupBy("digest")
-        .agg(F.first("data").alias("data"), (F.count("*") > 1).alias("copied"))
-    )
+def covered_bytes(spans: Column | str) -> Column:
+    """How many bytes lie in some spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def _pieces(documents: DataFrame, length: int, segment_bytes: int, within: str | None) -> DataFrame:
+    """(digest, offset, data, piece): stretches of each text that overlap just enough for each window to lie in one."""
 
-    def pieces(data: Column) -> Column:
+    def cut(span: Column) -> Column:
         def piece(at: Column) -> Column:
-            return F.struct(at.alias("offset"), F.substring(data, at + 1, segment_bytes + length - 1).alias("data"))
+            data = F.substring("data", at + 1, F.least(span["end"] - at, F.lit(segment_bytes + length - 1)))
+            return F.struct(at.alias("offset"), data.alias("data"))
 
-        return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(segment_bytes)), piece)
+        return F.transform(F.sequence(span["start"], span["end"] - length, F.lit(segment_bytes)), piece)
 
-    split = texts.select("digest", "copied", F.inline(let(F.col("data"), pieces)))
-    return split.withColumns({"size": F.length("data"), "segment": F.monotonically_increasing_id()})
+    size = F.length(utf8("text"))
+    spans = F.col(within) if within else F.array(F.struct(F.lit(0), size)).cast(_SPANS)
+    long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= length)
+    texts = documents.select(digest("text"), utf8("text"), size, long_enough).toDF("digest", "data", "size", "spans")
+    split = texts.select("digest", "size", F.inline_outer(F.flatten(F.transform("spans", cut)))).dropna(subset="offset")
+    name = F.when(F.length("data") == F.col("size"), F.col("digest")).otherwise(F.unhex(F.sha2("data", 256)))
+    return split.select("digest", "offset", "data", name.alias("piece"))
+
+
+def _segments(pieces: DataFrame) -> DataFrame:
+    """The distinct pieces, numbered, and whether each is ``copied``."""
+    distinct = pieces.groupBy("piece").agg(F.first("data").alias("data"), (F.count("*") > 1).alias("copied"))
+    return distinct.withColumns({"size": F.length("data"), "segment": F.monotonically_increasing_id()})
 
 
 def _tied_suffixes(segments: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -119,9 +145,10 @@ def _reranked(pairs: DataFrame) -> DataFrame:
 
     Equal pairs are counted before the shuffle and sorted as one row, so a passage in every document is no burden.
     """
-    shared = pairs.groupBy(*_PAIR).count().where(F.col("count") > 1)
-    ranks = shared.orderBy(*_PAIR).select(*_PAIR, F.monotonically_increasing_id().alias("new_rank"))
-    return pairs.join(ranks, _PAIR).select("position", "depth", *_RUN, F.col("new_rank").alias("rank"))
+    shared = pairs.groupBy(*_PAIR).count().where(F.col("count") > 1).drop("count")
+    ranks = stage(shared).orderBy(*_PAIR).select(*_PAIR, F.monotonically_increasing_id().alias("new_rank"))
+    ranked = pairs.join(ranks.hint("shuffle_hash"), _PAIR)
+    return ranked.select("position", "depth", *_RUN, F.col("new_rank").alias("rank"))
 
 
 def _paired(ranked: DataFrame, depth: int) -> DataFrame:
@@ -164,24 +191,21 @@ def _repeated_windows(runs: DataFrame, segments: DataFrame, phrasing: Phrasing)
 
 
 def _covered_ranges(repeats: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """The bytes of repeated windows, and of texts that have copies, as (digest, start, end)."""
-    offset = F.col("offset")
-    windows = repeats.join(segments.where(~F.col("copied")).select("segment", "digest", "offset"), "segment").select(
-        "digest", (offset + F.col("first")).alias("start"), (offset + F.col("last") + length).alias("end")
-    )
-    copies = segments.where("copied").select("digest", offset.alias("start"), (offset + F.col("size")).alias("end"))
-    return windows.unionByName(copies)
+    """The bytes of repeated windows, and of segments that have copies, as (piece, start, end)."""
+    windows = repeats.join(segments.where(~F.col("copied")).select("segment", "piece"), "segment")
+    copies = segments.where("copied").select("piece", F.lit(0).alias("start"), F.col("size").alias("end"))
+    return copies.union(windows.select("piece", "first", F.col("last") + length))
 
 
-def _spans_by_text(ranges: DataFrame) -> DataFrame:
-    """Merge byte ranges into sorted spans per text."""
-    borders = ranges.groupBy("digest").agg(
+def _merged(ranges: DataFrame, key: str) -> DataFrame:
+    """Merge byte ranges into sorted ``spans`` per key."""
+    borders = ranges.groupBy(key).agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )
     # With starts and ends sorted apart, there is a gap exactly where a start lies beyond the end before it.
     starts = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, i: F.coalesce(end < F.get("starts", i + 1), F.lit(True)))
-    return borders.select("digest", F.arrays_zip(starts, ends).cast(_SPANS).alias("spans"))
+    return borders.select(key, F.arrays_zip(starts, ends).cast(_SPANS).alias("spans"))
 
 
 def _outside(data: Column, starts: Column, ends: Column) -> Column:
