@@ -1,7 +1,8 @@
 """From raw documents to a mixed, tokenised training corpus.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. All but the last return the columns
-that they were given. Null texts and repeated rows are welcome at every stage, and no documents in gives none out.
+that they were given. Null texts and repeated rows are welcome at every stage, a text of any length is treated whole,
+and no documents in gives none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,9 @@ from pyspark.sql import functions as F
 from touchline.llm import bpe, jobs, mixing, quality_rules, simhash, suffix_dedup
 from touchline.llm.bpe_vocabulary import Vocabulary
 from touchline.llm.columns import SetAside
+from touchline.llm.suffix_dedup import MIN_PASSAGE_BYTES, MIN_PASSAGE_WORDS
 from touchline.workspace import discard, scratch
 
-# A passage is long if it reaches either of these.
-MIN_PASSAGE_BYTES = 250
-MIN_PASSAGE_WORDS = 51
-
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the vote of the quality rules rejects, null and empty ones among them."""
@@ -49,7 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``, which also replace any columns of those names.
+
+    A null or empty text has no tokens.
+    """
     encoded = bpe.with_token_ids(docs, Vocabulary.load(jobs.tokenizer_file(jobs.RANK_FILE)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
