@@ -1,4 +1,4 @@
-"""DuckDB SQL for those corpus jobs whose whole result it can state, by brute force."""
+"""DuckDB SQL for the corpus jobs, as far as it can state their results by brute force."""
 
 # Five hex digits of a digest make four letters of base32.
 WARC_ROUND_TRIP = """
