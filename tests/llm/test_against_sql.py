@@ -32,7 +32,5 @@ def test_a_job_equals_its_sql(spark, small_dir, tmp_path, job, sql, table, key,
     for name in (table, "benchmark"):
         database.table(name).write_parquet(f"{tmp_path}/{name}.parquet")
     found, expected = job(spark, str(tmp_path)), database.sql(sql)
-    # These two have no SQL, and are compared with brute force among the tests of their operator.
-    found = found.drop("n_passage_bytes", "has_repeated_passage")
     assert found.columns == expected.columns
     assert_same_rows(rows_of(found), expected.fetchall())

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
@@ -14,6 +14,7 @@ from touchline.llm import (
     permutation_index,
     quality_rules,
     ranker,
+    shared_runs,
     simhash,
     suffix_dedup,
     token_alignment,
@@ -106,34 +107,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes lie in repeated strings of 400, in how many spans, and a digest of the rest.
 
-    Most passages of just over 50 words are shorter than that. ``n_passage_bytes`` counts the bytes in those too, and in
-    all repeats from 250 bytes on. They are found first, and only they are searched for the longer ones.
+    Most passages of just over 50 words are shorter than that and so stay. ``shares_passage`` says whether a document
+    has one in common with another.
     """
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    spans, length = F.col("repeated_spans"), suffix_dedup.MIN_REPEAT_BYTES
-    is_suspect = F.exists(spans, lambda span: span["end"] - span["start"] >= length)
-
-    def described(rows: DataFrame, removed: Column, n_spans: Column, kept: Column) -> DataFrame:
-        figures = {"n_removed": removed.cast("long"), "n_spans": n_spans.cast("long"), "kept_sha256": kept}
-        has_passage = (F.col("n_passage_bytes") > 0).alias("has_repeated_passage")
-        return rows.withColumns(figures).select("doc_id", "n_bytes", *figures, "n_passage_bytes", has_passage)
-
-    with compact_scratch(spark) as keep:
-        short = {"length": suffix_dedup.MIN_PASSAGE_BYTES, "words": suffix_dedup.MIN_PASSAGE_WORDS}
-        found = stage(
-            suffix_dedup.with_repeated_spans(documents, **short).select(
-                "doc_id",
-                F.length(utf8("text")).cast("long").alias("n_bytes"),
-                suffix_dedup.covered_bytes(spans).alias("n_passage_bytes"),
-                F.when(~is_suspect, F.sha2(utf8("text"), 256)).alias("whole_sha256"),
-                F.when(is_suspect, F.col("text")).alias("text"),
-                spans.alias("passages"),
-            )
-        )
-        cut = suffix_dedup.with_repeated_spans(found.where(F.isnull("whole_sha256")), length, within="passages")
-        rest = F.sha2(suffix_dedup.remaining_bytes("text", spans), 256)
-        whole = described(found.where(F.isnotnull("whole_sha256")), F.lit(0), F.lit(0), F.col("whole_sha256"))
-        return keep(whole.union(described(cut, suffix_dedup.covered_bytes(spans), F.size(spans), rest)))
+    documents, spans = read_table(spark, data_dir, "documents"), F.col("repeated_spans")
+    sharing = shared_runs.sharing_texts(documents, suffix_dedup.MIN_PASSAGE_WORDS)
+    described = suffix_dedup.with_repeated_spans(documents).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        suffix_dedup.covered_bytes(spans).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.remaining_bytes("text", spans), 256).alias("kept_sha256"),
+        shared_runs.text_key("text").alias("key"),
+    )
+    flagged = lookup(described, sharing.withColumn("shares_passage", F.lit(True)), ["key"], "left")
+    return flagged.fillna({"shares_passage": False}).drop("key")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the corpus jobs, as far as it can state their results by brute force."""
+"""DuckDB SQL for those corpus jobs whose whole result it can state, by brute force."""
 
 # Five hex digits of a digest make four letters of base32.
 WARC_ROUND_TRIP = """
@@ -19,10 +19,18 @@ FROM payloads
 """
 
 # Every string of 400 bytes, in hex. Texts are first cut into overlapping stretches, as substr reads from the start.
-REPEATED_PASSAGES = """
+REPEATED_PASSAGES = r"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS text_no, doc_id, strlen(coalesce(text, '')) AS n_bytes, hex(encode(text)) AS digits
+    SELECT row_number() OVER () AS text_no, doc_id, strlen(coalesce(text, '')) AS n_bytes, hex(encode(text)) AS digits,
+           regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), runs AS (
+    SELECT text_no, md5_number(string_agg(word, ' ') OVER ahead) AS digest
+    FROM (SELECT text_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 50 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 51
+), sharing AS (
+    SELECT text_no FROM runs QUALIFY min(text_no) OVER (PARTITION BY digest) < max(text_no) OVER (PARTITION BY digest)
 ), stretches AS MATERIALIZED (
     SELECT text_no, first, substr(digits, 2 * first + 1, 1600) AS digits
     FROM (SELECT text_no, digits, unnest(range(0, n_bytes, 400)) AS first FROM texts)
@@ -42,7 +50,8 @@ WITH texts AS MATERIALIZED (
     FROM starts WINDOW in_text AS (PARTITION BY text_no ORDER BY place)
 )
 SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
-       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256,
+       text_no IN (FROM sharing) AS shares_passage
 FROM texts LEFT JOIN bytes USING (text_no)
 GROUP BY text_no, doc_id, n_bytes
 """

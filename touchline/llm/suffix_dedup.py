@@ -38,11 +38,7 @@ _RUN = ["segment", "cut", "first", "last"]
 
 
 def with_repeated_spans(
-    documents: DataFrame,
-    length: int = MIN_REPEAT_BYTES,
-    segment_bytes: int = SEGMENT_BYTES,
-    words: int | None = None,
-    within: str | None = None,
+    documents: DataFrame, length: int = MIN_REPEAT_BYTES, segment_bytes: int = SEGMENT_BYTES, words: int | None = None
 ) -> DataFrame:
     """Add ``repeated_spans``: the longest byte ranges ``[start, end)`` of ``text`` that repeated strings cover.
 
@@ -53,16 +49,13 @@ def with_repeated_spans(
 
     If ``words`` is given, a repeated string of fewer bytes counts too, also in a shorter text, when ASCII white space
     splits it into at least that many words. Like any repeat, it may begin and end inside a word of the text.
-
-    ``within`` may name a column with the spans found for a shorter length. Every longer repeat lies inside those, so
-    only they are searched.
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
     if words is not None and words < 2:
         raise ValueError("repeats must be at least 2 words long")
     with compact_scratch(documents.sparkSession) as keep:
-        pieces, phrasing = _pieces(documents, length, segment_bytes, within), Phrasing(length)
+        pieces, phrasing = _pieces(documents, length, segment_bytes), Phrasing(length)
         with scratch() as keep_merged:
             segments = stage(_segments(pieces))
             repeats = _repeated_windows(_tied_suffixes(segments, phrasing), segments, phrasing)
@@ -99,21 +92,18 @@ def covered_bytes(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def _pieces(documents: DataFrame, length: int, segment_bytes: int, within: str | None) -> DataFrame:
+def _pieces(documents: DataFrame, length: int, segment_bytes: int) -> DataFrame:
     """(digest, offset, data, piece): stretches of each text that overlap just enough for each window to lie in one."""
 
-    def cut(span: Column) -> Column:
+    def pieces(data: Column) -> Column:
         def piece(at: Column) -> Column:
-            data = F.substring("data", at + 1, F.least(span["end"] - at, F.lit(segment_bytes + length - 1)))
-            return F.struct(at.alias("offset"), data.alias("data"))
+            return F.struct(at.alias("offset"), F.substring(data, at + 1, segment_bytes + length - 1).alias("data"))
 
-        return F.transform(F.sequence(span["start"], span["end"] - length, F.lit(segment_bytes)), piece)
+        return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(segment_bytes)), piece)
 
-    size = F.length(utf8("text"))
-    spans = F.col(within) if within else F.array(F.struct(F.lit(0), size)).cast(_SPANS)
-    long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= length)
-    texts = documents.select(digest("text"), utf8("text"), size, long_enough).toDF("digest", "data", "size", "spans")
-    split = texts.select("digest", "size", F.inline_outer(F.flatten(F.transform("spans", cut)))).dropna(subset="offset")
+    texts = documents.select(digest("text").alias("digest"), utf8("text").alias("data"))
+    sized = texts.withColumn("size", F.length("data")).where(F.col("size") >= length)
+    split = sized.select("digest", "size", F.inline(let(F.col("data"), pieces)))
     name = F.when(F.length("data") == F.col("size"), F.col("digest")).otherwise(F.unhex(F.sha2("data", 256)))
     return split.select("digest", "offset", "data", name.alias("piece"))
 
@@ -145,10 +135,9 @@ def _reranked(pairs: DataFrame) -> DataFrame:
 
     Equal pairs are counted before the shuffle and sorted as one row, so a passage in every document is no burden.
     """
-    shared = pairs.groupBy(*_PAIR).count().where(F.col("count") > 1).drop("count")
-    ranks = stage(shared).orderBy(*_PAIR).select(*_PAIR, F.monotonically_increasing_id().alias("new_rank"))
-    ranked = pairs.join(ranks.hint("shuffle_hash"), _PAIR)
-    return ranked.select("position", "depth", *_RUN, F.col("new_rank").alias("rank"))
+    shared = pairs.groupBy(*_PAIR).count().where(F.col("count") > 1)
+    ranks = shared.orderBy(*_PAIR).select(*_PAIR, F.monotonically_increasing_id().alias("new_rank"))
+    return pairs.join(ranks, _PAIR).select("position", "depth", *_RUN, F.col("new_rank").alias("rank"))
 
 
 def _paired(ranked: DataFrame, depth: int) -> DataFrame:
