@@ -107,21 +107,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes lie in repeated strings of 400, in how many spans, and a digest of the rest.
 
-    Most passages of just over 50 words are shorter than that and so stay. ``shares_passage`` says whether a document
-    has one in common with another.
+    Most passages of just over 50 words are shorter than that and so stay. ``has_repeat`` is true for a document that
+    loses bytes, and also for one that has such a passage in common with another.
     """
-    documents, spans = read_table(spark, data_dir, "documents"), F.col("repeated_spans")
-    sharing = shared_runs.sharing_texts(documents, suffix_dedup.MIN_PASSAGE_WORDS)
-    described = suffix_dedup.with_repeated_spans(documents).select(
-        "doc_id",
-        F.length(utf8("text")).cast("long").alias("n_bytes"),
-        suffix_dedup.covered_bytes(spans).alias("n_removed"),
-        F.size(spans).cast("long").alias("n_spans"),
-        F.sha2(suffix_dedup.remaining_bytes("text", spans), 256).alias("kept_sha256"),
-        shared_runs.text_key("text").alias("key"),
-    )
-    flagged = lookup(described, sharing.withColumn("shares_passage", F.lit(True)), ["key"], "left")
-    return flagged.fillna({"shares_passage": False}).drop("key")
+    spans, is_cut = F.col("repeated_spans"), F.col("n_removed") > 0
+    with compact_scratch(spark) as keep:
+        described = stage(
+            suffix_dedup.with_repeated_spans(read_table(spark, data_dir, "documents")).select(
+                "doc_id",
+                F.length(utf8("text")).cast("long").alias("n_bytes"),
+                suffix_dedup.covered_bytes(spans).alias("n_removed"),
+                F.size(spans).cast("long").alias("n_spans"),
+                F.sha2(suffix_dedup.remaining_bytes("text", spans), 256).alias("kept_sha256"),
+                "text",
+            )
+        )
+        sharing = shared_runs.sharing_texts(described, suffix_dedup.MIN_PASSAGE_WORDS, asked=~is_cut)
+        keyed = described.withColumn("key", shared_runs.text_key("text")).drop("text")
+        flagged = keyed.join(sharing.withColumn("has_repeat", F.lit(True)), "key", "left").drop("key")
+        return keep(flagged.withColumn("has_repeat", is_cut | F.isnotnull("has_repeat")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ WITH texts AS MATERIALIZED (
 )
 SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256,
-       text_no IN (FROM sharing) AS shares_passage
+       n_removed > 0 OR text_no IN (FROM sharing) AS has_repeat
 FROM texts LEFT JOIN bytes USING (text_no)
 GROUP BY text_no, doc_id, n_bytes
 """

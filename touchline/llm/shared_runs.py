@@ -22,6 +22,7 @@ from touchline.llm.working_tables import compact_scratch, small_batches
 BUCKET_BYTES = 12 * 2**20
 
 _DEALT = "bucket long, runs array<long>, keys array<long>"
+_NOBODY = 0
 _SLICE_BYTES = 4 * 2**20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,14 +32,20 @@ def text_key(text: Column | str) -> Column:
     return F.xxhash64(or_empty(text))
 
 
-def sharing_texts(documents: DataFrame, words: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def sharing_texts(
+    documents: DataFrame, words: int, asked: Column | bool = True, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """The ``key`` of each ``text`` with ``words`` consecutive words that another row has too, a repeated row included.
 
     White space between words does not matter. Null, empty and shorter texts share nothing, and long ones are read
     whole. The hashes of about ``bucket_bytes`` of text are compared in one task.
+
+    Rows that are not ``asked`` about only serve as partners. Leaving out known copies in this way spares every bucket
+    from reporting them.
     """
     spark = documents.sparkSession
-    texts = documents.select(text_key("text").alias("key"), or_empty("text").alias("text"))
+    key = F.when(F.lit(asked), text_key("text")).otherwise(_NOBODY)
+    texts = documents.select(key.alias("key"), or_empty("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, math.ceil(size / bucket_bytes))
     dealt = texts.mapInArrow(partial(_dealt, words=words, buckets=buckets), _DEALT)
@@ -55,7 +62,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Itera
         keys, distinct = rows["key"].to_numpy(), np.sort(order[is_first])
         # A text that is settled here goes on as a run that occurs twice.
         settled = np.unique(keys[np.append(holders[meets], holders[meets - 1])]).repeat(2)
-        runs, keys = np.append(runs[distinct], settled), np.append(keys[owners[distinct]], settled)
+        open_keys = np.where(np.isin(keys, settled), _NOBODY, keys)
+        runs, keys = np.append(runs[distinct], settled), np.append(open_keys[owners[distinct]], settled)
 
         bucket, order = np.divmod(np.sort(runs % buckets << 32 | np.arange(len(runs))), 2**32)
         borders = np.flatnonzero(np.append(run_starts(bucket), True))
@@ -83,4 +91,4 @@ def _sharing_in_bucket(bucket: pa.Table) -> pa.Table:
     runs, keys = (pc.list_flatten(bucket[name]).to_numpy() for name in ("runs", "keys"))
     order = np.argsort(runs)
     again = np.flatnonzero(~run_starts(runs[order]))
-    return pa.table({"key": np.unique(keys[order[np.append(again, again - 1)]])})
+    return pa.table({"key": np.setdiff1d(keys[order[np.append(again, again - 1)]], [_NOBODY])})
