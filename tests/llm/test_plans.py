@@ -41,7 +41,7 @@ def plans_of(spark, small_dir, capsys, monkeypatch):
 )
 def test_no_text_is_shuffled_and_python_runs_only_where_stated(plans_of, job, uses_python):
     plans = plans_of(job)
-    assert not re.search(r"Exchange\nInput .*\b(text|words|data)#|CartesianProduct|NestedLoop", plans)
+    assert not re.search(r"Exchange\nInput .*\b(text|words|data)#\d+\b|CartesianProduct|NestedLoop", plans)
     assert bool(re.search(r"\) \w*(Python|Pandas|Arrow)", plans)) == uses_python
 
 
