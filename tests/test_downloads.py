@@ -11,12 +11,13 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.downloads import downloads, write_folder
 from tests.leagues import SEASON, START, messy_league, picks_of, write_tables
+from tests.reports import all_reports
 from tests.test_weekly import SHORT
 from touchline import schemas
 from touchline.__main__ import main
 from touchline.plans.downloads import apply_weekly_downloads
 from touchline.plans.weekly import weekly_run_from_downloads
-from touchline.sources.published import read_predictions, read_training
+from touchline.sources.published import read_plans, read_predictions, read_training
 from touchline.sources.snapshots import current
 
 SIDES = "home_team,away_team,home_team_elo,away_team_elo\n"
@@ -66,7 +67,7 @@ def test_each_manager_is_advised_from_their_last_good_document(week):
     hit = 4 * (len(advised.bought) - 1)
     assert advised.objective == pytest.approx(sum(advised.starter_xp) + max(advised.starter_xp) - hit)
     assert unusable == (2, None, None, "Not Solved", *[None] * 8)
-    assert "".join(file.read_text("utf-8") for file in output.glob("reports/*/*/*.txt")).count("Transfer advice") == 1
+    assert all_reports(spark, output).count("Transfer advice") == 1
 
 
 def test_the_week_keeps_unknown_columns_quarantines_records_and_lists_the_bonus(spark, week):
@@ -90,7 +91,7 @@ def test_the_command_line_gives_the_same_advice_from_folders(spark, week, tmp_pa
 
     stages = ["--predict", "--suggest", "--downloads", "--squads", f"{tmp_path}/squads.json"]
     main([f"{tmp_path}/files", f"{tmp_path}/out", *stages])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/plans").select("objective")) == [(advised.objective,)]
+    assert rows_of(read_plans(spark, f"{tmp_path}/out/plans").select("objective")) == [(advised.objective,)]
     set_aside = spark.read.parquet(f"{tmp_path}/out/quarantine/squads").select("line", "reason")
     assert rows_of(set_aside) == [("not a document", "missing manager_id")]
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.leagues import SEASON
+from tests.reports import text_in
 from touchline import filesystem
 from touchline.errors import MissingOutputError
 from touchline.plans import leaderboards, training, training_sql
 from touchline.sources.keyed_table import MAX_DELTAS, KeyedTable
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import read_predictions, write_reports
+from touchline.sources.published import read_predictions, report_folder, write_reports
 from touchline.sources.stored_table import StoredTable
 from touchline.streaming import players, players_sql
 from touchline.workspace import discard, scratch, stage
@@ -171,5 +172,8 @@ def test_publishing_a_gameweek_again_leaves_the_others(spark, configure, messy_d
 def test_reports_replace_only_their_own_gameweek_even_with_nothing(spark, tmp_path):
     for gw, texts in ((1, ["old"]), (2, ["Žoão"]), (3, ["withdrawn"]), (1, ["new"]), (3, [])):
         reports = spark.createDataFrame([(SEASON, text) for text in texts], "season string, report string")
-        write_reports(reports, str(tmp_path), {SEASON: gw})
-    assert sorted("".join(file.read_text("utf-8") for file in data_files(tmp_path)).split()) == ["new", "Žoão"]
+        write_reports(reports, f"{tmp_path}/reports", {SEASON: gw})
+    texts = [text_in(report_folder(spark, f"{tmp_path}/reports", SEASON, gw)).split() for gw in (1, 2, 3)]
+    assert texts == [["new"], ["Žoão"], []]
+    with pytest.raises(MissingOutputError, match="gameweek 4"):
+        report_folder(spark, f"{tmp_path}/reports", SEASON, 4)

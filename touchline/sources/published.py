@@ -1,7 +1,7 @@
 """The files that jobs hand to people and to each other.
 
-The training table, the model and the predictions are each ``<root>/<name>`` and are published as ``snapshots`` of their
-root. Written inside one ``commit``, they change together.
+The training table, the model, the predictions, the plans and the reports are each ``<root>/<name>`` and are published
+as ``snapshots`` of their root. Written inside one ``commit``, they change together.
 """
 
 import posixpath
@@ -67,15 +67,37 @@ def read_predictions(spark: SparkSession, path: str, gameweeks: Mapping[str, int
     return archive if gameweeks is None else archive.where(F.col("gw") == mapped(F.col("season"), gameweeks))
 
 
+def write_plans(plans: DataFrame, path: str) -> None:
+    """Replace the stored transfer plans of all managers."""
+    root, name = _root_and_name(path)
+    with commit(plans.sparkSession, root) as draft:
+        draft.replace(name, plans)
+
+
+def read_plans(spark: SparkSession, path: str) -> DataFrame:
+    """The stored transfer plans. The frame stays valid when newer plans are published."""
+    snapshot, name = _published(spark, path, "transfer plans")
+    return snapshot.read(name)
+
+
 def write_reports(reports: DataFrame, path: str, gameweeks: Mapping[str, int | None]) -> None:
     """Write UTF-8 text reports into the folder of each season's gameweek, and leave other folders alone.
 
     A folder is replaced even when there is no report for it, so outdated advice never lingers.
     """
-    for season, gw in gameweeks.items():
-        folder = filesystem.partition_folder(reports.sparkSession, season=season, gw="unknown" if gw is None else gw)
-        texts = reports.where(F.col("season") == season).select(F.concat("report", F.lit("\n")))
-        texts.write.mode("overwrite").text(f"{path}/{folder}")
+    spark, (root, name) = reports.sparkSession, _root_and_name(path)
+    with commit(spark, root) as draft:
+        for season, gw in gameweeks.items():
+            texts = reports.where(F.col("season") == season).select(F.concat("report", F.lit("\n")))
+            draft.replace_files(name, texts.write.text, _report_partition(spark, season, gw))
+
+
+def report_folder(spark: SparkSession, path: str, season: str, gw: int | None) -> str:
+    """The folder that holds the current text reports of a gameweek."""
+    (snapshot, name), partition = _published(spark, path, "reports"), _report_partition(spark, season, gw)
+    if folder := snapshot.folders(name).get(partition):
+        return folder
+    raise _missing(f"reports for gameweek {gw} of {season}", path)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -100,6 +122,10 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     raise _missing("saved model", path)
 
 
+def _report_partition(spark: SparkSession, season: str, gw: int | None) -> str:
+    return filesystem.partition_folder(spark, season=season, gw="unknown" if gw is None else gw)
+
+
 def _root_and_name(path: str) -> tuple[str, str]:
     root, name = posixpath.split(str(path).rstrip("/"))
     return root or ".", name

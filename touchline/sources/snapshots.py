@@ -127,11 +127,15 @@ class Draft(Snapshot):
         versions = stored.versions | self._write(name, rows, stored.layout)
         self.outputs[name] = Output(stored.layout, dict(rows.dtypes), versions)
 
-    def replace_files(self, name: str, write: Callable[[str], None]) -> None:
-        """Replace an output that is no table, such as a model. ``write`` is given a path that does not exist yet."""
+    def replace_files(self, name: str, write: Callable[[str], None], partition: str = _WHOLE) -> None:
+        """Replace an output that is no table, such as a model, or one partition of it, such as a week's reports.
+
+        ``write`` is given a path that does not exist yet.
+        """
         version, folder = self._new_version(name)
-        write(folder)
-        self.outputs[name] = Output(Layout("files"), {}, {_WHOLE: version})
+        write(f"{folder}/{partition}".rstrip("/"))
+        stored = self.outputs[name].versions if name in self else {}
+        self.outputs[name] = Output(Layout("files"), {}, stored | {partition: version})
 
     def _new_version(self, name: str) -> tuple[str, str]:
         version = f"{VERSION_COLUMN}={self.number + 1:06}-{uuid.uuid4().hex[:12]}"
