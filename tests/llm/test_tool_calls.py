@@ -4,9 +4,13 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from touchline.llm import call_order, json_values
+from tests.llm.chats import LINK_PROBLEMS, plain_transcripts, transcripts
+from touchline.llm import call_order, json_values, tool_calls
 from touchline.llm.tool_calls import TOOL_CALLS, link_tool_calls
+from touchline.operators import ranking
+from touchline.workspace import checkpoint
 
 TOOLS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}, "noop": {}}
 
@@ -77,6 +81,40 @@ def test_random_dependencies_are_honoured_across_blocks_and_cycles_are_found(spa
     assert [row.step for row in result.values()] == [1, 2, 3, 4, 5, 6, 7] * 24
 
 
+def test_random_chats_come_out_as_from_plain_linking(spark):
+    rng, ids = random.Random(29), [f"id{number}" for number in range(12)]
+
+    def message(conv_id, turn):
+        calls = [(rng.choice(ids), "noop", "", rng.sample(ids, rng.randrange(3))) for _ in range(rng.randrange(4))]
+        if rng.random() < 0.4:
+            return conv_id, turn, "tool", "done", None, rng.choice(ids)
+        return conv_id, turn, "assistant", rng.choice([None, "", "Well."]), calls, None
+
+    rows = [message(conv_id, turn) for conv_id in (None, *range(1, 40)) for turn in rng.sample(range(16), 12)]
+    result = linked(spark, rows, block_turns=8)
+    assert transcripts(result) == plain_transcripts(rows)
+    assert {problem for row in result for problem in row.problems} == set(LINK_PROBLEMS)
+
+
+def test_a_large_conversation_without_turns_is_numbered_by_many_tasks(spark, monkeypatch, configure):
+    rows = [(1, None, "assistant", "", [(f"{number}", "noop", "", [])], None) for number in range(200)]
+    rows += [(1, None, "tool", "done", None, f"{number}") for number in range(200)]
+    rows += [(1, None, "user", "Again.", None, None)] * 600
+    rows += [(2, turn, "user", "Hi.", None, None) for turn in range(9)]
+    in_one_task, shares = linked(spark, rows), []
+
+    def measured(frame):
+        stored = checkpoint(frame)
+        shares.extend(size for _, size in stored.groupBy(F.spark_partition_id()).count().collect())
+        return stored
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(tool_calls, "BLOCK_ENTRIES", 10)
+    monkeypatch.setattr(ranking, "checkpoint", measured)
+    assert linked(spark, rows) == in_one_task
+    assert sum(shares) == 1000 and max(shares) < 250
+
+
 def test_one_long_chain_of_swapped_calls_is_ordered_in_a_single_round(spark, monkeypatch):
     def calls(turn):
         return [(f"{2 * turn + n}", "noop", "", [f"{2 * turn + n - 1}"]) for n in (1, 0)]

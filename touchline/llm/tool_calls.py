@@ -16,10 +16,14 @@ from touchline.llm import json_values
 from touchline.llm.call_order import CALL, block_of, delayed_slots, own_slot
 from touchline.llm.columns import null_safe_key
 from touchline.llm.working_tables import compact_scratch
+from touchline.operators.ranking import with_rank
+from touchline.session import shuffle_partitions
 from touchline.workspace import stage
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 BLOCK_TURNS = 1024
+# A block of turns with no more entries than this is never worth splitting.
+BLOCK_ENTRIES = 2**16
 
 _RENDERED = pa.struct({"json": pa.string(), "problems": pa.list_(pa.string())})
 
@@ -73,7 +77,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], block_tur
             "problems": F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()])),
         }
     )
-    rendered = _with_step(ordered, block_turns).withColumn("rendered", _rendered(tools))
+    numbered = _with_step(ordered, block_turns, _crowded_conversations(entries, block_turns))
+    rendered = numbered.withColumn("rendered", _rendered(tools))
     all_problems = F.concat("problems", "rendered.problems").alias("problems")
     return rendered.select("conv_id", "step", "turn", "kind", "call_id", all_problems, "rendered.json")
 
@@ -118,8 +123,24 @@ def _links(entries: DataFrame, block_turns: int) -> DataFrame:
     return described.join(results.hint("shuffle_hash"), CALL, "full")
 
 
-def _with_step(entries: DataFrame, block_turns: int) -> DataFrame:
-    """Number a conversation's entries by ``order``: within each block of turns, after those of earlier blocks."""
+def _crowded_conversations(entries: DataFrame, block_turns: int) -> list[str]:
+    """Those with a block of turns that outgrows an evenly filled partition. They are thus fewer than the partitions."""
+    limit = max(BLOCK_ENTRIES, entries.count() / shuffle_partitions(entries.sparkSession))
+    crowded = entries.groupBy("conv", block_of("place", block_turns)).count().where(F.col("count") > limit)
+    return sorted({block.conv for block in crowded.collect()})
+
+
+def _with_step(entries: DataFrame, block_turns: int, crowded: list[str]) -> DataFrame:
+    """Number each conversation's entries by ``order``. Turns do not split the ``crowded`` ones, so ranges do."""
+    if not crowded:
+        return _numbered_by_blocks(entries, block_turns)
+    is_crowded = F.col("conv").isin(crowded)
+    by_ranges = with_rank(entries.where(is_crowded), ["conv"], ["order"], "step")
+    return by_ranges.union(_numbered_by_blocks(entries.where(~is_crowded), block_turns).select(*by_ranges.columns))
+
+
+def _numbered_by_blocks(entries: DataFrame, block_turns: int) -> DataFrame:
+    """Count ``step`` within each block of turns, starting after the entries of earlier blocks."""
     blocked = entries.withColumn("block", block_of("order", block_turns))
     before = F.sum("count").over(Window.partitionBy("conv").orderBy("block")) - F.col("count")
     starts = blocked.groupBy("conv", "block").count().select("conv", "block", before.alias("before"))
