@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from touchline import workspace
 from touchline.llm import jobs
 
@@ -45,6 +46,18 @@ def test_no_text_is_shuffled_and_python_runs_only_where_stated(plans_of, job, us
     assert bool(re.search(r"\) \w*(Python|Pandas|Arrow)", plans)) == uses_python
 
 
+@pytest.mark.parametrize(
+    "name, uses_python", [("quality_rules", False), ("source_mixing", False), ("bpe_encoding", True)]
+)
+def test_these_stages_shuffle_no_text(plans_of, configure, name, uses_python):
+    apply = dict(corpus_pipeline.STAGES)[name]
+    if name == "quality_rules":
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_of(lambda spark, folder: apply(spark, jobs.read_table(spark, folder, "documents"), folder))
+    assert not re.search(r"Exchange\nInput .*\btext#\d+\b|CartesianProduct|NestedLoop", plans)
+    assert bool(re.search(r"\) \w*(Python|Pandas|Arrow)", plans)) == uses_python
+
+
 def test_encoding_and_decoding_share_one_pass_through_python(plans_of):
     plans = plans_of(jobs.bpe_round_trip)
     assert plans.count(") ArrowEvalPython") == 1 and "Exchange" not in plans

@@ -17,7 +17,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import SPACES, digest, let, match_count, or_empty, with_fields, words
+from touchline.llm import sieve
+from touchline.llm.columns import SPACES, SetAside, let, match_count, or_empty, with_fields, words
 from touchline.workspace import scratch, stage
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -179,12 +180,18 @@ def with_verdict(
 
 
 def kept_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that ``with_verdict`` keeps under a model fitted on all of them, with their own columns only."""
+    """The rows that ``with_verdict`` keeps under a model fitted on all of them, with their own columns only.
+
+    No text is shuffled: the rows that may be among the rejected ones are judged once more where they lie.
+    """
+    aside, key = SetAside(documents, "text"), F.xxhash64("text")
     with scratch() as keep:
-        signals = stage(with_signals(documents.select(digest("text").alias("digest"), "text")).drop("text"))
-        judged = with_verdict(signals, fit_label_model(signals, rules), rules)
-        rejected = keep(judged.where(~F.col("kept")).select("digest").distinct())
-    return documents.join(rejected, digest("text") == rejected["digest"], "left_anti")
+        signals = stage(with_signals(documents.select(key.alias("key"), "text")).drop("text"))
+        model = fit_label_model(signals, rules)
+        rejected = keep(with_verdict(signals, model, rules).where(~F.col("kept")).select("key").distinct())
+    clear, suspects = sieve.split(aside.rows, key, rejected)
+    cleared = with_verdict(with_signals(suspects), model, rules).where("kept")
+    return aside.restore(clear).union(aside.restore(cleared))
 
 
 def _votes(rules: Sequence[Rule]) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from touchline.llm import sieve
 from touchline.llm.batches import run_starts
 from touchline.llm.bit_planes import BITS, bit_rows, close_pairs
 from touchline.llm.columns import SetAside, digest, null_safe_key, spare_name, utf8
@@ -78,14 +79,20 @@ def with_component(documents: DataFrame, radius: int = MAX_BIT_DISTANCE, tile_si
 def first_of_each_group(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BIT_DISTANCE
 ) -> DataFrame:
-    """One row of each group of near duplicates, one with the smallest ``doc_id``, with its own columns only."""
+    """One row of each group of near duplicates, one with the smallest ``doc_id``, with its own columns only.
+
+    A row is shuffled only if its id may be that of a row that goes.
+    """
     aside = SetAside(documents, "doc_id", "text")
-    keyed = aside.rows.withColumn("identity", F.concat(digest("text"), utf8(null_safe_key("doc_id"))))
+    identity = F.concat(digest("text"), utf8(null_safe_key("doc_id"))).alias("identity")
     with scratch() as keep:
-        fingerprinted = with_fingerprint(keyed, shingle_words).select("identity", "doc_id", "fingerprint")
-        firsts = keep(with_component(fingerprinted, radius).where("is_first").select("identity"))
-    once_each = first_per_key(keyed, ["identity"], [F.to_json(F.struct(*keyed.drop("text", "identity").columns))])
-    return aside.restore(once_each.join(firsts, "identity"))
+        fingerprinted = with_fingerprint(aside.rows, shingle_words).select(identity, "doc_id", "fingerprint")
+        verdicts = keep(with_component(fingerprinted, radius).select("identity", "doc_id", "is_first"))
+    clear, suspects = sieve.split(aside.rows, F.col("doc_id"), verdicts.where("NOT is_first").select("doc_id"))
+    other_columns = F.to_json(F.struct(*suspects.drop("text").columns))
+    once_each = first_per_key(suspects.select("*", identity), ["identity"], [other_columns])
+    firsts = once_each.join(verdicts.where("is_first").select("identity"), "identity")
+    return aside.restore(clear).union(aside.restore(firsts))
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -19,6 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm import sieve
 from touchline.llm.columns import digest, let, spare_name, utf8
 from touchline.llm.phrases import SUFFIXES, WINDOW_RUNS, Phrasing
 from touchline.llm.word_repeats import short_repeats
@@ -66,10 +67,11 @@ def with_repeated_spans(
             ranges = ranges.unionByName(short_repeats(documents, words, length))
         spans = keep(_merged(ranges, "digest"))
 
-    documents = documents.drop("repeated_spans")
-    key = spare_name(documents, "key")
-    marked = documents.withColumn(key, digest("text")).join(spans.toDF(key, "repeated_spans"), key, "left")
-    return marked.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array().cast(_SPANS))).drop(key)
+    key, no_spans = spare_name(documents, "key"), F.array().cast(_SPANS)
+    clear, suspects = sieve.split(documents.drop("repeated_spans"), digest("text"), spans.select("digest"))
+    joined = suspects.withColumn(key, digest("text")).join(spans.toDF(key, "repeated_spans"), key, "left").drop(key)
+    marked = joined.withColumn("repeated_spans", F.coalesce("repeated_spans", no_spans))
+    return clear.withColumn("repeated_spans", no_spans).union(marked)
 
 
 def remaining_bytes(text: Column | str, spans: Column) -> Column:
