@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from touchline.llm import sieve
+from touchline.llm import sieve, suffix_dedup
 
 
 def test_listed_keys_are_suspects_and_few_others_are(spark):
@@ -36,3 +36,15 @@ def test_rows_that_are_suspected_wrongly_come_out_the_same(spark, monkeypatch, a
     monkeypatch.setattr(sieve, "MAX_CELLS", 0)
     assert Counter(apply(spark, documents(spark, rows), "").collect()) == roomy
     assert set(clean[6:]) <= {row.text for row in roomy} and roomy.total() < len(rows)
+
+
+def test_copies_of_a_hot_text_are_marked_whole_without_meeting_in_one_task(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(32)
+    hot, twice, once = (prose(rng, 120) for _ in range(3))
+    texts = [hot] * 60 + [twice, twice, once, None]
+    marked = suffix_dedup.with_repeated_spans(documents(spark, enumerate(texts)))
+    rows = marked.withColumn("task", F.spark_partition_id()).collect()
+    expected = {number: [(0, len(text.encode()))] if text in (hot, twice) else [] for number, text in enumerate(texts)}
+    assert sorted((row.doc_id, row.repeated_spans) for row in rows) == list(expected.items())
+    assert max(Counter(row.task for row in rows if row.text == hot).values()) < 30

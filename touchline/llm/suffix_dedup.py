@@ -24,6 +24,7 @@ from touchline.llm.columns import digest, let, spare_name, utf8
 from touchline.llm.phrases import SUFFIXES, WINDOW_RUNS, Phrasing
 from touchline.llm.word_repeats import short_repeats
 from touchline.llm.working_tables import compact_scratch
+from touchline.session import shuffle_partitions
 from touchline.workspace import discard, scratch, stage
 
 MIN_REPEAT_BYTES = 400
@@ -61,17 +62,14 @@ def with_repeated_spans(
             segments = stage(_segments(pieces))
             repeats = _repeated_windows(_tied_suffixes(segments, phrasing), segments, phrasing)
             in_pieces = keep_merged(_merged(_covered_ranges(repeats, segments, length), "piece"))
-        placed = pieces.drop("data").distinct().join(in_pieces, "piece").select("digest", "offset", F.inline("spans"))
+        counted = stage(pieces.groupBy("digest", "offset", "piece").count())
+        hot = keep(_hot_texts(counted.where("offset = 0")))
+        placed = counted.join(in_pieces, "piece").select("digest", "offset", F.inline("spans"))
         ranges = placed.select("digest", *[(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")])
         if words is not None:
             ranges = ranges.unionByName(short_repeats(documents, words, length))
         spans = keep(_merged(ranges, "digest"))
-
-    key, no_spans = spare_name(documents, "key"), F.array().cast(_SPANS)
-    clear, suspects = sieve.split(documents.drop("repeated_spans"), digest("text"), spans.select("digest"))
-    joined = suspects.withColumn(key, digest("text")).join(spans.toDF(key, "repeated_spans"), key, "left").drop(key)
-    marked = joined.withColumn("repeated_spans", F.coalesce("repeated_spans", no_spans))
-    return clear.withColumn("repeated_spans", no_spans).union(marked)
+    return _marked(documents.drop("repeated_spans"), spans, hot)
 
 
 def remaining_bytes(text: Column | str, spans: Column) -> Column:
@@ -94,6 +92,30 @@ def covered_bytes(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
+def _hot_texts(copies: DataFrame) -> DataFrame:
+    """From (digest, count), the texts with more copies than an even partition has rows: fewer than the partitions."""
+    total = copies.agg(F.sum("count")).first()[0] or 0
+    return copies.where(F.col("count") > max(1, total / shuffle_partitions(copies.sparkSession))).select("digest")
+
+
+def _marked(documents: DataFrame, spans: DataFrame, hot: DataFrame) -> DataFrame:
+    """Give each row the spans of its text. Only rows that may have some are shuffled, and no copy of a ``hot`` text.
+
+    Those would all meet in one task. Being copies they are covered whole, so they are marked where they lie.
+    """
+    key, no_spans, in_place = spare_name(documents, "key"), F.array().cast(_SPANS), []
+    keyed = documents.withColumn(key, digest("text"))
+    if not hot.isEmpty():
+        hot, whole = F.broadcast(hot.toDF(key)), F.array(F.struct(F.lit(0), F.octet_length("text"))).cast(_SPANS)
+        in_place.append(keyed.join(hot, key, "left_semi").withColumn("repeated_spans", whole))
+        keyed = keyed.join(hot, key, "left_anti")
+    clear, suspects = sieve.split(keyed, F.col(key), spans.select("digest"))
+    in_place.append(clear.withColumn("repeated_spans", no_spans))
+    joined = suspects.join(spans.toDF(key, "repeated_spans"), key, "left")
+    joined = joined.withColumn("repeated_spans", F.coalesce("repeated_spans", no_spans))
+    return reduce(DataFrame.union, [part.drop(key) for part in (*in_place, joined)])
+
+
 def _pieces(documents: DataFrame, length: int, segment_bytes: int) -> DataFrame:
     """(digest, offset, data, piece): stretches of each text that overlap just enough for each window to lie in one."""
 
