@@ -61,7 +61,7 @@ def week(spark, tmp_path_factory):
     return files, folder / "out", plans, sum(latest[number]["now_cost"] for number in range(15))
 
 
-def test_each_manager_is_advised_from_their_last_good_document(week):
+def test_each_manager_is_advised_from_their_last_good_document(spark, week):
     _, output, (advised, unusable), squad_value = week
     assert advised[:5] == (1, 1, 6, "Optimal", pytest.approx(squad_value + 2.0))
     hit = 4 * (len(advised.bought) - 1)
