@@ -124,6 +124,35 @@ def train_points_model(
     return PipelineModel([*preparation, trees.fit(checkpoint(ordered))])
 
 
+def bin_profile(examples: DataFrame, bins: int) -> DataFrame:
+    """A row for each bin, numbered from 1, into which a fit on the examples would cut each feature.
+
+    It has the ``lowest`` and ``highest`` value in the bin, its ``examples`` and their ``mean_points``. A missing value
+    is scored in the bin that ``holds_median``.
+    """
+    found = distributions(examples, FEATURES, bins)
+    if not found:
+        raise NoTrainingDataError("there are no complete training rows to cut into bins")
+
+    def cell(name: str) -> Column:
+        value, number = F.col(name).cast("double"), F.col(f"{name}_bin").cast("int")
+        fields = {"feature": F.lit(name), "bin": number, "value": value, "is_median": value == found[name].median}
+        return F.struct(*[field.alias(label) for label, field in fields.items()])
+
+    binned = PipelineModel(_preparation(examples.sparkSession, found)).transform(examples)
+    return (
+        binned.select(TARGET, F.inline(F.array(*map(cell, FEATURES))))
+        .groupBy("feature", "bin")
+        .agg(
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.count("*").alias("examples"),
+            F.avg(TARGET).alias("mean_points"),
+            F.bool_or("is_median").alias("holds_median"),
+        )
+    )
+
+
 def _preparation(spark: SparkSession, found: Mapping[str, Distribution]) -> list[Transformer]:
     """The stages that fill missing values and turn each feature into the number of its bin."""
     filled, binned = ([f"{name}_{step}" for name in FEATURES] for step in ("filled", "bin"))

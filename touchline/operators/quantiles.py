@@ -13,7 +13,7 @@ from touchline.operators.ranking import with_running_sums
 from touchline.workspace import scratch, stage
 
 # Bin borders are chosen among this many quantiles per bin, so that a much-repeated value can have a bin to itself.
-_QUANTILES_PER_BIN = 16
+QUANTILES_PER_BIN = 16
 
 
 class Distribution(NamedTuple):
@@ -54,7 +54,7 @@ def distributions(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[st
     """
     quantiles = defaultdict(list)
     with scratch():
-        for quantile in sorted(exact_quantiles(rows, columns, bins * _QUANTILES_PER_BIN).collect()):
+        for quantile in sorted(exact_quantiles(rows, columns, bins * QUANTILES_PER_BIN).collect()):
             quantiles[quantile.name].append(quantile)
     return {
         name: Distribution(next(each.value for each in found if 2 * each.upto >= each.total), _borders(found, bins))

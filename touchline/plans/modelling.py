@@ -18,6 +18,7 @@ from touchline.operators.model import (
     PLAYER_FEATURES,
     TARGET,
     TreeSettings,
+    bin_profile,
     complete_rows,
     evaluate,
     feature_importances,
@@ -74,6 +75,14 @@ def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_examples(Tables(spark, data_dir))
 
 
+def feature_bins(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Show each feature as the trees see it: its bins over all examples, and the points scored in each.
+
+    Values in one bin cannot be told apart, so a wide bin whose points stand out calls for more ``bins``.
+    """
+    return bin_profile(stage(complete_rows(training_table(Tables(spark, data_dir)))), settings.bins)
+
+
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:

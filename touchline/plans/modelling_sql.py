@@ -1,6 +1,7 @@
 """The model diagnostics that need no fitted model, in DuckDB SQL."""
 
-from touchline.operators.model import FEATURES
+from touchline.operators.model import FEATURES, TreeSettings
+from touchline.operators.quantiles import QUANTILES_PER_BIN
 from touchline.plans.shared_sql import PLAYER_TABLES, finite
 
 _CORRELATIONS = "\nUNION ALL\n".join(
@@ -19,3 +20,31 @@ followed AS (
 )
 {_CORRELATIONS}
 """
+
+_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS feature, {name}::DOUBLE AS value, event_points FROM examples" for name in FEATURES
+)
+_BINS, _PARTS = TreeSettings.bins, TreeSettings.bins * QUANTILES_PER_BIN
+
+FEATURE_BINS = f"""
+WITH RECURSIVE {PLAYER_TABLES},
+counted AS (SELECT feature, value, count(*) AS ties, sum(event_points) AS points FROM ({_VALUES}) GROUP BY ALL),
+placed AS MATERIALIZED (
+    SELECT *, (sum(ties) OVER (PARTITION BY feature ORDER BY value))::BIGINT AS upto,
+           (sum(ties) OVER (PARTITION BY feature))::BIGINT AS total
+    FROM counted
+),
+candidates AS MATERIALIZED (
+    SELECT feature, total, unnest([upto - ties, upto]) AS below
+    FROM placed WHERE upto * {_PARTS} // total > (upto - ties) * {_PARTS} // total
+),
+borders(feature, binned, bin) AS (
+    SELECT DISTINCT feature, 0::BIGINT, 1 FROM placed
+    UNION ALL
+    SELECT feature, min(below), min(bin) + 1 FROM borders JOIN candidates USING (feature)
+    WHERE (below - binned) * {_BINS} >= total AND (total - below) * 2 * {_BINS} >= total GROUP BY feature
+)
+SELECT p.feature, bin, min(value) AS lowest, max(value) AS highest, sum(ties)::BIGINT AS examples,
+       sum(points) / sum(ties) AS mean_points, bool_or(2 * upto >= total AND 2 * (upto - ties) < total) AS holds_median
+FROM placed p ASOF JOIN borders b ON p.feature = b.feature AND p.upto > b.binned GROUP BY p.feature, bin
+"""
