@@ -75,7 +75,7 @@ def test_the_week_keeps_unknown_columns_quarantines_records_and_lists_the_bonus(
     training = read_training(spark, f"{output}/training")
     unusual = training.select("tackles_won", "position_in_file", "minutes").distinct()
     assert rows_of(unusual) == [(7, "shadowed", None)]
-    rejected = spark.read.parquet(f"{output}/quarantine/season_files").select("line", "reason")
+    rejected = current(spark, output).read("quarantine/season_files").select("line", "reason")
     assert_same_rows(rows_of(rejected), [("20,,No id,1500", "missing id"), (",True", "missing id")])
     earners = read_predictions(spark, f"{output}/predictions").where("defensive_bonus = 2").collect()
     listed = current(spark, output).read("bonus_recipients").collect()
@@ -92,7 +92,7 @@ def test_the_command_line_gives_the_same_advice_from_folders(spark, week, tmp_pa
     stages = ["--predict", "--suggest", "--downloads", "--squads", f"{tmp_path}/squads.json"]
     main([f"{tmp_path}/files", f"{tmp_path}/out", *stages])
     assert rows_of(read_plans(spark, f"{tmp_path}/out/plans").select("objective")) == [(advised.objective,)]
-    set_aside = spark.read.parquet(f"{tmp_path}/out/quarantine/squads").select("line", "reason")
+    set_aside = current(spark, tmp_path / "out").read("quarantine/squads").select("line", "reason")
     assert rows_of(set_aside) == [("not a document", "missing manager_id")]
 
 

@@ -14,6 +14,7 @@ from tests.leagues import SEASON, messy_league, picks_of, write_tables
 from touchline import schemas
 from touchline.plans import downloads, ingestion, merges, training
 from touchline.sources import season_files
+from touchline.sources.snapshots import Draft, current
 from touchline.sources.squad_documents import read_managers
 
 
@@ -98,7 +99,7 @@ def test_next_fixtures_and_the_feeds_that_lack_them(spark, broken_dir, tmp_path)
     opponents = [(1, 2, None, 1700.0, False), (7, 2, 7, 2.0, True), (3, 2, 1, 5.0, False)]
     found = ingestion.next_fixtures_from_files(spark, broken_dir, tmp_path)
     assert_same_rows(rows_of(found), [("north", SEASON, *row) for row in opponents])
-    lacking = spark.read.csv(f"{tmp_path}/summaries/feeds_without_fixtures", header=True)
+    lacking = spark.read.csv(current(spark, tmp_path).folder("summaries/feeds_without_fixtures"), header=True)
     assert_same_rows(
         rows_of(lacking.select("feed", "problem")), [("south", "no usable fixture file"), ("west", "no next gameweek")]
     )
@@ -106,7 +107,7 @@ def test_next_fixtures_and_the_feeds_that_lack_them(spark, broken_dir, tmp_path)
 
 def test_rejected_records_are_quarantined_with_their_reason(spark, broken_dir, tmp_path):
     ingestion.ingest_player_stats(spark, broken_dir, tmp_path)
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/playerstats").select("file_id", "line_no", "reason")
+    rejected = current(spark, tmp_path).read("quarantine/playerstats").select("file_id", "line_no", "reason")
     assert_same_rows(
         rows_of(rejected),
         [
@@ -120,13 +121,28 @@ def test_rejected_records_are_quarantined_with_their_reason(spark, broken_dir, t
     )
 
 
+def test_a_load_that_fails_publishes_no_quarantine_without_its_table(spark, broken_dir, tmp_path, monkeypatch):
+    write = Draft._write
+
+    def fail_on_table(draft, name, *arguments):
+        if name == "loaded_playerstats":
+            assert "quarantine/playerstats" in draft
+            raise OSError("the disk is full")
+        return write(draft, name, *arguments)
+
+    monkeypatch.setattr(Draft, "_write", fail_on_table)
+    with pytest.raises(OSError, match="disk is full"):
+        ingestion.ingest_player_stats(spark, broken_dir, tmp_path)
+    assert current(spark, tmp_path).outputs == {}
+
+
 def test_reloading_chosen_gameweeks_keeps_the_others(spark, broken_dir, tmp_path):
     everything = rows_of(ingestion.ingest_fixtures(spark, broken_dir, tmp_path))
-    skipped = spark.read.csv(f"{tmp_path}/summaries/skipped_fixtures", header=True)
+    skipped = current(spark, tmp_path).read("summaries/skipped_fixtures")
     assert sorted(row.reason.split(":")[0] for row in skipped.collect()) == ["missing columns", "no records"]
     chosen = ingestion.ingest_fixtures(spark, broken_dir, tmp_path, gameweeks=[2])
     assert {row.gw for row in chosen.collect()} == {2}
-    stored = spark.read.parquet(f"{tmp_path}/tables/loaded_fixtures").select(*chosen.columns)
+    stored = current(spark, tmp_path).read("loaded_fixtures").select(*chosen.columns)
     assert_same_rows(rows_of(stored), everything)
 
 

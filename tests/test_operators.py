@@ -17,6 +17,7 @@ from touchline.operators.pairs import frequent_pairs
 from touchline.operators.ranking import with_rank, with_running_max
 from touchline.operators.versions import newest_versions
 from touchline.plans import features, leaderboards, schedule, training
+from touchline.sources.snapshots import current
 from touchline.sources.tables import Tables
 from touchline.workspace import workspace_root
 
@@ -45,7 +46,7 @@ def test_blanks_keep_their_rows_and_doubles_use_the_first_fixture(spark, tmp_pat
         table.select("team_id", "gw", "opponent_elo", "is_home").collect(),
         [(1, 1, 1700.0, True), (2, 1, 1900.0, False), (3, 1, 1905.0, True), (4, 1, None, None)],
     )
-    assert rows_of(spark.read.csv(f"{tmp_path}/out/summaries/skipped_gameweeks", header=True)) == [(SEASON, "2")]
+    assert rows_of(current(spark, tmp_path / "out").read("summaries/skipped_gameweeks")) == [(SEASON, 2)]
 
 
 def test_missing_columns_are_named(spark, small_dir, tmp_path):

@@ -6,12 +6,12 @@ import pytest
 
 from tests.comparison import assert_same_rows, rows_of
 from touchline import filesystem
-from touchline.errors import ConcurrentCommitError
+from touchline.errors import ConcurrentCommitError, MissingOutputError
 from touchline.operators.model import TreeSettings
 from touchline.plans import modelling
 from touchline.sources import snapshots
 from touchline.sources.published import load_model, read_training
-from touchline.sources.snapshots import Draft, Layout, Snapshot, commit, current, expired_folders
+from touchline.sources.snapshots import Draft, Layout, Snapshot, commit, current, expired_folders, roll_back
 
 BY_PART = Layout(partition_by=["part"])
 
@@ -79,6 +79,38 @@ def test_a_job_that_fails_or_comes_second_takes_back_what_it_wrote(spark, tmp_pa
     assert len(list((tmp_path / "table").iterdir())) == 1
 
 
+def test_jobs_that_change_different_outputs_both_commit(spark, tmp_path):
+    write_both(spark, tmp_path, "old")
+    with commit(spark, tmp_path) as draft:
+        draft.replace("table", frame(spark, "slow"), BY_PART)
+        rival = Draft.load(spark, tmp_path)
+        rival.replace("list", frame(spark, "fast"))
+        rival._publish()
+        assert [Path(folder).parent.name for folder in expired_folders(spark, tmp_path, keep=1)] == ["list"]
+    latest = current(spark, tmp_path)
+    assert latest.number == 3 and values(latest) == {"table": [("a", "slow")], "list": [("a", "fast")]}
+
+
+def test_a_roll_back_copies_nothing_and_can_be_undone(spark, tmp_path, monkeypatch):
+    write_both(spark, tmp_path, "good")
+    write_both(spark, tmp_path, "bad")
+    files = set(tmp_path.rglob("part-*"))
+    roll_back(spark, tmp_path, 1, "table")
+    assert values(current(spark, tmp_path)) == {"table": [("a", "good")], "list": [("a", "bad")]}
+    assert not any("table/snapshot_id=000001" in folder for folder in expired_folders(spark, tmp_path, keep=1))
+    for number in (0, 2):
+        roll_back(spark, tmp_path, number)
+        assert current(spark, tmp_path).outputs == Snapshot.load(spark, tmp_path, number).outputs
+    assert set(tmp_path.rglob("part-*")) == files
+
+    with pytest.raises(MissingOutputError, match="there is no model"):
+        roll_back(spark, tmp_path, 1, "model")
+    monkeypatch.setattr(filesystem, "exists", lambda *_: False)
+    with pytest.raises(MissingOutputError, match="are gone"):
+        roll_back(spark, tmp_path, 1)
+    assert current(spark, tmp_path).number == 5
+
+
 @pytest.mark.parametrize("layout", [BY_PART, Layout("parquet", ["part"], "value", 2)], ids=["plain", "bucketed"])
 def test_partitions_are_replaced_one_by_one_while_older_commits_stay_readable(spark, tmp_path, layout):
     root, odd = tmp_path / "with space", "it's 07/a=b: *"
@@ -100,7 +132,8 @@ def test_partitions_are_replaced_one_by_one_while_older_commits_stay_readable(sp
 def test_a_failed_retraining_keeps_the_old_table_with_the_old_model(spark, messy_dir, small_dir, tmp_path, monkeypatch):
     modelling.full_retrain(spark, messy_dir, tmp_path, TreeSettings(trees=1, max_depth=1))
     before = snapshots.current(spark, tmp_path)
-    assert before.number == 1 and set(before.outputs) == {"training", "model", "model_errors", "feature_importances"}
+    together = {"training", "summaries/skipped_gameweeks", "model", "model_errors", "feature_importances"}
+    assert before.number == 1 and set(before.outputs) == together
 
     def die(*_):
         raise Killed

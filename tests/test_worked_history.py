@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.exhaustive import QUOTAS
 from tests.leagues import SEASON, START, manager, picks_of, write_tables
 from touchline.plans import history, ingestion, merges, squads, transfers
+from touchline.sources.snapshots import current
 from touchline.streaming.squads import stream_ownership
 
 FIRST_SQUAD = [13, 8, 1, 3, 4, 5, 6, 9, 10, 11, 14, 2, 7, 12, 15]
@@ -104,7 +105,9 @@ def test_job_gives_the_figures_worked_out_by_hand(spark, data_dir, job):
 )
 def test_unusable_responses_are_quarantined_once_with_their_body(spark, data_dir, tmp_path, job, folder, needs_bank):
     job(spark, data_dir, tmp_path)
-    quarantined = sorted(spark.read.parquet(f"{tmp_path}/quarantine/{folder}").collect())
+    name = f"quarantine/{folder}"
+    path = f"{tmp_path}/{name}" if job is stream_ownership else current(spark, tmp_path).folder(name)
+    quarantined = sorted(spark.read.parquet(path).collect())
     expected = [(4, "bad_transfers")] * needs_bank + [(5, "http_error"), (6, "bad_picks"), (7, "bad_json")]
     assert [(row.response_id, row.outcome) for row in quarantined] == expected
     assert all(row.body.startswith("{") for row in quarantined)

@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _tables_from_downloads(spark: SparkSession, options: argparse.Namespace) -> str:
     outputs, wishes = Outputs(spark, options.output_dir), spark.read.schema(schemas.ddl(schemas.MANAGER_PREFS))
-    managers = read_managers(spark, options.squads, outputs.quarantine("squads")) if options.squads else None
+    managers = read_managers(spark, options.squads, outputs) if options.squads else None
     prefs = wishes.json(options.wishes, mode="FAILFAST") if options.wishes else None
     return store_inputs(read_download_folder(spark, options.data_dir), managers, prefs, outputs).data_dir
 

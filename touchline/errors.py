@@ -22,4 +22,4 @@ class MissingOutputError(FileNotFoundError):
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another job published under the same root while this one was writing, so nothing of this one counts."""
+    """Another job published the same output while this one was writing, so nothing of this one counts."""

@@ -1,4 +1,7 @@
-"""Load raw downloads into typed tables. What cannot be read is set aside with a reason, never dropped."""
+"""Load raw downloads into typed tables. What cannot be read is set aside with a reason, never dropped.
+
+A table is committed together with what was set aside from it, so the two always account for the same downloads.
+"""
 
 from collections.abc import Sequence
 
@@ -16,8 +19,9 @@ from touchline.operators.versions import GAMEWEEK, PLAYER_WEEK
 from touchline.sources import season_files
 from touchline.sources.csv_lines import HeldFiles
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import read_training, write_csv, write_parquet, write_training
+from touchline.sources.published import read_training, write_training
 from touchline.sources.season_files import Load, load_files, load_fixtures, path_segment, write_set_aside
+from touchline.sources.snapshots import Layout, commit
 from touchline.sources.squad_documents import OK, parse_responses
 from touchline.sources.tables import Tables, normalize_teams
 from touchline.workspace import stage
@@ -50,9 +54,10 @@ def ingest_player_stats(spark: SparkSession, data_dir: str, output_dir: str | No
     """Load the statistics files of both folder layouts into one typed table, stored by season."""
     outputs = Outputs(spark, output_dir)
     load = load_files(Tables(spark, data_dir).files, season_files.STATS)
-    write_set_aside(outputs, "playerstats", load)
     typed = load.records.select("file_id", "line_no", "season", *schemas.STATS_FILE)
-    write_parquet(typed, outputs.table("loaded_playerstats"), "season")
+    with commit(spark, outputs.root) as draft:
+        write_set_aside(outputs, "playerstats", load)
+        draft.replace("loaded_playerstats", typed, Layout(partition_by=["season"]))
     return typed
 
 
@@ -65,10 +70,12 @@ def ingest_fixtures(
     """
     outputs = Outputs(spark, output_dir)
     load = load_fixtures(Tables(spark, data_dir).files, gameweeks)
-    write_set_aside(outputs, "fixtures", load)
     typed = load.records.select("file_id", "fixture_seq", *GAMEWEEK, *schemas.FIXTURES_FILE)
     by_gameweek = typed.repartitionByRange(spark.sparkContext.defaultParallelism, *GAMEWEEK, "file_id")
-    write_parquet(by_gameweek, outputs.table("loaded_fixtures"), *GAMEWEEK, keep_others=gameweeks is not None)
+    with commit(spark, outputs.root) as draft:
+        write_set_aside(outputs, "fixtures", load)
+        store = draft.replace if gameweeks is None else draft.replace_partitions
+        store("loaded_fixtures", by_gameweek, Layout(partition_by=GAMEWEEK))
     return typed
 
 
@@ -77,8 +84,9 @@ def store_responses(responses: DataFrame, outputs: Outputs) -> DataFrame:
     ok = F.col("outcome") == OK
     parsed = parse_responses(responses).withColumn("body", F.when(~ok, F.col("body")))
     distinct = stage(first_per_key(parsed, ["response_id"], ["landed_at"]))
-    write_parquet(distinct.where(ok).drop("http_status", "body", "outcome"), outputs.table("squad_documents"))
-    write_parquet(distinct.where(~ok).select(*schemas.SQUAD_RESPONSES, "outcome"), outputs.quarantine("responses"))
+    with commit(responses.sparkSession, outputs.root) as draft:
+        draft.replace("squad_documents", distinct.where(ok).drop("http_status", "body", "outcome"))
+        outputs.quarantine("responses", distinct.where(~ok).select(*schemas.SQUAD_RESPONSES, "outcome"))
     return distinct
 
 
@@ -101,14 +109,15 @@ def store_training_from_files(files: DataFrame, stats: Load, outputs: Outputs) -
     """Link loaded statistics to the players, clubs and fixtures among the files, and store the training table."""
     players, teams = (load_files(files, kind) for kind in (season_files.PLAYERS, season_files.TEAMS))
     fixtures = load_fixtures(files)
-    write_set_aside(outputs, "season_files", stats, players, teams, fixtures)
     training = training_rows(
         stats.last_per_key().withColumnRenamed("id", "player_id"),
         players.last_per_key(),
         normalize_teams(teams.last_per_key()),
         Schedule.of(fixtures.records.withColumn("fixture_seq", F.struct("file_id", "line_no"))),
     )
-    write_training(training, outputs.training)
+    with commit(files.sparkSession, outputs.root):
+        write_set_aside(outputs, "season_files", stats, players, teams, fixtures)
+        write_training(training, outputs.training)
 
 
 def import_season_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,7 +158,7 @@ def next_fixtures_from_files(spark: SparkSession, data_dir: str, output_dir: str
     drops = files.where(in_running_layout).select(path_segment(1), path_segment(2)).toDF(*drop).distinct()
     lacking = drops.join(upcoming, drop, "left").join(matches.select(*drop).distinct(), drop, "left_anti")
     problem = F.when(F.isnull("next_gw"), "no next gameweek").otherwise("no usable fixture file")
-    write_csv(lacking.select(*drop, "next_gw", problem.alias("problem")), outputs.summary("feeds_without_fixtures"))
+    outputs.summarise("feeds_without_fixtures", lacking.select(*drop, "next_gw", problem.alias("problem")))
 
     in_order = matches.withColumns({"gw": season_files.folder_gameweek(), "fixture_seq": F.col("line_no")})
     opponents = first_fixtures(in_order, "feed")

@@ -14,7 +14,6 @@ from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.sources import season_files
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import write_parquet
 from touchline.sources.season_files import load_files, write_set_aside
 from touchline.sources.squad_documents import has_squad, latest_documents, parse_responses
 from touchline.sources.stored_table import StoredTable
@@ -79,7 +78,7 @@ def merge_squad_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     usable = has_squad() & F.isnotnull("bank_tenths")
     responses = stage(parse_responses(tables.responses).withColumn("body", F.when(~usable, F.col("body"))))
     unusable = responses.where(~usable).select(*schemas.SQUAD_RESPONSES, "outcome").distinct()
-    write_parquet(unusable, outputs.quarantine("responses"))
+    outputs.quarantine("responses", unusable)
 
     stored = table.read_matching(responses, ["manager_id"]).select("manager_id", F.col("fetched_at").alias("stored_at"))
     action = F.when(F.isnull("stored_at"), "inserted").when(F.col("fetched_at") > F.col("stored_at"), "updated")

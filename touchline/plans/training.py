@@ -18,7 +18,8 @@ from touchline.operators.model import FEATURES, TARGET, is_complete
 from touchline.operators.sizing import fits_broadcast
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions, weeks_later
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import read_training, write_csv, write_training
+from touchline.sources.published import read_training, write_training
+from touchline.sources.snapshots import commit
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 from touchline.workspace import scratch, stage
@@ -41,11 +42,10 @@ def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | N
     Gameweeks that had statistics but no fixtures are left out and listed in a summary.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    with scratch():
+    with scratch(), commit(spark, outputs.root):
         write_training(training_table(tables).drop(*_FEED_COLUMNS), outputs.training)
-    published = tables.stats.select(*GAMEWEEK).distinct()
-    skipped = published.join(loaded_gameweeks(tables.fixtures), GAMEWEEK, "left_anti")
-    write_csv(skipped, outputs.summary("skipped_gameweeks"))
+        published = tables.stats.select(*GAMEWEEK).distinct()
+        outputs.summarise("skipped_gameweeks", published.join(loaded_gameweeks(tables.fixtures), GAMEWEEK, "left_anti"))
     return read_training(spark, outputs.training).select(*schemas.TRAINING)
 
 

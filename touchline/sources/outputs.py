@@ -1,7 +1,8 @@
 """Where the jobs put things under one root, so that each stage finds what the one before stored."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.snapshots import Layout, commit
 from touchline.workspace import new_folder
 
 
@@ -22,13 +23,15 @@ class Outputs:
         """A typed table that a load or a stream maintains."""
         return f"{self.tables}/{name}"
 
-    def quarantine(self, name: str) -> str:
-        """Records that were set aside, each with its reason."""
-        return f"{self.root}/quarantine/{name}"
+    def quarantine(self, name: str, records: DataFrame) -> None:
+        """Publish records that were set aside, each with its reason, as ``quarantine/<name>``."""
+        with commit(records.sparkSession, self.root) as draft:
+            draft.replace(f"quarantine/{name}", records)
 
-    def summary(self, name: str) -> str:
-        """A short CSV account of a run: what was skipped, or how well a model did."""
-        return f"{self.root}/summaries/{name}"
+    def summarise(self, name: str, account: DataFrame) -> None:
+        """Publish a short CSV account of a run, such as what it skipped, as ``summaries/<name>``."""
+        with commit(account.sparkSession, self.root) as draft:
+            draft.replace(f"summaries/{name}", account, Layout("csv"))
 
     def progress(self, name: str) -> str:
         """How far an incremental job has come."""

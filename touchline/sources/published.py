@@ -14,24 +14,12 @@ from pyspark.sql import functions as F
 from touchline import filesystem, schemas
 from touchline.errors import MissingOutputError
 from touchline.functions.columns import mapped
-from touchline.sources.formats import WRITE_OPTIONS
 from touchline.sources.snapshots import Layout, Snapshot, commit, current
 
 CSV = Layout("csv")
 CSV_BY_GAMEWEEK = Layout("csv", ["season", "gw"])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV table at ``path``. Text survives unchanged, line breaks and quotes included."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS["csv"]).csv(path)
-
-
-def write_parquet(rows: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> None:
-    """Replace the Parquet table at ``path``, or with ``keep_others`` only the partitions that are given."""
-    scope = "dynamic" if keep_others else "static"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(path)
-
-
 def write_training(training: DataFrame, path: str) -> None:
     """Replace a stored training table: the declared columns, null where the feed lacks them, and then all others."""
     further, (root, name) = training.drop(*schemas.TRAINING).columns, _root_and_name(path)

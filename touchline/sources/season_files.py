@@ -19,7 +19,7 @@ from touchline.rules import LAST_GAMEWEEK
 from touchline.sources.csv_lines import HeldFiles, ScannedFiles, open_files
 from touchline.sources.inferred_columns import column_types, profile_columns, with_typed_columns
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import write_csv, write_parquet
+from touchline.sources.snapshots import commit
 from touchline.sources.snapshots import VERSION_COLUMN
 from touchline.workspace import stage
 
@@ -219,5 +219,6 @@ def load_fixtures(files: DataFrame, gameweeks: Sequence[int] | None = None) -> L
 
 def write_set_aside(outputs: Outputs, name: str, *loads: Load) -> None:
     """Quarantine the rejected lines of some loads and list their skipped files, each with its reason."""
-    write_parquet(reduce(DataFrame.unionByName, [load.rejected for load in loads]), outputs.quarantine(name))
-    write_csv(reduce(DataFrame.unionByName, [load.skipped for load in loads]), outputs.summary(f"skipped_{name}"))
+    with commit(loads[0].records.sparkSession, outputs.root):
+        outputs.quarantine(name, reduce(DataFrame.unionByName, [load.rejected for load in loads]))
+        outputs.summarise(f"skipped_{name}", reduce(DataFrame.unionByName, [load.skipped for load in loads]))

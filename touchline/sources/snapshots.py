@@ -8,7 +8,7 @@ last whole set in place, and a frame that is being read stays valid while newer
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import asdict, dataclass
@@ -79,9 +79,10 @@ class Snapshot:
         """Where an output without partitions lies."""
         return self.folders(name)[_WHOLE]
 
-    def read(self, name: str) -> DataFrame:
-        """A table with the types that it was written with, in one scan that filters on partitions can prune."""
-        output, home, folders = self.outputs[name], f"{self.root}/{name}", self.folders(name)
+    def read(self, name: str, partitions: Container[str] | None = None) -> DataFrame:
+        """A table, or some ``partitions`` of it, with the types that it was written with, in one prunable scan."""
+        output, home = self.outputs[name], f"{self.root}/{name}"
+        folders = {part: path for part, path in self.folders(name).items() if partitions is None or part in partitions}
         layout = output.layout
         if not folders:
             return schemas.no_rows(self.spark, output.schema)
@@ -104,6 +105,7 @@ class Draft(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, number: int, outputs: dict[str, Output]):
         super().__init__(spark, root, number, outputs)
+        self._base = dict(outputs)
         self._written: list[str] = []
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
@@ -137,6 +139,19 @@ class Draft(Snapshot):
         stored = self.outputs[name].versions if name in self else {}
         self.outputs[name] = Output(Layout("files"), {}, stored | {partition: version})
 
+    def restore(self, earlier: Snapshot, *names: str) -> None:
+        """Put some outputs, by default all, back as an earlier commit had them. No data is copied or removed.
+
+        An output that did not exist then is withdrawn. Files that have been cleared away since cannot be restored.
+        """
+        for name in names or {*self.outputs, *earlier.outputs}:
+            if name in earlier:
+                if not all(filesystem.exists(self.spark, folder) for folder in earlier.folders(name).values()):
+                    raise MissingOutputError(f"the files of {name} in commit {earlier.number} are gone")
+                self.outputs[name] = earlier.outputs[name]
+            elif self.outputs.pop(name, None) is None:
+                raise MissingOutputError(f"there is no {name} at {self.root}")
+
     def _new_version(self, name: str) -> tuple[str, str]:
         version = f"{VERSION_COLUMN}={self.number + 1:06}-{uuid.uuid4().hex[:12]}"
         self._written.append(f"{self.root}/{name}/{version}")
@@ -154,10 +169,15 @@ class Draft(Snapshot):
         return {part[len(folder) + 1 :]: version for part in parts}
 
     def _publish(self) -> None:
-        text = json.dumps({name: asdict(output) for name, output in self.outputs.items()}, indent=1)
-        if self._written and not filesystem.create_whole(self.spark, _commit_file(self.root, self.number + 1), text):
-            self._abandon()
-            raise ConcurrentCommitError(f"another job committed to {self.root} first; run this one again")
+        """Take the next number. If another job was faster, build on its commit unless it changed the same outputs."""
+        own, number, outputs = _differing(self._base, self.outputs), self.number, self.outputs
+        while own and not filesystem.create_whole(self.spark, _commit_file(self.root, number + 1), _as_json(outputs)):
+            rival = Snapshot.load(self.spark, self.root, number + 1)
+            if own & _differing(self._base, rival.outputs):
+                self._abandon()
+                raise ConcurrentCommitError(f"another job committed to {self.root} first; run this one again")
+            others = {name: output for name, output in rival.outputs.items() if name not in own}
+            number, outputs = rival.number, others | {name: self.outputs[name] for name in own if name in self}
 
     def _abandon(self) -> None:
         for folder in self._written:
@@ -173,7 +193,7 @@ def current(spark: SparkSession, root: str) -> Snapshot:
 def commit(spark: SparkSession, root: str) -> Iterator[Draft]:
     """Publish all that the block writes when it ends, or nothing if it fails. An inner block joins the outer one.
 
-    Of two jobs that start from the same commit, the later to finish is refused.
+    Jobs may run side by side. Of two that change the same output, the later to finish is refused.
     """
     if draft := _open_draft(spark, root):
         yield draft
@@ -190,6 +210,15 @@ def commit(spark: SparkSession, root: str) -> Iterator[Draft]:
     draft._publish()
 
 
+def roll_back(spark: SparkSession, root: str, number: int, *names: str) -> None:
+    """Make some outputs, by default all, what they were after an earlier commit.
+
+    That is a commit too, and so can be undone. A stream that has already read the withdrawn rows keeps them.
+    """
+    with commit(spark, root) as draft:
+        draft.restore(Snapshot.load(spark, root, number), *names)
+
+
 def expired_folders(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
     """The folders that none of the last ``keep`` commits needs and no running job can still commit.
 
@@ -198,11 +227,17 @@ def expired_folders(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
     latest = Snapshot.load(spark, root)
     kept = [latest, *[Snapshot.load(spark, root, n) for n in range(max(1, latest.number - keep + 1), latest.number)]]
     used = {version for each in kept for output in each.outputs.values() for version in output.versions.values()}
+
+    def is_overtaken(name: str, version: str) -> bool:
+        """Whether the output has changed since the commit from which the version's job started."""
+        base = int(version.removeprefix(f"{VERSION_COLUMN}=").partition("-")[0]) - 1
+        return base < latest.number and Snapshot.load(spark, root, base).outputs.get(name) != latest.outputs[name]
+
     return [
         f"{latest.root}/{name}/{version}"
         for name in latest.outputs
         for version in filesystem.children(spark, f"{latest.root}/{name}")
-        if f"{VERSION_COLUMN}=" < version < f"{VERSION_COLUMN}={latest.number + 1:06}" and version not in used
+        if version.startswith(f"{VERSION_COLUMN}=") and version not in used and is_overtaken(name, version)
     ]
 
 
@@ -210,5 +245,13 @@ def _open_draft(spark: SparkSession, root: str) -> Draft | None:
     return next((draft for draft in _open_drafts.get() if draft.root == filesystem.qualified(spark, str(root))), None)
 
 
+def _differing(before: dict[str, Output], after: dict[str, Output]) -> set[str]:
+    return {name for name in {*before, *after} if before.get(name) != after.get(name)}
+
+
+def _as_json(outputs: dict[str, Output]) -> str:
+    return json.dumps({name: asdict(output) for name, output in outputs.items()}, indent=1)
+
+
 def _commit_file(root: str, number: int) -> str:
     return f"{root}/_commits/{number:06}.json"

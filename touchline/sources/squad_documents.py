@@ -8,7 +8,7 @@ from touchline.functions.columns import with_computed
 from touchline.functions.picks import is_full_squad
 from touchline.operators.ranking import first_per_key
 from touchline.operators.squad_history import MANAGER_WEEK
-from touchline.sources.published import write_parquet
+from touchline.sources.outputs import Outputs
 from touchline.sources.tables import manager_state
 
 OK = "ok"
@@ -22,17 +22,17 @@ _DOCUMENT = f"struct<picks:{schemas.PICKS},transfers:struct<limit:variant,bank:i
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_managers(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_managers(spark: SparkSession, path: str, outputs: Outputs | None = None) -> DataFrame:
     """Load a folder of JSON lines, one manager's document each, keeping each manager's latest.
 
-    Unreadable fields become null. Lines that name no manager or no season are written to ``quarantine``.
+    Unreadable fields become null. Lines that name no manager or no season go to the quarantine of ``outputs``.
     """
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     document = F.from_json("line", schemas.ddl(schemas.MANAGERS))
     parsed = with_computed(lines.where(F.trim("line") != ""), document=document)
     reason = F.coalesce(*[F.when(F.isnull(f"document.{key}"), f"missing {key}") for key in ("manager_id", "season")])
-    if quarantine:
-        write_parquet(parsed.select("path", "line", reason.alias("reason")).dropna(), quarantine)
+    if outputs:
+        outputs.quarantine("squads", parsed.select("path", "line", reason.alias("reason")).dropna())
     documents = parsed.where(reason.isNull()).select("document.*", "line")
     return manager_state(first_per_key(documents, ["manager_id"], [F.desc("fetched_at"), "line"]).drop("line"))
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from touchline import filesystem, schemas
-from touchline.sources.published import write_parquet
 from touchline.sources.tables import Tables, normalize_stats
 from touchline.workspace import scratch
 
@@ -40,7 +39,7 @@ def catch_up(stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, i
     spark, batch_path = stream.sparkSession, f"{progress_dir}/batch"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, batch_path)
+        batch.write.parquet(batch_path, "overwrite")
         with scratch():
             store(spark.read.schema(batch.schema).parquet(batch_path), batch_id)
 

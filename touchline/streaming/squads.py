@@ -11,7 +11,6 @@ from touchline.operators.squads import best_lineups, player_pool, with_players
 from touchline.operators.versions import GAMEWEEK, PLAYER
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import Outputs
-from touchline.sources.published import write_parquet
 from touchline.sources.squad_documents import has_squad, parse_responses, usable_responses
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
@@ -52,7 +51,7 @@ def stream_ownership(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unusable = batch.where(~has_squad()).select(*schemas.SQUAD_RESPONSES, "outcome").distinct()
-        write_parquet(unusable, f"{outputs.quarantine('live_responses')}/batch_id={batch_id}")
+        unusable.write.parquet(f"{outputs.root}/quarantine/live_responses/batch_id={batch_id}", "overwrite")
 
         arrived = first_per_key(batch.where(has_squad()), MANAGER_SEASON, [version.desc()])
         live = squads.read_matching(batch, MANAGER_SEASON).select(
