@@ -1,6 +1,5 @@
 """Turn a table of downloaded files into the input tables, or apply it to the tables that there are."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from touchline.sources import season_files
 from touchline.sources.outputs import Outputs
 from touchline.sources.season_files import FileKind, Load, load_files, load_fixtures, write_set_aside
 from touchline.sources.snapshots import commit
-from touchline.sources.table_store import STATS_KEY, newest_stats, store_table
+from touchline.sources.table_store import STATS_KEY, newest_stats, shares_partition, store_table
 from touchline.sources.tables import STATS_KEYS, Tables
 from touchline.workspace import scratch, stage
 
@@ -146,7 +145,7 @@ def _load(files: DataFrame, outputs: Outputs, players: FileKind, only_next_of: D
 
 def _updates(old: Tables, new: _Downloads) -> dict[str, _Update]:
     def by_season(rows: DataFrame, load: Load) -> _Update:
-        return _Update(rows, _shares_partition(load.records, ["season"]))
+        return _Update(rows, shares_partition(load.records, ["season"]))
 
     return {
         "playerstats": _updated_stats(old.read("playerstats", STATS_KEYS), new),
@@ -157,12 +156,6 @@ def _updates(old: Tables, new: _Downloads) -> dict[str, _Update]:
     }
 
 
-def _shares_partition(records: DataFrame, columns: Sequence[str]) -> Column:
-    """Whether a row is of the same season or gameweek as any of the records. As a list of literals it prunes scans."""
-    partition = F.concat_ws("/", *columns)
-    return partition.isin([row[0] for row in records.select(partition).distinct().collect()])
-
-
 def _replaced(stored: DataFrame, load: Load, keys: list[str]) -> DataFrame:
     updates = load.last_per_key()
     return stored.join(updates, keys, "left_anti").unionByName(updates, allowMissingColumns=True)
@@ -173,7 +166,7 @@ def _highest(rows: DataFrame, name: str) -> int:
 
 
 def _updated_stats(stored: DataFrame, new: _Downloads) -> _Update:
-    changed, keys = _shares_partition(new.stats.records, GAMEWEEK), new.stats.records.select(*STATS_KEY).distinct()
+    changed, keys = shares_partition(new.stats.records, GAMEWEEK), new.stats.records.select(*STATS_KEY).distinct()
     untouched = stored.where(~changed).unionByName(lookup(stored.where(changed), keys, STATS_KEY, "left_anti"))
     return _Update(_union_widened(untouched, new.stats_feed(after=_highest(untouched, "stat_id"))), changed)
 

@@ -1,5 +1,7 @@
 """How the input tables are laid out where the library keeps them itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def newest_stats(stats: DataFrame) -> DataFrame:
     return first_per_key(stats, STATS_KEY, [F.desc("stat_id")])
 
 
+def shares_partition(records: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row is of the same season or gameweek as any of the records. As a list of literals it prunes scans."""
+    partition = F.concat_ws("/", *columns)
+    return partition.isin([row[0] for row in records.select(partition).distinct().collect()])
+
+
 def store_table(draft: Draft, name: str, rows: DataFrame, changed: Column | None = None) -> None:
     """Make ``rows`` the whole of an input table, in the layout that it has or else the usual one.
 
