@@ -4,13 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, words_of, write_documents
-from touchline.llm import jobs
+from touchline.llm import jobs, lattice
 from touchline.llm.columns import in_fold
 from touchline.llm.lattice import UnigramVocabulary
 from touchline.llm.likelihood import score_documents
@@ -25,17 +26,52 @@ def all_segmentations(data: bytes) -> list[float]:
     return ways if data else [1.0]
 
 
-def plain_scores(rows, vocabulary):
+def plain_scores(rows, vocabulary, whole_words=False):
     tokens = [[*words_of(lower_ascii(text)), None] for _, text in rows]
     held_out = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in rows]
     counts = Counter(token for each, held in zip(tokens, held_out) if not held for token in each)
     total, score_word = counts.total(), vocabulary.word_scorer()
+
+    def score_token(token):
+        spelt = vocabulary.end / math.log(10) if token is None else score_word(token.encode())
+        mixed = (Decimal(max(counts[token] - 0.75, 0)) + Decimal(0.75 * len(counts)) * 10 ** Decimal(spelt)) / total
+        return float(mixed.log10()) if whole_words else spelt
+
+    token_scores = {token: score_token(token) for token in set().union(*tokens)}
     for (doc_id, _), each, held in zip(rows, tokens, held_out):
         base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in each)
-        score = sum(score_word(word.encode()) for word in each[:-1]) + vocabulary.end / math.log(10)
+        score = sum(token_scores[token] for token in each)
         yield doc_id, held, len(each), sum(token in counts for token in each), total, base, score
 
 
+def plain_expected_counts(words, pieces):
+    """Forward and backward sums over all substrings, in decimals, which do not underflow."""
+    expected, longest = Counter(), max(map(len, pieces))
+    for word in words:
+        data = b" " + word
+        spans = [(at, end) for at in range(len(data)) for end in range(at + 1, min(at + longest, len(data)) + 1)]
+        edges = [(at, end, Decimal(math.exp(pieces[data[at:end]]))) for at, end in spans if data[at:end] in pieces]
+        before, after = Counter({0: 1}), Counter({len(data): 1})
+        for at, end, chance in edges:
+            before[end] += before[at] * chance
+        for at, end, chance in reversed(edges):
+            after[at] += chance * after[end]
+            expected[data[at:end]] += float(before[at] * chance * after[end] / before[len(data)])
+    return expected
+
+
+def plainly_learnt(rows, given):
+    texts = [text for doc_id, text in rows if doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 != 1]
+    words = {word.encode() for text in texts for word in words_of(lower_ascii(text))}
+    learnt, prior = given, len(given.pieces) / 2
+    for _ in range(2):
+        counts = plain_expected_counts(words, learnt.pieces)
+        total = counts.total() + prior
+        pieces = {each: math.log((counts[each] + prior * math.exp(old)) / total) for each, old in given.pieces.items()}
+        learnt = UnigramVocabulary(pieces, math.log(prior * math.exp(given.end) / total))
+    return learnt
+
+
 @pytest.mark.parametrize("text", ["a", "abababa", "aéb\x00z", "ab aba b"])
 def test_the_forward_recursion_sums_all_segmentations_of_a_text(text):
     by_word = sum(TINY.word_scorer()(word.encode()) for word in text.split(" "))
@@ -55,11 +91,31 @@ def test_scores_match_plain_counting_whether_words_are_broadcast_or_joined(spark
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     vocabulary = UnigramVocabulary.load(jobs.tokenizer_file(jobs.PIECE_MODEL))
     scored = jobs.lattice_scores(spark, write_documents(tmp_path, rows))
-    assert_same_rows(rows_of(scored), plain_scores(rows, vocabulary))
+    assert_same_rows(rows_of(scored), plain_scores(rows, plainly_learnt(rows, vocabulary), whole_words=True))
     mostly_joined = score_documents(documents(spark, rows), TINY, in_fold(F.col("doc_id"), 1), broadcast_words=20)
     assert_same_rows(rows_of(mostly_joined), plain_scores(rows, TINY))
 
 
+def test_expected_counts_lose_no_piece_between_the_stretches_of_a_long_word(monkeypatch):
+    monkeypatch.setattr(lattice, "_STRETCH_BYTES", 4)
+    words = [b"abababababaab", "aéb".encode()]
+    assert dict(TINY.expected_counts(words)) == pytest.approx(dict(plain_expected_counts(words, TINY.pieces)))
+
+
+def test_held_out_texts_score_about_as_well_as_by_word_counts_and_teach_nothing(spark, tmp_path):
+    # A language made up for the test, which the given vocabulary does not know.
+    rng = random.Random(3)
+    lexicon = ["".join(rng.choices("qxzjkvw", k=7)) for _ in range(60)]
+    rows = [(doc_id, " ".join(rng.choices(lexicon, k=50))) for doc_id in range(60)]
+    scored = jobs.lattice_scores(spark, write_documents(tmp_path, rows)).collect()
+    held_out = {row.doc_id: row for row in scored if row.held_out}
+    assert held_out and all(0 > row.score > 1.05 * row.base_score for row in held_out.values())
+
+    altered = [(doc_id, "other words " * 50 if doc_id in held_out else text) for doc_id, text in rows]
+    rescored = jobs.lattice_scores(spark, write_documents(tmp_path, altered)).where("NOT held_out")
+    assert_same_rows(rows_of(rescored), [tuple(row) for row in scored if not row.held_out])
+
+
 def test_without_training_rows_no_token_is_known(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), TINY, F.lit(True), broadcast_words=0).first()
     assert (scored.n_tokens, scored.n_known, scored.train_tokens, scored.base_score) == (3, 0, 0, pytest.approx(0))

@@ -73,9 +73,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: its log10 probability under the subword lattice, and under word counts from four fifths of all."""
+    """Per document: its log10 probability under a subword lattice and under word counts, both learnt from 4 in 5."""
     vocabulary = UnigramVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return likelihood.score_documents(read_table(spark, data_dir, "documents"), vocabulary, in_fold(F.col("doc_id"), 1))
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 1)
+    return likelihood.score_documents(documents, vocabulary, held_out, learning_rounds=likelihood.LEARNING_ROUNDS)
 
 
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """The probability of a word under a unigram subword model, summed over all ways to cut it into pieces (Kudo 2018)."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
 import sentencepiece
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
+# The backward recursion lists the pieces of this many bytes of a word at a time.
+_STRETCH_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -44,20 +47,49 @@ class UnigramVocabulary:
             return cls.from_weights({piece: 1 / rank for rank, piece in enumerate(by_frequency, start=1)})
         return cls.from_weights({piece: math.exp(score) for piece, score in scores.items()})
 
+    def with_counts(self, counts: Mapping[bytes, float], prior: float) -> "UnigramVocabulary":
+        """Probabilities from counts of the pieces, with ``prior`` more counts dealt out as by this vocabulary."""
+        total = math.fsum(counts.values()) + prior
+        weights = {piece: counts.get(piece, 0.0) + prior * math.exp(score) for piece, score in self.pieces.items()}
+        pieces = {piece: math.log(weight / total) for piece, weight in weights.items()}
+        return UnigramVocabulary(pieces, self.end + math.log(prior / total))
+
     def word_scorer(self) -> Callable[[bytes], float]:
         """A function from a word to its log10 probability, by the forward recursion over its lattice of pieces."""
+        matcher = self._matcher()
+        return lambda word: _forward(matcher, " " + word.decode("latin-1"))[-1] / math.log(10)
+
+    def expected_counts(self, words: Iterable[bytes]) -> dict[bytes, float]:
+        """How often each piece is used in some words, each segmentation counting by its probability."""
+        matcher, longest, expected = self._matcher(), max(map(len, self.pieces)), defaultdict(float)
+        for word in words:
+            text = " " + word.decode("latin-1")
+            forward = _forward(matcher, text)
+            # The probability of a border between pieces at each place.
+            borders = [0.0] * len(text) + [1.0]
+            for start in reversed(range(0, len(text), _STRETCH_BYTES)):
+                first = max(0, start - longest)
+                for last, (size, score, piece) in reversed(list(matcher.iter(text[first : start + _STRETCH_BYTES]))):
+                    if (end := first + last + 1) > start:
+                        uses = borders[end] * math.exp(forward[end - size] + score - forward[end])
+                        borders[end - size] += uses
+                        expected[piece] += uses
+        return expected
+
+    def _matcher(self) -> ahocorasick.Automaton:
         matcher = ahocorasick.Automaton()
         for piece, score in self.pieces.items():
-            matcher.add_word(piece.decode("latin-1"), (len(piece), score))
+            matcher.add_word(piece.decode("latin-1"), (len(piece), score, piece))
         matcher.make_automaton()
+        return matcher
 
-        def log10_probability(word: bytes) -> float:
-            forward = [0.0] + [-math.inf] * (len(word) + 1)
-            for last, (size, score) in matcher.iter(" " + word.decode("latin-1")):
-                high, low = forward[last + 1 - size] + score, forward[last + 1]
-                if low > high:
-                    high, low = low, high
-                forward[last + 1] = high + math.log1p(math.exp(low - high))
-            return forward[-1] / math.log(10)
 
-        return log10_probability
+def _forward(matcher: ahocorasick.Automaton, text: str) -> list[float]:
+    """The natural log probability of every prefix of a text."""
+    forward = [0.0] + [-math.inf] * len(text)
+    for last, (size, score, _) in matcher.iter(text):
+        high, low = forward[last + 1 - size] + score, forward[last + 1]
+        if low > high:
+            high, low = low, high
+        forward[last + 1] = high + math.log1p(math.exp(low - high))
+    return forward
