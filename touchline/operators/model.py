@@ -1,4 +1,4 @@
-"""The expected-points model: gradient-boosted regression trees from MLlib."""
+"""The expected-points model: gradient-boosted regression trees in an MLlib pipeline."""
 
 import math
 import sys
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from touchline.errors import NoTrainingDataError
 from touchline.functions import metrics
+from touchline.operators.boosting import boost
 from touchline.operators.quantiles import Distribution, distributions
 from touchline.operators.versions import PLAYER_WEEK
 from touchline.schemas import require_columns
-from touchline.workspace import checkpoint
+from touchline.sources.ensembles import as_mllib_model
 
 TARGET = "event_points"
 # The model's inputs, in order: what is known about the player, then about the match.
@@ -48,6 +49,7 @@ TEST_SHARE = 0.2
 # Fitting makes a pass per tree level, so tasks must be large enough to be worth scheduling.
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_FITS_AT_ONCE = 8
 _SPLIT_BUCKETS = 1_000_000
 
 
@@ -94,19 +96,19 @@ def fitting_tasks(rows: int, cores: int) -> int:
 
 
 def train_points_model(
-    examples: DataFrame, settings: TreeSettings = TreeSettings(), tasks: int | None = None
+    examples: DataFrame, settings: TreeSettings = TreeSettings(), tasks: int | None = None, fits: int = 1
 ) -> PipelineModel:
     """Fit the model. It remembers its feature names, and exact lower medians to stand in for missing values.
 
-    Left alone, MLlib would place its split points by a sample of each partition. Here the features are first cut into
-    bins at exact quantiles, each bin too full for that sample to miss. So the same examples give the same model, up to
-    the rounding of sums, however they arrived and on any number of ``tasks``. By default these follow the cluster.
+    The features are first cut into bins at exact quantiles. So the same examples give the same model, however they
+    arrived and on any number of ``tasks``. By default these follow the cluster, which ``fits`` that run
+    ``side_by_side`` share.
     """
     spark, rows = examples.sparkSession, examples.count()
     if rows == 0:
         raise NoTrainingDataError("there are no complete training rows to fit on")
     preparation = _preparation(spark, distributions(examples, FEATURES, settings.bins))
-    trees = GBTRegressor(
+    described = GBTRegressor(
         labelCol=TARGET,
         predictionCol="xp",
         lossType="squared",
@@ -117,11 +119,20 @@ def train_points_model(
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    dealt = examples.repartition(tasks or fitting_tasks(rows, spark.sparkContext.defaultParallelism), *PLAYER_WEEK)
-    binned = PipelineModel(preparation).transform(dealt.sortWithinPartitions(*PLAYER_WEEK))
-    # The metadata calls the bins categories, and trees would then split them in any order.
-    ordered = binned.select("features", TARGET).withMetadata("features", {})
-    return PipelineModel([*preparation, trees.fit(checkpoint(ordered))])
+    cores, (imputer, bucketizer, _) = spark.sparkContext.defaultParallelism, preparation
+    trees = boost(
+        bucketizer.transform(imputer.transform(examples)),
+        bucketizer.getOutputCols(),
+        TARGET,
+        bins=settings.bins + 1,
+        trees=settings.trees,
+        max_depth=settings.max_depth,
+        learning_rate=settings.learning_rate,
+        min_leaf_rows=settings.min_leaf_rows,
+        tasks=tasks or fitting_tasks(rows, cores),
+        cores=min(cores, math.ceil(2 * cores / min(fits, _FITS_AT_ONCE))),
+    )
+    return PipelineModel([*preparation, as_mllib_model(spark, trees, len(FEATURES), described)])
 
 
 def bin_profile(examples: DataFrame, bins: int) -> DataFrame:
@@ -157,7 +168,7 @@ def _preparation(spark: SparkSession, found: Mapping[str, Distribution]) -> list
     """The stages that fill missing values and turn each feature into the number of its bin."""
     filled, binned = ([f"{name}_{step}" for name in FEATURES] for step in ("filled", "bin"))
     medians = spark.range(1, numPartitions=1).select(*[F.lit(found[name].median).alias(name) for name in FEATURES])
-    # MLlib does not count zeros in its sample but estimates them, so bin 0 is left empty.
+    # Bins are numbered from 1, so bin 0 is left empty.
     splits = [[-math.inf, -sys.float_info.max, *found[name].borders, math.inf] for name in FEATURES]
     return [
         Imputer(inputCols=list(FEATURES), outputCols=filled).fit(medians),
@@ -167,7 +178,7 @@ def _preparation(spark: SparkSession, found: Mapping[str, Distribution]) -> list
 
 
 def side_by_side[Item, Result](
-    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item], at_once: int = 8
+    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item], at_once: int = _FITS_AT_ONCE
 ) -> list[Result]:
     """Run several fits at once. One fit is a long chain of short jobs that leaves a cluster half idle."""
     with ThreadPoolExecutor(at_once) as threads:
