@@ -1,11 +1,12 @@
 """Trees grown from per-bin sums against those that MLlib grows row by row."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from touchline.operators import boosting
+from touchline.operators import boosting, model
 from touchline.operators.model import FEATURES, TARGET, TreeSettings, train_points_model
 
 
@@ -45,3 +46,17 @@ def test_examples_too_few_to_split_are_fitted_by_their_mean(spark):
     rows = examples(spark, 30)
     (tree,) = boost(rows, tasks=2, trees=1)
     assert tree.nodes == {1: (30, pytest.approx(rows.agg(F.avg(TARGET)).first()[0]), None, 0.0)}
+
+
+def test_fits_that_run_side_by_side_share_the_cores(spark, monkeypatch):
+    grow, tasks = boosting._grow, []
+
+    def watched(blocks, *arguments):
+        tasks.append(blocks.getNumPartitions())
+        return grow(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    monkeypatch.setattr(model, "_MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    train_points_model(examples(spark, 300), TreeSettings(trees=1, max_depth=1), fits=8)
+    assert tasks == [2]
