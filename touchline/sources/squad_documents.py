@@ -44,23 +44,34 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     transfer allowance. Works on streams too.
     """
     body = F.col("body")
-    document = F.from_json(body, _DOCUMENT, _STRICT_JSON)
+    document = F.transform(F.array(F.from_json(body, _DOCUMENT, _STRICT_JSON)), _plain_fields)[0]
     marked = responses.withColumn("marker", F.xxhash64(body).cast("string"))
     parsed = with_computed(marked, document=document, well_formed=_is_one_object(body, F.col("marker")))
-    picks, bank = F.col("document.picks"), F.col("document.transfers.bank")
-    limit = F.col("document.transfers.limit")
-    free_transfers = F.when(F.schema_of_variant(limit) == "BIGINT", limit.try_cast("int"))
-    limit_ok = limit.isNull() | F.is_variant_null(limit) | free_transfers.isNotNull()
+    fields = {name: F.col("document")[name] for name in ("picks", "free_transfers", "bank_tenths")}
     outcome = (
         F.when(~F.col("http_status").eqNullSafe(200), HTTP_ERROR)
         .when(~F.col("well_formed"), BAD_JSON)
-        .when(~is_full_squad(picks), BAD_PICKS)
-        .when(bank.isNull() | ~limit_ok, BAD_TRANSFERS)
+        .when(~is_full_squad(fields["picks"]), BAD_PICKS)
+        .when(fields["bank_tenths"].isNull() | ~F.col("document.limit_ok"), BAD_TRANSFERS)
         .otherwise(OK)
     )
-    return parsed.withColumns(
-        {"picks": picks, "free_transfers": free_transfers, "bank_tenths": bank, "outcome": outcome}
-    ).drop("document", "well_formed", "marker")
+    return parsed.withColumns(fields | {"outcome": outcome}).drop("document", "well_formed", "marker")
+
+
+def _plain_fields(document: Column) -> Column:
+    """The fields of a document without its variant, which must never become part of a column.
+
+    Spark reckons 2 KB for a variant. Once such a column is dropped, it takes the rows for a small fraction of their
+    true size, and a join broadcasts all responses.
+    """
+    limit = document["transfers"]["limit"]
+    free_transfers = F.when(F.schema_of_variant(limit) == "BIGINT", limit.try_cast("int"))
+    return F.struct(
+        document["picks"].alias("picks"),
+        free_transfers.alias("free_transfers"),
+        document["transfers"]["bank"].alias("bank_tenths"),
+        (limit.isNull() | F.is_variant_null(limit) | free_transfers.isNotNull()).alias("limit_ok"),
+    )
 
 
 def _is_one_object(body: Column, marker: Column) -> Column:
