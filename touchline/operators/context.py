@@ -1,9 +1,9 @@
 """Link statistics to players, clubs and opponents. Ids are dealt anew each season, so every key includes it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -19,6 +19,8 @@ CLUB = ["season", "team_code"]
 CLUB_WEEK = ["season", "gw", "team_id"]
 OPPONENT = ["opponent_team_id", "opponent_elo", "is_home"]
 
+_MATCH_FACTS = ["opponent_elo", "is_home"]
+
 
 def with_player(stats: DataFrame, players: DataFrame, listed_name: bool = False) -> DataFrame:
     """Add position and club code to deduplicated statistics, and drop unknown players.
@@ -130,20 +132,54 @@ def training_rows_in_place(
     statistics already lie by: the player if they are ``bucketed``, or else the player's gameweek, where finding the
     newest versions has put them. At most 38 loaded gameweeks per season are fetched.
     """
-    loaded = dict(schedule.loaded.groupBy("season").agg(F.collect_list("gw")).collect())
-    facts, club = ["opponent_elo", "is_home"], ["season", "team_id"]
-    by_gameweek = F.map_from_entries(F.collect_list(F.struct("gw", F.struct(*facts)))).alias("_matches")
-    calendars = in_gameweeks(schedule.opponents, loaded).groupBy(*club).agg(by_gameweek)
-    context = lookup(players.select(*schemas.PLAYERS), teams.join(calendars, club, "left"), CLUB)
-
-    def with_match(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.try_element_at("_matches", "gw")[name] for name in facts}).drop("_matches")
-
+    loaded = _loaded_by_season(schedule)
+    context = _with_club_calendar(players.select(*schemas.PLAYERS), teams, in_gameweeks(schedule.opponents, loaded))
     stats = in_gameweeks(weekly_stats, loaded).drop("web_name")
     if not bucketed:
         weeks = in_gameweeks(context.withColumn("gw", F.explode(all_gameweeks())), loaded)
-        return stats.join(with_match(weeks), PLAYER_WEEK)
+        return stats.join(_with_match(weeks), PLAYER_WEEK)
     # Spark would shuffle again for an equality on more than the bucket key, so the season is matched as a range.
     same = (F.col("player_id") == F.col("_player")) & F.col("season").between(F.col("_season"), F.col("_season"))
     joined = stats.join(context.withColumnsRenamed({"player_id": "_player", "season": "_season"}), same)
-    return with_match(joined.drop("_player", "_season"))
+    return _with_match(joined.drop("_player", "_season"))
+
+
+def training_rows_in_order(
+    stats: DataFrame, players: DataFrame, teams: DataFrame, schedule: Schedule, order: Sequence[str]
+) -> DataFrame:
+    """The ``training_rows`` of the newest versions of some statistics, in ranges of the keys given in ``order``.
+
+    These are season, player and gameweek. Club and opponent are looked up for the keys alone and then sorted in behind
+    each key's versions. So the wide rows are shuffled once, and a table kept in that order need not move them again.
+    Of the statistics, the columns of the training table and ``stat_id`` are kept.
+    """
+    loaded = _loaded_by_season(schedule)
+    stats = in_gameweeks(stats, loaded)
+    played = stats.groupBy(*PLAYER).agg(F.sort_array(F.collect_set("gw")).alias("gw"))
+    listed = played.join(players.select(*schemas.PLAYERS), PLAYER)
+    linked = _with_club_calendar(listed, teams, in_gameweeks(schedule.opponents, loaded))
+    weeks = _with_match(linked.withColumn("gw", F.explode("gw")))
+
+    measures = [name for name in stats.columns if name in ("stat_id", *schemas.MEASURES, "news")]
+    versions = stats.select(*order, F.struct(*measures).alias("_version"))
+    contexts = weeks.select(*order, F.struct(*weeks.drop(*order).columns).alias("_context"))
+    together = versions.unionByName(contexts, allowMissingColumns=True).repartitionByRange(*order)
+    newest_first = Window.partitionBy(*order).orderBy(F.isnull("_version"), F.desc("_version.stat_id"))
+    newest = F.first("_version").over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    paired = together.withColumn("_version", newest).where(F.isnotnull("_version") & F.isnotnull("_context"))
+    return paired.select(*order, "_version.*", "_context.*")
+
+
+def _loaded_by_season(schedule: Schedule) -> dict[str, list[int]]:
+    return dict(schedule.loaded.groupBy("season").agg(F.collect_list("gw")).collect())
+
+
+def _with_club_calendar(players: DataFrame, teams: DataFrame, opponents: DataFrame) -> DataFrame:
+    """Add each player's club and its ``_matches`` by gameweek, and drop players without a known club."""
+    club = ["season", "team_id"]
+    by_gameweek = F.map_from_entries(F.collect_list(F.struct("gw", F.struct(*_MATCH_FACTS)))).alias("_matches")
+    return lookup(players, teams.join(opponents.groupBy(*club).agg(by_gameweek), club, "left"), CLUB)
+
+
+def _with_match(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.try_element_at("_matches", "gw")[name] for name in _MATCH_FACTS}).drop("_matches")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.numbers import to_millions, to_tenths
 from touchline.operators.calendar import in_coming_gameweeks, in_seasons, next_gameweeks, with_next_gameweek
-from touchline.operators.context import Schedule, training_rows
+from touchline.operators.context import Schedule, training_rows_in_order
 from touchline.operators.form import past_seasons, scoring_rows
 from touchline.operators.joins import lookup
 from touchline.operators.model import predict_points
@@ -110,7 +110,7 @@ def stream_training_rows(
         schedule = Schedule.of(tables.fixtures).staged()
 
         def store(batch: DataFrame, _: int) -> None:
-            table.upsert(training_rows(newest_versions(batch), tables.players, tables.teams, schedule))
+            table.upsert(training_rows_in_order(batch, tables.players, tables.teams, schedule, PLAYER_WEEK))
 
         catch_up(stats_feed(tables, files_per_batch), outputs.progress("live_training"), store)
     return table.read().select(
