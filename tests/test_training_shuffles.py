@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from touchline.plans.training import refresh_training_table
 from touchline.streaming.players import stream_training_rows
 
 
@@ -27,3 +28,8 @@ def wide_shuffles(configure, monkeypatch) -> list[int]:
 def test_a_batch_of_the_stream_is_shuffled_once(spark, messy_dir, wide_shuffles):
     assert stream_training_rows(spark, messy_dir).count() > 0
     assert sum(wide_shuffles) == 1
+
+
+def test_the_backfill_and_the_weekly_refresh_each_shuffle_their_rows_once(spark, messy_dir, wide_shuffles):
+    assert refresh_training_table(spark, messy_dir).count() > 0
+    assert max(wide_shuffles) == 1 and sum(wide_shuffles) <= 2

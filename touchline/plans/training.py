@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import filesystem, schemas
-from touchline.operators.calendar import all_gameweeks
+from touchline.operators.calendar import all_gameweeks, in_gameweeks
 from touchline.operators.context import (
     CLUB,
     Schedule,
     loaded_gameweeks,
     training_rows,
+    training_rows_in_order,
     training_rows_in_place,
     with_opponent,
 )
@@ -17,6 +18,7 @@ from touchline.operators.joins import lookup
 from touchline.operators.model import FEATURES, TARGET, is_complete
 from touchline.operators.sizing import fits_broadcast
 from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions, weeks_later
+from touchline.rules import LAST_GAMEWEEK
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_training, write_training
 from touchline.sources.snapshots import commit
@@ -63,7 +65,9 @@ def update_training_table(tables: Tables, outputs: Outputs, up_to: str) -> DataF
         .agg(F.when(~F.bool_or(seen), "new").when(~F.bool_and(seen), "rebuilt").alias("action"))
         .dropna()
     )
-    rebuilt = training_table(tables, lookup(landed, touched, GAMEWEEK, "left_semi"))
+    by_season = touched.where(F.col("gw").between(1, LAST_GAMEWEEK)).groupBy("season").agg(F.collect_list("gw"))
+    due, schedule = in_gameweeks(landed, dict(by_season.collect())), Schedule.of(tables.fixtures)
+    rebuilt = training_rows_in_order(due, tables.players, tables.teams, schedule, [*GAMEWEEK, "player_id"])
     stored_training(tables.spark, outputs).replace_partitions(schemas.conform(rebuilt, schemas.TRAINING))
     filesystem.write_marker(tables.spark, outputs.progress("training"), up_to)
     return touched
@@ -71,7 +75,7 @@ def update_training_table(tables: Tables, outputs: Outputs, up_to: str) -> DataF
 
 def stored_training(spark: SparkSession, outputs: Outputs) -> StoredTable:
     """The training table that is refreshed gameweek by gameweek."""
-    return StoredTable(spark, outputs.table("training"), schemas.TRAINING, GAMEWEEK)
+    return StoredTable(spark, outputs.table("training"), schemas.TRAINING, GAMEWEEK, rebalance=False)
 
 
 def refresh_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,12 +21,22 @@ class StoredTable:
     Spark overwrites a partition by removing it and then moving the new files in, so a stop between
     the two would lose rows. An update is therefore first written whole to ``<path>/pending``, and
     whoever opens the table next finishes an update that was cut short.
+
+    A writer whose rows already lie in ranges of the partition columns can do without the shuffle of ``rebalance``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema, partition_by: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: schemas.Schema,
+        partition_by: Sequence[str],
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._rebalance = rebalance
         self._rows = f"{path}/rows"
         self._pending = f"{path}/pending"
         self._state = f"{path}/state"
@@ -88,9 +98,9 @@ class StoredTable:
 
     def _apply(self, rows: DataFrame) -> None:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        dealt = rows.hint("rebalance", *self.partition_by) if self._rebalance else rows
         (
-            rows.hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
+            dealt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
             .parquet(self._rows)
