@@ -6,37 +6,26 @@ leaf a game with a closed solution (Lundberg and others 2020), so the 131,072 se
 """
 
 import math
-import re
 import sys
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
+from touchline.operators.leaves import Leaves, leaves_of
 from touchline.operators.model import feature_names, predict_with_bins
 
 # Task code travels with its job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NODE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 _ROWS_PER_ARRAY = 256
 
 
-class _Leaves(NamedTuple):
-    """A row earns a leaf's ``value`` if each of its bins is above the leaf's ``low`` and at most its ``high``."""
-
-    low: np.ndarray
-    high: np.ndarray
-    value: np.ndarray
-
-
 def explain(model: PipelineModel, rows: DataFrame, typical: DataFrame, by: Sequence[str]) -> DataFrame:
     """Replace the features of each row by one row per ``feature``, with its ``contribution`` to ``xp - base_xp``.
 
@@ -52,30 +41,13 @@ def explain(model: PipelineModel, rows: DataFrame, typical: DataFrame, by: Seque
         F.lit(names).alias("feature"),
         values.alias("feature_value"),
         F.col("typical_values").alias("typical_value"),
-        _contributions(_leaves(model.stages[-1]), F.col("bins"), F.col("typical_bins")).alias("contribution"),
+        _contributions(leaves_of(model.stages[-1]), F.col("bins"), F.col("typical_bins")).alias("contribution"),
     )
     compared = lookup(predict_with_bins(model, rows), bases, by)
     return compared.select(*rows.drop(*names).columns, F.inline_outer(per_feature), "base_xp", "xp")
 
 
-def _leaves(trees: GBTRegressionModel) -> _Leaves:
-    """Read the ensemble's description, which lists every tree's nodes depth first and in full precision."""
-    nodes, features = iter(_NODE.findall(trees.toDebugString)), np.arange(trees.numFeatures)
-
-    def below(low: np.ndarray, high: np.ndarray, weight: float) -> Iterator[tuple]:
-        _, feature, threshold, value = next(nodes)
-        if value:
-            yield low, high, weight * float(value)
-        else:
-            yield from below(low, np.where(features == int(feature), float(threshold), high), weight)
-            yield from below(np.where(features == int(feature), float(threshold), low), high, weight)
-
-    endless = np.full(len(features), np.inf)
-    leaves = [leaf for weight, *_ in nodes for leaf in below(-endless, endless, float(weight))]
-    return _Leaves(*map(np.array, zip(*leaves)))
-
-
-def _contributions(leaves: _Leaves, own_bins: Column, typical_bins: Column) -> Column:
+def _contributions(leaves: Leaves, own_bins: Column, typical_bins: Column) -> Column:
     width = leaves.low.shape[1]
 
     @F.arrow_udf("array<double>")
@@ -90,7 +62,7 @@ def _contributions(leaves: _Leaves, own_bins: Column, typical_bins: Column) -> C
     return share_out(own_bins, typical_bins)
 
 
-def _shapley_values(leaves: _Leaves, own: np.ndarray, typical: np.ndarray) -> np.ndarray:
+def _shapley_values(leaves: Leaves, own: np.ndarray, typical: np.ndarray) -> np.ndarray:
     width = own.shape[1]
     barring, needed = _leading_elsewhere(leaves, own), _leading_elsewhere(leaves, typical)
     row, leaf = np.nonzero(barring & needed == 0)
@@ -105,7 +77,7 @@ def _shapley_values(leaves: _Leaves, own: np.ndarray, typical: np.ndarray) -> np
     return np.stack(shares, axis=1)
 
 
-def _leading_elsewhere(leaves: _Leaves, bins: np.ndarray) -> np.ndarray:
+def _leading_elsewhere(leaves: Leaves, bins: np.ndarray) -> np.ndarray:
     """For each row and leaf, a bit for each feature whose bin keeps the row from the leaf."""
     bits = np.zeros((len(bins), len(leaves.value)), np.int64)
     for at, column in enumerate(bins.T):
