@@ -60,3 +60,20 @@ def test_fits_that_run_side_by_side_share_the_cores(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
     train_points_model(examples(spark, 300), TreeSettings(trees=1, max_depth=1), fits=8)
     assert tasks == [2]
+
+
+def test_equal_examples_are_held_once_and_count_in_full(spark, monkeypatch):
+    distinct, grow, held = examples(spark, 400).coalesce(1), boosting._grow, []
+    rows = distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("id") % 4)))
+
+    def watched(blocks, *arguments):
+        held.append(blocks.map(lambda block: len(block[1])).sum())
+        return grow(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    merged = boost(rows, tasks=1, trees=2)
+    monkeypatch.setattr(boosting, "_PACKS_PER_BLOCK", 1)
+    monkeypatch.setattr(boosting, "_ROWS_PER_PACK", 2**17)
+    apart = spark.sparkContext.union([rows.where(F.col("copy") == copy).rdd for copy in range(4)])
+    assert boost(apart.toDF(rows.schema), tasks=1, trees=2) == merged
+    assert held == [400, 400, 1000, 1000]

@@ -2,7 +2,8 @@
 
 These are the trees that MLlib's ``GBTRegressor`` grows on the same bins. That visits an object per row at every level
 of every tree. Here the rows are cached as blocks of columns, a byte per feature, and of two sibling nodes only the
-smaller is summed: the other is what remains of their parent. Only the sums of a level's nodes are fetched.
+smaller is summed: the other is what remains of their parent. Only the sums of a level's nodes are fetched. Examples
+that agree in all bins and the target, as many of players who never play do, are held once per block.
 
 Residuals are added up as whole multiples of a tiny unit. Such sums are exact, so neither the order of the rows nor
 their partitioning can change a tree.
@@ -24,6 +25,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.operators.leaves import Borders, bin_numbers
 from touchline.workspace import checkpoint
 
 # Task code travels with its job, so executors need not have the library installed.
@@ -36,8 +38,8 @@ _PACKS_PER_BLOCK = 2**6
 _TASKS_PER_SUM = 16
 _TREES_PER_CHECKPOINT = 25
 
-# The bins, with a row per feature, and the residuals of some examples.
-Block = tuple[np.ndarray, np.ndarray]
+# The bins, with a row per feature, and the residuals of some examples, and the copies of the first, which repeat.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # By node, the feature that is tested and its last bin that goes left.
 Splits = Mapping[int, tuple[int, int]]
 
@@ -70,15 +72,18 @@ def boost(
     min_leaf_rows: int,
     tasks: int,
     cores: int,
+    borders: Borders = (),
 ) -> list[Tree]:
     """Fit trees to at least one example, whose ``features`` are bin numbers below ``bins``. Nothing may be null.
 
+    Given their ``borders``, the features are plain values instead, and are cut into bins on the way.
     The first tree fits the target and has weight 1. Each other fits the negative gradient, twice the residual.
     The examples are stored by about ``tasks`` tasks, and every pass over them is one wave on at most ``cores`` cores.
     """
     kind, cores = np.min_scalar_type(bins - 1), min(tasks, cores)
-    columns = examples.select(*[F.col(name).cast("int") for name in features], F.col(target).cast("double"))
-    packs = columns.mapInArrow(partial(_pack, kind=kind), "bins binary, targets binary, size long, largest double")
+    columns = examples.select(*[F.col(name).cast("double") for name in (*features, target)])
+    pack = partial(_pack, kind=kind, borders=borders)
+    packs = columns.mapInArrow(pack, "bins binary, targets binary, size long, largest double")
     packs = checkpoint(packs.repartition(tasks - tasks % cores))
     rows, largest = packs.agg(F.sum("size"), F.max("largest")).first()
     # A block's sum has to be exact as a double, and that of all rows has to fit a long.
@@ -146,10 +151,11 @@ def _splits(nodes: Mapping[int, Node]) -> Splits:
     return {at: node.split for at, node in sorted(nodes.items()) if node.split}
 
 
-def _pack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], kind: np.dtype, borders: Borders) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_PACK):
             *features, targets = (column.to_numpy() for column in batch.slice(start, _ROWS_PER_PACK).columns)
+            features = list(map(bin_numbers, features, borders)) if borders else features
             pack = {"bins": np.array(features, kind).tobytes(), "targets": targets.tobytes()}
             yield pa.RecordBatch.from_pylist([pack | {"size": len(targets), "largest": np.abs(targets).max()}])
 
@@ -157,41 +163,58 @@ def _pack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.Reco
 def _blocks(packs: Iterable[Row], kind: np.dtype) -> Iterator[Block]:
     for some in itertools.batched(packs, _PACKS_PER_BLOCK):
         columns = np.hstack([np.frombuffer(pack.bins, kind).reshape(-1, pack.size) for pack in some])
-        yield columns, np.concatenate([np.frombuffer(pack.targets) for pack in some])
-
-
-def _members(columns: np.ndarray, splits: Splits, nodes: Iterable[int]) -> list[np.ndarray]:
-    """The places of the examples that reach each of some nodes."""
-    reaches = {1: np.ones(columns.shape[1], bool)}
-    for at, (feature, last) in splits.items():
-        reaches[2 * at] = reaches[at] & (columns[feature] <= last)
-        reaches[2 * at + 1] = reaches.pop(at) ^ reaches[2 * at]
-    return [np.flatnonzero(reaches[at]) for at in nodes]
+        targets = np.concatenate([np.frombuffer(pack.targets) for pack in some])
+        whole = np.hstack([columns.T.copy().view(np.uint8), targets[:, None].view(np.uint8)])
+        _, places, copies = np.unique(whole.view(f"S{whole.shape[1]}"), return_index=True, return_counts=True)
+        # In sorted order, neighbours would have to wait for each other to add to the same sums.
+        order = np.lexsort((places, copies == 1))
+        places, copies = places[order], copies[order]
+        yield columns.take(places, axis=1), targets[places], copies[copies > 1].astype(np.int32)
+
+
+def _labels(columns: np.ndarray, splits: Splits, nodes: Sequence[int], at: int = 1) -> np.ndarray:
+    """Which of some nodes each example ends in from node ``at``, counted from 1, or else 0. One number at a leaf."""
+    if at not in splits:
+        return np.min_scalar_type(len(nodes)).type(nodes.index(at) + 1 if at in nodes else 0)
+    feature, last = splits[at]
+    left, right = (_labels(columns, splits, nodes, child) for child in (2 * at, 2 * at + 1))
+    labels = (columns[feature] > last).view(np.uint8) * (left ^ right)
+    labels ^= left
+    return labels
 
 
 def _sum_bins(blocks: Iterable[Block], splits: Splits, wanted: Sequence[int], bins: int, unit: float) -> Iterator:
-    """Features are tallied two at a time, in a table whose margins are the sums of each."""
+    """Features are tallied two at a time and for all nodes at once, in tables whose margins are the sums of each.
+
+    Rows and residuals are the two parts of a complex number, so that one addition serves both.
+    """
     tables, cells = None, bins * bins
-    for columns, residuals in blocks:
-        pairs = columns[::2] * np.min_scalar_type(cells).type(bins)
-        pairs[: len(columns) // 2] += columns[1::2]
+    tally = np.empty(len(wanted) * cells, complex)
+    kind = np.min_scalar_type(len(tally)).type
+    for columns, residuals, copies in blocks:
         if tables is None:
-            tables, features = np.zeros((len(wanted), 2, len(pairs), cells), np.int64), len(columns)
-        for (counts, totals), places in zip(tables, _members(columns, splits, wanted)):
-            units = np.rint(residuals.take(places) / unit)
-            for pair, count, total in zip(pairs, counts, totals):
-                cell = (pair.take(places) if splits else pair).astype(np.intp)
-                count += np.bincount(cell, minlength=cells)
-                total += np.bincount(cell, units, cells).astype(np.int64)
+            features = len(columns)
+            tables = np.zeros((math.ceil(features / 2), 2 * len(tally)), np.int64)
+        offsets = kind(0)
+        if splits:
+            labels = _labels(columns, splits, wanted)
+            places = np.flatnonzero(labels > 0)
+            columns, residuals = columns.take(places, axis=1, mode="wrap"), residuals.take(places)
+            copies = copies.take(places[: places.searchsorted(len(copies))])
+            offsets = (labels.take(places) - 1) * kind(cells)
+        amounts = np.ones(len(residuals), complex)
+        amounts.imag = np.rint(residuals / unit)
+        amounts[: len(copies)] *= copies
+        for pair, table in zip(itertools.batched(columns, 2), tables):
+            tally.fill(0)
+            np.add.at(tally, sum(pair[1:], pair[0] * kind(bins) + offsets).astype(np.intp), amounts)
+            table += tally.view(float).astype(np.int64)
     if tables is not None:
-        for at, table in zip(wanted, tables.reshape(len(wanted), 2, -1, bins, bins)):
+        for at, table in zip(wanted, tables.reshape(-1, len(wanted), bins, bins, 2).transpose(1, 4, 0, 2, 3).copy()):
             margins = np.stack([table.sum(axis=3), table.sum(axis=2)], axis=2)
             yield at, margins.reshape(2, -1, bins)[:, :features].copy()
 
 
 def _after_tree(block: Block, splits: Splits, steps: Mapping[int, float]) -> Block:
-    columns, residuals = block
-    fitted = np.empty_like(residuals)
-    for places, step in zip(_members(columns, splits, steps), steps.values()):
-        fitted[places] = step
-    return columns, residuals - fitted
+    columns, residuals, copies = block
+    return columns, residuals - np.array([0, *steps.values()]).take(_labels(columns, splits, list(steps))), copies

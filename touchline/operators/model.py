@@ -122,9 +122,10 @@ def train_points_model(
     )
     cores, (imputer, bucketizer, _) = spark.sparkContext.defaultParallelism, preparation
     trees = boost(
-        bucketizer.transform(imputer.transform(examples)),
-        bucketizer.getOutputCols(),
+        imputer.transform(examples),
+        imputer.getOutputCols(),
         TARGET,
+        borders=_borders(bucketizer),
         bins=settings.bins + 1,
         trees=settings.trees,
         max_depth=settings.max_depth,
