@@ -9,10 +9,13 @@ PLAYER = ["season", "player_id"]
 PLAYER_WEEK = ["season", "player_id", "gw"]
 GAMEWEEK = ["season", "gw"]
 
+# Spark compares whole rows wherever the first sort key ties, so windows over the statistics never lead with the season.
+_ID_FIRST = ["player_id", "season"]
+
 
 def newest_versions(stats: DataFrame) -> DataFrame:
     """One row per player and gameweek: the last version published."""
-    return first_per_key(stats, PLAYER_WEEK, [F.desc("stat_id")])
+    return first_per_key(stats, [*_ID_FIRST, "gw"], [F.desc("stat_id")])
 
 
 def latest_first() -> list[Column]:
@@ -22,7 +25,7 @@ def latest_first() -> list[Column]:
 
 def latest_per_player(stats: DataFrame) -> DataFrame:
     """Each player's current state. The row is taken whole, so older rows never fill its nulls."""
-    return first_per_key(stats, PLAYER, latest_first())
+    return first_per_key(stats, _ID_FIRST, latest_first())
 
 
 def gameweek_slice(stats: DataFrame, gw: int) -> DataFrame:
@@ -35,7 +38,7 @@ def weeks_later(value: Column | str, weeks: int) -> Column:
 
     The rows must be one per player and gameweek, which also keeps each window within one season's length.
     """
-    history = Window.partitionBy(*PLAYER).orderBy("gw")
+    history = Window.partitionBy(*_ID_FIRST).orderBy("gw")
     adjacent = F.lead("gw", weeks).over(history).cast("bigint") - F.col("gw") == weeks
     return F.when(adjacent, F.lead(value, weeks).over(history))
 
