@@ -77,3 +77,22 @@ def test_equal_examples_are_held_once_and_count_in_full(spark, monkeypatch):
     apart = spark.sparkContext.union([rows.where(F.col("copy") == copy).rdd for copy in range(4)])
     assert boost(apart.toDF(rows.schema), tasks=1, trees=2) == merged
     assert held == [400, 400, 1000, 1000]
+
+
+def test_a_right_guess_saves_a_pass_and_no_guess_changes_a_tree(spark, monkeypatch):
+    rows, summed, passes = examples(spark, 3000), boosting._summed, []
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return summed(*arguments)
+
+    def fitted():
+        passes.append(0)
+        return boost(rows, tasks=2, trees=6)
+
+    monkeypatch.setattr(boosting, "_summed", counted)
+    guessed = fitted()
+    assert passes[0] <= 9
+    # No row lies right of the last bin, so some sides of these guesses are empty.
+    monkeypatch.setattr(boosting, "_likely_next_splits", lambda *_: [(0, 39), (1, 39)])
+    assert fitted() == guessed and passes[1] == 12

@@ -5,6 +5,9 @@ of every tree. Here the rows are cached as blocks of columns, a byte per feature
 smaller is summed: the other is what remains of their parent. Only the sums of a level's nodes are fetched. Examples
 that agree in all bins and the target, as many of players who never play do, are held once per block.
 
+A tree's sums nearly tell where the next tree will split first. So the pass for a root keeps apart the sides of a few
+such guesses, and usually serves the second level too. Splits are always chosen from exact sums over all rows.
+
 Residuals are added up as whole multiples of a tiny unit. Such sums are exact, so neither the order of the rows nor
 their partitioning can change a tree.
 """
@@ -37,11 +40,15 @@ _PACKS_PER_BLOCK = 2**6
 # Fetching the sums of up to this many tasks is quicker than a shuffle. Those of more are added up on the executors.
 _TASKS_PER_SUM = 16
 _TREES_PER_CHECKPOINT = 25
+_GUESSES = 3
 
 # The bins, with a row per feature, and the residuals of some examples, and the copies of the first, which repeat.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-# By node, the feature that is tested and its last bin that goes left.
-Splits = Mapping[int, tuple[int, int]]
+# The feature that is tested and its last bin that goes left.
+Split = tuple[int, int]
+Splits = Mapping[int, Split]
+# By node, its rows and the total of their residuals, by feature and bin.
+Sums = dict[int, np.ndarray]
 
 
 class Node(NamedTuple):
@@ -49,7 +56,7 @@ class Node(NamedTuple):
 
     rows: int
     value: float
-    split: tuple[int, int] | None = None
+    split: Split | None = None
     gain: float = 0.0
 
 
@@ -90,6 +97,7 @@ def boost(
     bits = min(53 - (_ROWS_PER_PACK * _PACKS_PER_BLOCK - 1).bit_length(), 62 - rows.bit_length())
 
     cached, ensemble = [packs.coalesce(cores).rdd.mapPartitions(partial(_blocks, kind=kind))], []
+    guesses = []
     try:
         for number in range(trees):
             blocks = cached[-1].persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -97,8 +105,9 @@ def boost(
                 blocks.checkpoint()
             weight, slope = (learning_rate, 2.0) if number else (1.0, 1.0)
             unit = math.ldexp(1, math.frexp(largest)[1] - bits)
-            nodes = _grow(blocks, bins, unit, slope, max_depth, min_leaf_rows)
+            nodes, sums = _grow(blocks, bins, unit, slope, max_depth, min_leaf_rows, guesses)
             ensemble.append(Tree(weight, nodes))
+            guesses = _likely_next_splits(ensemble[-1], sums, unit, min_leaf_rows)
 
             steps = {at: weight * node.value for at, node in nodes.items() if not node.split}
             largest += max(map(abs, steps.values()))
@@ -111,32 +120,66 @@ def boost(
     return ensemble
 
 
-def _grow(blocks: RDD, bins: int, unit: float, slope: float, max_depth: int, min_leaf_rows: int) -> dict[int, Node]:
-    """Fit one tree to ``slope`` times the residuals, with one job per level."""
-    nodes, sums, wanted = {}, {}, [1]
+def _grow(
+    blocks: RDD, bins: int, unit: float, slope: float, max_depth: int, min_leaf_rows: int, guesses: Sequence[Split]
+) -> tuple[dict[int, Node], Sums]:
+    """Fit one tree to ``slope`` times the residuals, with a job per level, less one if its first split was guessed."""
+    root, sides = _summed_by_side(blocks, guesses, bins, unit)
+    nodes, sums, level = {}, {}, {1: root}
 
     def leaf(rows: int, total: int) -> Node:
         return Node(int(rows), float(slope * unit * total / rows))
 
-    while wanted:
-        level = _summed(blocks, _splits(nodes), wanted, bins, unit)
-        sums, wanted = level | {at ^ 1: sums[at // 2] - own for at, own in level.items() if at > 1}, []
-        for at, own in sums.items():
-            left = own.cumsum(axis=2)
-            right, nodes[at] = left[:, :, -1:] - left, leaf(*left[:, 0, -1])
-            gap = slope * unit * (left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1))
-            gains = gap**2 * (left[0] / nodes[at].rows * (right[0] / nodes[at].rows))
-            gains[np.minimum(left[0], right[0]) < min_leaf_rows] = 0
-            split = divmod(int(gains.argmax()), bins)
+    while True:
+        level, wanted = level | {at ^ 1: sums[at // 2] - own for at, own in level.items() if at > 1}, []
+        sums |= level
+        for at, own in level.items():
+            left, right, gains = _cuts(own, slope * unit, min_leaf_rows)
+            nodes[at], split = leaf(*left[:, 0, -1]), divmod(int(gains.argmax()), bins)
             if gains[split] > 0 and at.bit_length() <= max_depth:
                 nodes[at] = nodes[at]._replace(split=split, gain=float(gains[split]))
                 nodes[2 * at], nodes[2 * at + 1] = leaf(*left[:, *split]), leaf(*right[:, *split])
                 if at.bit_length() < max_depth:
                     wanted.append(min(2 * at, 2 * at + 1, key=lambda child: nodes[child].rows))
-    return nodes
-
-
-def _summed(blocks: RDD, splits: Splits, wanted: Sequence[int], bins: int, unit: float) -> dict[int, np.ndarray]:
+        if not wanted:
+            break
+        guessed = 1 in level and nodes[1].split in sides
+        level = {2: sides[nodes[1].split]} if guessed else _summed(blocks, _splits(nodes), wanted, bins, unit)
+    return nodes, sums
+
+
+def _cuts(sums: np.ndarray, scale: float, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every split of a node, the sums that go left and right, and the gain if the totals count ``scale`` times."""
+    left = sums.cumsum(axis=2)
+    right, rows = left[:, :, -1:] - left, left[0, 0, -1]
+    gap = scale * (left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1))
+    gains = gap**2 * (left[0] / rows * (right[0] / rows))
+    gains[np.minimum(left[0], right[0]) < min_leaf_rows] = 0
+    return left, right, gains
+
+
+def _likely_next_splits(tree: Tree, sums: Sums, unit: float, min_leaf_rows: int) -> list[Split]:
+    """The best splits of all rows, if the tree had ended at the last nodes whose sums are known."""
+    fitted = sum(tree.weight * tree.nodes[at].value * sums[at][0] for at in sorted(sums) if 2 * at not in sums)
+    *_, gains = _cuts(np.stack([sums[1][0], unit * sums[1][1] - fitted]), 1.0, min_leaf_rows)
+    return [divmod(int(place), gains.shape[1]) for place in np.argsort(-gains, axis=None)[:_GUESSES]]
+
+
+def _summed_by_side(
+    blocks: RDD, guesses: Sequence[Split], bins: int, unit: float
+) -> tuple[np.ndarray, dict[Split, np.ndarray]]:
+    """The sums of all rows and of those left of each guess, from the leaves of a tree with one guess per level."""
+    first = 2 ** len(guesses)
+    splits = {at: guesses[at.bit_length() - 1] for at in range(1, first)}
+    leaves = _summed(blocks, splits, range(first, 2 * first), bins, unit)
+    sides = {
+        guess: sum(own for at, own in leaves.items() if not at >> height & 1)
+        for height, guess in enumerate(reversed(guesses))
+    }
+    return sum(leaves.values()), sides
+
+
+def _summed(blocks: RDD, splits: Splits, wanted: Sequence[int], bins: int, unit: float) -> Sums:
     """For each wanted node, its rows and the total of their residuals by feature and bin."""
     sums = blocks.mapPartitions(partial(_sum_bins, splits=splits, wanted=wanted, bins=bins, unit=unit))
     if (tasks := blocks.getNumPartitions()) > _TASKS_PER_SUM:
@@ -195,13 +238,12 @@ def _sum_bins(blocks: Iterable[Block], splits: Splits, wanted: Sequence[int], bi
         if tables is None:
             features = len(columns)
             tables = np.zeros((math.ceil(features / 2), 2 * len(tally)), np.int64)
-        offsets = kind(0)
-        if splits:
-            labels = _labels(columns, splits, wanted)
+        labels = _labels(columns, splits, wanted)
+        if not labels.all():
             places = np.flatnonzero(labels > 0)
             columns, residuals = columns.take(places, axis=1, mode="wrap"), residuals.take(places)
-            copies = copies.take(places[: places.searchsorted(len(copies))])
-            offsets = (labels.take(places) - 1) * kind(cells)
+            copies, labels = copies.take(places[: places.searchsorted(len(copies))]), labels.take(places)
+        offsets = (labels - 1) * kind(cells)
         amounts = np.ones(len(residuals), complex)
         amounts.imag = np.rint(residuals / unit)
         amounts[: len(copies)] *= copies
