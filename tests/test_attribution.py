@@ -2,12 +2,15 @@
 
 import math
 import statistics
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators import attribution
+from touchline.operators.leaves import Leaves
 from touchline.operators.model import FEATURES, TreeSettings, feature_importances, predict_points
 from touchline.plans import features, forecasts, modelling
 from touchline.sources.published import load_model
@@ -56,3 +59,15 @@ def test_every_player_is_explained_against_the_medians_of_their_season(spark, me
             assert rows[name][3:5] == (player[name], statistics.median_low(values)) and rows[name].xp == player.xp
             if name in unused or player[name] == rows[name].typical_value:
                 assert rows[name].contribution == 0
+
+
+def test_leaves_that_no_mix_reaches_take_less_than_a_number_per_row():
+    # One tree with a leaf for every pair of bins of two features, worth the first bin less the second.
+    bins = np.indices((61, 61), float).reshape(2, -1).T
+    own, typical = bins[::15], np.full_like(bins[::15], 30)
+    tracemalloc.start()
+    shares = attribution._shapley_values(Leaves(bins - 1, bins, bins @ [1, -1], np.arange(len(bins))), own, typical)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(shares, (own - typical) * [1, -1])
+    assert peak < 4 * len(own) * len(bins)

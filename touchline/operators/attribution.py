@@ -65,23 +65,28 @@ def _contributions(leaves: Leaves, own_bins: Column, typical_bins: Column) -> Co
 def _shapley_values(leaves: Leaves, own: np.ndarray, typical: np.ndarray) -> np.ndarray:
     width = own.shape[1]
     barring, needed = _leading_elsewhere(leaves, own), _leading_elsewhere(leaves, typical)
-    row, leaf = np.nonzero(barring & needed == 0)
-    barring, needed = barring[row, leaf], needed[row, leaf]
-    n_barring, n_needed = np.bitwise_count(barring), np.bitwise_count(needed)
+    blocked = np.bitwise_or.reduce(barring & needed)
+    places = np.flatnonzero(np.unpackbits(~blocked, axis=1, count=len(leaves.value)).view(bool))
+    row, leaf = np.divmod(places, len(leaves.value))
+    byte, bit = row * blocked.shape[1] + (leaf >> 3), (128 >> (leaf & 7)).astype(np.uint8)
+    barring, needed = (bits.reshape(width, -1).take(byte, axis=1) & bit > 0 for bits in (barring, needed))
+    n_barring, n_needed = barring.sum(axis=0, dtype=np.uint8), needed.sum(axis=0, dtype=np.uint8)
 
     # The share of all orders in which a given one of n features comes last of them, but before all of m others.
     counts = range(width + 1)
     decisive = np.array([[1 / (n * math.comb(n + m, m)) if n else 0 for m in counts] for n in counts])
     won, lost = leaves.value[leaf] * decisive[n_needed, n_barring], leaves.value[leaf] * decisive[n_barring, n_needed]
-    shares = [np.bincount(row, won * (needed >> at & 1) - lost * (barring >> at & 1), len(own)) for at in range(width)]
-    return np.stack(shares, axis=1)
+    shares = [
+        np.bincount(row[games], np.where(wins[games], won[games], -lost[games]), len(own))
+        for wins, games in zip(needed, map(np.flatnonzero, barring | needed))
+    ]
+    return np.stack(shares, axis=1, dtype=float)
 
 
 def _leading_elsewhere(leaves: Leaves, bins: np.ndarray) -> np.ndarray:
-    """For each row and leaf, a bit for each feature whose bin keeps the row from the leaf."""
-    bits = np.zeros((len(bins), len(leaves.value)), np.int64)
-    for at, column in enumerate(bins.T):
+    """For each feature and row, a bit for each leaf from which the feature's bin keeps the row."""
+    bits = []
+    for column, low, high in zip(bins.T, leaves.low.T.copy(), leaves.high.T.copy()):
         distinct, places = np.unique(column, return_inverse=True)
-        outside = (distinct[:, None] <= leaves.low[:, at]) | (distinct[:, None] > leaves.high[:, at])
-        bits |= (outside.astype(np.int64) << at)[places]
-    return bits
+        bits.append(np.packbits((distinct[:, None] <= low) | (distinct[:, None] > high), axis=1)[places])
+    return np.stack(bits)
