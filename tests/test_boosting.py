@@ -1,5 +1,7 @@
 """Trees grown from per-bin sums against those that MLlib grows row by row."""
 
+import gc
+
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
@@ -96,3 +98,14 @@ def test_a_right_guess_saves_a_pass_and_no_guess_changes_a_tree(spark, monkeypat
     # No row lies right of the last bin, so some sides of these guesses are empty.
     monkeypatch.setattr(boosting, "_likely_next_splits", lambda *_: [(0, 39), (1, 39)])
     assert fitted() == guessed and passes[1] == 12
+
+
+def test_a_pass_leaves_the_garbage_collector_few_objects_to_visit(spark):
+    sum_bins = boosting._sum_bins
+
+    def objects_left(_):
+        lasting = [[number] for number in range(50_000)]
+        list(sum_bins([], {}, [1], 2, 1.0))
+        return len(gc.get_objects()) / len(lasting)
+
+    assert spark.sparkContext.parallelize([0], 1).map(objects_left).sum() < 0.5

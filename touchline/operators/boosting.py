@@ -12,6 +12,7 @@ Residuals are added up as whole multiples of a tiny unit. Such sums are exact, s
 their partitioning can change a tree.
 """
 
+import gc
 import itertools
 import math
 import sys
@@ -41,6 +42,7 @@ _PACKS_PER_BLOCK = 2**6
 _TASKS_PER_SUM = 16
 _TREES_PER_CHECKPOINT = 25
 _GUESSES = 3
+_OBJECTS_WORTH_FREEZING = 20_000
 
 # The bins, with a row per feature, and the residuals of some examples, and the copies of the first, which repeat.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -231,6 +233,7 @@ def _sum_bins(blocks: Iterable[Block], splits: Splits, wanted: Sequence[int], bi
 
     Rows and residuals are the two parts of a complex number, so that one addition serves both.
     """
+    _freeze_libraries()
     tables, cells = None, bins * bins
     tally = np.empty(len(wanted) * cells, complex)
     kind = np.min_scalar_type(len(tally)).type
@@ -257,6 +260,13 @@ def _sum_bins(blocks: Iterable[Block], splits: Splits, wanted: Sequence[int], bi
             yield at, margins.reshape(2, -1, bins)[:, :features].copy()
 
 
+def _freeze_libraries() -> None:
+    """Keep imported libraries out of the garbage collection after each task, which can take longer than a pass."""
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.collect()
+        gc.freeze()
+
+
 def _after_tree(block: Block, splits: Splits, steps: Mapping[int, float]) -> Block:
     columns, residuals, copies = block
     return columns, residuals - np.array([0, *steps.values()]).take(_labels(columns, splits, list(steps))), copies
