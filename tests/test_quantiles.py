@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from bisect import bisect_right
 from collections import Counter
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
+from touchline.operators import quantiles
 from touchline.operators.quantiles import distributions, exact_quantiles, lower_medians
 
 RNG = random.Random(11)
@@ -56,3 +58,15 @@ def test_medians_are_the_lower_ones_and_null_without_values(spark):
     frame = spark.createDataFrame(rows, "season string, x int, y double")
     expected = [("a", 1.0, None), ("b", None, 2.5), ("c", None, None)]
     assert_same_rows(rows_of(lower_medians(frame, ["x", "y"], ["season"])), expected)
+
+
+def test_values_are_counted_without_comparing_column_names(numbers, monkeypatch):
+    stage, keys = quantiles.stage, []
+
+    def watched(counts):
+        keys.extend(re.findall(r"HashAggregate\(keys=\[(\w+)", counts._jdf.queryExecution().executedPlan().toString()))
+        return stage(counts)
+
+    monkeypatch.setattr(quantiles, "stage", watched)
+    assert {row.name for row in exact_quantiles(numbers, list(COLUMNS), 2).collect()} == set(COLUMNS)
+    assert keys == ["number", "number"]

@@ -29,11 +29,13 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, by: Seq
     A row has the column's ``name`` and how many of its ``total`` values lie ``below`` and ``upto`` this one. A value
     that is several quantiles comes once, and nulls and NaN do not count. The ``by`` columns must not be null.
 
-    Equal values are counted before the shuffle, and the distinct ones are summed over range slices.
+    Equal values are counted before the shuffle, under their column's number as that is far cheaper to compare than its
+    name. The distinct ones are summed over range slices.
     """
-    numbers, group = rows.select(*by, *[F.col(name).cast("double") for name in columns]), [*by, "name"]
-    values = numbers.unpivot(list(by), list(columns), "name", "value").dropna(subset="value")
-    counts = stage(values.groupBy(*group, "value").agg(F.count("*").alias("ties")))
+    numbers, group = F.array(*[F.col(name).cast("double") for name in columns]), [*by, "name"]
+    values = rows.select(*by, F.posexplode(numbers).alias("number", "value")).dropna(subset="value")
+    numbered = values.groupBy(*by, "number", "value").agg(F.count("*").alias("ties"))
+    counts = stage(numbered.select(*by, F.lit(list(columns))[F.col("number")].alias("name"), "value", "ties"))
     running = with_running_sums(counts.withColumn("upto", F.col("ties")), group, ["value"], ["upto"])
     placed = lookup(running, counts.groupBy(*group).agg(F.sum("ties").alias("total")), group)
     ranges = placed.select(*group, "value", (F.col("upto") - F.col("ties")).alias("below"), "upto", "total")
