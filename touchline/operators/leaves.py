@@ -56,7 +56,9 @@ def leaves_of(trees: GBTRegressionModel) -> Leaves:
 
 def bin_numbers(values: np.ndarray, borders: Sequence[float]) -> np.ndarray:
     """The bin of each value, as MLlib's ``Bucketizer`` numbers it. That places minus zero below a border at zero."""
-    bins = np.searchsorted(borders, values, side="right")
+    # With a few dozen borders, comparing with all of them is several times quicker than a binary search.
+    beyond = (values < np.asarray(borders)[:, None]).view(np.uint8)
+    bins = len(borders) - beyond.sum(axis=0, dtype=np.min_scalar_type(len(borders)))
     return bins - ((values == 0) & np.signbit(values)) if 0 in borders else bins
 
 
