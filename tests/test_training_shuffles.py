@@ -1,9 +1,12 @@
 """The stored training tables are kept current with one shuffle of the wide statistics."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from touchline.plans.training import refresh_training_table
+from touchline.plans.training import refresh_training_table, training_table
+from touchline.sources.tables import Tables
 from touchline.streaming.players import stream_training_rows
 
 
@@ -33,3 +36,9 @@ def test_a_batch_of_the_stream_is_shuffled_once(spark, messy_dir, wide_shuffles)
 def test_the_backfill_and_the_weekly_refresh_each_shuffle_their_rows_once(spark, messy_dir, wide_shuffles):
     assert refresh_training_table(spark, messy_dir).count() > 0
     assert max(wide_shuffles) == 1 and sum(wide_shuffles) <= 2
+
+
+def test_the_training_table_sorts_the_statistics_once_and_repeats_no_player_per_week(spark, messy_dir, wide_shuffles):
+    plan = training_table(Tables(spark, messy_dir))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[.*stat_id", plan)) == 1
+    assert not re.search(r"Generate explode.*\[gw#", plan)

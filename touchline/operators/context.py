@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.calendar import all_gameweeks, in_coming_gameweeks, in_gameweeks
+from touchline.operators.calendar import in_coming_gameweeks, in_gameweeks
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import first_per_key
 from touchline.operators.sizing import fits_broadcast
@@ -129,15 +129,15 @@ def training_rows_in_place(
     """The same rows as ``training_rows``, with no shuffle of the statistics even when nothing can be broadcast.
 
     Club and opponents are first gathered on each player, so that one join is left. It is made on the key that the
-    statistics already lie by: the player if they are ``bucketed``, or else the player's gameweek, where finding the
-    newest versions has put them. At most 38 loaded gameweeks per season are fetched.
+    statistics already lie by: the player if they are ``bucketed``, or else the player's season, as after
+    ``by_player``. At most 38 loaded gameweeks per season are fetched.
     """
     loaded = _loaded_by_season(schedule)
     context = _with_club_calendar(players.select(*schemas.PLAYERS), teams, in_gameweeks(schedule.opponents, loaded))
     stats = in_gameweeks(weekly_stats, loaded).drop("web_name")
     if not bucketed:
-        weeks = in_gameweeks(context.withColumn("gw", F.explode(all_gameweeks())), loaded)
-        return stats.join(_with_match(weeks), PLAYER_WEEK)
+        joined = _with_match(stats.join(context, PLAYER))
+        return joined.select(*PLAYER_WEEK, *joined.drop(*PLAYER_WEEK).columns)
     # Spark would shuffle again for an equality on more than the bucket key, so the season is matched as a range.
     same = (F.col("player_id") == F.col("_player")) & F.col("season").between(F.col("_season"), F.col("_season"))
     joined = stats.join(context.withColumnsRenamed({"player_id": "_player", "season": "_season"}), same)

@@ -13,6 +13,11 @@ GAMEWEEK = ["season", "gw"]
 _ID_FIRST = ["player_id", "season"]
 
 
+def by_player(stats: DataFrame) -> DataFrame:
+    """Bring each player's season together, so that one shuffle serves all windows and joins that follow."""
+    return stats.repartition(*_ID_FIRST)
+
+
 def newest_versions(stats: DataFrame) -> DataFrame:
     """One row per player and gameweek: the last version published."""
     return first_per_key(stats, [*_ID_FIRST, "gw"], [F.desc("stat_id")])

@@ -17,7 +17,7 @@ from touchline.operators.context import (
 from touchline.operators.joins import lookup
 from touchline.operators.model import FEATURES, TARGET, is_complete
 from touchline.operators.sizing import fits_broadcast
-from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, newest_versions, weeks_later
+from touchline.operators.versions import GAMEWEEK, PLAYER, PLAYER_WEEK, by_player, newest_versions, weeks_later
 from touchline.rules import LAST_GAMEWEEK
 from touchline.sources.outputs import Outputs
 from touchline.sources.published import read_training, write_training
@@ -31,10 +31,11 @@ _FEED_COLUMNS = ("stat_id", "updated_at", "landed_at")
 
 def training_table(tables: Tables, stats: DataFrame | None = None) -> DataFrame:
     """One row per player and gameweek with club and opponent strength, from all statistics or the given ones."""
-    weekly = newest_versions(tables.stats_with(*FEATURES, TARGET) if stats is None else stats)
+    feed = tables.stats_with(*FEATURES, TARGET) if stats is None else stats
     context = tables.players, tables.teams, Schedule.of(tables.fixtures)
     if stats is not None or all(map(fits_broadcast, (tables.players, tables.teams, tables.fixtures))):
-        return training_rows(weekly, *context)
+        return training_rows(newest_versions(feed), *context)
+    weekly = newest_versions(feed if tables.has_bucketed_stats else by_player(feed))
     return training_rows_in_place(weekly, *context, bucketed=tables.has_bucketed_stats)
 
 
