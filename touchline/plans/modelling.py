@@ -114,8 +114,10 @@ def full_retrain(
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Rank the 17 features by how much the fitted model relies on them."""
-    train = stage(split_examples(Tables(spark, data_dir)).where(~F.col("is_test")))
-    return feature_importances(spark, train_points_model(train, settings))
+    train = stage(split_examples(Tables(spark, data_dir)).where(~F.col("is_test")).select(*FEATURES, TARGET))
+    model = train_points_model(train, settings)
+    discard(train)
+    return feature_importances(spark, model)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
