@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from touchline.operators.model import TreeSettings
+from touchline.plans.modelling import next_week_model
 from touchline.plans.training import refresh_training_table, training_table
 from touchline.sources.tables import Tables
 from touchline.streaming.players import stream_training_rows
@@ -42,3 +44,8 @@ def test_the_training_table_sorts_the_statistics_once_and_repeats_no_player_per_
     plan = training_table(Tables(spark, messy_dir))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Sort \[.*stat_id", plan)) == 1
     assert not re.search(r"Generate explode.*\[gw#", plan)
+
+
+def test_the_week_before_is_found_without_another_shuffle(spark, messy_dir, wide_shuffles):
+    assert next_week_model(spark, messy_dir, TreeSettings(trees=1, max_depth=1)).count() > 0
+    assert sum(wide_shuffles) == 1
