@@ -56,10 +56,17 @@ def with_players(
     """
     described = table.select(*keys, F.struct("player_id", *fields).alias("_player"))
     # Shuffling the narrow rows first spares the grouping its shuffle, and keeps all cores busy on the arrays.
-    plain = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint", "string")]
-    dealt = rows.repartition(task_count(rows), *plain)
-    picks = lookup(dealt.withColumn("player_id", F.explode_outer(ids)), described, keys, "left")
-    return picks.groupBy(*rows.columns).agg(F.sort_array(F.collect_list("_player")).alias("squad"))
+    plain = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint", "string") or name in keys]
+    tasks, rest = task_count(rows), F.struct(*rows.drop(*plain).columns)
+    dealt = rows.repartition(tasks, *plain).withColumns({"_rest": rest, "_digest": F.xxhash64(rest.cast("string"))})
+    # A table that cannot be broadcast has every pick shuffled twice, so only the first carries the row's arrays.
+    picks = dealt.select(*plain, "_digest", "_rest", F.posexplode_outer(ids).alias("_place", "player_id"))
+    picks = picks.withColumn("_rest", F.when(F.zeroifnull("_place") == 0, F.col("_rest")))
+    id_first = sorted(keys, key=lambda name: name != "player_id")
+    gathered = lookup(picks, described, id_first, "left").repartition(tasks, *plain).groupBy(*plain, "_digest")
+    squad = F.sort_array(F.collect_list("_player")).alias("squad")
+    whole = gathered.agg(squad, F.collect_list("_rest")[0].alias("_rest"))
+    return whole.select(*plain, "_rest.*", "squad").select(*rows.columns, "squad")
 
 
 def holdings(managers: DataFrame) -> DataFrame:
